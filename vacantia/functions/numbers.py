@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.expressions import ColumnOrName, as_column
 from vacantia.functions.text import trim
 
+_NOISE_FREE_DECIMALS = 9
 _PLAIN_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -25,9 +26,11 @@ def nan_to_null(number: ColumnOrName) -> Column:
 
 
 def rounded(number: Column, decimals: int) -> Column:
-    """Round a computed figure for a report. Scaling first gives the same halves as most SQL engines."""
-    scale = 10**decimals
-    return F.round(number * scale) / scale
+    """Round a computed figure, halves up.
+
+    Floating-point noise is rounded off first, so the order in which tasks added up cannot tip a half.
+    """
+    return F.round(F.round(number, _NOISE_FREE_DECIMALS), decimals)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
