@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vacantia.errors import TooLargeError
 from vacantia.functions.expressions import ColumnOrName, constant, first_of_each
-from vacantia.functions.text import fold_case, split_list, trim
+from vacantia.functions.text import ASCII_ALPHANUMERIC, fold_case, split_list, trim
 from vacantia.operators.lookup import look_up
 from vacantia.operators.ordering import arrival_key
 from vacantia.operators.phrases import find_phrases
@@ -15,8 +15,8 @@ from vacantia.operators.rows import require_columns
 
 TAXONOMY_COLUMNS = ("skill_no", "canonical_skill", "category", "aliases")
 
-# Characters that continue a skill's name, in folded case: "c" is not found in "c++".
-_NAME_CHARACTERS = "a-z0-9+#"
+# Characters that continue a skill's name: "C" is not found in "C++".
+_NAME_CHARACTERS = ASCII_ALPHANUMERIC + "+#"
 
 # What a taxonomy export writes in place of a missing alias.
 _MISSING_ALIASES = ("nan", "none", "null")
