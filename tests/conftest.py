@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from tests.awkward import write_awkward_tables
+from tests.support import write_table
 from vacantia.session import build_session
+from vacantia.sources.schemas import BY_TABLE
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +30,28 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    """Taxonomies and term lists, and no rows in any other table."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_awkward_tables(folder)
+    for name in set(BY_TABLE) - {"skill_taxonomy", "occupation_taxonomy", "term_lists"}:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["small_data", "awkward_data"])
+def data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

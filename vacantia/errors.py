@@ -1,23 +1,27 @@
 """Errors that the jobs raise on bad input."""
 
 
-class MissingInputError(FileNotFoundError):
+class JobError(Exception):
+    """A job cannot go on with the input that it was given."""
+
+
+class MissingInputError(JobError, FileNotFoundError):
     """A file, table or saved model that a job needs does not exist."""
 
 
-class SchemaError(ValueError):
+class SchemaError(JobError, ValueError):
     """A table lacks a required column, or has two columns for one purpose."""
 
 
-class NoUsableRowsError(ValueError):
+class NoUsableRowsError(JobError, ValueError):
     """An input holds no row that the job could work with."""
 
 
-class TooLargeError(ValueError):
+class TooLargeError(JobError, ValueError):
     """A list that becomes part of a model or a schema is longer than its bound."""
 
 
-class StageError(RuntimeError):
+class StageError(JobError):
     """A stage of a multi-stage job failed; ``stage`` names it."""
 
     def __init__(self, stage: str, cause: Exception):

@@ -18,7 +18,7 @@ from vacantia.sources.scratch import materialize
 NAME = "role_classifier"
 TERMS = 6000
 MAX_ITERATIONS = 2000
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 MAX_ROLES = 2000
 
 PARAMETERS = {

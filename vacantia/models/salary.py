@@ -18,7 +18,7 @@ NAME = "salary_model"
 TERMS = 4000
 PENALTY = 1.0
 MAX_ITERATIONS = 2000
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 LABEL_COLUMNS = ("role_label", "location", "experience_level")
 
 PARAMETERS = {
@@ -36,7 +36,7 @@ PARAMETERS = {
 def examples(postings: DataFrame) -> DataFrame:
     """The postings that state a salary, with the model's inputs, ``salary_mid_lpa`` and ``split_name``."""
     salaried = with_model_text(postings).where(mid_salary().isNotNull())
-    inputs = ("model_text", *LABEL_COLUMNS, skill_count().alias("skill_count"))
+    inputs = ("model_text", *LABEL_COLUMNS, skill_count(postings).alias("skill_count"))
     return splits.random_split(salaried.select("row_no", *inputs, mid_salary().alias("salary_mid_lpa")))
 
 

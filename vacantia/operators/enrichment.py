@@ -33,8 +33,8 @@ def enrich(postings: DataFrame, taxonomies: Taxonomies) -> DataFrame:
     return counted.withColumn("text_for_model", F.concat_ws(" ", "job_title", "job_description", skill_words))
 
 
-def as_tagged_postings(processed: DataFrame) -> DataFrame:
-    """The processed table in the shape that reports and models read: its skills as ``skill_tags``."""
-    if "extracted_skills" not in processed.columns:
-        return processed
-    return processed.withColumn("skill_tags", F.col("extracted_skills"))
+def as_tagged_postings(postings: DataFrame) -> DataFrame:
+    """Enriched postings in the shape that reports and models read: their skills as ``skill_tags``."""
+    if "extracted_skills" not in postings.columns:
+        return postings
+    return postings.withColumn("skill_tags", F.col("skills.skill" if "skills" in postings.columns else "extracted_skills"))

@@ -7,6 +7,7 @@ Null is a group of its own. ``decimals=None`` leaves averages unrounded.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vacantia.functions.dates import month_of
 from vacantia.functions.expressions import ColumnOrName
@@ -34,8 +35,14 @@ def by_mentions() -> list[Column]:
     return [F.desc("mentions"), F.asc("skill")]
 
 
-def skill_count() -> Column:
-    return F.size(tag_list("skill_tags"))
+def skills_of(postings: DataFrame) -> Column:
+    """The array of skills that a posting mentions. ``skill_tags`` may be such an array or a ``|``-joined list."""
+    is_array = isinstance(postings.schema["skill_tags"].dataType, ArrayType)
+    return F.coalesce("skill_tags", F.array()) if is_array else tag_list("skill_tags")
+
+
+def skill_count(postings: DataFrame) -> Column:
+    return F.size(skills_of(postings))
 
 
 def posted_month() -> Column:
@@ -45,7 +52,7 @@ def posted_month() -> Column:
 def mentions(postings: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per skill mention, with the posting's ``columns``."""
     narrow = postings.select(*columns, "skill_tags")
-    return narrow.withColumn("skill", F.explode(tag_list("skill_tags"))).drop("skill_tags")
+    return narrow.withColumn("skill", F.explode(skills_of(postings))).drop("skill_tags")
 
 
 def mention_counts(postings: DataFrame, *by: ColumnOrName) -> DataFrame:
@@ -58,13 +65,13 @@ def skill_facts(postings: DataFrame) -> DataFrame:
     """The fact table: one numbered row per mention, with the posting's id, month, place and role."""
     described = ("job_id", "posted_date", "location", "job_title", "role_label")
     dated = postings.select("row_no", *described, posted_month(), "skill_tags")
-    unfolded = dated.select("*", F.posexplode(tag_list("skill_tags")).alias("index", "skill"))
+    unfolded = dated.select("*", F.posexplode(skills_of(postings)).alias("index", "skill"))
     return unfolded.select("row_no", (F.col("index") + 1).alias("mention_no"), *described, "skill", "month")
 
 
 def role_demand(postings: DataFrame) -> DataFrame:
     return postings.groupBy("role_label").agg(
-        _postings(), _mean(mid_salary(), "avg_salary_lpa", 2), _mean(skill_count(), "avg_skill_count", 2)
+        _postings(), _mean(mid_salary(), "avg_salary_lpa", 2), _mean(skill_count(postings), "avg_skill_count", 2)
     )
 
 
@@ -131,7 +138,7 @@ def skills_by_role_with_size(postings: DataFrame, limit: int = SKILLS_PER_ROLE)
 
     Every posting also counts once under a null skill, which is ranked first and then read off.
     """
-    skills = F.array_append(tag_list("skill_tags"), F.lit(None).cast("string"))
+    skills = F.array_append(skills_of(postings), F.lit(None).cast("string"))
     counted = postings.select("role_label", F.explode(skills).alias("skill")).groupBy("role_label", "skill")
     order = [F.col("skill").isNotNull(), *by_mentions()]
     ranked = top_per_group(counted.agg(F.count("*").alias("mentions")), ["role_label"], order, limit + 1, "place")

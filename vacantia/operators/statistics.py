@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from vacantia.functions import tails
 from vacantia.functions.expressions import constant
 from vacantia.functions.salary import mid_salary
-from vacantia.functions.text import tag_list
 from vacantia.operators.ordering import centred_ranks
-from vacantia.operators.reports import by_mentions, mention_counts, skill_count
+from vacantia.operators.reports import by_mentions, mention_counts, skill_count, skills_of
 from vacantia.session import run_together
 from vacantia.sources.scratch import materialize
 
@@ -65,7 +64,7 @@ def _salaried(postings: DataFrame) -> DataFrame:
 def skill_count_correlation(postings: DataFrame) -> DataFrame:
     """Spearman's rho between the number of skills and the mid salary. No row if either never varies."""
     # k distinct skill counts take about k * k / 2 mentions, so there are few enough for one window.
-    groups = _salary_rank_sums(_salaried(postings).withColumn("skill_count", skill_count()), "skill_count")
+    groups = _salary_rank_sums(_salaried(postings).withColumn("skill_count", skill_count(postings)), "skill_count")
     by_count = Window.orderBy("skill_count")
     up_to = F.sum("size").over(by_count)
     overall = F.sum("size").over(by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -132,7 +131,7 @@ def skill_salary_premiums(postings: DataFrame, skills: int = PREMIUM_SKILLS) ->
     names = [row.skill for row in mention_counts(postings).orderBy(*by_mentions()).take(skills)]
     bits = {name: 1 << place for place, name in enumerate(names)}
     row_bits = sum((F.when(F.array_contains("tags", name), bit).otherwise(0) for name, bit in bits.items()), F.lit(0))
-    rows = postings.select("job_id", "row_no", mid_salary().alias("salary"), tag_list("skill_tags").alias("tags"))
+    rows = postings.select("job_id", "row_no", mid_salary().alias("salary"), skills_of(postings).alias("tags"))
     jobs = rows.groupBy("job_id").agg(
         F.min_by("salary", F.when(F.col("salary").isNotNull(), F.col("row_no"))).alias("salary"),
         F.bit_or(row_bits.cast("long")).alias("skill_bits"),

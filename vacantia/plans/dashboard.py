@@ -15,7 +15,7 @@ from vacantia.operators.rows import require_columns
 from vacantia.operators.skills import canonical_skills
 from vacantia.session import run_together
 from vacantia.sources import schemas
-from vacantia.sources.files import export_csv, read_input
+from vacantia.sources.files import export_csv, read_input, read_term_lists
 from vacantia.sources.stored import StoredTable, empty_table, store
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def advise_candidates(
         read_input(spark, candidates_path, schemas.CANDIDATES),
         as_tagged_postings(read_input(spark, postings_path)),
         read_input(spark, skills_path, schemas.SKILL_TAXONOMY),
-        read_input(spark, term_lists_path, schemas.TERM_LISTS),
+        read_term_lists(spark, term_lists_path),
         skills,
     )
     return store(advice.gap_advice(plans), f"{output_dir}/{SKILL_GAP_ADVICE}")

@@ -18,8 +18,7 @@ from vacantia.operators import live_feed, merging, static_feeds, uploads
 from vacantia.operators.explorer import facet_values
 from vacantia.operators.phrases import terms_of
 from vacantia.session import run_together
-from vacantia.sources import schemas
-from vacantia.sources.files import input_exists, read_input, read_pages, read_uploads
+from vacantia.sources.files import input_exists, read_input, read_pages, read_term_lists, read_uploads
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import store
 from vacantia.sources.tables import spread
@@ -59,7 +58,7 @@ def _publish(rows: DataFrame, path: str, *summarized: str) -> Published:
 
 
 def _keywords(spark: SparkSession, term_lists_path: str, list_name: str) -> DataFrame:
-    return terms_of(read_input(spark, term_lists_path, schemas.TERM_LISTS), list_name)
+    return terms_of(read_term_lists(spark, term_lists_path), list_name)
 
 
 def ingest_live_feed(spark: SparkSession, pages_path: str, output_dir: str) -> Published:

@@ -17,7 +17,7 @@ from vacantia.plans.feeds import read_existing
 from vacantia.plans.modelling import train_both
 from vacantia.session import run_together
 from vacantia.sources import schemas
-from vacantia.sources.files import read_input
+from vacantia.sources.files import read_input, read_term_lists
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import StoredTable, Versions, store
 from vacantia.sources.tables import spread
@@ -59,7 +59,7 @@ class TaxonomyPaths:
         return Taxonomies(
             read_input(spark, self.skills, schemas.SKILL_TAXONOMY),
             read_input(spark, self.occupations, schemas.OCCUPATION_TAXONOMY),
-            stop_words_of(read_input(spark, self.term_lists, schemas.TERM_LISTS)),
+            stop_words_of(read_term_lists(spark, self.term_lists)),
         )
 
 

@@ -16,7 +16,7 @@ from vacantia.operators.enrichment import as_tagged_postings
 from vacantia.operators.phrases import stop_words_of
 from vacantia.session import run_together
 from vacantia.sources import schemas
-from vacantia.sources.files import read_input
+from vacantia.sources.files import read_input, read_term_lists
 from vacantia.sources.stored import store
 from vacantia.sources.tables import spread
 
@@ -54,7 +54,7 @@ def train_both(postings: DataFrame, stop_words: Sequence[str], model_dir: str) -
 def train_models(spark: SparkSession, postings_path: str, term_lists_path: str, model_dir: str) -> DataFrame:
     """Train and save both models, and return one row per model and test metric."""
     postings = as_tagged_postings(spread(read_input(spark, postings_path)))
-    stop_words = stop_words_of(read_input(spark, term_lists_path, schemas.TERM_LISTS))
+    stop_words = stop_words_of(read_term_lists(spark, term_lists_path))
     metrics = constant(train_both(postings, stop_words, model_dir), "map<string,map<string,double>>")
     models = spark.range(0, 1, 1, 1).select(F.explode(metrics).alias("model", "metrics"))
     return models.select("model", F.explode("metrics").alias("metric", "metric_value"))

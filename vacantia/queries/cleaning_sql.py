@@ -2,7 +2,7 @@
 
 from vacantia.queries.shared_sql import clean, non_blank, number, rounded, timestamp, title, trim
 
-TIDY_POSTINGS = rf"""
+_TIDY_ROWS = rf"""
 WITH texts AS (
     SELECT *, {clean("title")} AS job_title, {clean("description")} AS job_description,
         {number("salary_min")} AS salary_min_lpa, {number("salary_max")} AS salary_max_lpa,
@@ -26,26 +26,26 @@ FROM joined
 
 SAME_AD = "PARTITION BY company, job_title, location, job_description"
 
-CLEAN_POSTING_TEXT = f"SELECT row_no, job_title, job_description, full_text FROM ({TIDY_POSTINGS})"
+CLEAN_POSTING_TEXT = f"SELECT row_no, job_title, job_description, full_text FROM ({_TIDY_ROWS})"
 
 NORMALIZE_POSTING_LABELS = f"""
-SELECT row_no, company, location, employment_type, experience_level, experience_inferred FROM ({TIDY_POSTINGS})
+SELECT row_no, company, location, employment_type, experience_level, experience_inferred FROM ({_TIDY_ROWS})
 """
 
 PARSE_DATES_AND_SALARIES = f"""
-SELECT row_no, posted_date, salary_min_lpa, salary_max_lpa, salary_mid_lpa FROM ({TIDY_POSTINGS})
+SELECT row_no, posted_date, salary_min_lpa, salary_max_lpa, salary_mid_lpa FROM ({_TIDY_ROWS})
 """
 
 DEDUP_POSTINGS = f"""
 SELECT row_no, min(row_no) OVER ({SAME_AD}) AS first_row_no, count(*) OVER ({SAME_AD}) AS copies,
     CASE WHEN row_no <> first_row_no THEN 'duplicate'
          WHEN length(job_description) <= 20 THEN 'too_short' ELSE 'kept' END AS verdict
-FROM ({TIDY_POSTINGS})
+FROM ({_TIDY_ROWS})
 """
 
 CLEAN_POSTINGS = f"""
 WITH kept AS (
-    SELECT * EXCLUDE (loaded_at, experience_inferred) FROM ({TIDY_POSTINGS})
+    SELECT * EXCLUDE (loaded_at, experience_inferred) FROM ({_TIDY_ROWS})
     WHERE length(job_description) > 20 QUALIFY row_no = min(row_no) OVER ({SAME_AD}))
 SELECT * REPLACE (
     CASE WHEN bool_or(job_id IS NULL) OVER () THEN printf('LOCAL%06d', row_number() OVER (ORDER BY row_no))
@@ -56,7 +56,7 @@ FROM kept
 INCREMENTAL_POSTING_MERGE = f"""
 SELECT row_no, job_id, company, job_title, location, salary_mid_lpa,
     min(loaded_at) OVER ({SAME_AD}) AS first_loaded_at, max(loaded_at) OVER ({SAME_AD}) AS last_loaded_at
-FROM ({TIDY_POSTINGS}) WHERE length(job_description) > 20 QUALIFY row_no = min(row_no) OVER ({SAME_AD})
+FROM ({_TIDY_ROWS}) WHERE length(job_description) > 20 QUALIFY row_no = min(row_no) OVER ({SAME_AD})
 """
 
 _POSTING_TYPES = {

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from vacantia.errors import MissingInputError
 from vacantia.operators.ordering import POSITION_BITS, has_arrival_key, number_rows, position_in_partition
+from vacantia.operators.rows import require_columns
 from vacantia.sources import schemas
 from vacantia.sources.filesystem import Location
 from vacantia.sources.scratch import materialize
@@ -52,11 +53,12 @@ def _in_file_order(rows: DataFrame, into: str, is_parquet: bool) -> DataFrame:
     return stored.join(files, "_file").withColumn(into, number).drop("_file", "_line", "_first_line", "_file_no")
 
 
-def read_input(spark: SparkSession, path: str, schema: str = "row_no bigint") -> DataFrame:
+def read_input(spark: SparkSession, path: str, schema: str = "row_no bigint", ordered: bool = True) -> DataFrame:
     """Read a file, a folder of files or a stored table. Raises MissingInputError if there is none.
 
     Columns that ``schema`` names get its types, and cells that do not fit become null; the others stay
-    as read. The schema's first column orders the rows. An input that lacks it is numbered in file order.
+    as read. If ``ordered``, the schema's first column orders the rows, and an input that lacks it is
+    numbered in file order.
     """
     location = _existing(spark, path)
     stated = StructType.fromDDL(schema)
@@ -67,12 +69,19 @@ def read_input(spark: SparkSession, path: str, schema: str = "row_no bigint") ->
         rows = _read_csv(spark, location.path) if is_csv else spark.read.parquet(location.path)
 
     order = stated[0].name
-    if not (order in rows.columns or (order == "row_no" and has_arrival_key(rows))):
+    if ordered and not (order in rows.columns or (order == "row_no" and has_arrival_key(rows))):
         rows = _in_file_order(rows, order, is_parquet=not is_csv)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in stated if field.name in rows.columns}
     return rows.withColumns(typed) if typed else rows
 
 
+def read_term_lists(spark: SparkSession, path: str) -> DataFrame:
+    """The named lists of keywords, stop words and short forms."""
+    lists = read_input(spark, path, schemas.TERM_LISTS, ordered=False)
+    require_columns(lists, ("list_name", "term"), "the table of term lists")
+    return lists if "maps_to" in lists.columns else lists.withColumn("maps_to", F.lit(None).cast("string"))
+
+
 def _whole_files(spark: SparkSession, path: str, pattern: str, number: str) -> DataFrame:
     """One row per matching file with its ``text``, numbered from 1 by time of landing, then by path."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
