@@ -27,6 +27,12 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_texts(texts: Iterable[str]) -> str:
+    """SQL string literals, separated by commas. Escaping ``$`` keeps Spark from substituting variables."""
+    escapes = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+    return ", ".join(f"'{text.translate(escapes)}'" for text in texts)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row.
 
@@ -53,17 +59,13 @@ def label_by_substring(text: Column, rules: SubstringRules) -> Column:
 
 def _run_starts(ordered: Column, field: str) -> Column:
     """The 0-based positions in an array of structs at which ``field`` takes a new value."""
-    starts = F.transform(
-        ordered, lambda item, at: F.when(~item[field].eqNullSafe(F.get(ordered, at - 1)[field]), at)
-    )
+    starts = F.transform(ordered, lambda item, at: F.when(~item[field].eqNullSafe(F.get(ordered, at - 1)[field]), at))
     return F.array_compact(starts)
 
 
 def first_of_each(items: Column, field: str) -> Column:
     """Sort an array of structs and keep the first for each value of ``field``, their leading field."""
-    return let(
-        F.sort_array(items), lambda ordered: F.transform(_run_starts(ordered, field), lambda at: ordered[at])
-    )
+    return let(F.sort_array(items), lambda ordered: F.transform(_run_starts(ordered, field), lambda at: ordered[at]))
 
 
 def sum_by_key(items: Column) -> Column:

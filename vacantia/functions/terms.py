@@ -1,32 +1,31 @@
-"""Words and word pairs, the units of TF-IDF."""
+"""Words and word pairs, the units of TF-IDF. They are stated in SQL so that a saved model can carry them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vacantia.functions.expressions import sql_texts
 from vacantia.functions.text import WORD
 
 
-def _sql_text(text: str) -> str:
-    """A SQL literal. Escaping ``$`` keeps Spark from substituting variables in it."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+def _words_sql(text: str, stop_words: Sequence[str]) -> str:
+    found = f"regexp_extract_all(lower(coalesce({text}, '')), r'[{WORD}]{{2,}}', 0)"
+    return f"filter({found}, word -> word NOT IN ({sql_texts(stop_words)}))" if stop_words else found
+
+
+def words(text: str, stop_words: Sequence[str]) -> Column:
+    """The lower-cased runs of two or more word characters in the column ``text``, without the stop words."""
+    return F.expr(_words_sql(text, stop_words))
 
 
 def terms_sql(text: str, stop_words: Sequence[str]) -> str:
-    """SQL for the terms of the column ``text``, repeats included.
-
-    Words are lower-cased runs of two or more word characters, without the stop words. Terms are the
-    words and each pair of neighbours. It is SQL so that a saved model can carry it.
-    """
-    words = f"regexp_extract_all(lower(coalesce({text}, '')), {_sql_text(f'[{WORD}]{{2,}}')}, 0)"
-    if stop_words:
-        words = f"filter({words}, word -> word NOT IN ({', '.join(map(_sql_text, stop_words))}))"
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> concat(words[place], ' ', word))"
-    return f"transform(array({words}), words -> concat(words, {pairs}))[0]"
+    return f"transform(array({_words_sql(text, stop_words)}), words -> concat(words, {pairs}))[0]"
 
 
 def terms(text: str, stop_words: Sequence[str]) -> Column:
+    """The ``words`` of the column ``text`` and each pair of neighbours among them, repeats included."""
     return F.expr(terms_sql(text, stop_words))
 
 

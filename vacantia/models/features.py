@@ -1,16 +1,20 @@
-"""TF-IDF and indicator features, as stock Spark ML stages that are saved with a model."""
+"""TF-IDF and indicator features, as stock Spark ML stages that are saved with a model.
+
+Text is read twice: once to choose the vocabulary and once to count its terms. The counts are stored,
+and document frequencies, every step of a fit and the predictions all start from them.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.errors import TooLargeError
 from vacantia.functions.expressions import constant
-from vacantia.functions.terms import smoothed_idf, terms, terms_sql
+from vacantia.functions.terms import terms_sql, words
 from vacantia.functions.text import join_fields
 from vacantia.sources.scratch import materialize
 
@@ -22,36 +26,56 @@ _MIN_ROWS_PER_TASK = 8000
 # Stands in for an empty vocabulary, which Spark ML refuses. No text yields it.
 _NO_TERM = ""
 
+_COUNTS = "_counts"
+
+
+@dataclass(frozen=True)
+class CountedTexts:
+    """Stored ``rows`` with term counts in place of their text, and the ``stages`` that count any other text."""
+
+    vocabulary: list[str]
+    stages: list[Transformer]
+    rows: DataFrame
+
 
 def with_model_text(postings: DataFrame) -> DataFrame:
     return postings.withColumn("model_text", join_fields("job_title", "job_description", "skill_tags"))
 
 
-def vocabulary(texts: DataFrame, documents: int, stop_words: Sequence[str], size: int) -> dict[str, float]:
-    """The ``size`` most frequent terms of ``model_text``, ties by name, each with its idf.
+def commonest_terms(texts: DataFrame, stop_words: Sequence[str], size: int) -> list[str]:
+    """The ``size`` most frequent terms of ``model_text``, ties by name.
 
-    A text's distinct terms are listed after its terms, so one pre-aggregated pass counts both
-    occurrences and documents.
+    Each word is counted once, together with the word after it. The terms are spelled out only from
+    those totals, and a word's total is the sum over its pairs.
     """
-    listed = texts.select(terms("model_text", stop_words).alias("terms"))
-    both = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
-    is_occurrence = F.col("place") < F.col("length")
-    counts = (
-        listed.select(F.size("terms").alias("length"), both)
-        .groupBy("term")
-        .agg(F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("documents"))
-    )
-    commonest = counts.orderBy(F.desc("occurrences"), "term").limit(size)
-    return dict(commonest.select("term", smoothed_idf(F.lit(documents), F.col("documents"))).collect())
+    listed = texts.select(words("model_text", stop_words).alias("words"))
+    neighbours = F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words")))).alias("word", "next_word")
+    pairs = listed.select(neighbours).groupBy("word", "next_word").count()
+    term = F.explode(F.array("word", F.concat("word", F.lit(" "), "next_word"))).alias("term")
+    totals = pairs.select(term, "count").dropna().groupBy("term").agg(F.sum("count").alias("occurrences"))
+    commonest = totals.orderBy(F.desc("occurrences"), "term").limit(size)
+    return sorted(commonest.agg(F.collect_list("term")).first()[0])
+
+
+def count_terms(texts: DataFrame, learn_from: DataFrame, stop_words: Sequence[str], size: int) -> CountedTexts:
+    """Count in every ``model_text`` of ``texts`` the ``size`` commonest terms of ``learn_from``."""
+    vocabulary = commonest_terms(learn_from, stop_words, size) or [_NO_TERM]
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {terms_sql('model_text', stop_words)} AS _terms FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol=_COUNTS),
+    ]
+    counted = PipelineModel(stages).transform(texts).drop("model_text", "_terms")
+    return CountedTexts(vocabulary, stages, materialize(counted))
+
 
+def weighting_stages(counted: DataFrame, into: str) -> list[Transformer]:
+    """Stages from term counts to a unit-length TF-IDF vector, with the document frequencies of ``counted``.
 
-def tfidf_stages(idf: dict[str, float], stop_words: Sequence[str], into: str) -> list[Transformer]:
-    """Stages from ``model_text`` to its unit-length TF-IDF vector over the terms of ``idf``."""
-    idf = idf or {_NO_TERM: 1.0}
+    One is added to Spark's idf, so that a term found in every document keeps a weight.
+    """
+    idf = IDF(inputCol=_COUNTS).fit(counted).idf + 1
     return [
-        SQLTransformer(statement=f"SELECT *, {terms_sql('model_text', stop_words)} AS _terms FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(list(idf), inputCol="_terms", outputCol="_counts"),
-        ElementwiseProduct(scalingVec=Vectors.dense(list(idf.values())), inputCol="_counts", outputCol="_weights"),
+        ElementwiseProduct(scalingVec=idf, inputCol=_COUNTS, outputCol="_weights"),
         Normalizer(inputCol="_weights", outputCol=into),
     ]
 
@@ -70,23 +94,31 @@ def indicator_stages(rows: DataFrame, columns: Sequence[str], into: str) -> list
     return [labelling, CountVectorizerModel.from_vocabulary(known, inputCol="_labels", outputCol=into)]
 
 
-def training_vectors(stages: list[Transformer], rows: DataFrame, row_count: int, *columns: str) -> DataFrame:
-    """The ``features`` of the rows and their ``columns``, stored so that no step of a fit reads text again."""
-    vectors = materialize(PipelineModel(stages).transform(rows).select("features", *columns))
-    return vectors.coalesce(1 + row_count // _MIN_ROWS_PER_TASK)
+def training_vectors(stages: list[Transformer], counted: DataFrame, row_count: int) -> DataFrame:
+    """The rows with their ``features``, in tasks large enough for an optimiser."""
+    return PipelineModel(stages).transform(counted).coalesce(1 + row_count // _MIN_ROWS_PER_TASK)
+
+
+def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Run a model on rows with ``model_text``, or on the ``CountedTexts.rows`` that it was built from."""
+    if _COUNTS not in rows.columns:
+        return model.transform(rows)
+    _split_into_terms, _count_terms, *remaining = model.stages
+    return PipelineModel(remaining).transform(rows)
 
 
 def term_weights(postings: DataFrame, stop_words: Sequence[str], size: int) -> DataFrame:
     """One row per posting and vocabulary term in it, with its ``occurrences`` and TF-IDF ``weight``."""
-    texts = with_model_text(postings)
-    idf = vocabulary(texts, texts.count(), stop_words, size)
-    vectors = PipelineModel(tfidf_stages(idf, stop_words, "_unit")).transform(texts)
-    sparse = vectors.select("row_no", F.unwrap_udt("_counts").alias("counts"), F.unwrap_udt("_unit").alias("weights"))
-    entries = sparse.select("*", F.posexplode_outer("counts.indices").alias("place", "index")).dropna(subset="place")
-    place = F.col("place")
-    return entries.select(
+    texts = with_model_text(postings).select("row_no", "model_text")
+    counted = count_terms(texts, texts, stop_words, size)
+    vectors = counted.rows.withColumn("_unit", F.col(_COUNTS))
+    if counted.vocabulary != [_NO_TERM]:
+        vectors = PipelineModel(weighting_stages(counted.rows, "_unit")).transform(counted.rows)
+    counts, weights = F.unwrap_udt(_COUNTS), F.unwrap_udt("_unit")
+    entries = F.inline(F.arrays_zip(counts["indices"], counts["values"], weights["values"]))
+    return vectors.select("row_no", entries.alias("index", "occurrences", "weight")).select(
         "row_no",
-        constant(list(idf), "array<string>")[F.col("index")].alias("term"),
-        F.col("counts.values")[place].cast("int").alias("occurrences"),
-        F.col("weights.values")[place].alias("weight"),
+        constant(counted.vocabulary, "array<string>")[F.col("index")].alias("term"),
+        F.col("occurrences").cast("int"),
+        "weight",
     )

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from vacantia.errors import NoUsableRowsError, TooLargeError
 from vacantia.functions.expressions import constant
-from vacantia.models import splits
-from vacantia.models.features import tfidf_stages, training_vectors, vocabulary, with_model_text
+from vacantia.models import features, splits
 from vacantia.sources.scratch import materialize
 
 NAME = "role_classifier"
 TERMS = 6000
+PENALTY = 0.5
 MAX_ITERATIONS = 2000
 TOLERANCE = 1e-4
 MAX_ROLES = 2000
@@ -24,7 +24,7 @@ MAX_ROLES = 2000
 PARAMETERS = {
     "model_type": "TF-IDF + multinomial logistic regression",
     "terms": TERMS,
-    "penalty": 0.5,
+    "penalty": PENALTY,
     "class_weight": "balanced",
     "max_iterations": MAX_ITERATIONS,
     "tolerance": TOLERANCE,
@@ -39,16 +39,16 @@ _SCORES = ("precision_score", "recall_score", "f1_score")
 
 def examples(postings: DataFrame) -> DataFrame:
     """The postings that have a role, with their ``model_text`` and ``split_name``."""
-    return splits.stratified_split(with_model_text(postings).select("row_no", "role_label", "model_text"))
+    return splits.stratified_split(features.with_model_text(postings).select("row_no", "role_label", "model_text"))
 
 
-def train(split: DataFrame, stop_words: Sequence[str]) -> PipelineModel:
-    """Learn vocabulary and coefficients from the training rows alone.
+def _fit(counted: features.CountedTexts) -> PipelineModel:
+    """Rows are weighted so that every role counts alike.
 
-    Rows are weighted so that every role counts alike. The fit minimises their summed log loss plus
-    half the squared coefficients; Spark averages the loss, so its penalty is divided by the rows.
+    The fit minimises their summed log loss plus ``PENALTY`` times the squared coefficients. Spark
+    averages the loss and halves the penalty, hence the factor.
     """
-    rows = splits.training_rows(split)
+    rows = splits.training_rows(counted.rows)
     sizes = dict(sorted(rows.groupBy("role_label").count().take(MAX_ROLES + 1)))
     if not sizes:
         raise NoUsableRowsError("no posting has a role to learn from")
@@ -56,22 +56,33 @@ def train(split: DataFrame, stop_words: Sequence[str]) -> PipelineModel:
         raise TooLargeError(f"the postings have more than {MAX_ROLES} roles")
 
     total = sum(sizes.values())
-    targets = {
-        role: {"label": label, "weight": total / (len(sizes) * size)} for label, (role, size) in enumerate(sizes.items())
-    }
-    target = constant(targets, "map<string,struct<label:double,weight:double>>")[F.col("role_label")]
-    stages = tfidf_stages(vocabulary(rows, total, stop_words, TERMS), stop_words, "features")
-    vectors = training_vectors(stages, rows.withColumn("target", target), total, "target.label", "target.weight")
+    label = F.array_position(constant(list(sizes), "array<string>"), F.col("role_label")) - 1
+    weights = constant([total / (len(sizes) * size) for size in sizes.values()], "array<double>")
+    labelled = rows.withColumn("label", label).withColumn("weight", weights[F.col("label")])
+    weighting = features.weighting_stages(rows, "features")
     regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",
-        regParam=2 * PARAMETERS["penalty"] / total,
+        regParam=2 * PENALTY / total,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
+    fitted = regression.fit(features.training_vectors(weighting, labelled, total))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=list(sizes))
-    return PipelineModel([*stages, regression.fit(vectors), naming])
+    return PipelineModel([*counted.stages, *weighting, fitted, naming])
+
+
+def train(split: DataFrame, stop_words: Sequence[str]) -> PipelineModel:
+    """Learn vocabulary and coefficients from the training rows alone."""
+    rows = splits.training_rows(split)
+    return _fit(features.count_terms(rows, rows, stop_words, TERMS))
+
+
+def train_and_predict(split: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """``predict`` for training and test rows with a newly trained model. Each text is counted once."""
+    counted = features.count_terms(split, splits.training_rows(split), stop_words, TERMS)
+    return predict(_fit(counted), counted.rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -81,7 +92,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     def candidate(probability: Column, role: Column) -> Column:
         return F.struct((-probability).alias("order"), role.alias("role"), probability.alias("probability"))
 
-    ranked = model.transform(rows).withColumn(
+    ranked = features.apply_model(model, rows).withColumn(
         "_ranking", F.sort_array(F.zip_with(vector_to_array(F.col("probability")), roles, candidate))
     )
     answers = []

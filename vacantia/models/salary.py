@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from vacantia.errors import NoUsableRowsError
 from vacantia.functions.salary import mid_salary
-from vacantia.models import splits
-from vacantia.models.features import indicator_stages, tfidf_stages, training_vectors, vocabulary, with_model_text
+from vacantia.models import features, splits
 from vacantia.operators.reports import skill_count
 
 NAME = "salary_model"
@@ -35,25 +34,24 @@ PARAMETERS = {
 
 def examples(postings: DataFrame) -> DataFrame:
     """The postings that state a salary, with the model's inputs, ``salary_mid_lpa`` and ``split_name``."""
-    salaried = with_model_text(postings).where(mid_salary().isNotNull())
+    salaried = features.with_model_text(postings).where(mid_salary().isNotNull())
     inputs = ("model_text", *LABEL_COLUMNS, skill_count(postings).alias("skill_count"))
     return splits.random_split(salaried.select("row_no", *inputs, mid_salary().alias("salary_mid_lpa")))
 
 
-def train(split: DataFrame, stop_words: Sequence[str]) -> PipelineModel:
-    """Learn vocabulary, indicators and coefficients from the training rows alone.
+def _fit(counted: features.CountedTexts) -> PipelineModel:
+    """The fit minimises the summed squared error plus ``PENALTY`` times the squared coefficients.
 
-    The fit minimises the summed squared error plus ``PENALTY`` times the squared coefficients. Spark
-    averages the error and measures its penalty in standard deviations of the salary, hence the factor.
+    Spark averages the error and measures its penalty in standard deviations of the salary, hence the factor.
     """
-    rows = splits.training_rows(split)
+    rows = splits.training_rows(counted.rows)
     total, deviation = rows.agg(F.count("*"), F.stddev_samp("salary_mid_lpa")).first()
     if not total:
         raise NoUsableRowsError("no posting has a salary to learn from")
 
     stages = [
-        *tfidf_stages(vocabulary(rows, total, stop_words, TERMS), stop_words, "_text_features"),
-        *indicator_stages(rows, LABEL_COLUMNS, "_indicators"),
+        *features.weighting_stages(rows, "_text_features"),
+        *features.indicator_stages(rows, LABEL_COLUMNS, "_indicators"),
         VectorAssembler(inputCols=["_text_features", "_indicators", "skill_count"], outputCol="features"),
     ]
     regression = LinearRegression(
@@ -64,12 +62,25 @@ def train(split: DataFrame, stop_words: Sequence[str]) -> PipelineModel:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return PipelineModel([*stages, regression.fit(training_vectors(stages, rows, total, "salary_mid_lpa"))])
+    return PipelineModel([*counted.stages, *stages, regression.fit(features.training_vectors(stages, rows, total))])
+
+
+def train(split: DataFrame, stop_words: Sequence[str]) -> PipelineModel:
+    """Learn vocabulary, indicators and coefficients from the training rows alone."""
+    rows = splits.training_rows(split)
+    return _fit(features.count_terms(rows, rows, stop_words, TERMS))
+
+
+def train_and_predict(split: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """``predict`` for training and test rows with a newly trained model. Each text is counted once."""
+    counted = features.count_terms(split, splits.training_rows(split), stop_words, TERMS)
+    return predict(_fit(counted), counted.rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_salary_lpa`` to 2 decimals. ``skill_count`` must not be null."""
-    return model.transform(rows).select(*rows.columns, F.round("prediction", 2).alias("predicted_salary_lpa"))
+    predicted = F.round("prediction", 2).alias("predicted_salary_lpa")
+    return features.apply_model(model, rows).select(*rows.columns, predicted)
 
 
 def measure(model: PipelineModel, split: DataFrame) -> dict:

@@ -31,7 +31,7 @@ def text_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role that a freshly trained classifier predicts for every training and test row."""
     split = roles.examples(read_spread(spark, data_dir, "postings"))
-    predictions = roles.predict(roles.train(split, stop_words(spark, data_dir)), split)
+    predictions = roles.train_and_predict(split, stop_words(spark, data_dir))
     return predictions.select("row_no", "role_label", "split_name", "predicted_role", "confidence")
 
 
@@ -43,7 +43,7 @@ def role_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary that a freshly trained model predicts for every training and test row."""
     split = salary.examples(read_spread(spark, data_dir, "postings"))
-    predictions = salary.predict(salary.train(split, stop_words(spark, data_dir)), split)
+    predictions = salary.train_and_predict(split, stop_words(spark, data_dir))
     return predictions.select("row_no", "salary_mid_lpa", "split_name", "predicted_salary_lpa")
 
 
