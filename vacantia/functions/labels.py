@@ -99,7 +99,8 @@ def level_in_posting(text: Column) -> Column:
 def level_in_ad_text(text: Column) -> Column:
     """The level from the seniority words of lower-cased ad text, else from its years, else null."""
     years = F.coalesce(*(F.regexp_extract(text, form, 1).try_cast("double") for form in AD_YEAR_FORMS))
-    return label_by_substring(text, AD_LEVEL_RULES).otherwise(let(years, level_for_years))
+    names_years = contains_any(text, ("year", "yr"))
+    return label_by_substring(text, AD_LEVEL_RULES).when(names_years, let(years, level_for_years))
 
 
 def employment_in_ad(contract_time: ColumnOrName, contract_type: ColumnOrName, text: Column) -> Column:
@@ -144,8 +145,6 @@ def is_known_level(level: ColumnOrName) -> Column:
 
 def source_family(source: ColumnOrName) -> Column:
     """One name for all spellings of a source; an unfamiliar one stays, trimmed and lower-cased."""
-
-    def family(name: Column) -> Column:
-        return F.coalesce(F.when(name.isin(*NO_SOURCE), "unknown"), label_by_substring(name, SOURCE_RULES), name)
-
-    return let(_comparable(source), family)
+    name = _comparable(source)
+    spellings = ((contains_any(name, substrings), family) for family, substrings in SOURCE_RULES)
+    return first_case([(name.isin(*NO_SOURCE), "unknown"), *spellings]).otherwise(name)

@@ -44,12 +44,19 @@ def join_fields(*fields: ColumnOrName) -> Column:
 
 
 def collapse_space(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, f"[{SPACE}]+", " ")
+    """Each run of white space becomes one space. A run that is one space already is not rewritten."""
+    return F.regexp_replace(text, f"{SPACE}(?:{SPACE}+|(?<! ))", " ")
+
+
+def _blank_out_tags(text: ColumnOrName, tag: str) -> Column:
+    """Most texts hold no markup, and a byte search tells that much faster than the pattern would."""
+    text = or_empty(text)
+    return F.when(text.contains("<"), F.regexp_replace(text, tag, " ")).otherwise(text)
 
 
 def without_tags(text: ColumnOrName) -> Column:
     """Each tag that lies within one line becomes a space; null is empty."""
-    return F.regexp_replace(or_empty(text), r"<[^>\n]*+>", " ")
+    return _blank_out_tags(text, r"<[^>\n]*+>")
 
 
 def strip_markup(text: ColumnOrName) -> Column:
@@ -59,8 +66,7 @@ def strip_markup(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """Searchable text: no tags or links, and only the ASCII characters that skill names use."""
-    untagged = F.regexp_replace(or_empty(text), "<[^>]++>", " ")
-    unlinked = F.regexp_replace(untagged, f"https?://[^{SPACE}]+", " ")
+    unlinked = F.regexp_replace(_blank_out_tags(text, "<[^>]++>"), f"https?://[^{SPACE}]+", " ")
     return F.trim(F.regexp_replace(unlinked, f"[^{ASCII_ALPHANUMERIC}+#./-]+", " "))
 
 

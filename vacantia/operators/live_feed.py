@@ -42,22 +42,37 @@ _ID_DESCRIPTION_CHARACTERS = 120
 _ID_DIGITS = 12
 
 _MICROS_PER_DAY = 86_400_000_000
-_ENVELOPE_SCHEMA = "page struct<results array<variant>>, complete boolean, damaged string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+_ENVELOPE_SCHEMA = "struct<page struct<results array<{item}>>, complete boolean, damaged string>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
-def open_pages(pages: DataFrame) -> DataFrame:
-    """Add a page's ``results`` and, if it cannot be used, its ``problem``."""
-    # Spark's parser ignores whatever follows a JSON value. Inside an envelope it has to read it all.
+def _parsed_payload(item_type: str) -> Column:
+    """Spark's parser ignores whatever follows a JSON value. Inside an envelope it has to read it all."""
     wrapped = F.concat(F.lit('{"page":'), "payload", F.lit(',"complete":true}'))
+    return F.from_json(wrapped, _ENVELOPE_SCHEMA.format(item=item_type), _STRICT_JSON)
+
+
+def open_pages(pages: DataFrame) -> DataFrame:
+    """Add a page's ``results``, with null for an item that is no object, and its ``problem`` if it cannot be used.
+
+    One stray item fails the quick, typed parse of its whole page. Only such a page is parsed again, with
+    items of any type.
+    """
     envelope = F.col("_envelope")
+    item_by_item = _parsed_payload("variant").try_cast(_ENVELOPE_SCHEMA.format(item=AD_SCHEMA))
+    parsed = pages.withColumn("_envelope", _parsed_payload(AD_SCHEMA))
+    parsed = parsed.withColumn("_envelope", F.when(envelope["damaged"].isNull(), envelope).otherwise(item_by_item))
+
     results = envelope["page"]["results"]
     problem = (
         F.when(non_blank("search_query").isNull(), "blank_query")
         .when(envelope["complete"].isNull(), "malformed_json")
         .when(envelope["damaged"].isNotNull() | results.isNull(), "no_results_array")
     )
-    parsed = pages.withColumn("_envelope", F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
     return parsed.withColumns({"results": results, "problem": problem}).drop("_envelope")
 
 
@@ -68,8 +83,8 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 
 def _display_name(field: str) -> Column:
-    is_object = F.col(field).try_cast("struct<display_name string>")
-    return non_blank(F.when(is_object.isNotNull(), is_object["display_name"]).otherwise(F.col(field).cast("string")))
+    as_object = F.col(field).try_cast("struct<display_name variant>")
+    return non_blank(F.when(as_object.isNull(), F.col(field)).otherwise(as_object["display_name"]).cast("string"))
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -78,10 +93,9 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     A page delivered twice gives its ads twice. ``ad_text`` is what salary and labels are derived from.
     """
     usable_results = F.when(F.col("problem").isNull(), F.col("results"))
-    items = open_pages(pages).select("*", F.posexplode(usable_results).alias("index", "item"))
-    ads = keep_where(items.withColumn("ad", F.col("item").try_cast(AD_SCHEMA)), F.col("ad").isNotNull())
+    items = open_pages(pages).select("*", F.posexplode(usable_results).alias("index", "ad"))
     place = F.coalesce(_display_name("ad.location"), non_blank("search_location", "Unknown Location"))
-    flat = ads.select(
+    flat = items.where(F.col("ad").isNotNull()).select(
         "page_id",
         (F.col("index") + 1).alias("item_no"),
         "fetched_at",
@@ -102,8 +116,8 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         parse_number("ad.salary_max").alias("api_salary_max_raw"),
         parse_number("ad.salary_is_predicted").alias("salary_is_predicted"),
     )
-    content = F.concat_ws("|", "title", "company", "location", F.substring("description", 1, _ID_DESCRIPTION_CHARACTERS))
     title, description = F.col("title"), F.col("description")
+    content = F.concat_ws("|", title, "company", "location", description.substr(1, _ID_DESCRIPTION_CHARACTERS))
     return flat.withColumns(
         {
             "job_id": F.concat(F.lit("API_"), F.coalesce("given_id", F.substring(F.md5(content), 1, _ID_DIGITS))),

@@ -1,13 +1,18 @@
-"""Looking up many keys per row in a reference table such as a taxonomy."""
+"""Looking up many keys per row in a table of (key, value) rows, such as the index of a taxonomy.
+
+A join would have to unfold every row's keys, regroup what it found and shuffle the wide rows to meet
+it. A small table is therefore consulted in place. A large one is joined, for which ``row_key`` must
+identify the rows. The order of one key's values is open.
+"""
 
 import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from vacantia.functions.expressions import constant
+from vacantia.functions.expressions import constant, sql_texts
 from vacantia.sources.scratch import materialize
 
 # A table within both bounds travels inside the query plan. Any other is joined.
@@ -23,25 +28,41 @@ def collect_if_small(table: DataFrame) -> list[dict] | None:
     return None if len(rows) > MAX_INLINE_ROWS or None in rows else [json.loads(row) for row in rows]
 
 
-def look_up(rows: DataFrame, row_key: Sequence[str], keys: Column, table: DataFrame, into: str) -> DataFrame:
-    """Add ``into``: for each string in the array ``keys``, the values that ``table`` has for it, or null.
+def look_up_each(rows: DataFrame, row_key: Sequence[str], keys: Column, table: DataFrame, into: str) -> DataFrame:
+    """Add ``into``: for each string in the array ``keys``, the array of its values, or null."""
+    entries = _entries_if_small(table)
+    if entries is None:
+        return _look_up_by_join(rows, row_key, keys, table, into)
+    return rows.withColumn(into, _look_up_in_place(keys, entries, table.schema["value"].dataType))
+
+
+def look_up_any(rows: DataFrame, row_key: Sequence[str], keys: Column, table: DataFrame, into: str) -> DataFrame:
+    """Add ``into``: the values of the distinct strings in ``keys``, in one flat array.
 
-    ``table`` has the columns ``key`` and ``value``; the order of one key's values is open. A small
-    table is consulted in place, so wide rows are never shuffled for it. A large one is joined, for
-    which ``row_key`` must identify the rows.
+    Unknown keys are dropped first, which is quick where, as with the words of a text, most are unknown.
     """
-    table = table.select("key", "value").where(F.col("key").isNotNull())
-    entries = collect_if_small(table.withColumn("hash", F.hash("key")))
+    entries = _entries_if_small(table)
     if entries is None:
-        return _look_up_by_join(rows, row_key, keys, table, into)
+        found = _look_up_by_join(rows, row_key, F.array_distinct(keys), table, into)
+    else:
+        listed = sql_texts(sorted({entry["key"] for entry in entries})) or "NULL"
+        known = F.expr(f"array_distinct(filter(_keys, key -> key IN ({listed})))")
+        values = _look_up_in_place(known, entries, table.schema["value"].dataType)
+        found = rows.withColumn("_keys", keys).withColumn(into, values).drop("_keys")
+    return found.withColumn(into, F.flatten(F.array_compact(into)))
 
-    # Spark searches a map from its start, so the entries go into many tiny maps, picked by hash.
+
+def _entries_if_small(table: DataFrame) -> list[dict] | None:
+    return collect_if_small(table.select("key", "value", F.hash("key").alias("hash")).dropna(subset="key"))
+
+
+def _look_up_in_place(keys: Column, entries: list[dict], value_type: DataType) -> Column:
+    """Spark searches a map from its start, so the entries go into many tiny maps, picked by hash."""
     maps = [{} for _ in range(len(entries) + 1)]
     for entry in entries:
         maps[entry["hash"] % len(maps)].setdefault(entry["key"], []).append(entry.get("value"))
-    index = constant(maps, ArrayType(MapType(StringType(), ArrayType(table.schema["value"].dataType))))
-    found = F.transform(keys, lambda key: F.try_element_at(index[F.pmod(F.hash(key), len(maps))], key))
-    return rows.withColumn(into, found)
+    index = constant(maps, ArrayType(MapType(StringType(), ArrayType(value_type))))
+    return F.transform(keys, lambda key: F.try_element_at(index[F.pmod(F.hash(key), len(maps))], key))
 
 
 def _look_up_by_join(rows: DataFrame, row_key: Sequence[str], keys: Column, table: DataFrame, into: str) -> DataFrame:
@@ -51,8 +72,3 @@ def _look_up_by_join(rows: DataFrame, row_key: Sequence[str], keys: Column, tabl
     found = found.agg(F.map_from_entries(F.collect_list(F.struct("key", "values"))).alias("_found"))
     in_order = F.transform(keys, lambda key: F.try_element_at("_found", key))
     return rows.join(found, list(row_key), "left").select(*rows.columns, in_order.alias(into))
-
-
-def all_found(looked_up: str) -> Column:
-    """The values that ``look_up`` found for a row, in one flat array."""
-    return F.flatten(F.array_compact(looked_up))

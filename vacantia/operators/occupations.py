@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.expressions import let, sum_by_key
 from vacantia.functions.terms import smoothed_idf, terms
 from vacantia.functions.text import WORD, join_fields, split_list
-from vacantia.operators.lookup import all_found, look_up
+from vacantia.operators.lookup import look_up_each
 from vacantia.operators.ordering import arrival_key
 from vacantia.operators.phrases import find_phrases
 from vacantia.operators.rows import keep_where, require_columns
@@ -71,7 +71,9 @@ def _most_similar(occurrences: Column) -> Column:
         vector = sum_by_key(F.transform(known, lambda term: _amount(term["term"], term["idf"])))
         squares = F.aggregate(vector, F.lit(0.0), lambda total, term: total + term["amount"] * term["amount"])
         dots = sum_by_key(F.flatten(F.transform(known, products)))
-        return let(F.sqrt(squares), lambda norm: F.transform(dots, lambda dot: _amount(dot["key"], dot["amount"] / norm)))
+        return let(
+            F.sqrt(squares), lambda norm: F.transform(dots, lambda dot: _amount(dot["key"], dot["amount"] / norm))
+        )
 
     return _leader(let(occurrences, cosines))
 
@@ -80,7 +82,7 @@ def _with_role(ads: DataFrame, taxonomy: DataFrame, role_no: Column) -> DataFram
     """Add the label, family and core skills of the taxonomy row ``role_no``."""
     described = F.struct("role_label", "occupation_family", F.col("core_skills").alias("core_skills_for_role"))
     roles = taxonomy.select(F.col("role_no").cast("string").alias("key"), described.alias("value"))
-    found = look_up(ads, arrival_key(ads), F.array(role_no.cast("string")), roles, "_role")
+    found = look_up_each(ads, arrival_key(ads), F.array(role_no.cast("string")), roles, "_role")
     role = F.col("_role")[0][0]
     names = ("role_label", "occupation_family", "core_skills_for_role")
     return found.withColumns({name: role[name] for name in names}).drop("_role")
@@ -110,13 +112,14 @@ def assign_roles(ads: DataFrame, taxonomy: DataFrame, stop_words: Sequence[str])
 
     unmatched_terms = F.when(keyword_match.isNull(), terms("full_text", stop_words))
     index = _profile_index(taxonomy, roles, stop_words)
-    compared = look_up(matched, arrival_key(ads), unmatched_terms, index, "_terms")
-    compared = compared.withColumn("_similar", F.when(keyword_match.isNull(), _most_similar(all_found("_terms"))))
+    compared = look_up_each(matched, arrival_key(ads), unmatched_terms, index, "_terms")
+    known_terms = F.flatten(F.array_compact("_terms"))
+    compared = compared.withColumn("_similar", F.when(keyword_match.isNull(), _most_similar(known_terms)))
 
     by_keywords = keyword_match.isNotNull()
-    similarity = F.round(F.coalesce(similar["amount"], F.lit(0.0)), 4)
+    hits, similarity = keyword_match["amount"], F.round(F.coalesce(similar["amount"], F.lit(0.0)), 4)
     verdict = {
-        "occupation_confidence": F.when(by_keywords, _keyword_confidence(keyword_match["amount"])).otherwise(similarity),
+        "occupation_confidence": F.when(by_keywords, _keyword_confidence(hits)).otherwise(similarity),
         "mapping_method": F.when(by_keywords, "keyword_rules").otherwise("tfidf_similarity"),
     }
     role_no = F.coalesce(keyword_match["key"], similar["key"], F.lit(first_role))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.errors import TooLargeError
 from vacantia.functions.expressions import constant, let
 from vacantia.functions.text import fold_case, or_empty, trim
-from vacantia.operators.lookup import all_found, collect_if_small, look_up
+from vacantia.operators.lookup import collect_if_small, look_up_any
 from vacantia.operators.ordering import arrival_key
 from vacantia.operators.rows import keep_where
 
@@ -27,42 +27,54 @@ def stop_words_of(term_lists: DataFrame) -> list[str]:
     return sorted({row["term"] for row in rows})
 
 
-def whole_phrase_pattern(phrase: Column, word_characters: str) -> Column:
-    """A regular expression for the literal phrase with no word character directly before or after it.
+def _whole_phrase_pattern(phrase: Column, edge: str) -> Column:
+    """A regular expression for the literal phrase with no ``edge`` character directly before or after it.
 
     It starts with the literal and looks behind afterwards, which lets the regex engine skip ahead.
     """
     literal = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
-    edge = f"[{word_characters}]"
     return F.concat(literal, F.lit(f"(?!{edge})(?<!{edge}"), literal, F.lit(")"))
 
 
+def phrase_start(text: Column, phrase: Column, word_characters: str) -> Column:
+    """The 0-based place, in code points, at which the phrase first stands as whole words; null if it never does.
+
+    The two neighbours of its first occurrence usually settle that. Only otherwise is a pattern compiled.
+    """
+    edge = f"[{word_characters}]"
+    around = F.split(text, _whole_phrase_pattern(phrase, edge), 2)
+    searched = let(around, lambda parts: F.when(F.size(parts) == 2, F.length(parts[0])))
+
+    def leftmost(start: Column) -> Column:
+        before = F.when(start > 0, text.substr(start, F.lit(1)))
+        after = text.substr(start + F.length(phrase) + 1, F.lit(1))
+        return F.when(F.concat_ws("", before, after).rlike(edge), searched).otherwise(start)
+
+    return F.when(text.contains(phrase), let(F.instr(text, phrase) - 1, leftmost))
+
+
 def find_phrases(rows: DataFrame, text: Column, phrases: DataFrame, word_characters: str, into: str) -> DataFrame:
     """Add ``into``: the rows of ``phrases`` whose column ``phrase`` occurs in the text as whole words.
 
     Case is ignored, and phrases may overlap. A phrase can occur only where its longest word does, so
     the text's distinct words are looked up, and only phrases of several words are then searched for.
-    In the result, ``phrase`` is in folded case and ``pattern`` finds it in the folded text.
+    In the result, ``phrase`` is in folded case.
     """
     separator = f"[^{word_characters}]+"
-    folded = phrases.withColumn("phrase", fold_case("phrase"))
     by_length = F.transform(F.split("phrase", separator), lambda word: F.struct(F.length(word), word.alias("word")))
-    index = folded.select(
-        F.array_max(by_length)["word"].alias("key"),
-        F.struct("*", whole_phrase_pattern(F.col("phrase"), word_characters).alias("pattern")).alias("value"),
+    longest_word = F.array_max(by_length)["word"]
+    index = phrases.withColumn("phrase", fold_case("phrase")).select(
+        longest_word.alias("key"), F.struct("*", (longest_word == F.col("phrase")).alias("one_word")).alias("value")
     )
-    index = index.withColumn("value", F.col("value").withField("one_word", F.col("value.phrase") == F.col("key")))
 
     def occurs(candidate: Column) -> Column:
-        searched = F.col("_text")
-        in_text = searched.contains(candidate["phrase"]) & F.regexp_like(searched, candidate["pattern"])
-        return candidate["one_word"] | in_text
+        return candidate["one_word"] | phrase_start(F.col("_text"), candidate["phrase"], word_characters).isNotNull()
 
     # The leading space yields the empty word, under which phrases without any word are indexed.
-    words = F.array_distinct(F.split(F.concat(F.lit(" "), "_text"), separator))
+    words = F.split(F.concat(F.lit(" "), "_text"), separator)
     with_text = rows.withColumn("_text", fold_case(or_empty(text)))
-    candidates = look_up(with_text, arrival_key(rows), words, index, "_candidates")
-    return candidates.withColumn(into, F.filter(all_found("_candidates"), occurs)).drop("_text", "_candidates")
+    candidates = look_up_any(with_text, arrival_key(rows), words, index, "_candidates")
+    return candidates.withColumn(into, F.filter("_candidates", occurs)).drop("_text", "_candidates")
 
 
 def keep_with_phrase(rows: DataFrame, text: Column, terms: DataFrame, word_characters: str) -> DataFrame:
@@ -84,6 +96,6 @@ def keep_with_substring(rows: DataFrame, text: Column, terms: DataFrame) -> Data
 
     width = terms.agg(F.least(F.min(F.length("term")), F.lit(_INDEXED_CHARACTERS))).first()[0]
     index = terms.select(F.substring("term", 1, width).alias("key"), F.col("term").alias("value"))
-    pieces = F.array_distinct(F.regexp_extract_all(fold_case(text), F.lit(f"(?s)(?=(.{{{width}}}))"), 1))
-    candidates = look_up(rows, arrival_key(rows), pieces, index, "_candidates")
-    return keep_where(candidates, holds_any(all_found("_candidates"))).drop("_candidates")
+    pieces = F.regexp_extract_all(fold_case(text), F.lit(f"(?s)(?=(.{{{width}}}))"), 1)
+    candidates = look_up_any(rows, arrival_key(rows), pieces, index, "_candidates")
+    return keep_where(candidates, holds_any(F.col("_candidates"))).drop("_candidates")

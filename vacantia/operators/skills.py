@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from vacantia.errors import TooLargeError
 from vacantia.functions.expressions import ColumnOrName, constant, first_of_each
 from vacantia.functions.text import ASCII_ALPHANUMERIC, fold_case, split_list, trim
-from vacantia.operators.lookup import look_up
+from vacantia.operators.lookup import look_up_each
 from vacantia.operators.ordering import arrival_key
-from vacantia.operators.phrases import find_phrases
+from vacantia.operators.phrases import find_phrases, phrase_start
 from vacantia.operators.rows import require_columns
 
 TAXONOMY_COLUMNS = ("skill_no", "canonical_skill", "category", "aliases")
@@ -33,8 +33,13 @@ def _aliases(taxonomy: DataFrame) -> DataFrame:
     """One row per spelling of a skill. A taxonomy row's own name is its spelling number 0."""
     check_skill_taxonomy(taxonomy)
     spellings = F.concat(F.array(trim("canonical_skill")), split_list("aliases"))
-    listed = taxonomy.select("canonical_skill", "skill_no", F.posexplode(spellings).alias("alias_no", "alias"), "category")
-    return listed.where(F.col("alias") != "").withColumnRenamed("canonical_skill", "skill")
+    listed = taxonomy.select(
+        F.col("canonical_skill").alias("skill"),
+        "skill_no",
+        F.posexplode(spellings).alias("alias_no", "alias"),
+        "category",
+    )
+    return listed.where(F.col("alias") != "")
 
 
 def _with_matches(ads: DataFrame, taxonomy: DataFrame, text: str) -> DataFrame:
@@ -50,7 +55,7 @@ def extract_skills(ads: DataFrame, taxonomy: DataFrame, text: str = "full_text")
     Adds ``skills``, an array of (category, skill); ``extracted_skills``, the names joined by ``|``;
     and ``skill_count``.
     """
-    named = F.transform("_matches", lambda hit: F.struct(hit["category"].alias("category"), hit["skill"].alias("skill")))
+    named = F.arrays_zip("_matches.category", "_matches.skill")
     tagged = _with_matches(ads, taxonomy, text).withColumn("skills", F.sort_array(named)).drop("_matches")
     return tagged.withColumns({"extracted_skills": F.array_join("skills.skill", "|"), "skill_count": F.size("skills")})
 
@@ -60,12 +65,11 @@ def match_evidence(ads: DataFrame, taxonomy: DataFrame, text: str) -> DataFrame:
     matched = _with_matches(ads, taxonomy, text).withColumn("_folded", fold_case(text))
 
     def evidence(hit: Column) -> Column:
-        start = F.length(F.split("_folded", hit["pattern"], 2)[0])
         return F.struct(
             hit["skill"].alias("skill"),
             hit["category"].alias("category"),
             hit["alias"].alias("matched_alias"),
-            start.alias("start_pos"),
+            phrase_start(F.col("_folded"), hit["phrase"], _NAME_CHARACTERS).alias("start_pos"),
         )
 
     located = matched.select(*arrival_key(ads), F.inline(F.transform("_matches", evidence)))
@@ -122,7 +126,8 @@ def canonical_skills(candidates: DataFrame, taxonomy: DataFrame, short_forms: Da
     short = short_forms.dropna(subset="maps_to").select(*meaning(F.col("term"), 1, F.lit(0), F.col("maps_to")))
 
     entered = candidates.withColumn("_entries", split_list("current_skills", "|,"))
-    looked_up = look_up(entered, ["candidate_id"], F.transform("_entries", _token), known.union(short), "_meanings")
-    names = F.zip_with("_entries", "_meanings", lambda entry, meanings: F.coalesce(F.array_min(meanings)["skill"], entry))
+    tokens = F.transform("_entries", _token)
+    looked_up = look_up_each(entered, ["candidate_id"], tokens, known.union(short), "_meanings")
+    names = F.zip_with("_entries", "_meanings", lambda typed, found: F.coalesce(F.array_min(found)["skill"], typed))
     translated = {"entered": F.size("_entries"), "skills": F.sort_array(F.array_distinct(names))}
     return looked_up.withColumns(translated).drop("_entries", "_meanings")
