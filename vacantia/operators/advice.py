@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from vacantia.functions.expressions import let
 from vacantia.functions.numbers import rounded
 from vacantia.operators.ordering import top_per_group
-from vacantia.operators.reports import by_mentions, mention_counts
-from vacantia.operators.trends import EMERGING_GROWTH, exact_trends, skill_series
+from vacantia.operators.reports import by_mentions, mention_counts, posted_month
+from vacantia.operators.trends import EMERGING_GROWTH, exact_trends, monthly_series
 from vacantia.sources.scratch import materialize
 
 ADVISED_SKILLS = 20
@@ -25,11 +25,14 @@ HIGH, MEDIUM, LOW, ALREADY_STRONG = range(len(REASONS))
 
 def role_curricula(postings: DataFrame, skills: int = ADVISED_SKILLS) -> DataFrame:
     """One row per lower-cased ``role`` with its ``curriculum``: its leading skills with trend and urgency."""
-    labelled = postings.where(F.col("role_label").isNotNull())
-    counts = mention_counts(labelled, F.lower("role_label").alias("role"))
-    trends = exact_trends(skill_series(postings)).select("skill", "trend_label", "growth_score")
-    listed = top_per_group(counts, ["role"], by_mentions(), skills, "demand_rank").join(trends, "skill", "left")
-    listed = listed.fillna({"trend_label": "Stable", "growth_score": 1.0})
+    counts = materialize(mention_counts(postings, F.lower("role_label").alias("role"), posted_month()))
+
+    def mentions_per(group: str) -> DataFrame:
+        return counts.dropna(subset=group).groupBy(group, "skill").agg(F.sum("mentions").alias("mentions"))
+
+    trends = exact_trends(monthly_series(mentions_per("month"))).select("skill", "trend_label", "growth_score")
+    leading = top_per_group(mentions_per("role"), ["role"], by_mentions(), skills, "demand_rank")
+    listed = leading.join(trends, "skill", "left").fillna({"trend_label": "Stable", "growth_score": 1.0})
     urgency = (
         F.when(F.col("growth_score") >= EMERGING_GROWTH, HIGH)
         .when(F.col("mentions") >= F.median("mentions").over(Window.partitionBy("role")), MEDIUM)

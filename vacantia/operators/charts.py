@@ -22,7 +22,8 @@ def salary_landscape(postings: DataFrame) -> DataFrame:
     cells = salary_by_role_experience(salaried, decimals=None).drop("avg_min_lpa", "avg_max_lpa")
     role_mean = F.avg("avg_mid_lpa").over(Window.partitionBy("role_label"))
     ordinal = F.try_element_at(constant(LEVEL_ORDINALS, "map<string,int>"), "experience_level")
-    largest = cells.agg(F.max("postings")).scalar()
+    # Asking for the same aggregates as the cells lets Spark reuse their shuffle instead of scanning again.
+    largest = cells.agg(F.max(F.struct("postings", "avg_mid_lpa"))["postings"]).scalar()
     return cells.withColumns(
         {
             "role_avg_lpa": F.when(F.col("role_label").isNotNull(), role_mean),
@@ -57,7 +58,8 @@ def skill_location_matrix(postings: DataFrame, locations: int = 12) -> DataFrame
     cell = F.when(F.col("location").isin(shown), F.struct("location", "mentions"))
     by_skill = counts.groupBy("skill").agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
     grid = by_skill.withColumn("location", F.explode(constant(shown, "array<string>")))
-    return grid.select("location", "skill", F.coalesce(F.try_element_at("cells", "location"), F.lit(0)).alias("mentions"))
+    mentions = F.coalesce(F.try_element_at("cells", "location"), F.lit(0))
+    return grid.select("location", "skill", mentions.alias("mentions"))
 
 
 def role_skill_cloud(postings: DataFrame, roles: int = 7, skills: int = 6) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.salary import mid_salary
 from vacantia.functions.text import join_fields, trim
-from vacantia.operators.ordering import arrival_key, top_per_group
+from vacantia.operators.ordering import arrival_key, first_rows, top_per_group
 
 FACETS = ("company", "job_title", "location", "employment_type", "experience_level", "source", "role_label")
 SEARCHED_COLUMNS = ("job_title", "company", "job_description", "location")
@@ -15,8 +15,8 @@ SEARCHED_COLUMNS = ("job_title", "company", "job_description", "location")
 
 def facet_values(postings: DataFrame, facets: Sequence[str] = FACETS, limit: int = 50) -> DataFrame:
     """The commonest values of each facet column, from one pass. Null is shown as N/A."""
-    cells = [F.struct(F.lit(name).alias("facet"), F.coalesce(name, F.lit("N/A")).alias("facet_value")) for name in facets]
-    counts = postings.select(F.inline(F.array(*cells))).groupBy("facet", "facet_value").agg(F.count("*").alias("postings"))
+    cells = postings.select(*facets).unpivot([], list(facets), "facet", "facet_value").fillna("N/A")
+    counts = cells.groupBy("facet", "facet_value").agg(F.count("*").alias("postings"))
     return top_per_group(counts, ["facet"], [F.desc("postings"), "facet_value"], limit)
 
 
@@ -40,5 +40,5 @@ def first_page(matching: DataFrame, rows: int) -> DataFrame:
         F.count_distinct("company").alias("matching_companies"),
         F.avg(mid_salary()).alias("avg_salary_lpa"),
     )
-    page = matching.orderBy(*arrival_key(matching)).limit(rows)
+    page = first_rows(matching, arrival_key(matching), rows)
     return page.withColumn("_totals", matching.agg(totals).scalar()).select("*", "_totals.*").drop("_totals")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.numbers import nan_to_null
 from vacantia.functions.text import collapse_space, join_fields, or_empty
-from vacantia.operators.ordering import arrival_key, keep_first, stack
+from vacantia.operators.ordering import arrival_key, first_rows, keep_first, stack
 from vacantia.operators.phrases import keep_with_substring
 
 WORKING_SET_ROWS = 1000
@@ -44,7 +44,8 @@ def working_set(
     """Every live ad plus a random draw of relevant static ads, with shortened descriptions.
 
     Static ads with a salary are drawn first. The draw takes the smallest seeded hashes of the rows'
-    keys, so it is uniform and the same on any cluster. Of several rows for an id, a drawn one wins.
+    keys, so it is uniform and the same on any cluster, and it moves nothing but those keys. Of several
+    rows for an id, a drawn one wins.
     """
     key = arrival_key(postings)
     shortened = postings.withColumns(
@@ -53,11 +54,13 @@ def working_set(
             "job_description": F.substring(collapse_space(or_empty("job_description")), 1, description_length),
         }
     )
-    is_live = F.lower("source").contains("live")
-    marked = shortened.withColumn("origin", F.when(is_live, "live").otherwise("static"))
+    is_live, is_drawn = F.lower("source").contains("live"), F.col("_lot").isNotNull()
 
     searched = join_fields("job_title", "job_description", "location", "company")
-    relevant = keep_with_substring(marked.where(~is_live), searched, keywords)
-    lot = F.xxhash64(F.lit(seed), *key)
-    drawn = relevant.orderBy(nan_to_null("salary_min_lpa").isNull(), lot, *key).limit(static_rows)
-    return keep_first(drawn.unionByName(marked.where(is_live)), ["job_id"], [F.col("origin") == "live", *key])
+    relevant = keep_with_substring(shortened.where(~is_live), searched, keywords)
+    lot = F.struct(nan_to_null("salary_min_lpa").isNull(), F.xxhash64(F.lit(seed), *key))
+    drawn = first_rows(relevant.select(*key, lot.alias("_lot")), ["_lot", *key], static_rows)
+
+    chosen = shortened.join(drawn, key, "left").where(is_live | is_drawn).select(shortened.columns)
+    marked = chosen.withColumn("origin", F.when(is_live, "live").otherwise("static"))
+    return keep_first(marked, ["job_id"], [is_live, *key])

@@ -17,6 +17,9 @@ _ARRIVAL_KEYS = (("arrival",), ("row_no",), ("page_id", "item_no"), ("upload_id"
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 POSITION_BITS = 33
 
+# The leading rows of all partitions meet in this many groups before they meet in one.
+_MERGE_GROUPS = 512
+
 
 def has_arrival_key(table: DataFrame) -> bool:
     return any(set(key) <= set(table.columns) for key in _ARRIVAL_KEYS)
@@ -59,8 +62,19 @@ def keep_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Co
     return top_per_group(rows, keys, order or arrival_key(rows), 1, "_position").drop("_position")
 
 
+def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """The first ``k`` rows of a scan with any number of partitions.
+
+    ``orderBy().limit()`` alone sends ``k`` rows of every partition to one task, which for a million
+    partitions is a large table. Merging in groups first bounds what that task receives.
+    """
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    leading = top_per_group(grouped, ["_group"], order, k, "_position").drop("_group", "_position")
+    return leading.orderBy(*order).limit(k)
+
+
 def top(rows: DataFrame, order: Sequence[ColumnOrName], k: int, rank: str = "rank_no") -> DataFrame:
-    """The first ``k`` rows, numbered from 1. Only these ``k`` rows meet in one task."""
+    """The first ``k`` rows of an aggregate, numbered from 1. Only these ``k`` rows are ranked in one task."""
     return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 

@@ -76,55 +76,68 @@ class View:
     salary: str | None = None
 
 
-def _skill_view(*by: str) -> View:
-    return View((*by, "skill_tags"), lambda rows: reports.mention_counts(rows, "scope", *by), (*by, "skill"), "mentions")
+def _added_up(report: Callable[..., DataFrame], *by: str) -> Callable[[DataFrame], DataFrame]:
+    """A view of plain counts. They are taken per stored source, and only the totals are copied to the scopes."""
+
+    def build(postings: DataFrame) -> DataFrame:
+        source = ["source"] if "source" in postings.columns else []
+        counts = report(postings, *source, *by)
+        *keys, count = counts.drop("source").columns
+        return by_scope(counts).groupBy("scope", *keys).agg(F.sum(count).alias(count))
+
+    return build
+
+
+def _role_counts(postings: DataFrame, *by: str) -> DataFrame:
+    return postings.groupBy(*by, "role_label").agg(F.count("*").alias("postings"))
 
 
-def _role_view(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("scope", "role_label").agg(F.count("*").alias("postings"))
+def _skill_view(*by: str) -> View:
+    return View((*by, "skill_tags"), _added_up(reports.mention_counts, *by), (*by, "skill"), "mentions")
 
 
-def _salary_view(rows: DataFrame) -> DataFrame:
-    return reports.salary_by_role_experience(rows.where(mid_salary().isNotNull()), "scope", decimals=None)
+def _salary_view(postings: DataFrame) -> DataFrame:
+    salaried = postings.where(mid_salary().isNotNull())
+    return reports.salary_by_role_experience(by_scope(salaried), "scope", decimals=None)
 
 
 _BOUNDS = ("salary_min_lpa", "salary_max_lpa")
 VIEWS = {
-    "role_demand": View(("role_label",), _role_view, ("role_label",)),
+    "skills_by_location": _skill_view("location"),
+    "skills_by_role": _skill_view("role_label"),
+    "top_skills": _skill_view(),
     "location_demand": View(
         needs=("location", "company", *_BOUNDS),
-        build=lambda rows: reports.location_demand(rows, "scope", decimals=None),
+        build=lambda postings: reports.location_demand(by_scope(postings), "scope", decimals=None),
         keys=("location",),
         variety="companies",
         salary="avg_salary_lpa",
     ),
     "source_mix": View(
         needs=("source", "company", "location", *_BOUNDS),
-        build=lambda rows: reports.source_mix(rows, "scope", decimals=None),
+        build=lambda postings: reports.source_mix(by_scope(postings), "scope", decimals=None),
         keys=("source",),
         variety="companies",
         salary="avg_salary_lpa",
     ),
     "top_companies": View(
         needs=("company", "role_label"),
-        build=lambda rows: reports.company_demand(rows, "scope"),
+        build=lambda postings: reports.company_demand(by_scope(postings), "scope"),
         keys=("company",),
         variety="role_variety",
     ),
-    "monthly_role_demand": View(
-        needs=("posted_date", "role_label"),
-        build=lambda rows: reports.monthly_role_demand(rows, "scope"),
-        keys=("month", "role_label"),
-    ),
     "salary_by_role_experience": View(
         needs=("role_label", "experience_level", *_BOUNDS),
         build=_salary_view,
         keys=("role_label", "experience_level"),
         salary="avg_mid_lpa",
     ),
-    "top_skills": _skill_view(),
-    "skills_by_role": _skill_view("role_label"),
-    "skills_by_location": _skill_view("location"),
+    "monthly_role_demand": View(
+        needs=("posted_date", "role_label"),
+        build=_added_up(reports.monthly_role_demand),
+        keys=("month", "role_label"),
+    ),
+    "role_demand": View(("role_label",), _added_up(_role_counts), ("role_label",)),
 }
 
 

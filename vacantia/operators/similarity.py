@@ -9,20 +9,20 @@ from vacantia.sources.scratch import materialize
 
 SHARED_SKILLS_SHOWN = 8
 
+_PAIR = ["role_a", "role_b"]
 
-def _side(table: DataFrame, suffix: str, *shared: str) -> DataFrame:
-    return table.toDF(*(name if name in shared else f"{name}_{suffix}" for name in table.columns))
 
+def _products(counts: DataFrame) -> DataFrame:
+    """One row per pair of roles and skill that both mention, with the ``product`` of their mentions.
 
-def _overlaps(counts: DataFrame, shown: int) -> DataFrame:
-    """For every two roles that share a skill: the dot product, and the first shared skills by name."""
-    pair = ["role_a", "role_b"]
-    shared = _side(counts, "a", "skill").join(_side(counts, "b", "skill"), "skill")
-    shared = shared.where(F.col("role_a") < F.col("role_b"))
-    dots = shared.groupBy(*pair).agg(F.sum(F.col("mentions_a").cast("double") * F.col("mentions_b")).alias("dot"))
-    first_skills = top_per_group(shared, pair, ["skill"], shown).groupBy(*pair)
-    names = first_skills.agg(F.array_join(F.sort_array(F.collect_list("skill")), " | ").alias("shared_top_skills"))
-    return dots.join(names, pair)
+    Every role also lists the length of its vector under a null skill. That row gives a pair its
+    divisor, and keeps the pairs that share no skill.
+    """
+    lengths = counts.groupBy("role").agg(F.sqrt(F.sum(F.pow("mentions", 2))).alias("mentions"))
+    entries = counts.unionByName(lengths, allowMissingColumns=True)
+    paired = F.col("a.skill").eqNullSafe(F.col("b.skill")) & (F.col("a.role") < F.col("b.role"))
+    shared = entries.alias("a").join(entries.alias("b"), paired)
+    return shared.selectExpr("a.role AS role_a", "b.role AS role_b", "a.skill", "a.mentions * b.mentions AS product")
 
 
 def role_similarity(postings: DataFrame, shown: int = SHARED_SKILLS_SHOWN) -> DataFrame:
@@ -32,19 +32,14 @@ def role_similarity(postings: DataFrame, shown: int = SHARED_SKILLS_SHOWN) -> Da
     roles and skills, not of postings, and the vectors stay sparse.
     """
     labelled = postings.where(F.col("role_label").isNotNull())
-    counts = materialize(mention_counts(labelled, F.col("role_label").alias("role")))
-    lengths = counts.groupBy("role").agg(F.sqrt(F.sum(F.pow("mentions", 2))).alias("length"))
-    roles = number_rows(lengths, ["role"], "place")
-
-    # The report has a row for roles without a common skill too: each role names those before it.
-    later = _side(roles.where(F.col("place") > 1), "b")
-    pairs = later.withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
-    scored = (
-        pairs.join(_side(roles, "a"), "place_a")
-        .join(_overlaps(counts, shown), ["role_a", "role_b"], "left")
-        .fillna({"dot": 0.0, "shared_top_skills": ""})
-        .withColumn("cosine_similarity", F.round(F.col("dot") / (F.col("length_a") * F.col("length_b")), 4))
-        .select("role_a", "role_b", "cosine_similarity", "shared_top_skills")
-    )
-    ranked = number_rows(scored, [F.desc("cosine_similarity"), "role_a", "role_b"], "rank_no")
+    products = _products(materialize(mention_counts(labelled, F.col("role_label").alias("role"))))
+
+    is_length, product = F.col("skill").isNull(), F.col("product")
+    cosine = F.sum(F.when(is_length, 0.0).otherwise(product)) / F.sum(F.when(is_length, product))
+    cosines = products.groupBy(*_PAIR).agg(F.round(cosine, 4).alias("cosine_similarity"))
+
+    first_skills = top_per_group(products, _PAIR, [F.asc_nulls_last("skill")], shown).groupBy(*_PAIR)
+    names = first_skills.agg(F.array_join(F.sort_array(F.collect_list("skill")), " | ").alias("shared_top_skills"))
+
+    ranked = number_rows(cosines.join(names, _PAIR), [F.desc("cosine_similarity"), *_PAIR], "rank_no")
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))

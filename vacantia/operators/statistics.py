@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions import tails
-from vacantia.functions.expressions import constant
+from vacantia.functions.expressions import ColumnOrName, constant
 from vacantia.functions.salary import mid_salary
 from vacantia.operators.ordering import centred_ranks
 from vacantia.operators.reports import by_mentions, mention_counts, skill_count, skills_of
@@ -27,7 +27,7 @@ PREMIUM_SKILLS = 10
 _EXACT_UP_TO = 8
 
 
-def _tail(probability: Callable[..., float], *arguments: Column | str) -> Column:
+def _tail(probability: Callable[..., float], *arguments: ColumnOrName) -> Column:
     """A function of ``tails`` as a column that is null where its first argument is."""
     return F.udf(lambda first, *rest: None if first is None else probability(first, *rest), "double")(*arguments)
 
@@ -44,9 +44,13 @@ def _concluded(tested: DataFrame, p_value: Column, *columns: str) -> DataFrame:
     )
 
 
-def _salary_rank_sums(salaried: DataFrame, group: str) -> DataFrame:
+def _salary_histogram(rows: DataFrame, group: ColumnOrName, salary: Column) -> DataFrame:
+    """The ``size`` of every combination of group and stated ``salary``."""
+    return rows.where(salary.isNotNull()).groupBy(group, salary.alias("salary")).agg(F.count("*").alias("size"))
+
+
+def _salary_rank_sums(histogram: DataFrame, group: str) -> DataFrame:
     """Per group: its ``size``, and the ``rank_sum`` and ``rank_squares`` of its centred salary ranks."""
-    histogram = salaried.groupBy(group, "salary").agg(F.count("*").alias("size"))
     size, rank = F.col("size"), F.col("rank")
     by_group = centred_ranks(histogram, "salary", "size").groupBy(group)
     return by_group.agg(
@@ -57,14 +61,11 @@ def _salary_rank_sums(salaried: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _salaried(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("salary", mid_salary()).where(F.col("salary").isNotNull())
-
-
 def skill_count_correlation(postings: DataFrame) -> DataFrame:
     """Spearman's rho between the number of skills and the mid salary. No row if either never varies."""
+    histogram = _salary_histogram(postings, skill_count(postings).alias("skill_count"), mid_salary())
+    groups = _salary_rank_sums(histogram, "skill_count")
     # k distinct skill counts take about k * k / 2 mentions, so there are few enough for one window.
-    groups = _salary_rank_sums(_salaried(postings).withColumn("skill_count", skill_count(postings)), "skill_count")
     by_count = Window.orderBy("skill_count")
     up_to = F.sum("size").over(by_count)
     overall = F.sum("size").over(by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -79,9 +80,9 @@ def skill_count_correlation(postings: DataFrame) -> DataFrame:
 
 def role_salary_difference(postings: DataFrame) -> DataFrame:
     """The Kruskal-Wallis test of mid salary across roles with enough salaries. No row without two such roles."""
-    salaried = _salaried(postings).select("role_label", "salary")
-    large_roles = materialize(salaried.groupBy("role_label").count().where(F.col("count") >= MIN_GROUP))
-    groups = _salary_rank_sums(salaried.join(large_roles, "role_label", "left_semi"), "role_label")
+    histogram = materialize(_salary_histogram(postings.dropna(subset="role_label"), "role_label", mid_salary()))
+    large_roles = histogram.groupBy("role_label").agg(F.sum("size").alias("size")).where(F.col("size") >= MIN_GROUP)
+    groups = _salary_rank_sums(histogram.join(large_roles, "role_label", "left_semi"), "role_label")
     between = F.sum(F.col("rank_sum") * F.col("rank_sum") / F.col("size"))
     tested = groups.agg(
         F.count("*").alias("roles"),
@@ -98,13 +99,10 @@ def role_experience_independence(postings: DataFrame) -> DataFrame:
     what the occurring cells' expected counts leave of n.
     """
     labelled = postings.dropna(subset=["role_label", "experience_level"])
-    observed = F.count("*")
-    cells = labelled.groupBy("role_label", "experience_level").agg(
-        observed.alias("observed"),
-        F.sum(observed).over(Window.partitionBy("role_label")).cast("double").alias("in_role"),
-        F.sum(observed).over(Window.partitionBy("experience_level")).alias("in_level"),
-    )
-    cells = cells.withColumn("expected", F.col("in_role") * F.col("in_level") / labelled.agg(observed).scalar())
+    counts = labelled.groupBy("role_label", "experience_level").agg(F.count("*").alias("observed"))
+    total = F.sum("observed")
+    in_role, in_level = (total.over(Window.partitionBy(name)) for name in ("role_label", "experience_level"))
+    cells = counts.withColumn("expected", in_role.cast("double") * in_level / counts.agg(total).scalar())
     gap = F.abs(F.col("observed") - F.col("expected"))
     table = cells.agg(
         F.sum("observed").alias("n"),
@@ -136,7 +134,7 @@ def skill_salary_premiums(postings: DataFrame, skills: int = PREMIUM_SKILLS) ->
         F.min_by("salary", F.when(F.col("salary").isNotNull(), F.col("row_no"))).alias("salary"),
         F.bit_or(row_bits.cast("long")).alias("skill_bits"),
     )
-    groups = _salary_rank_sums(jobs.where(F.col("salary").isNotNull()), "skill_bits")
+    groups = _salary_rank_sums(_salary_histogram(jobs, "skill_bits", F.col("salary")), "skill_bits")
 
     has_skill = F.col("skill_bits").bitwiseAND(F.col("bit")) != 0
     per_skill = groups.select("*", F.explode(constant(bits, "map<string,bigint>")).alias("skill", "bit"))

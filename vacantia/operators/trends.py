@@ -23,9 +23,10 @@ def monthly_series(monthly_demand: DataFrame) -> DataFrame:
     """One row per skill of a (month, skill, mentions) table, with its gap-free ``series`` of mentions.
 
     All series run from the table's first month, whose number is ``first_month``, to its last, so a row
-    is as long as the calendar and no longer. Undated mentions count nowhere.
+    is as long as the calendar and no longer. Undated mentions count nowhere. The table is read twice,
+    so pass a stored one.
     """
-    counts = materialize(monthly_demand.select("skill", month_number("month").alias("month"), "mentions"))
+    counts = monthly_demand.select("skill", month_number("month").alias("month"), "mentions")
     first, last = counts.agg(F.min("month"), F.max("month")).first()
     dated = F.col("month").isNotNull()
     by_skill = counts.groupBy("skill").agg(
@@ -43,7 +44,7 @@ def monthly_series(monthly_demand: DataFrame) -> DataFrame:
 
 def skill_series(postings: DataFrame) -> DataFrame:
     """``monthly_series`` of the mentions in stored postings."""
-    return monthly_series(mention_counts(postings, posted_month()))
+    return monthly_series(materialize(mention_counts(postings, posted_month())))
 
 
 def monthly_panel(series: DataFrame) -> DataFrame:

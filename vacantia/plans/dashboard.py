@@ -17,6 +17,7 @@ from vacantia.session import run_together
 from vacantia.sources import schemas
 from vacantia.sources.files import export_csv, read_input, read_term_lists
 from vacantia.sources.stored import StoredTable, empty_table, store
+from vacantia.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ PAGE_ROWS = 500
 
 def _stored_view(spark: SparkSession, name: str, reports_dir: str) -> DataFrame:
     """The stored report of that name, in the view's columns and for every scope; empty if it is absent."""
-    shape = scopes.VIEWS[name].build(scopes.by_scope(empty_table(spark, schemas.POSTINGS)))
+    shape = scopes.VIEWS[name].build(empty_table(spark, schemas.POSTINGS))
     report = StoredTable(spark, f"{reports_dir}/{name}").read(if_absent=shape.drop("scope").schema)
     return shape.unionByName(scopes.in_every_scope(report), allowMissingColumns=True).select(shape.columns)
 
@@ -40,13 +41,12 @@ def publish_views(spark: SparkSession, postings_path: str, reports_dir: str) ->
     the postings lack such a column, the stored report stands in for the view.
     """
     postings = as_tagged_postings(read_input(spark, postings_path))
-    scoped = scopes.by_scope(postings)
 
     def publish(name: str, view: scopes.View) -> DataFrame:
         lacking = [column for column in view.needs if column not in postings.columns]
         if lacking:
             log.warning("the postings lack %s, so %s shows the stored report", ", ".join(lacking), name)
-        rows = _stored_view(spark, name, reports_dir) if lacking else view.build(scoped)
+        rows = _stored_view(spark, name, reports_dir) if lacking else view.build(postings)
         table = StoredTable(spark, f"{reports_dir}/{VIEWS_FOLDER}/{name}").replace(rows, slice_by=F.col("scope"))
         return scopes.in_shared_form(name, table.read())
 
@@ -82,8 +82,8 @@ def plan_learning(
 ) -> DataFrame:
     """Every candidate's learning plan, with their typed skills read through the taxonomy."""
     require_columns(candidates, ("target_role", "current_skills"), "the candidates table")
-    profiles = canonical_skills(candidates, taxonomy, terms_of(term_lists, "skill_fallback"))
-    return advice.learning_plans(profiles, advice.role_curricula(postings, skills))
+    profiles = canonical_skills(spread(candidates), taxonomy, terms_of(term_lists, "skill_fallback"))
+    return advice.learning_plans(profiles, advice.role_curricula(spread(postings), skills))
 
 
 def advise_candidates(

@@ -49,8 +49,8 @@ def normalize_posting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates_and_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's date and salaries as typed values, null where they cannot be read."""
-    typed = cleaning.tidy_rows(read_table(spark, data_dir, "raw_postings"))
-    return typed.select("row_no", "posted_date", "salary_min_lpa", "salary_max_lpa", "salary_mid_lpa")
+    salaries = ("salary_min_lpa", "salary_max_lpa", "salary_mid_lpa")
+    return tidy_postings(spark, data_dir).select("row_no", "posted_date", *salaries)
 
 
 def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vacantia.operators import advice, charts, explorer, quality, scopes
 from vacantia.plans import dashboard
 from vacantia.sources.scratch import scratch_path
-from vacantia.sources.tables import read_table, table_path
+from vacantia.sources.tables import read_spread, read_table, table_path
 
 # The saved search and the saved filter of the explorer page.
 SEARCH_PHRASE = "Z++"
@@ -18,7 +18,7 @@ EXPLORER_FACETS = {
 
 def scope_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures for each of the five source scopes."""
-    return scopes.scope_overview(read_table(spark, data_dir, "postings"))
+    return scopes.scope_overview(read_spread(spark, data_dir, "postings"))
 
 
 def scoped_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +63,12 @@ def top_paying_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_location_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-filled heat map of skill mentions for the first twelve locations."""
-    return charts.skill_location_matrix(read_table(spark, data_dir, "postings"))
+    return charts.skill_location_matrix(read_spread(spark, data_dir, "postings"))
 
 
 def role_skill_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven roles with most mentions, each with its six leading skills."""
-    return charts.role_skill_cloud(read_table(spark, data_dir, "postings"))
+    return charts.role_skill_cloud(read_spread(spark, data_dir, "postings"))
 
 
 _ADVICE_INPUTS = ("candidates", "postings", "skill_taxonomy", "term_lists")

@@ -90,7 +90,7 @@ def feed_relative_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_salary_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's salary texts as ranges in LPA."""
-    parsed = read_table(spark, data_dir, "board_feed").withColumn("salary", salary_in_any_currency("salary"))
+    parsed = read_spread(spark, data_dir, "board_feed").withColumn("salary", salary_in_any_currency("salary"))
     return parsed.select("row_no", "salary.*").withColumnRenamed("rule", "salary_rule")
 
 
@@ -114,7 +114,7 @@ def dump_relevance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_salary_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's salary bounds in LPA."""
-    resolved = static_feeds.with_dump_salary(read_table(spark, data_dir, "market_dump"))
+    resolved = static_feeds.with_dump_salary(read_spread(spark, data_dir, "market_dump"))
     return resolved.select("row_no", "salary_min_lpa", "salary_max_lpa")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.operators import reports
-from vacantia.sources.tables import read_table
+from vacantia.sources.tables import read_spread, read_table
 
 
 def skill_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def skill_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings, mean salary and mean number of skills per role."""
-    return reports.role_demand(read_table(spark, data_dir, "postings"))
+    return reports.role_demand(read_spread(spark, data_dir, "postings"))
 
 
 def location_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +43,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most mentioned skills, with the number of distinct jobs that ask for each."""
-    return reports.top_skills(read_table(spark, data_dir, "postings"))
+    return reports.top_skills(read_spread(spark, data_dir, "postings"))
 
 
 def skills_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most mentioned skills of every role."""
-    return reports.skills_by_role(read_table(spark, data_dir, "postings"))
+    return reports.skills_by_role(read_spread(spark, data_dir, "postings"))
 
 
 def skills_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 most mentioned skills of every location."""
-    return reports.skills_by_location(read_table(spark, data_dir, "postings"))
+    return reports.skills_by_location(read_spread(spark, data_dir, "postings"))
 
 
 def monthly_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions and distinct jobs per month and skill."""
-    return reports.monthly_skill_demand(read_table(spark, data_dir, "postings"))
+    return reports.monthly_skill_demand(read_spread(spark, data_dir, "postings"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.operators import similarity, statistics
-from vacantia.sources.tables import read_table
+from vacantia.sources.tables import read_spread, read_table
 
 
 def skill_count_salary_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do ads that ask for more skills pay more?"""
-    return statistics.skill_count_correlation(read_table(spark, data_dir, "postings"))
+    return statistics.skill_count_correlation(read_spread(spark, data_dir, "postings"))
 
 
 def role_salary_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def role_experience_independence_test(spark: SparkSession, data_dir: str) -> Dat
 
 def skill_salary_premium_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the ten leading skills: do jobs with it pay differently from jobs without?"""
-    return statistics.skill_salary_premiums(read_table(spark, data_dir, "postings"))
+    return statistics.skill_salary_premiums(read_spread(spark, data_dir, "postings"))
 
 
 def statistical_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +33,4 @@ def statistical_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_skill_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike every two roles are in the skills that they ask for."""
-    return similarity.role_similarity(read_table(spark, data_dir, "postings"))
+    return similarity.role_similarity(read_spread(spark, data_dir, "postings"))

@@ -6,11 +6,11 @@ from vacantia.operators import forecasts, trends
 from vacantia.operators.cleaning import distinct_ads
 from vacantia.operators.enrichment import as_tagged_postings
 from vacantia.queries.enrichment import tagged_postings
-from vacantia.sources.tables import read_table
+from vacantia.sources.tables import read_spread
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.skill_series(read_table(spark, data_dir, "postings"))
+    return trends.skill_series(read_spread(spark, data_dir, "postings"))
 
 
 def skill_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:

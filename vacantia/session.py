@@ -16,6 +16,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.enabled": "true",
         # Split a hot join key even when the next step needs the join's partitioning.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A job runs hundreds of small plans: keep their compiled code, and skip recording call sites.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName("vacantia").config(map=defaults | (settings or {}))

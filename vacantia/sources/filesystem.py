@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
 import json
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,13 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
+    def row_groups(self) -> int:
+        """The row groups of this Parquet file, the smallest pieces of it that a task can read."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._hadoop_path, self._system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, to last until the application ends."""
         if self.exists():
@@ -41,19 +49,13 @@ class Location:
         self._system.deleteOnExit(self._hadoop_path)
 
     def read_json(self) -> dict:
-        stream = self._system.open(self._hadoop_path)
-        try:
+        with closing(self._system.open(self._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, document: dict) -> None:
         """Write a new file that appears whole or not at all."""
         draft = self._hadoop_path.suffix(".draft")
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(json.dumps(document, indent=2).encode())
-        finally:
-            stream.close()
         if not self._system.rename(draft, self._hadoop_path):
             raise OSError(f"could not write {self.path}")

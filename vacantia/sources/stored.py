@@ -19,6 +19,9 @@ _MANIFEST = "_manifest.json"
 _VERSION_DIGITS = 8
 _UNSLICED = ""
 
+# A slice that was appended to this often is rewritten as one folder with its next rows.
+MAX_FOLDERS_PER_SLICE = 256
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -103,10 +106,14 @@ class StoredTable:
         return self._write(rows, slice_by, load_no, lambda old, new: old | new)
 
     def append(self, rows: DataFrame, slice_by: Column | None = None, load_no: int | None = None) -> "StoredTable":
+        """Add rows. However often this is done, the table does not crumble into countless small files."""
+        crowded = [name for name, folders in self._state()["slices"].items() if len(folders) >= MAX_FOLDERS_PER_SLICE]
+
         def extended(old: dict, new: dict) -> dict:
-            return {name: old.get(name, []) + new.get(name, []) for name in old | new}
+            kept = {name: folders for name, folders in old.items() if name not in crowded}
+            return {name: kept.get(name, []) + new.get(name, []) for name in kept | new}
 
-        return self._write(rows, slice_by, load_no, extended)
+        return self._write(rows.unionByName(self.read(crowded)) if crowded else rows, slice_by, load_no, extended)
 
     def _state(self) -> dict:
         return self._versions.manifest() or {"slices": {}, "load_no": None}

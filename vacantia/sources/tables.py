@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vacantia.sources import schemas
 from vacantia.sources.filesystem import Location
 
-# The usual size of a Parquet row group, the smallest piece of a file that a task can read.
-_ROW_GROUP_BYTES = 128 << 20
+# Spark cuts no file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,18 +20,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share freshly read rows among all cores if their files have too few pieces to do so.
+    """Share freshly read rows among all cores if their files would keep at most half of them busy.
 
-    This pays before costly work on text. An input with enough files or bytes is returned as it is,
-    so a large one is never shuffled for it.
+    This pays before costly work on text. An input with enough files or row groups is returned as it
+    is, so a large one is never shuffled for it.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     files = rows.inputFiles()
     if not files or 2 * len(files) > cores:
         return rows
-    pieces = sum(1 + Location(spark, unquote(file)).size() // _ROW_GROUP_BYTES for file in files)
-    return rows if 2 * pieces > cores else rows.repartition(cores)
+    if not files[0].endswith(".parquet"):
+        return rows.repartition(cores)
+
+    typical = Location(rows.sparkSession, unquote(files[0]))
+    pieces = len(files) * min(typical.row_groups(), 1 + typical.size() // _SMALLEST_SPLIT_BYTES)
+    # Dealing rows out in turn would sort them first, to stay repeatable. Their place in the file needs no sort.
+    return rows if 2 * pieces > cores else rows.repartition(cores, "_metadata.row_index")
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,11 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.sources.filesystem import Location
-from vacantia.sources.stored import StoredTable
+from vacantia.sources.stored import MAX_FOLDERS_PER_SLICE, StoredTable
 
-# Waiting loads are folded into the base once they reach this share of its bytes, or this number.
+# Waiting loads are folded into the base once they reach this share of its bytes, or are too many.
 FOLD_AT_SHARE = 0.25
-FOLD_AT_LOADS = 256
 
 
 class KeyedTable:
@@ -51,4 +50,4 @@ class KeyedTable:
     def _is_due_for_folding(self) -> bool:
         sizes = [Location(self._table.spark, folder).size() for folder in self._table.folders()]
         waiting = sizes[1:]
-        return bool(waiting) and (sum(waiting) >= FOLD_AT_SHARE * sizes[0] or len(waiting) >= FOLD_AT_LOADS)
+        return bool(waiting) and (sum(waiting) >= FOLD_AT_SHARE * sizes[0] or len(sizes) >= MAX_FOLDERS_PER_SLICE)
