@@ -33,7 +33,9 @@ def series(spark, **mentions: list[int]):
 def test_fits_solve_the_normal_equations(spark, data):
     fitted = {skill: values for skill, *values in tuples(queries.forecast_model_fit(spark, data))}
     exact = exact_fits(data)
-    assert fitted == {skill: pytest.approx([*weights, *measures], abs=1e-8) for skill, (_, weights, *measures) in exact.items()}
+    assert fitted == {
+        skill: pytest.approx([*weights, *measures], abs=1e-8) for skill, (_, weights, *measures) in exact.items()
+    }
 
 
 def test_each_forecast_builds_on_those_before(spark, data):
@@ -44,12 +46,16 @@ def test_each_forecast_builds_on_those_before(spark, data):
         for step in range(1, 7):
             history.append(max(0, weights @ [1, len(history), history[-1], history[-2], np.mean(history[-3:])]))
             expected[skill, step] = pytest.approx([round(history[-1], 2), round(mae, 3), round(objective, 4)])
-    assert {(skill, step): values for skill, _, step, *values in tuples(queries.skill_forecasts(spark, data))} == expected
+    assert {
+        (skill, step): values for skill, _, step, *values in tuples(queries.skill_forecasts(spark, data))
+    } == expected
 
 
 def test_the_surface_lays_out_the_largest_forecasts(spark, data):
     by_skill: dict[str, list] = {}
-    for skill, month, mentions in tuples(queries.skill_forecasts(spark, data), "skill", "forecast_month", "forecast_mentions"):
+    for skill, month, mentions in tuples(
+        queries.skill_forecasts(spark, data), "skill", "forecast_month", "forecast_mentions"
+    ):
         by_skill.setdefault(skill, [month]).append(mentions)
     totals = {skill: round(sum(values[1:]), 2) for skill, values in by_skill.items()}
     leading = sorted(totals, key=lambda skill: (-totals[skill], skill))[:14]
@@ -59,7 +65,11 @@ def test_the_surface_lays_out_the_largest_forecasts(spark, data):
 
 def test_forecast_months_follow_the_last_observed_one(spark):
     rising = series(spark, A=[1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144])
-    assert tuples(forecasts.forecast_demand(rising, periods=3), "forecast_month") == [("2024-12",), ("2025-01",), ("2025-02",)]
+    assert tuples(forecasts.forecast_demand(rising, periods=3), "forecast_month") == [
+        ("2024-12",),
+        ("2025-01",),
+        ("2025-02",),
+    ]
 
 
 def test_two_months_give_trends_but_no_forecast(spark):
@@ -79,11 +89,32 @@ def test_labels_hold_exactly_at_their_thresholds(spark):
 
 def test_a_model_of_past_months_continues_a_straight_line(spark):
     line = series(spark, A=list(range(100, 220, 10)))
-    forecast = [mentions for _, mentions in tuples(forecasts.forecast_demand(line, 3, past_only=True), "step", "forecast_mentions")]
+    forecast = [
+        mentions
+        for _, mentions in tuples(forecasts.forecast_demand(line, 3, past_only=True), "step", "forecast_mentions")
+    ]
     assert forecast == pytest.approx([220, 230, 240], rel=0.01)
 
 
 def test_billions_of_mentions_fit_as_well_as_few(spark):
-    (fit,) = dicts(forecasts.fit_demand_models(series(spark, A=[10**9 * count for count in (0, 0, 3, 1, 4, 1, 5, 9, 2, 6)], B=[1]).where("skill = 'A'")))
+    (fit,) = dicts(
+        forecasts.fit_demand_models(
+            series(spark, A=[10**9 * count for count in (0, 0, 3, 1, 4, 1, 5, 9, 2, 6)], B=[1]).where("skill = 'A'")
+        )
+    )
     # The three-month mean holds the month itself, so at this size the penalty no longer hides the identity.
     assert (fit["b_rolling"], fit["b_lag_1"], fit["b_lag_2"]) == pytest.approx((3, -1, -1))
+
+
+@pytest.mark.parametrize(("column", "past_only"), [("default_mae", False), ("past_only_mae", True)])
+def test_the_backtest_scores_forecasts_made_without_the_last_months(spark, column, past_only):
+    known, held_out = [4, 6, 5, 9, 8, 12, 11, 15], [14, 0, 20]
+    forecast = forecasts.forecast_demand(series(spark, A=known), periods=3, past_only=past_only)
+    expected = np.abs(np.array(tuples(forecast, "step", "forecast_mentions"))[:, 1] - held_out).mean()
+    (scores,) = dicts(forecasts.backtest(series(spark, A=known + held_out), periods=3))
+    assert scores[column] == pytest.approx(expected, abs=0.01)
+    assert scores["last_month_mae"] == 7.0
+
+
+def test_a_short_series_has_no_backtest(spark):
+    assert forecasts.backtest(series(spark, A=[1, 2, 3, 4, 5]), periods=3).isEmpty()

@@ -38,7 +38,8 @@ def _ridge_fit(penalty: float, past_only: bool):
         rolling = sum(lags[shift : shift + 3]) / np.clip(index + 1 - shift, 1, 3)
         design = np.stack([np.ones_like(actual), index, lags[1], lags[2], rolling], axis=2)
 
-        ridge_rows = np.broadcast_to(np.sqrt(penalty) * np.eye(5)[1:], (skills, 4, 5))
+        # Least squares sums the errors, so a penalty on their mean counts once per month.
+        ridge_rows = np.broadcast_to(np.sqrt(penalty * months) * np.eye(5)[1:], (skills, 4, 5))
         q, r = np.linalg.qr(np.concatenate([design, ridge_rows], axis=1))
         weights = np.linalg.solve(r, q[:, :months].transpose(0, 2, 1) @ actual[..., None])
         errors = actual - (design @ weights)[..., 0]
@@ -63,13 +64,10 @@ def fit_demand_models(series: DataFrame, penalty: float = PENALTY, past_only: bo
     return long_enough.withColumn("_fit", _ridge_fit(penalty, past_only)("series")).withColumns(values).drop("_fit")
 
 
-def forecast_demand(
-    series: DataFrame, periods: int = FORECAST_MONTHS, skills: int = FORECAST_SKILLS, past_only: bool = False
-) -> DataFrame:
-    """Forecast ``periods`` months for the most mentioned skills. Each forecast joins the history of the next."""
+def _projection(periods: int) -> Column:
+    """The next ``periods`` values of a fitted series. Each joins the history of the one after it."""
     if periods < 1:
         raise ValueError("a forecast needs at least one period")
-    leading = series.orderBy(F.desc("total_mentions"), "skill").limit(skills)
 
     def extended(history: Column, _step: Column) -> Column:
         latest, second, third = (F.element_at(history, -back) for back in (1, 2, 3))
@@ -78,7 +76,15 @@ def forecast_demand(
         return F.array_append(history, F.greatest(value, F.lit(0.0)))
 
     history = F.aggregate(F.sequence(F.lit(1), F.lit(periods)), F.col("series").cast("array<double>"), extended)
-    future = F.posexplode(F.slice(history, -periods, periods)).alias("index", "forecast")
+    return F.slice(history, -periods, periods)
+
+
+def forecast_demand(
+    series: DataFrame, periods: int = FORECAST_MONTHS, skills: int = FORECAST_SKILLS, past_only: bool = False
+) -> DataFrame:
+    """Forecast ``periods`` months for the most mentioned skills, one row per skill and month."""
+    leading = series.orderBy(F.desc("total_mentions"), "skill").limit(skills)
+    future = F.posexplode(_projection(periods)).alias("index", "forecast")
     steps = fit_demand_models(leading, past_only=past_only).select("*", future)
     return steps.select(
         "skill",
@@ -102,3 +108,26 @@ def forecast_surface(forecasts: DataFrame, periods: int = FORECAST_MONTHS, skill
         F.round(F.sum("forecast_mentions"), 2).alias("forecast_total"),
     )
     return top(grid, [F.desc("forecast_total"), "skill"], skills).select("skill", "rank_no", *grid.columns[1:])
+
+
+def backtest(series: DataFrame, periods: int = FORECAST_MONTHS) -> DataFrame:
+    """How far each skill's last ``periods`` months lay from forecasts made without them.
+
+    A model's own fit says little about its forecasts. This gives the mean absolute error on unseen
+    months of the default model, of the ``past_only`` one, and of simply repeating the last month.
+    """
+
+    def error(forecast: Column) -> Column:
+        gaps = F.zip_with(forecast, "held_out", lambda expected, actual: F.abs(expected - actual))
+        return F.round(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap) / periods, 3)
+
+    known = series.where(F.size("series") >= MIN_MONTHS + periods).select(
+        "skill",
+        "total_mentions",
+        F.slice("series", 1, F.greatest(F.size("series") - periods, F.lit(0))).alias("series"),
+        F.slice("series", -periods, periods).alias("held_out"),
+    )
+    scored = known.withColumn("last_month_mae", error(F.array_repeat(F.element_at("series", -1), periods)))
+    for name, past_only in (("default_mae", False), ("past_only_mae", True)):
+        scored = fit_demand_models(scored, past_only=past_only).withColumn(name, error(_projection(periods)))
+    return scored.select("skill", "total_mentions", "default_mae", "past_only_mae", "last_month_mae")

@@ -53,3 +53,8 @@ def skill_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts of the 14 skills with the highest forecast demand, one column per month."""
     return forecasts.forecast_surface(skill_forecasts(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's forecast error on the last six months, for both models and for repeating the last month."""
+    return forecasts.backtest(_series(spark, data_dir))
