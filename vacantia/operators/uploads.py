@@ -74,7 +74,8 @@ def read_records(uploads: DataFrame) -> DataFrame:
     loadable = F.col("status") == "ok"
     positions = F.transform(F.lit(list(POSTING_COLUMNS)), lambda name: F.array_position("column_names", name))
     files = _opened(uploads).withColumns({"width": F.size("column_names"), "positions": positions.cast("array<int>")})
-    records = files.select("*", F.posexplode_outer(F.when(loadable, F.col("data_records"))).alias("index", "record"))
+    listed = F.when(loadable, F.col("data_records")).otherwise(F.array(F.lit(None)))
+    records = files.select("*", F.posexplode(listed).alias("index", "record"))
     overlong = F.size("cells") > F.col("width")
 
     def value(column_no: int, name: str) -> Column:
@@ -85,7 +86,7 @@ def read_records(uploads: DataFrame) -> DataFrame:
     return records.withColumn("cells", _cells("record")).select(
         "upload_id",
         "file_name",
-        (F.col("index") + 1).alias("record_no"),
+        F.when(loadable, F.col("index") + 1).alias("record_no"),
         F.when(~loadable, F.col("status")).when(overlong, "overlong_record").alias("problem"),
         F.when(overlong, F.col("record")).alias("record"),
         *(value(column_no, name) for column_no, name in enumerate(POSTING_COLUMNS)),
@@ -99,3 +100,8 @@ def usable_records(records: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     rejected = keep_where(records, F.col("problem").isNotNull())
     return rejected.select("upload_id", "file_name", "record_no", F.col("problem").alias("reason"), "record")
+
+
+def rejection_counts(records: DataFrame) -> dict[str, int]:
+    """How many files or records were rejected for each of the four reasons."""
+    return dict(rejected_records(records).groupBy("reason").count().collect())
