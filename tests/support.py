@@ -68,7 +68,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         for name in schemas.BY_TABLE:
             path = os.path.join(data_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sorted(rows: list[tuple]) -> list[tuple]:

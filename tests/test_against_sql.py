@@ -55,7 +55,7 @@ def test_result_does_not_depend_on_session_settings(spark, awkward_data, configu
 @pytest.mark.parametrize(
     "name", ["skill_match_evidence", "enrich_postings", "dump_relevance_filter", "candidate_skills_canonical"]
 )
-def test_reference_tables_beyond_the_inline_bound_are_joined(spark, awkward_data, monkeypatch, name):
+def test_lookup_tables_beyond_the_inline_bound_are_joined(spark, awkward_data, monkeypatch, name):
     monkeypatch.setattr("vacantia.operators.lookup.MAX_INLINE_ROWS", 6)
     query, statement = STATED[name]
     assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, statement))

@@ -13,10 +13,17 @@ RAW = "row_no bigint, job_id string, title string, description string"
 
 
 def test_synonyms_are_renamed_and_absent_columns_get_defaults(spark):
-    raw = spark.createDataFrame([(1, "Dev", LONG, "Acme", "x")], ["row_no", " Job Title", "job-description", "Company Name", "Source"])
+    raw = spark.createDataFrame(
+        [(1, "Dev", LONG, "Acme", "x")], ["row_no", " Job Title", "job-description", "Company Name", "Source"]
+    )
     (row,) = dicts(cleaning.clean_postings(raw))
     assert (row["job_title"], row["job_description"], row["job_id"]) == ("Dev", LONG, "LOCAL000001")
-    assert (row["company"], row["location"], row["source"], row["posted_date"]) == ("Unknown", "Unknown", "local_csv", None)
+    assert (row["company"], row["location"], row["source"], row["posted_date"]) == (
+        "Unknown",
+        "Unknown",
+        "local_csv",
+        None,
+    )
     assert (row["Company Name"], row["Source_raw"]) == ("Acme", "x")
 
 
@@ -32,7 +39,9 @@ def test_unusable_headers_are_refused(spark, schema, message):
 def test_typed_columns_survive_cleaning_in_any_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     moment = utc("2024-05-31 23:59:59.123456")
-    raw = table(spark, f"{RAW}, posted_date timestamp, salary_min_lpa double", [{"posted_date": moment, "salary_min_lpa": 1e7}])
+    raw = table(
+        spark, f"{RAW}, posted_date timestamp, salary_min_lpa double", [{"posted_date": moment, "salary_min_lpa": 1e7}]
+    )
     assert tuples(cleaning.tidy_rows(raw), "posted_date", "salary_mid_lpa") == [(moment, 1e7)]
 
 
@@ -45,7 +54,10 @@ def test_only_a_surviving_null_id_renumbers_the_table(spark):
     ]
 
     def ids(raw, **options):
-        return [job_id for _, job_id in tuples(cleaning.clean_postings(table(spark, RAW, raw), **options), "row_no", "job_id")]
+        return [
+            job_id
+            for _, job_id in tuples(cleaning.clean_postings(table(spark, RAW, raw), **options), "row_no", "job_id")
+        ]
 
     assert ids(rows) == ["A", "A"]
     rows.append({"row_no": 9, "job_id": None, "title": "three", "description": LONG})
@@ -59,7 +71,9 @@ def test_text_cannot_slide_between_the_columns_of_an_ad(spark):
 
 
 def test_profile_handles_any_column_name_and_type(spark):
-    rows = spark.createDataFrame([(["a, b"], True, "x" * 99), (["a", "b"], None, "x" * 100)], ["a.list", "fl`ag", "text"])
+    rows = spark.createDataFrame(
+        [(["a, b"], True, "x" * 99), (["a", "b"], None, "x" * 100)], ["a.list", "fl`ag", "text"]
+    )
     assert tuples(quality.profile_columns(rows)) == [
         ("a.list", "array<string>", 0, 0.0, 2),
         ("fl`ag", "boolean", 1, 50.0, 1),
@@ -81,4 +95,7 @@ def test_large_estimates_are_close_and_independent_of_partitioning(spark):
     rows = spark.range(300_000).withColumn("source", F.lit("only"))
     estimates = quality.estimate_profile(rows.repartition(7))
     assert_same_rows(estimates, quality.estimate_profile(rows.coalesce(1)))
-    assert dict(tuples(estimates, "column_name", "unique_values")) == {"id": pytest.approx(300_000, rel=0.03), "source": 1}
+    assert dict(tuples(estimates, "column_name", "unique_values")) == {
+        "id": pytest.approx(300_000, rel=0.03),
+        "source": 1,
+    }

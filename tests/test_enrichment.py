@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dicts, table, tuples
+from tests.support import dicts, evaluate, table, tuples
 from vacantia.errors import SchemaError, TooLargeError
 from vacantia.operators import lookup, occupations, phrases, skills
+from vacantia.operators.enrichment import as_tagged_postings
 from vacantia.queries import enrichment
 from vacantia.sources import schemas
 
@@ -16,7 +17,12 @@ SKILLS = [
 ]
 ROLES = [
     {"occupation_family": "Study", "role_label": "Analyst", "role_keywords": "dashboard|report", "core_skills": "SQL"},
-    {"occupation_family": "Build", "role_label": "Engineer", "role_keywords": "compiler|report", "core_skills": "Linker"},
+    {
+        "occupation_family": "Build",
+        "role_label": "Engineer",
+        "role_keywords": "compiler|report",
+        "core_skills": "Linker",
+    },
 ]
 
 
@@ -27,7 +33,12 @@ def ads(spark, *texts):
 def test_names_are_found_whole_and_through_aliases(spark):
     texts = ads(spark, "Structured Query Language and c++", "mysql, C+++", "c/sql", None)
     tagged = skills.extract_skills(texts, table(spark, schemas.SKILL_TAXONOMY, SKILLS))
-    assert tuples(tagged, "row_no", "extracted_skills", "skill_count") == [(1, "C++|SQL", 2), (2, "", 0), (3, "C|SQL", 2), (4, "", 0)]
+    assert tuples(tagged, "row_no", "extracted_skills", "skill_count") == [
+        (1, "C++|SQL", 2),
+        (2, "", 0),
+        (3, "C|SQL", 2),
+        (4, "", 0),
+    ]
 
 
 def test_evidence_counts_code_points_to_the_very_end_of_a_long_text(spark):
@@ -36,6 +47,24 @@ def test_evidence_counts_code_points_to_the_very_end_of_a_long_text(spark):
     assert tuples(evidence) == [(1, "C++", "Code", "C++", len(text) - 3, len(text))]
 
 
+def test_a_phrase_is_found_after_an_occurrence_inside_a_word(spark):
+    start = phrases.phrase_start(F.col("text"), F.lit("a a"), "a-z")
+    assert evaluate(spark, start, ["a a", "🚀a a.", "ba a a", "ba ab", "a  a", None]) == [0, 1, 3, None, None, None]
+
+
+def test_keys_may_hold_any_character(spark):
+    keys = ["it's", "back\\slash", "${spark.app.name}", "%_\n", ""]
+    known = table(spark, "value bigint, key string", [{"key": key} for key in keys])
+    found = lookup.look_up_any(spark.range(1), ["id"], F.lit([*keys, "unknown", *keys]), known, "found")
+    assert tuples(found, "found") == [([1, 2, 3, 4, 5],)]
+
+
+def test_a_hand_made_label_stands_in_for_a_missing_role(spark):
+    rows = spark.createDataFrame([(None, "Analyst"), ("Engineer", "Cook")], "role_label string, true_role_label string")
+    assert tuples(as_tagged_postings(rows), "role_label") == [("Analyst",), ("Engineer",)]
+    assert tuples(as_tagged_postings(rows.drop("role_label")), "role_label") == [("Analyst",), ("Cook",)]
+
+
 def test_an_empty_taxonomy_finds_nothing(spark):
     tagged = skills.extract_skills(ads(spark, "sql"), table(spark, schemas.SKILL_TAXONOMY, []))
     assert tuples(tagged, "extracted_skills", "skill_count") == [("", 0)]
@@ -77,11 +106,15 @@ def test_only_tables_within_both_bounds_are_collected(spark):
 def test_substrings_are_found_with_a_short_or_a_long_list(spark, monkeypatch, inline_rows):
     monkeypatch.setattr(lookup, "MAX_INLINE_ROWS", inline_rows)
     terms = table(spark, "term string", [{"term": "RAG"}, {"term": "c++ dev"}, {"term": "a\nb"}])
-    kept = phrases.keep_with_substring(ads(spark, "Storage", "C++ Developer", "c++", "", "xa\nb"), F.col("full_text"), terms)
+    kept = phrases.keep_with_substring(
+        ads(spark, "Storage", "C++ Developer", "c++", "", "xa\nb"), F.col("full_text"), terms
+    )
     assert tuples(kept, "row_no") == [(1,), (2,), (5,)]
 
 
 def test_an_endless_stop_list_is_refused(spark):
-    words = spark.range(lookup.MAX_INLINE_ROWS + 1).select(F.lit("stop_words").alias("list_name"), F.hex("id").alias("term"))
+    words = spark.range(lookup.MAX_INLINE_ROWS + 1).select(
+        F.lit("stop_words").alias("list_name"), F.hex("id").alias("term")
+    )
     with pytest.raises(TooLargeError):
         phrases.stop_words_of(words)

@@ -39,7 +39,19 @@ def test_strip_markup_leaves_tags_that_span_lines(check):
 
 
 def test_title_case_agrees_with_python(check):
-    samples = ["full_time", "d'oravi", "NEW-DELHI", " two  spaces ", "a1b", "émbaru", "डेटाx", "tab\tbed", "ßa", "ΟΔΟΣ", ""]
+    samples = [
+        "full_time",
+        "d'oravi",
+        "NEW-DELHI",
+        " two  spaces ",
+        "a1b",
+        "émbaru",
+        "डेटाx",
+        "tab\tbed",
+        "ßa",
+        "ΟΔΟΣ",
+        "",
+    ]
     check(text.title_case("text"), {sample: sample.title() for sample in samples} | {None: None})
 
 
@@ -84,7 +96,10 @@ def test_each_date_is_judged_on_its_own(check):
     invalid = dict.fromkeys(["2023-02-29", "2024-3-1", "2024", "0000-01-01", "now", None])
     check(dates.parse_timestamp("text"), cases | invalid | {"2024-03-01 02:00": None})
     shorter = {"2024-03-01T02:00": "02:00", "2024-03-01T06:00+0530": "00:30", "2024-03-01 02:00:00-03": "05:00"}
-    check(dates.parse_iso_timestamp("text"), cases | invalid | {key: utc(f"2024-03-01 {at}") for key, at in shorter.items()})
+    check(
+        dates.parse_iso_timestamp("text"),
+        cases | invalid | {key: utc(f"2024-03-01 {at}") for key, at in shorter.items()},
+    )
 
 
 def test_months_are_utc_and_count_across_years(check):
@@ -115,7 +130,10 @@ def test_salary_in_ad_text_tries_its_forms_in_turn(check):
         "rs. 10,00,000 or 850500 per annum or inr 99,999": (8.51, 10.0),
     }
     cases = {key: (*bounds, "text_derived") for key, bounds in ranges.items()}
-    check(salary.salary_in_ad_text(F.col("text")), cases | dict.fromkeys(["9 lpa, confidential", "400 lpa, 9 lpa", ""], MISSING))
+    check(
+        salary.salary_in_ad_text(F.col("text")),
+        cases | dict.fromkeys(["9 lpa, confidential", "400 lpa, 9 lpa", ""], MISSING),
+    )
 
 
 def test_an_implausible_amount_copies_the_other_bound(check):

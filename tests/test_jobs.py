@@ -43,16 +43,24 @@ def test_json_pages_are_ingested_and_unreadable_ones_set_aside(spark, tmp_path):
     ]
     published = feeds.ingest_live_feed(spark, text_file(tmp_path, "pages.json", "\n".join(lines * 2)), str(tmp_path))
 
-    assert tuples(published.table, "job_id", "location", "salary_min_lpa", "salary_max_lpa") == [("API_123", "Pune", 8.0, 12.0)]
+    assert tuples(published.table, "job_id", "location", "salary_min_lpa", "salary_max_lpa") == [
+        ("API_123", "Pune", 8.0, 12.0)
+    ]
     assert published.summary["salary_source"] == {"api": 1} and published.summary["experience_source"] == {"missing": 1}
-    assert tuples(stored(spark, tmp_path, feeds.UNREADABLE_PAGES)) == [(2, "blank_query"), (3, "malformed_json"), (4, "no_results_array")]
+    assert tuples(stored(spark, tmp_path, feeds.UNREADABLE_PAGES)) == [
+        (2, "blank_query"),
+        (3, "malformed_json"),
+        (4, "no_results_array"),
+    ]
 
     emptied = feeds.ingest_live_feed(spark, text_file(tmp_path, "broken.json", lines[2]), str(tmp_path))
     assert emptied.table.isEmpty() and emptied.table.dtypes == published.table.dtypes
 
 
 def test_a_board_export_may_use_other_headers(spark, tmp_path):
-    export = text_file(tmp_path, "board.csv", " position ,role,employer,pay,date\nIgnored,Dev,Acme,9 LPA,a month ago\nx,,,,\n")
+    export = text_file(
+        tmp_path, "board.csv", " position ,role,employer,pay,date\nIgnored,Dev,Acme,9 LPA,a month ago\nx,,,,\n"
+    )
     published = feeds.normalize_board_export(spark, export, AS_OF, str(tmp_path))
     assert tuples(published.table, "job_id", "job_title", "company", "location", "salary_max_lpa", "posted_date") == [
         ("BOARD_000001", "Dev", "Acme", "Unknown Location", 9.0, utc("2025-02-28")),
@@ -72,7 +80,9 @@ def test_a_dump_warns_of_absent_columns_and_needs_a_relevant_row(spark, awkward_
     assert "tags_and_skills" in caplog.text and "minimum_salary" not in caplog.text
 
     with pytest.raises(NoUsableRowsError):
-        feeds.normalize_market_dump(spark, text_file(tmp_path, "none.csv", header + "8,Baker,1,1\n"), term_lists, AS_OF, str(tmp_path))
+        feeds.normalize_market_dump(
+            spark, text_file(tmp_path, "none.csv", header + "8,Baker,1,1\n"), term_lists, AS_OF, str(tmp_path)
+        )
     assert stored(spark, tmp_path, feeds.DUMP_POSTINGS).count() == 1
 
 
@@ -80,7 +90,10 @@ def test_combining_skips_absent_sources_and_prefers_earlier_ones(spark, tmp_path
     schema = "row_no bigint, job_id string, source string, salary_min_lpa double, salary_max_lpa double"
     first, second, absent = (str(tmp_path / name) for name in ("first", "second", "absent"))
     store(table(spark, schema, [{"row_no": 9, "job_id": "A", "source": "first"}]), first)
-    store(table(spark, f"{schema}, extra string", [{"job_id": job, "source": "second", "extra": "x"} for job in "AB"]), second)
+    store(
+        table(spark, f"{schema}, extra string", [{"job_id": job, "source": "second", "extra": "x"} for job in "AB"]),
+        second,
+    )
 
     combined = feeds.combine_sources(spark, [absent, first, second, first], str(tmp_path))
     assert tuples(combined.table, "job_id", "source", "extra") == [("A", "first", None), ("B", "second", "x")]
@@ -123,7 +136,10 @@ def test_the_draw_is_uniform_repeatable_and_takes_salaried_rows_first(spark):
     assert_same_rows(drawn, merging.working_set(rows.repartition(5), keywords))
     assert tuples(drawn, "row_no") != tuples(merging.working_set(rows, keywords, seed=1), "row_no")
     sizes = Counter(tuples(drawn, "source", "salary_min_lpa"))
-    assert sizes.total() == 1000 and sizes == {("early", 5.0): pytest.approx(333, abs=60), ("late", 5.0): pytest.approx(667, abs=60)}
+    assert sizes.total() == 1000 and sizes == {
+        ("early", 5.0): pytest.approx(333, abs=60),
+        ("late", 5.0): pytest.approx(667, abs=60),
+    }
     assert Counter(tuples(merging.working_set(rows, keywords, 3500), "salary_min_lpa")) == {(5.0,): 3000, (None,): 500}
 
 
@@ -142,7 +158,9 @@ def test_the_main_job_writes_what_the_statements_give(spark, data, tmp_path):
     assert_same_rows(processed.select(enriched.column_names), enriched)
 
     tagged = processed.withColumnRenamed("extracted_skills", "skill_tags")
-    write_table(tmp_path, "postings", dicts(tagged.select("row_no", *schemas.POSTING_COLUMNS, "role_label", "skill_tags")))
+    write_table(
+        tmp_path, "postings", dicts(tagged.select("row_no", *schemas.POSTING_COLUMNS, "role_label", "skill_tags"))
+    )
     statements = vars(reports_sql) | vars(trends_sql) | vars(statistics_sql)
     assert len(market.OUTPUTS) == sizes.count() == 17
     for name, row_count, total in tuples(sizes):
@@ -159,14 +177,21 @@ def test_the_main_job_writes_what_the_statements_give(spark, data, tmp_path):
 
 
 def test_the_main_job_copes_without_skills_dates_and_salaries(spark, small_data, tmp_path, caplog):
-    base = text_file(tmp_path, "base.csv", "title,description\nBaker,bakes all kinds of bread\nCook,cooks all kinds of soup\n")
+    base = text_file(
+        tmp_path, "base.csv", "title,description\nBaker,bakes all kinds of bread\nCook,cooks all kinds of soup\n"
+    )
     absent = str(tmp_path / "absent.csv")
 
     def run():
         return tuples(market.run_market_batch(spark, base, [absent], taxonomy_paths(small_data), str(tmp_path / "out")))
 
     sizes = run()
-    assert {("processed_job_postings", 2, None), ("role_demand", 1, 2), ("top_skills", 0, None), ("skill_forecasts", 0, None)} < set(sizes)
+    assert {
+        ("processed_job_postings", 2, None),
+        ("role_demand", 1, 2),
+        ("top_skills", 0, None),
+        ("skill_forecasts", 0, None),
+    } < set(sizes)
     assert absent in caplog.text and "skipping salary_model" in caplog.text
     assert run() == sizes
 
@@ -178,11 +203,14 @@ def test_the_main_job_fails_early_on_bad_input(spark, small_data, tmp_path):
     with pytest.raises(SchemaError, match="job_description"):
         market.run_market_batch(spark, text_file(tmp_path, "base.csv", "title\nBaker\n"), [], paths, str(output))
     assert not output.exists()
+    assert all(table.isEmpty() for table in market.read_outputs(spark, str(output)).values())
 
 
 def test_a_refresh_names_its_failing_stage_and_finishes_when_started_again(spark, small_data, tmp_path, caplog):
     def run(base: str):
-        return tuples(refresh.refresh_all(spark, feed_paths(small_data), base, taxonomy_paths(small_data), str(tmp_path)))
+        return tuples(
+            refresh.refresh_all(spark, feed_paths(small_data), base, taxonomy_paths(small_data), str(tmp_path))
+        )
 
     with pytest.raises(StageError, match="analyse"):
         run(str(tmp_path / "absent"))
@@ -190,7 +218,9 @@ def test_a_refresh_names_its_failing_stage_and_finishes_when_started_again(spark
         combine, sample, analyse = run(table_path(small_data, "raw_postings"))
 
     combined = run_sql(small_data, feeds_sql.COMBINE_EXTERNAL_SOURCES).num_rows
-    sampled, clean = stored(spark, tmp_path, feeds.WORKING_SET).count(), cleaning.clean_postings(spark, small_data).count()
+    sampled, clean = stored(spark, tmp_path, feeds.WORKING_SET).count(), cleaning.clean_postings(
+        spark, small_data
+    ).count()
     assert (combine, sample) == ((1, "combine", combined, combined), (2, "sample", combined, sampled))
     assert analyse[:3] == (3, "analyse", sampled + len(input_rows(small_data, "raw_postings")))
     assert clean < analyse[3] <= clean + sampled
@@ -203,8 +233,12 @@ def test_a_scope_is_read_from_its_own_files(spark, small_data, tmp_path):
     live = dashboard.read_view(spark, str(tmp_path), "source_mix", "live_api")
     assert all("live_api" in file for file in live.inputFiles())
     assert_same_rows(live, reports.source_mix(scopes.in_scope(rows, "live_api"), decimals=None))
-    assert_same_rows(dashboard.read_view(spark, str(tmp_path), "source_mix", "no such"), reports.source_mix(rows, decimals=None))
-    assert {"avg_min_lpa", "avg_max_lpa"} < set(dashboard.read_view(spark, str(tmp_path), "salary_by_role_experience", "real").columns)
+    assert_same_rows(
+        dashboard.read_view(spark, str(tmp_path), "source_mix", "no such"), reports.source_mix(rows, decimals=None)
+    )
+    assert {"avg_min_lpa", "avg_max_lpa"} < set(
+        dashboard.read_view(spark, str(tmp_path), "salary_by_role_experience", "real").columns
+    )
 
 
 def test_views_fall_back_to_the_stored_reports(spark, small_data, tmp_path):
@@ -212,7 +246,9 @@ def test_views_fall_back_to_the_stored_reports(spark, small_data, tmp_path):
     report = store(reports.top_skills(rows), str(tmp_path / "top_skills"))
     store(rows.drop("skill_tags"), str(tmp_path / "postings"))
     dashboard.publish_views(spark, str(tmp_path / "postings"), str(tmp_path))
-    assert_same_rows(dashboard.read_view(spark, str(tmp_path), "top_skills", "real"), report.select("skill", "mentions"))
+    assert_same_rows(
+        dashboard.read_view(spark, str(tmp_path), "top_skills", "real"), report.select("skill", "mentions")
+    )
     assert dashboard.read_view(spark, str(tmp_path), "skills_by_role", "all").isEmpty()
 
 

@@ -27,7 +27,9 @@ def with_postings(result, data: str) -> pd.DataFrame:
 
 def test_every_role_gives_up_a_quarter(spark, data):
     split = queries.stratified_split(spark, data).toPandas()
-    assert sorted(split.row_no) == sorted(row["row_no"] for row in input_rows(data, "postings") if row["role_label"] is not None)
+    assert sorted(split.row_no) == sorted(
+        row["row_no"] for row in input_rows(data, "postings") if row["role_label"] is not None
+    )
     for _, names in split.groupby("role_label").split_name:
         assert abs((names == "test").sum() - len(names) / 4) <= 1
 
@@ -38,7 +40,9 @@ def test_tiny_roles_keep_a_training_row(spark):
 
 
 def test_large_splits_are_exact_random_and_independent_of_partitioning(spark):
-    rows = spark.range(100_001).select(F.col("id").alias("row_no"), F.when(F.col("id") % 3 == 0, "hot").otherwise("cold").alias("role_label"))
+    rows = spark.range(100_001).select(
+        F.col("id").alias("row_no"), F.when(F.col("id") % 3 == 0, "hot").otherwise("cold").alias("role_label")
+    )
     split = splits.stratified_split(rows.repartition(7))
     assert_same_rows(split, splits.stratified_split(rows.coalesce(1)))
     held_out = splits.held_out_rows(split)
@@ -54,19 +58,29 @@ def test_term_weights_equal_plain_tf_idf(spark, data, size):
     expected = []
     for row_no, text in texts.items():
         counts = exact.counts(text)
-        expected += [(row_no, term, counts[term], pytest.approx(weight)) for term, weight in sorted(exact.weights(text).items())]
+        expected += [
+            (row_no, term, counts[term], pytest.approx(weight)) for term, weight in sorted(exact.weights(text).items())
+        ]
     assert tuples(features.term_weights(read_table(spark, data, "postings"), sorted(stopped), size)) == expected
 
 
+def test_no_postings_give_no_term_weights(spark, empty_data):
+    assert queries.text_term_weights(spark, empty_data).isEmpty()
+
+
 def test_the_classifier_is_close_to_the_exact_fit(spark, data):
     rows = with_postings(queries.role_classifier(spark, data), data)
     train, held_out = (rows.split_name == name for name in ("train", "test"))
     names = np.array(sorted(set(rows.role_label)))
-    vectors = brute_force.TfIdf(list(rows.model_text[train]), brute_force.stop_words(data), 6000).matrix(list(rows.model_text))
+    vectors = brute_force.TfIdf(list(rows.model_text[train]), brute_force.stop_words(data), 6000).matrix(
+        list(rows.model_text)
+    )
     exact = brute_force.softmax_probabilities(vectors[train], np.searchsorted(names, rows.role_label[train]), vectors)
 
     assert np.abs(rows.confidence - exact.max(axis=1)).max() < 0.02
-    accuracy, exact_accuracy = ((guess == rows.role_label)[held_out].mean() for guess in (rows.predicted_role, names[exact.argmax(axis=1)]))
+    accuracy, exact_accuracy = (
+        (guess == rows.role_label)[held_out].mean() for guess in (rows.predicted_role, names[exact.argmax(axis=1)])
+    )
     assert accuracy >= exact_accuracy - 0.03
 
 
@@ -76,8 +90,12 @@ def test_the_salary_model_is_close_to_the_exact_fit(spark, data):
     assert held_out.sum() == math.ceil(len(rows) / 4)
     assert list(rows.salary_mid_lpa) == pytest.approx(list(rows.salary))
 
-    text = brute_force.TfIdf(list(rows.model_text[train]), brute_force.stop_words(data), 4000).matrix(list(rows.model_text))
-    indicators = [[cell == value for cell in rows[name]] for name in salary.LABEL_COLUMNS for value in set(rows[name][train])]
+    text = brute_force.TfIdf(list(rows.model_text[train]), brute_force.stop_words(data), 4000).matrix(
+        list(rows.model_text)
+    )
+    indicators = [
+        [cell == value for cell in rows[name]] for name in salary.LABEL_COLUMNS for value in set(rows[name][train])
+    ]
     vectors = np.column_stack([text, *indicators, rows.skills.map(len)])
     exact = brute_force.ridge_predictions(vectors[train], rows.salary[train].to_numpy(), vectors)
 
@@ -89,14 +107,18 @@ def test_the_salary_model_is_close_to_the_exact_fit(spark, data):
 def test_held_out_rows_do_not_reach_the_vocabulary(spark):
     rows = [{"role_label": role, "model_text": f"{role}{role} common", "split_name": "train"} for role in "ab"]
     rows.append({"role_label": "a", "model_text": "leaked", "split_name": "test"})
-    model = roles.train(table(spark, "row_no bigint, role_label string, model_text string, split_name string", rows), [])
+    model = roles.train(
+        table(spark, "row_no bigint, role_label string, model_text string, split_name string", rows), []
+    )
     assert sorted(model.stages[1].vocabulary) == ["aa", "aa common", "bb", "bb common", "common"]
 
 
 def test_one_role_without_any_text_still_gives_a_model(spark):
     rows = postings(spark, [{"role_label": "Only", "salary_min_lpa": 5.0}] * 4)
     split = roles.examples(rows)
-    assert set(tuples(roles.predict(roles.train(split, []), split), "predicted_role", "confidence", "role_2")) == {("Only", 1.0, None)}
+    assert set(tuples(roles.predict(roles.train(split, []), split), "predicted_role", "confidence", "role_2")) == {
+        ("Only", 1.0, None)
+    }
     split = salary.examples(rows)
     assert set(tuples(salary.predict(salary.train(split, []), split), "predicted_salary_lpa")) == {(5.0,)}
 
@@ -117,7 +139,9 @@ def test_the_report_covers_roles_that_are_true_or_predicted(spark):
 def trained(spark, medium_data, tmp_path_factory) -> tuple[str, dict]:
     model_dir = str(tmp_path_factory.mktemp("models"))
     inputs = (table_path(medium_data, name) for name in ("postings", "term_lists"))
-    return model_dir, {(model, metric): value for model, metric, value in tuples(modelling.train_models(spark, *inputs, model_dir))}
+    return model_dir, {
+        (model, metric): value for model, metric, value in tuples(modelling.train_models(spark, *inputs, model_dir))
+    }
 
 
 def test_saved_models_are_accurate_on_held_out_rows(spark, medium_data, trained):
@@ -136,7 +160,11 @@ def test_saved_models_are_accurate_on_held_out_rows(spark, medium_data, trained)
 
 def test_role_requests_get_the_role_that_they_name(spark, medium_data, trained, tmp_path):
     answers = dicts(modelling.score_roles(spark, table_path(medium_data, "score_requests"), trained[0], str(tmp_path)))
-    texts = {row["request_id"]: row["job_text"] for row in input_rows(medium_data, "score_requests") if row["endpoint"] == "role"}
+    texts = {
+        row["request_id"]: row["job_text"]
+        for row in input_rows(medium_data, "score_requests")
+        if row["endpoint"] == "role"
+    }
     labels = {row["role_label"] for row in input_rows(medium_data, "postings")} - {None}
     assert sorted(answer["request_id"] for answer in answers) == sorted(texts)
 
@@ -155,7 +183,14 @@ def test_role_requests_get_the_role_that_they_name(spark, medium_data, trained,
 
 
 def test_salary_requests_are_validated_and_unseen_values_add_nothing(spark, trained, tmp_path):
-    asked = {"endpoint": "salary", "job_text": " ", "role_label": "?", "location": "?", "experience_level": "Mid", "skill_count": 3}
+    asked = {
+        "endpoint": "salary",
+        "job_text": " ",
+        "role_label": "?",
+        "location": "?",
+        "experience_level": "Mid",
+        "skill_count": 3,
+    }
     changes = [{"experience_level": "Entry"}, {}, {"experience_level": "Lead"}, {"role_label": "??", "location": "??"}]
     changes += [{"job_text": ""}, {"location": None}, {"skill_count": None}, {"skill_count": -1}, {"endpoint": "role"}]
     requests = write_table(tmp_path, "score_requests", [asked | change for change in changes])

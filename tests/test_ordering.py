@@ -32,7 +32,9 @@ def test_centred_ranks_equal_the_ranks_of_the_observations(spark):
     ties = observations.value_counts()
 
     ranked = ordering.centred_ranks(table(spark, "value double, size bigint", cells), "value", "size")
-    assert tuples(ranked, "value", "rank", "tied") == sorted((c["value"], ranks[c["value"]], ties[c["value"]]) for c in cells)
+    assert tuples(ranked, "value", "rank", "tied") == sorted(
+        (c["value"], ranks[c["value"]], ties[c["value"]]) for c in cells
+    )
 
 
 def test_stacking_keeps_the_order_of_tables_also_when_stacked_again(spark):
@@ -53,3 +55,9 @@ def test_null_is_a_key_like_any_other(spark):
 def test_a_table_without_order_is_refused(spark):
     with pytest.raises(SchemaError, match="row_no"):
         ordering.keep_first(table(spark, "key string", []), ["key"])
+
+
+def test_first_rows_merges_many_partitions_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_MERGE_GROUPS", 3)
+    rows = spark.range(0, 2000, 1, 20).select(F.xxhash64("id").alias("lot"))
+    assert tuples(ordering.first_rows(rows, ["lot"], 150)) == tuples(rows)[:150]

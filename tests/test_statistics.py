@@ -86,7 +86,9 @@ def test_no_test_applies_without_rows(spark, empty_data):
 
 def test_a_two_by_two_table_gets_yates_correction(spark):
     cells = {("A", "x"): 10, ("A", "y"): 2, ("B", "y"): 8}
-    rows = [{"role_label": role, "experience_level": level} for (role, level), count in cells.items() for _ in range(count)]
+    rows = [
+        {"role_label": role, "experience_level": level} for (role, level), count in cells.items() for _ in range(count)
+    ]
     statistic = 20 * (abs(10 * 8 - 2 * 0) - 10) ** 2 / (12 * 8 * 10 * 10)
     expected = (20, 1, *outcome(statistic, math.erfc(math.sqrt(statistic / 2))))
     assert tuples(statistics.role_experience_independence(postings(spark, rows))) == [expected]
@@ -113,6 +115,8 @@ def test_p_values_are_shown_for_readers(spark):
 
 
 def test_roles_without_a_common_skill_are_compared_too(spark):
-    rows = [{"role_label": role, "skill_tags": tags} for role, tags in (("A", "x|y"), ("B", "x|z"), ("C", "w"), ("D", ""))]
+    rows = [
+        {"role_label": role, "skill_tags": tags} for role, tags in (("A", "x|y"), ("B", "x|z"), ("C", "w"), ("D", ""))
+    ]
     expected = [("A", "B", 0.5, "x", 1), ("A", "C", 0.0, "", 2), ("B", "C", 0.0, "", 3)]
     assert tuples(role_similarity(postings(spark, rows))) == expected

@@ -1,8 +1,11 @@
 """Stored tables, upserts, scratch space and input files."""
 
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +51,15 @@ def test_slices_are_replaced_and_read_on_their_own(spark, tmp_path):
     assert all("slice=c" in file for file in stored.read(["c"]).inputFiles())
 
 
+def test_a_crowded_slice_is_rewritten_as_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vacantia.sources.stored.MAX_FOLDERS_PER_SLICE", 2)
+    stored, key = StoredTable(spark, str(tmp_path)), F.col("key")
+    quiet = stored.append(pairs(spark, ("busy", 1), ("quiet", 1)), key).folders(["quiet"])
+    stored.append(pairs(spark, ("busy", 2)), key).append(pairs(spark, ("busy", 3)), key)
+    assert tuples(stored.read()) == [("busy", 1), ("busy", 2), ("busy", 3), ("quiet", 1)]
+    assert len(stored.folders(["busy"])) == 1 and stored.folders(["quiet"]) == quiet
+
+
 def test_an_absent_table_is_an_error_unless_a_schema_is_given(spark, tmp_path):
     absent = StoredTable(spark, str(tmp_path / "absent"))
     assert absent.read(if_absent="a int").columns == ["a"] and absent.read(if_absent="a int").isEmpty()
@@ -58,7 +70,9 @@ def test_an_absent_table_is_an_error_unless_a_schema_is_given(spark, tmp_path):
 @pytest.mark.parametrize(("fold_at_share", "folders"), [(1000, 4), (0, 2)])
 def test_upserts_read_the_same_whether_waiting_or_folded(spark, tmp_path, monkeypatch, fold_at_share, folders):
     monkeypatch.setattr(upserts, "FOLD_AT_SHARE", fold_at_share)
-    largest = upserts.KeyedTable(spark, str(tmp_path), "key", lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")))
+    largest = upserts.KeyedTable(
+        spark, str(tmp_path), "key", lambda rows: rows.groupBy("key").agg(F.max("n").alias("n"))
+    )
     for load in ([("a", 1), ("b", 5), ("b", 4), ("d", 0)], [("b", 2), ("c", 3)], [("a", 9)], [("a", 9)]):
         largest.upsert(pairs(spark, *load))
     assert tuples(largest.read()) == [("a", 9), ("b", 5), ("c", 3), ("d", 0)]
@@ -78,9 +92,30 @@ def test_only_inputs_with_too_few_pieces_are_spread(spark, tmp_path):
     assert spread(one).rdd.getNumPartitions() == cores
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_spread"), [(1, False), (10_000, True)])
+def test_a_large_file_is_spread_only_if_it_lacks_row_groups(spark, tmp_path, monkeypatch, rows_per_group, is_spread):
+    monkeypatch.setattr("vacantia.sources.tables._SMALLEST_SPLIT_BYTES", 1)
+    path = str(tmp_path / "rows.parquet")
+    pq.write_table(pa.table({"row_no": range(1000)}), path, row_group_size=rows_per_group)
+    rows = spark.read.parquet(path)
+    assert (spread(rows) is not rows) == is_spread
+
+
+def test_answers_as_they_came_take_their_request_from_their_folders(spark, tmp_path):
+    for moment, folder in enumerate(("search_query=data analyst/page_no=2", "search_query=c%2B%2B/page_no=1"), 1):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "answer.json").write_text('{\n  "results": []\n}')
+        os.utime(tmp_path / folder / "answer.json", (moment, moment))
+    pages = files.read_pages(spark, str(tmp_path))
+    assert tuples(pages, "page_id", "search_query", "search_location", "page_no", "payload") == [
+        (1, "data analyst", None, 2, '{\n  "results": []\n}'),
+        (2, "c++", None, 1, '{\n  "results": []\n}'),
+    ]
+
+
 def test_csv_inputs_are_typed_and_numbered_in_file_order(spark, tmp_path):
     path = tmp_path / "skills.csv"
-    path.write_text('﻿canonical_skill,aliases,is_emerging_ai_skill\n"B, ""b""\nline", x ,true\nA,,perhaps\n')
+    path.write_text('\ufeffcanonical_skill,aliases,is_emerging_ai_skill\n"B, ""b""\nline", x ,true\nA,,perhaps\n')
     rows = files.read_input(spark, str(path), schemas.SKILL_TAXONOMY)
     assert tuples(rows, "skill_no", "canonical_skill", "aliases", "is_emerging_ai_skill") == [
         (1, 'B, "b"\nline', " x ", True),
@@ -101,3 +136,8 @@ def test_csv_exports_read_back_unchanged(spark, tmp_path):
     schema = "row_no bigint, text string, moment timestamp"
     rows = table(spark, schema, [{"text": text, "moment": utc("2024-01-02 03:04:05.678901")} for text in texts])
     assert tuples(files.read_input(spark, files.export_csv(rows, str(tmp_path)), schema)) == tuples(rows)
+
+
+def test_nested_values_are_exported_as_json(spark, tmp_path):
+    rows = table(spark, "row_no bigint, skills array<string>", [{"skills": ["C", "a,b"]}])
+    assert tuples(files.read_input(spark, files.export_csv(rows, str(tmp_path)))) == [(1, '["C","a,b"]')]

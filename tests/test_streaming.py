@@ -57,7 +57,9 @@ def test_a_stopped_stream_resumes_without_loss_or_doubling(
 ):
     rows = read_table(spark, awkward_data, source)
     loads = shuffled_loads(rows, rows.columns[0])
-    result = run_with_a_stop(lambda: job(spark, tmp_path / "in", tmp_path / "out"), loads, monkeypatch, table_name, committed)
+    result = run_with_a_stop(
+        lambda: job(spark, tmp_path / "in", tmp_path / "out"), loads, monkeypatch, table_name, committed
+    )
     expected = run_sql(awkward_data, getattr(streams_sql, statement))
     assert_same_rows(result.select(expected.column_names), expected)
 
@@ -96,7 +98,9 @@ def test_each_request_is_answered_once_and_as_in_bulk(spark, awkward_data, tmp_p
     loads = [*shuffled_loads(requests, "request_id"), requests, requests.limit(0)]
     answers = run_with_a_stop(make_stream, loads, monkeypatch, "/role_answers/", committed=True)
     in_bulk = modelling.score_roles(spark, table_path(awkward_data, "score_requests"), model_dir, str(tmp_path))
-    assert_same_rows(answers.drop("received_at"), in_bulk.where("status = 'ok'").select("request_id", "predicted_role", "confidence"))
+    assert_same_rows(
+        answers.drop("received_at"), in_bulk.where("status = 'ok'").select("request_id", "predicted_role", "confidence")
+    )
 
     asked = [row for row in input_rows(awkward_data, "score_requests") if row["endpoint"] == "role"]
     invalid = sorted({(row["request_id"], "job_text is missing") for row in asked if not row["job_text"]})

@@ -17,7 +17,7 @@ DEFAULTS = {"company": "Unknown", "location": "Unknown", "employment_type": "Unk
 
 def parsed_uploads(data: str):
     for upload in sorted(input_rows(data, "csv_uploads"), key=lambda upload: upload["upload_id"]):
-        text = (upload["csv_text"] or "").removeprefix("﻿").replace("\r\n", "\n")
+        text = (upload["csv_text"] or "").removeprefix("\ufeff").replace("\r\n", "\n")
         header, *records = [record for record in csv.reader(io.StringIO(text)) if record] or [[]]
         names = [HEADER_SYNONYMS.get(cell.strip().lower().replace("-", "_"), cell) for cell in header]
         if not names:
@@ -35,7 +35,9 @@ def loaded_records(data: str) -> list[tuple]:
         for record_no, record in enumerate(records, 1):
             if status == "ok" and len(record) <= len(names):
                 cells = dict(zip(names, record))
-                values = (cells.get(name) or None if name in names else DEFAULTS.get(name) for name in schemas.POSTING_COLUMNS)
+                values = (
+                    cells.get(name) or None if name in names else DEFAULTS.get(name) for name in schemas.POSTING_COLUMNS
+                )
                 loaded.append((upload_id, record_no, *values))
     return loaded
 
@@ -52,6 +54,14 @@ def test_loading_agrees_with_the_csv_module(spark, data):
     assert tuples(cleaning.csv_upload_load(spark, data)) == loaded_records(data)
 
 
+def test_rejects_agree_with_the_csv_module(spark, data):
+    expected = []
+    for upload_id, status, names, records in parsed_uploads(data):
+        overlong = [(number, "overlong_record") for number, cells in enumerate(records, 1) if len(cells) > len(names)]
+        expected += [(upload_id, *reject) for reject in (overlong if status == "ok" else [(None, status)])]
+    assert tuples(cleaning.csv_upload_rejects(spark, data), "upload_id", "record_no", "reason") == expected
+
+
 def test_appending_numbers_base_rows_first_and_changes_nothing(spark, data):
     base = sorted(input_rows(data, "raw_postings"), key=lambda row: row["row_no"])
     renamed = [{HEADER_SYNONYMS.get(name, name): value for name, value in row.items()} for row in base]
@@ -70,7 +80,7 @@ def test_a_very_long_cell_is_read_whole(spark):
 def test_a_folder_is_read_file_by_file_and_rejects_are_set_aside(spark, tmp_path):
     files = {
         "z first.csv": "title,description,city\nA,one,Pune\nB,two,Goa,surplus\n",
-        "second.csv": '﻿Job Description,Job Title\r\n"x,\r\ny",C\r\n',
+        "second.csv": '\ufeffJob Description,Job Title\r\n"x,\r\ny",C\r\n',
         "third.csv": "position,description\nD,four\n",
         "fourth.csv": "",
     }

@@ -1,9 +1,10 @@
 """The command line: ``python -m vacantia COMMAND ...``, or the same through ``spark-submit``."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from vacantia.operators import advice, forecasts, merging, scopes
 from vacantia.plans import dashboard, feeds, incremental, market, modelling, refresh
 from vacantia.session import build_session
 from vacantia.sources.files import export_csv, read_input, read_pages
+from vacantia.sources.stored import store
 from vacantia.streaming.demand import MonthlyRoleDemand, MonthlySkillDemand
 from vacantia.streaming.live_ads import LiveAds
 from vacantia.streaming.role_answers import RoleAnswers
@@ -20,11 +22,22 @@ log = logging.getLogger(__name__)
 
 _STREAMS = {"live-ads": LiveAds, "role-demand": MonthlyRoleDemand, "skill-demand": MonthlySkillDemand}
 
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"vacantia.queries.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(f"vacantia.queries has no {name}") from error
+
+
 # Every option of any command. One without a default is required wherever it is used.
 _OPTIONS = {
     "input": {"help": "a CSV or Parquet file or folder, or a table that another command wrote"},
     "inputs": {"nargs": "+", "help": "several inputs, earliest first"},
     "output": {"help": "the folder to write to"},
+    "name": {"type": _ready_made_query, "help": "a function of vacantia.queries, such as reports.top_skills"},
+    "data": {"help": "a folder of input tables, each as NAME.parquet"},
     "base": {"help": "the base file of raw postings"},
     "external": {"nargs": "*", "default": [], "help": "further posting files; absent ones are skipped"},
     "postings": {"help": "the processed postings"},
@@ -187,6 +200,12 @@ def _stream_role_answers(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream.read()
 
 
+@_command("query", "name", "data", "output")
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a data folder, and write its result."""
+    return store(args.name(spark, args.data), f"{args.output}/{args.name.__name__}")
+
+
 @_command("to-csv", "input", "output")
 def _to_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export any written table as CSV."""

@@ -9,6 +9,9 @@ from vacantia.functions.expressions import ColumnOrName, let
 from vacantia.functions.numbers import first_integer
 from vacantia.functions.text import trim
 
+# A timestamp as text that names its offset, and so means the same in any time zone.
+ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _SECONDS_PER_DAY = 86_400
 _EARLIEST_POSTING = date(1900, 1, 1)
 # Any larger age lies before the earliest posting, and could overflow date arithmetic.
@@ -40,9 +43,13 @@ def _utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
 
 
+def _month_text(day: Column) -> Column:
+    return F.substring_index(day.cast("string"), "-", 2)
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The UTC month of a timestamp as ``yyyy-MM``."""
-    return F.substring_index(_utc_day(moment).cast("string"), "-", 2)
+    return _month_text(_utc_day(moment))
 
 
 def month_number(month: ColumnOrName) -> Column:
@@ -53,7 +60,7 @@ def month_number(month: ColumnOrName) -> Column:
 
 def month_label(number: Column) -> Column:
     """The inverse of ``month_number``."""
-    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+    return _month_text(F.make_date(F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"), F.lit(1)))
 
 
 def resolve_posting_age(text: ColumnOrName, as_of: date) -> Column:

@@ -19,7 +19,9 @@ class SavedModel:
     def __init__(self, spark: SparkSession, model_dir: str, name: str):
         self._versions = Versions(spark, f"{model_dir}/{name}")
 
-    def save(self, model: PipelineModel, parameters: dict, measure: Callable[[PipelineModel], dict] | None = None) -> dict:
+    def save(
+        self, model: PipelineModel, parameters: dict, measure: Callable[[PipelineModel], dict] | None = None
+    ) -> dict:
         """Save the model with the record of its run, and return that record.
 
         ``measure`` is given the model as loaded back, so a model that cannot be loaded or applied never

@@ -113,7 +113,7 @@ def classification_report(predictions: DataFrame, decimals: int = 3) -> DataFram
 
     correct = F.col("correct")
     divisors = (F.col("predicted"), F.col("support"), (F.col("predicted") + F.col("support")) / 2)
-    scores = {name: F.coalesce(F.try_divide(correct, by), F.lit(0.0)) for name, by in zip(_SCORES, divisors, strict=True)}
+    scores = {name: F.zeroifnull(F.try_divide(correct, by)) for name, by in zip(_SCORES, divisors, strict=True)}
     by_role = confusion.select(sides.alias("role_label", *counts)).groupBy("role_label")
     roles = materialize(by_role.agg(*sums).withColumns(scores))
 

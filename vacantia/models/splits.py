@@ -38,7 +38,9 @@ def _split_name(cut: Column, seed: int) -> Column:
     return F.when(_lot(seed) < cut, "test").otherwise("train")
 
 
-def stratified_split(rows: DataFrame, label: str = "role_label", share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    rows: DataFrame, label: str = "role_label", share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """The labelled rows with a ``split_name``. Every label gives up ``share`` and keeps a training row."""
     cuts = materialize(_first_training_lots(rows, [label], share, seed))
     return rows.join(cuts, label).withColumn("split_name", _split_name(cuts["cut"], seed)).drop(cuts["cut"])

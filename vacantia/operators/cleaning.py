@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import StringType
 
 from vacantia.errors import SchemaError
 from vacantia.functions.dates import parse_timestamp
@@ -13,7 +13,7 @@ from vacantia.functions.numbers import parse_number
 from vacantia.functions.salary import mid_salary
 from vacantia.functions.text import WHITE_SPACE, clean_text, or_empty, serial_id, title_case, trim
 from vacantia.operators.ordering import arrival_key, keep_first, number_rows, stack
-from vacantia.operators.rows import keep_where, require_columns
+from vacantia.operators.rows import keep_where, require_columns, with_types
 from vacantia.sources.schemas import POSTING_COLUMNS
 from vacantia.sources.scratch import materialize
 
@@ -48,12 +48,6 @@ TOO_SHORT_DESCRIPTION = 20
 _COPY_SALTS = 1024
 
 
-def _as_text(field: StructField) -> Column:
-    if isinstance(field.dataType, TimestampType):
-        return F.date_format(field.name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    return F.col(field.name).cast("string")
-
-
 def align_columns(raw: DataFrame, synonyms: Mapping[str, str] = HEADER_SYNONYMS) -> DataFrame:
     """Give a posting file the canonical columns, all as text. Further columns pass through.
 
@@ -68,9 +62,8 @@ def align_columns(raw: DataFrame, synonyms: Mapping[str, str] = HEADER_SYNONYMS)
 
     renamed = raw.toDF(*names)
     require_columns(renamed, REQUIRED_COLUMNS, "the postings table")
-    present = {field.name: _as_text(field) for field in renamed.schema if field.name in POSTING_COLUMNS}
-    absent = {name: F.lit(COLUMN_DEFAULTS.get(name)).cast("string") for name in POSTING_COLUMNS if name not in names}
-    return renamed.withColumns(present | absent)
+    absent = (F.lit(COLUMN_DEFAULTS.get(name)).alias(name) for name in POSTING_COLUMNS if name not in names)
+    return with_types(renamed.select("*", *absent), dict.fromkeys(POSTING_COLUMNS, StringType()))
 
 
 def stack_sources(base: DataFrame, externals: Sequence[DataFrame]) -> DataFrame:

@@ -34,7 +34,15 @@ def enrich(postings: DataFrame, taxonomies: Taxonomies) -> DataFrame:
 
 
 def as_tagged_postings(postings: DataFrame) -> DataFrame:
-    """Enriched postings in the shape that reports and models read: their skills as ``skill_tags``."""
-    if "extracted_skills" not in postings.columns:
-        return postings
-    return postings.withColumn("skill_tags", F.col("skills.skill" if "skills" in postings.columns else "extracted_skills"))
+    """Postings in the shape that reports and models read.
+
+    Extracted skills become the ``skill_tags``, and a hand-made ``true_role_label`` stands in where no
+    role was assigned.
+    """
+    if "extracted_skills" in postings.columns:
+        tags = "skills.skill" if "skills" in postings.columns else "extracted_skills"
+        postings = postings.withColumn("skill_tags", F.col(tags))
+    if "true_role_label" in postings.columns:
+        roles = [name for name in ("role_label", "true_role_label") if name in postings.columns]
+        postings = postings.withColumn("role_label", F.coalesce(*roles))
+    return postings

@@ -10,7 +10,9 @@ from vacantia.functions.text import join_fields, trim
 from vacantia.operators.ordering import arrival_key, first_rows, top_per_group
 
 FACETS = ("company", "job_title", "location", "employment_type", "experience_level", "source", "role_label")
-SEARCHED_COLUMNS = ("job_title", "company", "job_description", "location")
+
+# Only live postings have the last of these.
+SEARCHED_COLUMNS = ("job_title", "company", "job_description", "location", "source_query")
 
 
 def facet_values(postings: DataFrame, facets: Sequence[str] = FACETS, limit: int = 50) -> DataFrame:
@@ -22,7 +24,8 @@ def facet_values(postings: DataFrame, facets: Sequence[str] = FACETS, limit: int
 
 def search(postings: DataFrame, phrase: str, columns: Sequence[str] = SEARCHED_COLUMNS) -> DataFrame:
     """The postings whose columns, read as one text, contain the phrase literally, ignoring case."""
-    return postings.where(F.lower(join_fields(*columns)).contains(F.lower(trim(F.lit(phrase)))))
+    text = join_fields(*(name for name in columns if name in postings.columns))
+    return postings.where(F.lower(text).contains(F.lower(trim(F.lit(phrase)))))
 
 
 def filter_by_facets(postings: DataFrame, chosen: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.expressions import let, sum_by_key
+from vacantia.functions.numbers import percent
 from vacantia.functions.terms import smoothed_idf, terms
 from vacantia.functions.text import WORD, join_fields, split_list
 from vacantia.operators.lookup import look_up_each
@@ -131,3 +132,16 @@ def mapping_review(assigned: DataFrame, decisions: int = 40) -> DataFrame:
     decision = ("job_title", "role_label", "occupation_family", "occupation_confidence", "mapping_method")
     grouped = assigned.groupBy(*decision).agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("postings"))
     return grouped.orderBy("first_row_no").limit(decisions).select("first_row_no", *decision, "postings")
+
+
+def mapping_accuracy(ads: DataFrame, taxonomy: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Check the taxonomy against ads whose ``role_label`` a person chose.
+
+    One row per assigned role and method, with the share of its postings on which the two agree. A low
+    share points to keywords that belong to another role.
+    """
+    labelled = ads.dropna(subset="role_label").withColumnRenamed("role_label", "_chosen")
+    by_decision = assign_roles(labelled, taxonomy, stop_words).groupBy("role_label", "mapping_method")
+    agrees = F.col("role_label") == F.col("_chosen")
+    counts = by_decision.agg(F.count("*").alias("postings"), F.count_if(agrees).alias("agreed"))
+    return counts.withColumn("agreed_pct", percent("agreed", "postings"))

@@ -2,7 +2,8 @@
 
 Every report aggregates inside each task before it shuffles, and counts distinct values by shuffling
 on the value as well as the group, so a group with a third of all rows costs no more than any other.
-Null is a group of its own. ``decimals=None`` leaves averages unrounded.
+Null is a group of its own. ``by`` names further columns to group by, and ``decimals=None`` leaves
+averages unrounded.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from vacantia.functions.salary import mid_salary
 from vacantia.functions.text import tag_list
 from vacantia.operators.ordering import top, top_per_group
 
+TOP_LOCATIONS = 20
 TOP_COMPANIES = 25
 TOP_SKILLS = 100
 SKILLS_PER_ROLE = 15
@@ -70,22 +72,31 @@ def skill_facts(postings: DataFrame) -> DataFrame:
 
 
 def role_demand(postings: DataFrame) -> DataFrame:
+    """Postings, mean salary and mean number of skills of every role."""
     return postings.groupBy("role_label").agg(
         _postings(), _mean(mid_salary(), "avg_salary_lpa", 2), _mean(skill_count(postings), "avg_skill_count", 2)
     )
 
 
 def location_demand(postings: DataFrame, *by: str, decimals: int | None = 2) -> DataFrame:
+    """Postings, hiring companies and mean salary of every location."""
     return postings.groupBy(*by, "location").agg(
         _postings(), F.count_distinct("company").alias("companies"), _mean(mid_salary(), "avg_salary_lpa", decimals)
     )
 
 
+def top_locations(postings: DataFrame, limit: int = TOP_LOCATIONS) -> DataFrame:
+    """The locations with most postings."""
+    return top(location_demand(postings), [F.desc("postings"), F.asc_nulls_last("location")], limit)
+
+
 def company_demand(postings: DataFrame, *by: str) -> DataFrame:
+    """The postings of every company, and the number of roles that it hires for."""
     return postings.groupBy(*by, "company").agg(_postings(), F.count_distinct("role_label").alias("role_variety"))
 
 
 def top_companies(postings: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
+    """The companies with most postings."""
     return top(company_demand(postings), [F.desc("postings"), F.asc_nulls_last("company")], limit)
 
 
@@ -120,16 +131,19 @@ def source_mix(postings: DataFrame, *by: str, decimals: int | None = 2) -> DataF
 
 
 def top_skills(postings: DataFrame, limit: int = TOP_SKILLS) -> DataFrame:
+    """The most mentioned skills, with the number of distinct jobs that ask for each."""
     by_skill = mentions(postings, "job_id").groupBy("skill")
     counts = by_skill.agg(F.count("*").alias("mentions"), F.count_distinct("job_id").alias("unique_postings"))
     return top(counts, by_mentions(), limit)
 
 
 def skills_by_role(postings: DataFrame, limit: int = SKILLS_PER_ROLE) -> DataFrame:
+    """The most mentioned skills of every role."""
     return top_per_group(mention_counts(postings, "role_label"), ["role_label"], by_mentions(), limit)
 
 
 def skills_by_location(postings: DataFrame, limit: int = SKILLS_PER_LOCATION) -> DataFrame:
+    """The most mentioned skills of every location."""
     return top_per_group(mention_counts(postings, "location"), ["location"], by_mentions(), limit)
 
 

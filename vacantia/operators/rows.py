@@ -1,11 +1,13 @@
-"""Checks on a table's columns, and row filters that respect costly columns."""
+"""Checks and conversions of a table's columns, and row filters that respect costly columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, TimestampType
 
 from vacantia.errors import SchemaError
+from vacantia.functions.dates import ISO_TIMESTAMP
 
 
 def require_columns(table: DataFrame, required: Iterable[str], what: str) -> None:
@@ -14,6 +16,18 @@ def require_columns(table: DataFrame, required: Iterable[str], what: str) -> Non
         raise SchemaError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def with_types(table: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Convert those of the named columns that the table has. A cell that does not fit becomes null."""
+    converted = {}
+    for field in table.schema:
+        wanted = types.get(field.name, field.dataType)
+        if (field.dataType, wanted) == (TimestampType(), StringType()):
+            converted[field.name] = F.date_format(field.name, ISO_TIMESTAMP)
+        elif wanted != field.dataType:
+            converted[field.name] = F.col(field.name).try_cast(wanted)
+    return table.withColumns(converted) if converted else table
+
+
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on a costly derived column without computing it twice.
 

@@ -109,8 +109,8 @@ def normalize_board_feed(export: DataFrame, as_of: date) -> DataFrame:
             "source": F.lit("board_feed"),
         }
     )
-    described = parsed.select("*", "salary.*", F.concat(_composed(BOARD_SENTENCES), F.lit(".")).alias("job_description"))
-    return described.select("row_no", *schemas.POSTING_COLUMNS)
+    description = F.concat(_composed(BOARD_SENTENCES), F.lit(".")).alias("job_description")
+    return parsed.select("*", "salary.*", description).select("row_no", *schemas.POSTING_COLUMNS)
 
 
 def dump_columns(sheet: DataFrame) -> DataFrame:

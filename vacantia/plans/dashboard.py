@@ -40,7 +40,7 @@ def publish_views(spark: SparkSession, postings_path: str, reports_dir: str) ->
     Each view takes one pass over the columns it needs, and each of its scopes is a slice of its own. If
     the postings lack such a column, the stored report stands in for the view.
     """
-    postings = as_tagged_postings(read_input(spark, postings_path))
+    postings = as_tagged_postings(read_input(spark, postings_path, schemas.POSTINGS))
 
     def publish(name: str, view: scopes.View) -> DataFrame:
         lacking = [column for column in view.needs if column not in postings.columns]
@@ -69,8 +69,8 @@ def export_matches(
     page_rows: int = PAGE_ROWS,
 ) -> DataFrame:
     """Export all postings that match the scope, facets and phrase as CSV, and return the first page."""
-    postings = scopes.in_scope(read_input(spark, postings_path), scope).withColumn("salary_mid_lpa", mid_salary())
-    matching = explorer.filter_by_facets(postings, facets)
+    postings = scopes.in_scope(read_input(spark, postings_path, schemas.POSTINGS), scope)
+    matching = explorer.filter_by_facets(postings, facets).withColumn("salary_mid_lpa", mid_salary())
     if phrase:
         matching = explorer.search(matching, phrase)
     log.info("exported the matching postings to %s", export_csv(matching, f"{output_dir}/{EXPORTED_POSTINGS}"))
@@ -98,7 +98,7 @@ def advise_candidates(
     """Write, for every candidate, the leading ``skills`` of the target role with trend and priority."""
     plans = plan_learning(
         read_input(spark, candidates_path, schemas.CANDIDATES),
-        as_tagged_postings(read_input(spark, postings_path)),
+        as_tagged_postings(read_input(spark, postings_path, schemas.POSTINGS)),
         read_input(spark, skills_path, schemas.SKILL_TAXONOMY),
         read_term_lists(spark, term_lists_path),
         skills,

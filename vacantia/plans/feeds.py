@@ -18,6 +18,7 @@ from vacantia.operators import live_feed, merging, static_feeds, uploads
 from vacantia.operators.explorer import facet_values
 from vacantia.operators.phrases import terms_of
 from vacantia.session import run_together
+from vacantia.sources import schemas
 from vacantia.sources.files import input_exists, read_input, read_pages, read_term_lists, read_uploads
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import store
@@ -75,7 +76,7 @@ def ingest_live_feed(spark: SparkSession, pages_path: str, output_dir: str) -> P
 
 def normalize_board_export(spark: SparkSession, export_path: str, as_of: date, output_dir: str) -> Published:
     """A job board's export, taken on ``as_of``, to normalized postings."""
-    postings = static_feeds.normalize_board_feed(spread(read_input(spark, export_path)), as_of)
+    postings = static_feeds.normalize_board_feed(spread(read_input(spark, export_path, schemas.ORDERED_ROWS)), as_of)
     return _publish(postings, f"{output_dir}/{BOARD_POSTINGS}")
 
 
@@ -86,7 +87,7 @@ def normalize_market_dump(
 
     Raises NoUsableRowsError, and leaves the earlier postings in place, if no row is relevant.
     """
-    dump = static_feeds.dump_columns(spread(read_input(spark, dump_path)))
+    dump = static_feeds.dump_columns(spread(read_input(spark, dump_path, schemas.ORDERED_ROWS)))
     relevant = static_feeds.relevant_ads(dump, _keywords(spark, term_lists_path, "dump_relevance"))
     relevant = store(relevant, f"{output_dir}/{RELEVANT_DUMP_ROWS}")
     if relevant.isEmpty():
@@ -103,18 +104,18 @@ def load_uploads(spark: SparkSession, uploads_path: str, output_dir: str) -> Pub
         spark,
         lambda: store(uploads.usable_records(records), path),
         lambda: store(uploads.rejected_records(records), f"{output_dir}/{REJECTED_UPLOADS}"),
-        lambda: dict(uploads.rejected_records(records).groupBy("reason").count().collect()),
+        lambda: uploads.rejection_counts(records),
     )
     log.info("wrote %s and set aside: %s", path, outcomes)
     return Published(path, table, {"rejected": outcomes})
 
 
-def read_existing(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+def read_existing(spark: SparkSession, paths: Sequence[str], schema: str) -> list[DataFrame]:
     """The inputs that exist, in order. Each absent one is named in a warning."""
     tables = []
     for path in paths:
         if input_exists(spark, path):
-            tables.append(read_input(spark, path))
+            tables.append(read_input(spark, path, schema))
         else:
             log.warning("skipping %s, which does not exist", path)
     return tables
@@ -122,7 +123,7 @@ def read_existing(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
 
 def combine_sources(spark: SparkSession, source_paths: Sequence[str], output_dir: str) -> Published:
     """Normalized tables, in order of precedence, to one with a row per job id."""
-    feeds = read_existing(spark, source_paths)
+    feeds = read_existing(spark, source_paths, schemas.POSTINGS)
     if not feeds:
         raise MissingInputError(f"none of the sources exists: {', '.join(map(str, source_paths))}")
     return _publish(merging.combine_feeds(feeds), f"{output_dir}/{EXTERNAL_POSTINGS}", "source")
@@ -139,5 +140,6 @@ def cut_working_set(
 ) -> Published:
     """All live ads and a draw of relevant static ads, with all their columns."""
     keywords = _keywords(spark, term_lists_path, "sample_relevance")
-    sample = merging.working_set(spread(read_input(spark, postings_path)), keywords, static_rows, description_length, seed)
+    postings = spread(read_input(spark, postings_path, schemas.POSTINGS))
+    sample = merging.working_set(postings, keywords, static_rows, description_length, seed)
     return _publish(sample, f"{output_dir}/{WORKING_SET}", "source")

@@ -47,7 +47,9 @@ def _merge_ads(ads: DataFrame) -> DataFrame:
     """Each ad's row with the lowest number, and the times at which its first and last copy arrived."""
     first, last = _ARRIVAL_SPAN
     row = F.struct(*(name for name in ads.columns if name not in ("ad_key", first, last)))
-    merged = ads.groupBy("ad_key").agg(F.min_by(row, "row_no").alias("row"), F.min(first).alias(first), F.max(last).alias(last))
+    merged = ads.groupBy("ad_key").agg(
+        F.min_by(row, "row_no").alias("row"), F.min(first).alias(first), F.max(last).alias(last)
+    )
     return merged.select("ad_key", "row.*", first, last)
 
 

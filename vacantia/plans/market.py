@@ -4,9 +4,11 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vacantia.operators import cleaning, forecasts, reports, statistics, trends, uploads
 from vacantia.operators.enrichment import Taxonomies, as_tagged_postings, enrich
@@ -67,13 +69,18 @@ def _as_postings(external: DataFrame) -> DataFrame:
     """An external input as postings. A table of landed CSV files is unpacked first."""
     if "csv_text" not in external.columns:
         return spread(external)
-    return materialize(uploads.usable_records(uploads.read_records(spread(external))))
+    records = materialize(uploads.read_records(spread(external)))
+    rejected = uploads.rejection_counts(records)
+    if rejected:
+        log.warning("leaving out uploaded files and records: %s", rejected)
+    return uploads.usable_records(records)
 
 
 def clean_sources(spark: SparkSession, base_path: str, external_paths: Sequence[str]) -> DataFrame:
     """The clean postings of all sources. ``row_no`` is a row's place among all their raw rows."""
-    externals = [_as_postings(table) for table in read_existing(spark, external_paths)]
-    stacked = cleaning.stack_sources(spread(read_input(spark, base_path)), externals)
+    base = spread(read_input(spark, base_path, schemas.RAW_POSTINGS))
+    externals = [_as_postings(table) for table in read_existing(spark, external_paths, schemas.RAW_POSTINGS)]
+    stacked = cleaning.stack_sources(base, externals)
     cleaned, places = run_together(
         spark, lambda: cleaning.clean_postings(stacked), lambda: cleaning.arrival_numbers(stacked, "row_no")
     )
@@ -99,17 +106,20 @@ def _write_models(postings: DataFrame, stop_words: Sequence[str], output_dir: st
     versions.publish(lambda folder: (folder / f"{MODEL_METRICS}.json").write_json(metrics))
 
 
+def read_outputs(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The outputs of a run by name. One that was never written is a table without rows or columns."""
+    return {name: StoredTable(spark, f"{output_dir}/{name}").read(if_absent=StructType()) for name in OUTPUTS}
+
+
 def output_sizes(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per output of a run with its ``row_count`` and the ``total`` of its mentions or postings."""
 
-    def size(name: str) -> DataFrame:
-        table = StoredTable(spark, f"{output_dir}/{name}").read()
+    def size(name: str, table: DataFrame) -> DataFrame:
         counted = next((F.col(column) for column in ("mentions", "postings") if column in table.columns), F.lit(None))
-        return table.agg(
-            F.lit(name).alias("output_name"), F.count("*").alias("row_count"), F.sum(counted.cast("long")).alias("total")
-        )
+        total = F.sum(counted.cast("long")).alias("total")
+        return table.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), total)
 
-    return reduce(DataFrame.union, map(size, OUTPUTS))
+    return reduce(DataFrame.union, starmap(size, read_outputs(spark, output_dir).items()))
 
 
 def run_market_batch(

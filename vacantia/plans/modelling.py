@@ -47,13 +47,13 @@ def train_both(postings: DataFrame, stop_words: Sequence[str], model_dir: str) -
             log.warning("skipping %s: %s", kind.NAME, error)
             return {}
 
-    role_metrics, salary_metrics = run_together(postings.sparkSession, partial(metrics_of, roles), partial(metrics_of, salary))
-    return {roles.NAME: role_metrics, salary.NAME: salary_metrics}
+    metrics = run_together(postings.sparkSession, partial(metrics_of, roles), partial(metrics_of, salary))
+    return dict(zip((roles.NAME, salary.NAME), metrics, strict=True))
 
 
 def train_models(spark: SparkSession, postings_path: str, term_lists_path: str, model_dir: str) -> DataFrame:
     """Train and save both models, and return one row per model and test metric."""
-    postings = as_tagged_postings(spread(read_input(spark, postings_path)))
+    postings = as_tagged_postings(spread(read_input(spark, postings_path, schemas.POSTINGS)))
     stop_words = stop_words_of(read_term_lists(spark, term_lists_path))
     metrics = constant(train_both(postings, stop_words, model_dir), "map<string,map<string,double>>")
     models = spark.range(0, 1, 1, 1).select(F.explode(metrics).alias("model", "metrics"))

@@ -29,7 +29,9 @@ class FeedPaths:
     as_of: date
 
 
-def normalize_feeds(spark: SparkSession, paths: FeedPaths, term_lists_path: str, output_dir: str) -> list[feeds.Published]:
+def normalize_feeds(
+    spark: SparkSession, paths: FeedPaths, term_lists_path: str, output_dir: str
+) -> list[feeds.Published]:
     """Normalize the three feeds side by side. They are returned in their order of precedence."""
     return run_together(
         spark,

@@ -29,6 +29,11 @@ def csv_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.load_uploads(spark, table_path(data_dir, "csv_uploads"), scratch_path(spark, "uploads")).table
 
 
+def csv_upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files and records that loading sets aside, each with the reason."""
+    return uploads.rejected_records(uploads.read_records(read_spread(spark, data_dir, "csv_uploads")))
+
+
 def append_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base postings and then the uploaded ones, unchanged, numbered in that order."""
     uploaded = materialize(uploads.usable_records(uploads.read_records(read_spread(spark, data_dir, "csv_uploads"))))

@@ -86,7 +86,8 @@ TOP_PAYING_SEGMENTS = f"""
 WITH salaried AS (SELECT * FROM ({STORED_POSTINGS}) WHERE mid IS NOT NULL)
 SELECT segment_type,
     row_number() OVER (PARTITION BY segment_type
-                       ORDER BY round(avg(mid), 6) DESC, segment NULLS LAST, experience_level NULLS LAST)::INT AS rank_no,
+                       ORDER BY round(avg(mid), 6) DESC, segment NULLS LAST, experience_level NULLS LAST)::INT
+        AS rank_no,
     segment, experience_level, count(*) AS salaried_postings, avg(mid) AS avg_salary_lpa
 FROM (SELECT 'role_level' AS segment_type, role_label AS segment, experience_level, mid FROM salaried
       UNION ALL SELECT 'location', location, NULL, mid FROM salaried)

@@ -78,6 +78,13 @@ def occupation_mapping_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupations.mapping_review(cleaning.distinct_ads(_with_roles(spark, data_dir)))
 
 
+def occupation_mapping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often keywords and similarity give a stored posting the role that an editor chose for it."""
+    postings = cleaning.clean_texts(read_spread(spark, data_dir, "postings"))
+    taxonomy = read_table(spark, data_dir, "occupation_taxonomy")
+    return occupations.mapping_accuracy(postings, taxonomy, stop_words(spark, data_dir))
+
+
 def live_skills_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 skills that each role asks for most in live ads, straight from the landed pages."""
     tidy = cleaning.tidy_rows(live_postings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from vacantia.queries.cleaning_sql import CLEAN_POSTING_TEXT, CLEAN_POSTINGS
 from vacantia.queries.feeds_sql import API_FEED_INGEST, distinct_clean_ads
-from vacantia.queries.shared_sql import non_blank, terms, trim, whole_word
+from vacantia.queries.shared_sql import clean, non_blank, rounded, terms, trim, whole_word
 
 _NAME = "A-Za-z0-9+#"
 
@@ -116,6 +116,17 @@ SELECT min(row_no) AS first_row_no, job_title, role_label, occupation_family, oc
 FROM ({ENRICH_POSTINGS}) GROUP BY ALL ORDER BY first_row_no LIMIT 40
 """
 
+_LABELLED_ADS = f"""
+SELECT row_no, role_label AS chosen, trim({clean("job_title")} || ' ' || {clean("job_description")}) AS full_text
+FROM postings WHERE role_label IS NOT NULL
+"""
+
+OCCUPATION_MAPPING_ACCURACY = f"""
+SELECT *, {rounded("100 * agreed / postings")} AS agreed_pct FROM (
+    SELECT role_label, mapping_method, count(*) AS postings, count(*) FILTER (role_label = chosen) AS agreed
+    FROM ({_enriched(_LABELLED_ADS)}) GROUP BY ALL)
+"""
+
 _CLEAN_LIVE_ADS = f"""
 SELECT row_number() OVER (ORDER BY page_id, item_no) AS row_no, full_text
 FROM ({distinct_clean_ads(API_FEED_INGEST, "page_id, item_no")})

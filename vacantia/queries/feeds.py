@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.dates import resolve_posting_age
 from vacantia.functions.labels import board_employment, board_level
 from vacantia.functions.salary import salary_in_any_currency
-from vacantia.operators import cleaning, live_feed, merging, reports, static_feeds
+from vacantia.operators import cleaning, explorer, live_feed, merging, reports, static_feeds
 from vacantia.operators.phrases import terms_of
 from vacantia.plans import feeds, incremental, refresh
 from vacantia.queries.folder import FEEDS_TAKEN_ON, LOADS, feed_paths
@@ -15,6 +15,10 @@ from vacantia.sources.schemas import POSTING_COLUMNS
 from vacantia.sources.scratch import materialize, scratch_path
 from vacantia.sources.tables import read_spread, read_table, table_path
 
+# The saved filter and the saved search of the live feed's page.
+LIVE_FACETS = {"source_query": (), "salary_source": ("text_derived",), "experience_level": ("Senior", "Lead")}
+LIVE_PHRASE = "engineer"
+
 _SALARY = ("salary_min_lpa", "salary_max_lpa", "salary_source")
 
 
@@ -42,6 +46,11 @@ def api_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once_each(_ads(spark, data_dir), *described, "source_query", "source_location", "redirect_url")
 
 
+def api_unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages that ingesting sets aside, each with the reason."""
+    return live_feed.unreadable_pages(read_spread(spark, data_dir, "api_pages"))
+
+
 def api_salary_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary range that each live ad's text states."""
     return _once_each(live_feed.with_salary_from_text(_ads(spark, data_dir)), *_SALARY)
@@ -75,6 +84,12 @@ def api_ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_feed.query_coverage(fetched, merging.without_repeats(fetched))
 
 
+def live_feed_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live postings that pass the saved filter and search: senior engineers whose pay was read from text."""
+    matching = explorer.search(explorer.filter_by_facets(live_postings(spark, data_dir), LIVE_FACETS), LIVE_PHRASE)
+    return matching.select("job_id", "job_title", "company", "location", "experience_level", *_SALARY, "source_query")
+
+
 def api_page_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest usable answer to each search request, after the pages were merged load by load."""
     loads = incremental.equal_loads(read_table(spark, data_dir, "api_pages"), F.col("page_id"), LOADS)
@@ -140,13 +155,14 @@ def combine_external_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_feeds_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, reach and pay of the three feeds once they are normalized, combined and cleaned."""
-    normalized = run_together(
+    dump, board, live = run_together(
         spark,
-        lambda: merging.without_repeats(static_feeds.normalize_dump_rows(_relevant_dump(spark, data_dir), FEEDS_TAKEN_ON)),
+        lambda: static_feeds.normalize_dump_rows(_relevant_dump(spark, data_dir), FEEDS_TAKEN_ON),
         lambda: static_feeds.normalize_board_feed(read_spread(spark, data_dir, "board_feed"), FEEDS_TAKEN_ON),
         lambda: live_postings(spark, data_dir),
     )
-    return reports.source_profile(cleaning.distinct_ads(cleaning.tidy_rows(merging.combine_feeds(normalized))))
+    combined = merging.combine_feeds([merging.without_repeats(dump), board, live])
+    return reports.source_profile(cleaning.distinct_ads(cleaning.tidy_rows(combined)))
 
 
 def working_set_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,13 @@ SELECT * FROM (
 WHERE json_type(results) = 'ARRAY'
 """
 
+API_UNREADABLE_PAGES = f"""
+SELECT DISTINCT page_id,
+    CASE WHEN {non_blank("search_query")} IS NULL THEN 'blank_query'
+         WHEN json_valid(payload) THEN 'no_results_array' ELSE 'malformed_json' END AS reason
+FROM api_pages ANTI JOIN ({_USABLE_PAGES}) USING (page_id)
+"""
+
 _FLAT_ADS = f"""
 WITH items AS (
     SELECT *, unnest(ads) AS ad, generate_subscripts(ads, 1)::INT AS item_no
@@ -178,6 +185,14 @@ FRESH_LIVE_ADS = _without_repeats(
     "page_id, item_no",
 )
 
+LIVE_FEED_EXPLORER = f"""
+SELECT job_id, job_title, company, location, experience_level, salary_min_lpa, salary_max_lpa, salary_source,
+    source_query
+FROM ({API_FEED_INGEST})
+WHERE salary_source = 'text_derived' AND experience_level IN ('Senior', 'Lead')
+    AND concat_ws(' ', job_title, company, job_description, location, source_query) ILIKE '%engineer%'
+"""
+
 API_INGEST_COVERAGE = f"""
 SELECT source_query, any_value(fetched) AS fetched, count(job_id) AS kept,
     count(DISTINCT company) AS companies, count(DISTINCT location) AS locations,
@@ -228,7 +243,8 @@ FEED_SALARY_PARSE = rf"""
 WITH found AS (
     SELECT row_no, {_amounts("lower(salary)", f"({NUMBER})[{SPACE}]*(?:lpa|lakh)")} AS lakhs,
         list_transform(regexp_extract_all(salary, '{_SIGNED_AMOUNT}', 1),
-                       lambda sign: CASE sign WHEN '€' THEN 90 WHEN '£' THEN 105 WHEN '$' THEN 83 ELSE 1 END) AS rates,
+                       lambda sign: CASE sign WHEN '€' THEN 90 WHEN '£' THEN 105 WHEN '$' THEN 83 ELSE 1 END)
+            AS rates,
         list_transform({_amounts("salary", _SIGNED_AMOUNT, 2)},
                        lambda amount, place: {rounded("amount * rates[place] / 100000")}) AS signed,
         list_transform({_amounts("salary", r"[0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?", 0)},
@@ -318,7 +334,8 @@ _DUMP_DESCRIPTION = f"""job_title || ' role. Required skills: ' || tags || '. Ex
     || '. Job description: ' || {_untagged("description")}"""
 
 _DUMP_POSTINGS = f"""
-SELECT *, 'full_time' AS employment_type, 'market_dump' AS source, trim({collapse(_DUMP_DESCRIPTION)}) AS job_description
+SELECT *, 'full_time' AS employment_type, 'market_dump' AS source,
+    trim({collapse(_DUMP_DESCRIPTION)}) AS job_description
 FROM (
     SELECT row_no, 'DUMP_' || coalesce(job_id::VARCHAR, 'UNKNOWN') AS job_id,
         coalesce({non_blank("company_name")}, 'Unknown Company') AS company,

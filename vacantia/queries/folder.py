@@ -18,11 +18,13 @@ LOADS = 3
 
 
 def taxonomy_paths(data_dir: str) -> TaxonomyPaths:
-    return TaxonomyPaths(*(table_path(data_dir, name) for name in ("skill_taxonomy", "occupation_taxonomy", "term_lists")))
+    tables = ("skill_taxonomy", "occupation_taxonomy", "term_lists")
+    return TaxonomyPaths(*(table_path(data_dir, name) for name in tables))
 
 
 def feed_paths(data_dir: str) -> FeedPaths:
-    return FeedPaths(*(table_path(data_dir, name) for name in ("market_dump", "board_feed", "api_pages")), FEEDS_TAKEN_ON)
+    tables = ("market_dump", "board_feed", "api_pages")
+    return FeedPaths(*(table_path(data_dir, name) for name in tables), FEEDS_TAKEN_ON)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -21,6 +21,11 @@ def location_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.location_demand(read_table(spark, data_dir, "postings"))
 
 
+def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 locations with most postings."""
+    return reports.top_locations(read_table(spark, data_dir, "postings"))
+
+
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 companies with most postings, and the number of roles that each hires for."""
     return reports.top_companies(read_table(spark, data_dir, "postings"))

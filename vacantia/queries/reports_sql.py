@@ -18,6 +18,11 @@ SELECT location, count(*) AS postings, count(DISTINCT company) AS companies,
 FROM ({STORED_POSTINGS}) GROUP BY ALL
 """
 
+TOP_LOCATIONS = f"""
+SELECT *, row_number() OVER (ORDER BY postings DESC, location NULLS LAST)::INT AS rank_no
+FROM ({LOCATION_DEMAND}) QUALIFY rank_no <= 20
+"""
+
 TOP_COMPANIES = """
 SELECT company, count(*) AS postings, count(DISTINCT role_label) AS role_variety,
     row_number() OVER (ORDER BY count(*) DESC, company NULLS LAST)::INT AS rank_no

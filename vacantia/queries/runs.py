@@ -16,5 +16,5 @@ def market_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the feeds, cut the working set and analyse it, and give the rows in and out of each stage."""
-    base = table_path(data_dir, "raw_postings")
-    return refresh.refresh_all(spark, feed_paths(data_dir), base, taxonomy_paths(data_dir), scratch_path(spark, "refresh"))
+    base, output_dir = table_path(data_dir, "raw_postings"), scratch_path(spark, "refresh")
+    return refresh.refresh_all(spark, feed_paths(data_dir), base, taxonomy_paths(data_dir), output_dir)

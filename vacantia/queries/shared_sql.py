@@ -1,6 +1,6 @@
-"""Fragments of DuckDB SQL that several reference statements use.
+"""Fragments of DuckDB SQL that several statements use.
 
-The reference statements say what a query returns in the most direct way, with no regard for scale,
+The statements say what a query returns in the most direct way, with no regard for scale,
 and share no rule tables with the Spark code, so that the tests compare two independent answers.
 """
 

@@ -1,12 +1,15 @@
 """Inputs that a user names by path: CSV, Parquet, JSON, or a table that another job stored."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from vacantia.errors import MissingInputError
+from vacantia.functions.dates import ISO_TIMESTAMP
+from vacantia.functions.expressions import exact_column
 from vacantia.operators.ordering import POSITION_BITS, has_arrival_key, number_rows, position_in_partition
-from vacantia.operators.rows import require_columns
+from vacantia.operators.rows import require_columns, with_types
 from vacantia.sources import schemas
 from vacantia.sources.filesystem import Location
 from vacantia.sources.scratch import materialize
@@ -20,7 +23,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def input_exists(spark: SparkSession, path: str) -> bool:
@@ -53,8 +55,8 @@ def _in_file_order(rows: DataFrame, into: str, is_parquet: bool) -> DataFrame:
     return stored.join(files, "_file").withColumn(into, number).drop("_file", "_line", "_first_line", "_file_no")
 
 
-def read_input(spark: SparkSession, path: str, schema: str = "row_no bigint", ordered: bool = True) -> DataFrame:
-    """Read a file, a folder of files or a stored table. Raises MissingInputError if there is none.
+def read_input(spark: SparkSession, path: str, schema: str = schemas.ORDERED_ROWS, ordered: bool = True) -> DataFrame:
+    """Read a file, a folder of files or a job's output. Raises MissingInputError if there is none.
 
     Columns that ``schema`` names get its types, and cells that do not fit become null; the others stay
     as read. If ``ordered``, the schema's first column orders the rows, and an input that lacks it is
@@ -62,17 +64,17 @@ def read_input(spark: SparkSession, path: str, schema: str = "row_no bigint", or
     """
     location = _existing(spark, path)
     stated = StructType.fromDDL(schema)
-    table, is_csv = StoredTable(spark, path), _has_format(location, "csv")
-    if table.exists():
-        rows = table.read()
+    version = Versions(spark, path).current()
+    is_csv = _has_format(version or location, "csv")
+    if is_csv:
+        rows = _read_csv(spark, (version or location).path)
     else:
-        rows = _read_csv(spark, location.path) if is_csv else spark.read.parquet(location.path)
+        rows = StoredTable(spark, path).read() if version else spark.read.parquet(location.path)
 
     order = stated[0].name
     if ordered and not (order in rows.columns or (order == "row_no" and has_arrival_key(rows))):
         rows = _in_file_order(rows, order, is_parquet=not is_csv)
-    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in stated if field.name in rows.columns}
-    return rows.withColumns(typed) if typed else rows
+    return with_types(rows, {field.name: field.dataType for field in stated})
 
 
 def read_term_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -83,10 +85,20 @@ def read_term_lists(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, path: str, pattern: str, number: str) -> DataFrame:
-    """One row per matching file with its ``text``, numbered from 1 by time of landing, then by path."""
+    """One row per matching file with its ``text``, numbered from 1 by time of landing, then by ``path``.
+
+    Spark lists a file without bytes but reads no row for it. Such a file comes last, with a null text.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    numbers = number_rows(files.select("modificationTime", "path"), ["modificationTime", "path"], number)
-    return files.join(numbers.drop("modificationTime"), "path").withColumn("text", F.col("content").cast("string"))
+    without_scheme = F.regexp_replace("path", "^[^/]*/+", "")
+    listed = spark.createDataFrame(pa.table({"path": files.inputFiles()})).withColumn("path", without_scheme)
+    read = files.withColumn("path", F.col("_metadata.file_path")).withColumn("path", without_scheme)
+
+    landed = listed.join(read.select("path", "modificationTime"), "path", "left")
+    numbers = number_rows(landed, [F.asc_nulls_last("modificationTime"), "path"], number).select("path", number)
+    empty = numbers.join(read, "path", "left_anti")
+    texts = read.join(numbers, "path").withColumn("text", F.col("content").cast("string"))
+    return texts.unionByName(empty, allowMissingColumns=True)
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -97,14 +109,32 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return _whole_files(spark, location.path, "*.csv", "upload_id").select(
         "upload_id",
         F.col("modificationTime").alias("landed_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("text").alias("csv_text"),
     )
 
 
+def _payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each JSON file as a page. What its folders do not say about the request is null."""
+    files = _whole_files(spark, path, "*.json", "page_id")
+    pages = files.withColumnsRenamed({"modificationTime": "fetched_at", "text": "payload"})
+    return pages.select(
+        [
+            (F.col(field.name) if field.name in pages.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(schemas.API_PAGES)
+        ]
+    )
+
+
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed search pages, each tagged with its request, from Parquet or from JSON with a page per line."""
+    """Landed search pages, each tagged with its request.
+
+    They may be Parquet, JSON with a page per line, or the service's answers as they came, one per file,
+    in folders that name the request: ``search_query=analyst/search_location=Pune/1.json``.
+    """
     location = _existing(spark, path)
+    if location.holds("{country,search_query}=*/{*,*/*,*/*/*,*/*/*/*}.json"):
+        return _payload_files(spark, location.path)
     reader = spark.read.schema(schemas.API_PAGES)
     if _has_format(location, "json") or _has_format(location, "jsonl"):
         return reader.json(location.path, mode="FAILFAST")
@@ -112,6 +142,11 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Write the rows as CSV files with a header into a new version folder of ``path``, and return it."""
-    writer = rows.write.options(**CSV_OPTIONS, timestampFormat=_CSV_TIMESTAMP)
+    """Write the rows as CSV files with a header into a new version folder of ``path``, and return it.
+
+    CSV has no nested values, so those are written as JSON.
+    """
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    flat = rows.withColumns({name: F.to_json(exact_column(name)) for name in nested}) if nested else rows
+    writer = flat.write.options(**CSV_OPTIONS, timestampFormat=ISO_TIMESTAMP)
     return Versions(rows.sparkSession, path).publish(lambda folder: writer.csv(folder.path)).path

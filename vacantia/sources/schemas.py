@@ -40,6 +40,9 @@ OCCUPATION_TAXONOMY = (
 )
 TERM_LISTS = "list_name string, term string, maps_to string"
 
+# An export whose headers vary. Only the order of its rows is typed here; its job finds and types the rest.
+ORDERED_ROWS = "row_no bigint"
+
 BY_TABLE = {
     "postings": POSTINGS,
     "raw_postings": RAW_POSTINGS,

@@ -68,9 +68,6 @@ class StoredTable:
         self._versions = Versions(spark, path)
         self.path = self._versions.root.path
 
-    def exists(self) -> bool:
-        return self._versions.current() is not None
-
     def has_load(self, load_no: int) -> bool:
         last = self._state()["load_no"]
         return last is not None and load_no <= last

@@ -4,6 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacantia.operators.ordering import arrival_key, has_arrival_key
 from vacantia.sources import schemas
 from vacantia.sources.filesystem import Location
 
@@ -19,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
 
 
+def _pieces(file: Location) -> int:
+    """The number of tasks that can share a file. CSV with line breaks in its cells cannot be split."""
+    if not file.path.endswith(".parquet"):
+        return 1
+    return min(file.row_groups(), 1 + file.size() // _SMALLEST_SPLIT_BYTES)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share freshly read rows among all cores if their files would keep at most half of them busy.
 
@@ -26,16 +34,14 @@ def spread(rows: DataFrame) -> DataFrame:
     is, so a large one is never shuffled for it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    # The public inputFiles() would fetch each of a large table's paths in a call of its own.
+    files = rows._jdf.inputFiles()
     if not files or 2 * len(files) > cores:
         return rows
-    if not files[0].endswith(".parquet"):
-        return rows.repartition(cores)
-
-    typical = Location(rows.sparkSession, unquote(files[0]))
-    pieces = len(files) * min(typical.row_groups(), 1 + typical.size() // _SMALLEST_SPLIT_BYTES)
-    # Dealing rows out in turn would sort them first, to stay repeatable. Their place in the file needs no sort.
-    return rows if 2 * pieces > cores else rows.repartition(cores, "_metadata.row_index")
+    if 2 * len(files) * _pieces(Location(rows.sparkSession, unquote(files[0]))) > cores:
+        return rows
+    # Dealing rows out in turn makes Spark sort them first, to stay repeatable. A unique key needs no sort.
+    return rows.repartition(cores, *arrival_key(rows)) if has_arrival_key(rows) else rows.repartition(cores)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
