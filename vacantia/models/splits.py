@@ -13,17 +13,19 @@ from vacantia.sources.scratch import materialize
 TEST_SHARE = 0.25
 SEED = 42
 
-# Lots are counted in 2^14 equal ranges, and only the range that holds the cut is sorted.
-_RANGE_BITS = 14
-
 
 def _lot(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("row_no").cast("long"))
 
 
 def _first_training_lots(rows: DataFrame, strata: list[str], share: float, seed: int) -> DataFrame:
-    """For each stratum, the ``cut``: the smallest lot left when ``share`` of the rows, rounded up, is taken."""
-    lots = rows.select(*strata, _lot(seed).alias("cut"), F.shiftright(_lot(seed), 64 - _RANGE_BITS).alias("range"))
+    """For each stratum, the ``cut``: the smallest lot left when ``share`` of the rows, rounded up, is taken.
+
+    The lots of n rows are counted in about sqrt(n) equal ranges, and only the range that holds the cut
+    is sorted. Neither step gives a task much more than sqrt(n) rows.
+    """
+    range_bits = 1 + rows.count().bit_length() // 2
+    lots = rows.select(*strata, _lot(seed).alias("cut"), F.shiftright(_lot(seed), 64 - range_bits).alias("range"))
     stratum = Window.partitionBy(*strata)
     size = F.count("*")
     total, before = F.sum(size).over(stratum), F.sum(size).over(stratum.orderBy("range")) - size

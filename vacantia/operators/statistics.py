@@ -8,6 +8,7 @@ usual correction for ties.
 from collections.abc import Callable
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,12 @@ _EXACT_UP_TO = 8
 
 def _tail(probability: Callable[..., float], *arguments: ColumnOrName) -> Column:
     """A function of ``tails`` as a column that is null where its first argument is."""
-    return F.udf(lambda first, *rest: None if first is None else probability(first, *rest), "double")(*arguments)
+
+    def evaluate(*columns: pa.Array) -> pa.Array:
+        tests = zip(*(column.to_pylist() for column in columns), strict=True)
+        return pa.array([None if test[0] is None else probability(*test) for test in tests], pa.float64())
+
+    return F.arrow_udf(evaluate, "double")(*arguments)
 
 
 def _concluded(tested: DataFrame, p_value: Column, *columns: str) -> DataFrame:

@@ -69,3 +69,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def seen_before(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key comes again in a cached batch.
+
+    Joined this way round, a batch that turns out small is broadcast and the stored table is not shuffled.
+    """
+    return stored.join(batch.select(key), key, "left_semi")

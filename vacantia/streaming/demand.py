@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from vacantia.operators import reports
 from vacantia.sources.stored import StoredTable
-from vacantia.streaming.base import LandingStream, cached
+from vacantia.streaming.base import LandingStream, cached, seen_before
+
+# A job counts once for each month and skill.
+_JOB = ("month", "skill", "job_id")
 
 
 def _month_slice() -> Column:
@@ -62,18 +65,22 @@ class MonthlySkillDemand(LandingStream):
         """The report is written first: until the jobs are recorded too, a retry finds the same ones new."""
         if self._counted.has_load(batch_no):
             return
-        job = ["month", "skill", "job_id"]
-        months = _months_in(batch)
-        arrived = batch.groupBy(*job).agg(F.count("*").alias("mentions"))
-        counted = self._counted.read(months, if_absent=arrived.select(job).schema)
-        matched = arrived.join(counted, [arrived[name].eqNullSafe(counted[name]) for name in job], "left")
-        with cached(matched.select(arrived["*"], counted["job_id"].isNull().alias("is_new"))) as jobs:
+        with cached(batch.groupBy(*_JOB).agg(F.count("*").alias("mentions"))) as arrived:
+            months = _months_in(arrived)
+            jobs = arrived.select(*_JOB)
+            counted = seen_before(self._counted.read(months, if_absent=jobs.schema), arrived, "job_id")
+            new_jobs = jobs.join(counted, [jobs[name].eqNullSafe(counted[name]) for name in _JOB], "left_anti")
             if not self._report.has_load(batch_no):
-                added = jobs.select("month", "skill", "mentions", F.col("is_new").cast("long").alias("postings"))
-                totals = self._report.read(months, if_absent=added.schema).unionByName(added).groupBy("month", "skill")
-                totals = totals.agg(F.sum("mentions").alias("mentions"), F.sum("postings").alias("postings"))
-                self._report.replace_slices(totals, _month_slice(), batch_no)
-            self._counted.append(jobs.where("is_new").select(job), _month_slice(), batch_no)
+                self._report.replace_slices(self._totals(months, arrived, new_jobs), _month_slice(), batch_no)
+            self._counted.append(new_jobs, _month_slice(), batch_no)
+
+    def _totals(self, months: set[str], arrived: DataFrame, new_jobs: DataFrame) -> DataFrame:
+        """The stored report of these months, plus the mentions that arrived and the jobs that are new."""
+        mentions = arrived.selectExpr("month", "skill", "mentions", "0L AS postings")
+        postings = new_jobs.selectExpr("month", "skill", "0L AS mentions", "1L AS postings")
+        stored = self._report.read(months, if_absent=mentions.schema)
+        by_cell = stored.unionByName(mentions).unionByName(postings).groupBy("month", "skill")
+        return by_cell.agg(F.sum("mentions").alias("mentions"), F.sum("postings").alias("postings"))
 
     def read(self) -> DataFrame:
         return self._report.read()

@@ -9,7 +9,7 @@ from vacantia.models.scoring import role_requests
 from vacantia.session import run_together
 from vacantia.sources import schemas
 from vacantia.sources.stored import StoredTable
-from vacantia.streaming.base import LandingStream, cached
+from vacantia.streaming.base import LandingStream, cached, seen_before
 
 
 class RoleAnswers(LandingStream):
@@ -33,7 +33,7 @@ class RoleAnswers(LandingStream):
             in_range = F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
 
             def append_unseen(table: StoredTable, rows: DataFrame) -> None:
-                seen = table.read(if_absent=rows.schema).where(in_range)
+                seen = seen_before(table.read(if_absent=rows.schema).where(in_range), requests, "request_id")
                 table.append(rows.join(seen, "request_id", "left_anti"))
 
             problem = F.col("problem")
