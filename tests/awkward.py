@@ -41,17 +41,17 @@ TERM_LISTS = {
 SHORT_FORMS = [("js", "Node.js"), ("js", "JS"), ("js", None), ("cpp", "Never"), ("ml", None), ("a.b", "Dotted")]
 
 WORDS = (
-    *("C", "c++", "C#", "C+++", "xC", "éC", "CPP", "c plus plus", "c  plus plus", ".NET", "x.net", ".net core"),
-    *("CI/CD", "ci-cd", "node.js", "Node.jsx", "DM", "data modelling", "Data\nMining", "data mining", "CAFÉ MATHS"),
-    *("R&D", "r and d", "(R)", "a->b", "->", "//", "\\e[X]", "padded", "ghost", "ansi c", "clang", "nan", "none"),
-    *("engineer", "Engineers", "analyst", "_analyst", "scientist", "build", "report_card", "records", "keeper"),
-    *("study", "the", "of", "and", "<b>", "</p>", "<a\nhref>", "<>", "<", ">", "https://x.example/c++?a=1"),
-    *("HTTP://UP", "http://", "🚀", "डेटा", "&amp;", "international", "Senior", "sr.", "SR ", "jr.", "Associate"),
-    *("staff", "head of", "2+", "5+ years", "3-5 yrs", "7 to 9 Years", "min. 11 yr", "at least 1 year"),
-    *("4 years of experience", "12 years", "8-12 LPA", "8.125 lakhs to 12.005", "400-500 lpa", "0.4 lac"),
-    *("12.345LPA", "9 to 3 lacs", "Rs. 10,00,500", "₹850500", "years 200000", "1,20,000 pages", "INR 99,999"),
-    *("rs ,", "Confidential", "Full-time", "part time", "contractor", "PERMANENT", "remote", "hybrid"),
-    *("99999999999999999999999+ years", "pune", "|", ",", '"'),
+    "C", "c++", "C#", "C+++", "xC", "éC", "CPP", "c plus plus", "c  plus plus", ".NET", "x.net", ".net core",
+    "CI/CD", "ci-cd", "node.js", "Node.jsx", "DM", "data modelling", "Data\nMining", "data mining", "CAFÉ MATHS",
+    "R&D", "r and d", "(R)", "a->b", "->", "//", "\\e[X]", "padded", "ghost", "ansi c", "clang", "nan", "none",
+    "engineer", "Engineers", "analyst", "_analyst", "scientist", "build", "report_card", "records", "keeper",
+    "study", "the", "of", "and", "<b>", "</p>", "<a\nhref>", "<>", "<", ">", "https://x.example/c++?a=1",
+    "HTTP://UP", "http://", "🚀", "डेटा", "&amp;", "international", "Senior", "sr.", "SR ", "jr.", "Associate",
+    "staff", "head of", "2+", "5+ years", "3-5 yrs", "7 to 9 Years", "min. 11 yr", "at least 1 year",
+    "4 years of experience", "12 years", "8-12 LPA", "8.125 lakhs to 12.005", "400-500 lpa", "0.4 lac",
+    "12.345LPA", "9 to 3 lacs", "Rs. 10,00,500", "₹850500", "years 200000", "1,20,000 pages", "INR 99,999",
+    "rs ,", "Confidential", "Full-time", "part time", "contractor", "PERMANENT", "remote", "hybrid",
+    "99999999999999999999999+ years", "pune", "|", ",", '"',
 )
 COMPANIES = (
     "Acme",
@@ -71,31 +71,31 @@ PLACES = ("Pune", "PUNE", "new-delhi", "d'oravi", "Velmapur", "Émbaru", "éMBAR
 LEVELS = ("Entry", "Mid", "Senior", "mid-LEVEL", "Senior Manager", " unknown ", "Nan", "vice-chair", "", " ", None)
 MODES = ("full_time", "Remote, full", "ONSITE", "By department", "Contract", "gig", "none", "", None)
 SOURCES = (
-    *("live_api", " LIVE API ", "live_market", "Portal"),
-    *("board sample", "board", "Fair", "None", "unknown", "", None),
+    "live_api", " LIVE API ", "live_market", "Portal",
+    "board sample", "board", "Fair", "None", "unknown", "", None,
 )
 ROLE_LABELS = ("Engineer", "engineer", "Analyst", "Metrics Analyst", "Insight Scientist", "Émigré", "", None)
 TAGS = (
-    *("C", "C", "c", "C++", "Data Mining", "Data Mining", "Node.js"),
-    *("Zeta", "Éta", "a b", "NaN", "<NA>", "none", "", "nano"),
+    "C", "C", "c", "C++", "Data Mining", "Data Mining", "Node.js",
+    "Zeta", "Éta", "a b", "NaN", "<NA>", "none", "", "nano",
 )
 DATES = (
-    *("2024-02-29", "2023-02-29", "2024-01-31 23:30:00", "2024-03-01T02:00:00+05:30", "2024-05-31T23:59:59.123456Z"),
-    *("2024-06-30 22:00:00-03:00", "2024-13-01", "2024-1-5", "2024-01-01T25:00:00", "2024-01-01x", "1899-12-31"),
-    *("20240101", "soon", "NaT", "", None),
+    "2024-02-29", "2023-02-29", "2024-01-31 23:30:00", "2024-03-01T02:00:00+05:30", "2024-05-31T23:59:59.123456Z",
+    "2024-06-30 22:00:00-03:00", "2024-13-01", "2024-1-5", "2024-01-01T25:00:00", "2024-01-01x", "1899-12-31",
+    "20240101", "soon", "NaT", "", None,
 )
 AGES = (
-    *("17 days ago", "a Month ago", "3 MONTHS AGO", "1 year 2 months ago", "Today", "last Friday", "3 weeks ago"),
-    *("126 years ago", "127 years ago", "0 days", "99999999999999999999 days ago", "30+ days ago", *DATES),
+    "17 days ago", "a Month ago", "3 MONTHS AGO", "1 year 2 months ago", "Today", "last Friday", "3 weeks ago",
+    "126 years ago", "127 years ago", "0 days", "99999999999999999999 days ago", "30+ days ago", *DATES,
 )
 NUMBERS = (
-    *("7", "7.5", "-1", "0", "+.5", "5.", "1e1", "1e999", "NaN"),
-    *("Infinity", "7d", "0x1p3", "8,50,000", "١٢", "", None),
+    "7", "7.5", "-1", "0", "+.5", "5.", "1e1", "1e999", "NaN",
+    "Infinity", "7d", "0x1p3", "8,50,000", "١٢", "", None,
 )
 PAY = (
-    *("8-12 LPA", "8.005 lakh to 1200 Lakhs", "3-5 Lacs PA", "€100,472 - €150,708", "$ 60,500.5", "£950"),
-    *("₹99,500", "€,", "$45 per hour", "9,50,500 - 12,00,000", "1.235", "0.4", "45000", "-7", "30000001", "99999"),
-    *("100000", "1,,2", "a place", "Not disclosed", "0", "300", "300.004", "", None),
+    "8-12 LPA", "8.005 lakh to 1200 Lakhs", "3-5 Lacs PA", "€100,472 - €150,708", "$ 60,500.5", "£950",
+    "₹99,500", "€,", "$45 per hour", "9,50,500 - 12,00,000", "1.235", "0.4", "45000", "-7", "30000001", "99999",
+    "100000", "1,,2", "a place", "Not disclosed", "0", "300", "300.004", "", None,
 )
 CSV_HEADERS = (
     ("job_id", "posted_date", "company", "job_title", "location", "job_description", "source", "salary_min_lpa"),
@@ -106,8 +106,8 @@ CSV_HEADERS = (
     ("position", "description"),
 )
 BROKEN_PAYLOADS = (
-    *(None, "", "<html>", "[]", '[{"results": [{"id": 1}]}]', '{"results": {"id": 1}}', '{"results": null}', "{}", "7"),
-    *('{"results": [{"id": 1}', '{"results": [{"id": 1}]} x', '{"results": [{"id": 1}]}}', "{'results': []}"),
+    None, "", "<html>", "[]", '[{"results": [{"id": 1}]}]', '{"results": {"id": 1}}', '{"results": null}', "{}", "7",
+    '{"results": [{"id": 1}', '{"results": [{"id": 1}]} x', '{"results": [{"id": 1}]}}', "{'results': []}",
 )
 
 

@@ -36,6 +36,7 @@ def text_file(folder, name: str, text: str) -> str:
 def test_json_pages_are_ingested_and_unreadable_ones_set_aside(spark, tmp_path):
     ad = {"id": 123, "title": "Analyst", "location": {"area": ["West"]}, "salary_min": 800000, "salary_max": "1200000"}
     good = json.dumps({"results": [ad]})
+    # The damaged pages are made up for the test.
     pages = [("analyst", good), (" ", good), ("analyst", good[:-5]), ("analyst", "{}")]
     lines = [
         json.dumps({"page_id": number, "search_query": query, "search_location": "Pune", "payload": payload})
@@ -86,6 +87,21 @@ def test_a_dump_warns_of_absent_columns_and_needs_a_relevant_row(spark, awkward_
     assert stored(spark, tmp_path, feeds.DUMP_POSTINGS).count() == 1
 
 
+def test_the_built_in_term_lists_serve_where_none_are_given(spark, tmp_path):
+    dump = text_file(tmp_path, "dump.csv", "jobId,title\n1,Data Engineer\n2,Storage Clerk\n")
+    assert tuples(feeds.normalize_market_dump(spark, dump, None, AS_OF, str(tmp_path)).table, "job_id") == [("DUMP_1",)]
+
+    candidates = text_file(tmp_path, "candidates.csv", "target_role,current_skills\nanalyst,M.L.|py\n")
+    ads = text_file(tmp_path, "ads.csv", "posted_date,role_label,skill_tags\nsoon,Analyst,Machine Learning|Python|R\n")
+    skills = text_file(tmp_path, "skills.csv", "canonical_skill,category,aliases\nPython,Code,py\n")
+    advice = dashboard.advise_candidates(spark, candidates, ads, skills, None, str(tmp_path))
+    assert dict(tuples(advice, "skill", "priority")) == {
+        "Machine Learning": "Already Strong",
+        "Python": "Already Strong",
+        "R": "Medium",
+    }
+
+
 def test_combining_skips_absent_sources_and_prefers_earlier_ones(spark, tmp_path, caplog):
     schema = "row_no bigint, job_id string, source string, salary_min_lpa double, salary_max_lpa double"
     first, second, absent = (str(tmp_path / name) for name in ("first", "second", "absent"))

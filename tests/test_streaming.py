@@ -83,6 +83,7 @@ def test_a_late_page_can_bring_back_a_hidden_ad(spark, tmp_path):
 
     stream = LiveAds(spark, tmp_path / "in", tmp_path / "out")
     assert tuples(stream.backfill([page(5, ads(a="Dev", b="Dev"))]), "job_id") == [("API_a",)]
+    # The cut-off page is made up for the test.
     result = stream.backfill([page(7, "{"), page(2, ads(a="Ops")), page(7, "{")])
     assert tuples(result, "job_id", "job_title", "page_id") == [("API_a", "Ops", 2), ("API_b", "Dev", 5)]
     assert tuples(stream.unreadable_pages()) == [(7, "malformed_json")]

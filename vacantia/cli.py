@@ -44,7 +44,7 @@ _OPTIONS = {
     "candidates": {"help": "candidate profiles"},
     "skills": {"help": "the skill taxonomy"},
     "occupations": {"help": "the occupation taxonomy"},
-    "term-lists": {"help": "the table of keyword lists, stop words and short forms"},
+    "term-lists": {"default": None, "help": "keyword lists, stop words and short forms to replace the built-in ones"},
     "dump": {"help": "the whole-market dump"},
     "board": {"help": "the job board's export"},
     "pages": {"help": "landed search pages"},

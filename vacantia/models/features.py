@@ -17,6 +17,7 @@ from vacantia.functions.expressions import constant
 from vacantia.functions.terms import terms_sql, words
 from vacantia.functions.text import join_fields
 from vacantia.sources.scratch import materialize
+from vacantia.sources.stored import empty_table
 
 MAX_INDICATORS = 1 << 18
 
@@ -111,9 +112,9 @@ def term_weights(postings: DataFrame, stop_words: Sequence[str], size: int) -> D
     """One row per posting and vocabulary term in it, with its ``occurrences`` and TF-IDF ``weight``."""
     texts = with_model_text(postings).select("row_no", "model_text")
     counted = count_terms(texts, texts, stop_words, size)
-    vectors = counted.rows.withColumn("_unit", F.col(_COUNTS))
-    if counted.vocabulary != [_NO_TERM]:
-        vectors = PipelineModel(weighting_stages(counted.rows, "_unit")).transform(counted.rows)
+    if counted.vocabulary == [_NO_TERM]:
+        return empty_table(postings.sparkSession, "row_no bigint, term string, occurrences int, weight double")
+    vectors = PipelineModel(weighting_stages(counted.rows, "_unit")).transform(counted.rows)
     counts, weights = F.unwrap_udt(_COUNTS), F.unwrap_udt("_unit")
     entries = F.inline(F.arrays_zip(counts["indices"], counts["values"], weights["values"]))
     return vectors.select("row_no", entries.alias("index", "occurrences", "weight")).select(

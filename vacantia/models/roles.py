@@ -107,7 +107,8 @@ def classification_report(predictions: DataFrame, decimals: int = 3) -> DataFram
     confusion = predictions.groupBy("role_label", "predicted_role").count()
     rows, none = F.col("count"), F.lit(0).cast("long")
     hits = F.when(F.col("role_label") == F.col("predicted_role"), rows).otherwise(none)
-    sides = F.stack(F.lit(2), *("role_label", rows, none, hits), *("predicted_role", none, rows, none))
+    as_truth, as_prediction = ("role_label", rows, none, hits), ("predicted_role", none, rows, none)
+    sides = F.stack(F.lit(2), *as_truth, *as_prediction)
     counts = ("support", "predicted", "correct")
     sums = [F.sum(name).alias(name) for name in counts]
 

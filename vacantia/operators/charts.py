@@ -37,8 +37,8 @@ def top_paying_segments(postings: DataFrame, limit: int = 10) -> DataFrame:
     """The best-paying pairs of role and level, and the best-paying locations, from one pass."""
     segments = F.stack(
         F.lit(2),
-        *(F.lit("role_level"), "role_label", "experience_level"),
-        *(F.lit("location"), "location", F.lit(None)),
+        F.lit("role_level"), "role_label", "experience_level",
+        F.lit("location"), "location", F.lit(None),
     ).alias("segment_type", "segment", "experience_level")
     means = (
         postings.where(mid_salary().isNotNull())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.dates import parse_iso_timestamp
+from vacantia.functions.expressions import let
 from vacantia.functions.labels import UNKNOWN, employment_in_ad, level_in_ad_text
 from vacantia.functions.numbers import parse_number, percent
 from vacantia.functions.salary import salary_from_amounts, salary_in_ad_text
@@ -84,7 +85,8 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 def _display_name(field: str) -> Column:
     as_object = F.col(field).try_cast("struct<display_name variant>")
-    return non_blank(F.when(as_object.isNull(), F.col(field)).otherwise(as_object["display_name"]).cast("string"))
+    name = let(as_object, lambda named: F.when(named.isNull(), F.col(field)).otherwise(named["display_name"]))
+    return non_blank(name.cast("string"))
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:

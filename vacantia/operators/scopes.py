@@ -49,8 +49,8 @@ def by_scope(postings: DataFrame) -> DataFrame:
 
 def scope_overview(postings: DataFrame) -> DataFrame:
     """Headline figures of every scope, empty ones too."""
-    figures = by_scope(postings).groupBy("scope")
-    figures = figures.agg(
+    scoped = by_scope(postings)
+    figures = scoped.groupBy("scope").agg(
         F.count("*").alias("postings"),
         F.count_distinct("role_label").alias("roles"),
         F.count_distinct("location").alias("locations"),

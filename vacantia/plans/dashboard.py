@@ -15,9 +15,10 @@ from vacantia.operators.rows import require_columns
 from vacantia.operators.skills import canonical_skills
 from vacantia.session import run_together
 from vacantia.sources import schemas
-from vacantia.sources.files import export_csv, read_input, read_term_lists
+from vacantia.sources.files import export_csv, read_input
 from vacantia.sources.stored import StoredTable, empty_table, store
 from vacantia.sources.tables import spread
+from vacantia.sources.term_lists import read_term_lists
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +92,7 @@ def advise_candidates(
     candidates_path: str,
     postings_path: str,
     skills_path: str,
-    term_lists_path: str,
+    term_lists_path: str | None,
     output_dir: str,
     skills: int = advice.ADVISED_SKILLS,
 ) -> DataFrame:

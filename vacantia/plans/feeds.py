@@ -19,10 +19,11 @@ from vacantia.operators.explorer import facet_values
 from vacantia.operators.phrases import terms_of
 from vacantia.session import run_together
 from vacantia.sources import schemas
-from vacantia.sources.files import input_exists, read_input, read_pages, read_term_lists, read_uploads
+from vacantia.sources.files import input_exists, read_input, read_pages, read_uploads
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import store
 from vacantia.sources.tables import spread
+from vacantia.sources.term_lists import read_term_lists
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def _publish(rows: DataFrame, path: str, *summarized: str) -> Published:
     return Published(path, table, summary)
 
 
-def _keywords(spark: SparkSession, term_lists_path: str, list_name: str) -> DataFrame:
+def _keywords(spark: SparkSession, term_lists_path: str | None, list_name: str) -> DataFrame:
     return terms_of(read_term_lists(spark, term_lists_path), list_name)
 
 
@@ -81,7 +82,7 @@ def normalize_board_export(spark: SparkSession, export_path: str, as_of: date, o
 
 
 def normalize_market_dump(
-    spark: SparkSession, dump_path: str, term_lists_path: str, as_of: date, output_dir: str
+    spark: SparkSession, dump_path: str, term_lists_path: str | None, as_of: date, output_dir: str
 ) -> Published:
     """A whole-market dump, taken on ``as_of``, to its relevant raw rows and their normalized postings.
 
@@ -132,7 +133,7 @@ def combine_sources(spark: SparkSession, source_paths: Sequence[str], output_dir
 def cut_working_set(
     spark: SparkSession,
     postings_path: str,
-    term_lists_path: str,
+    term_lists_path: str | None,
     output_dir: str,
     static_rows: int = merging.WORKING_SET_ROWS,
     description_length: int = merging.WORKING_SET_DESCRIPTION,

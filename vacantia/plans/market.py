@@ -19,10 +19,11 @@ from vacantia.plans.feeds import read_existing
 from vacantia.plans.modelling import train_both
 from vacantia.session import run_together
 from vacantia.sources import schemas
-from vacantia.sources.files import read_input, read_term_lists
+from vacantia.sources.files import read_input
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import StoredTable, Versions, store
 from vacantia.sources.tables import spread
+from vacantia.sources.term_lists import read_term_lists
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +52,11 @@ OUTPUTS = (PROCESSED_POSTINGS, *POSTING_REPORTS, *TREND_REPORTS)
 
 @dataclass(frozen=True)
 class TaxonomyPaths:
-    """Where the two taxonomies and the term lists lie, each as CSV or Parquet."""
+    """Where the two taxonomies lie, as CSV or Parquet, and the term lists unless the built-in ones will do."""
 
     skills: str
     occupations: str
-    term_lists: str
+    term_lists: str | None = None
 
     def read(self, spark: SparkSession) -> Taxonomies:
         return Taxonomies(

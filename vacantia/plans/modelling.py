@@ -6,19 +6,18 @@ from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vacantia.errors import NoUsableRowsError
-from vacantia.functions.expressions import constant
 from vacantia.models import roles, salary, scoring
 from vacantia.models.registry import SavedModel
 from vacantia.operators.enrichment import as_tagged_postings
 from vacantia.operators.phrases import stop_words_of
 from vacantia.session import run_together
 from vacantia.sources import schemas
-from vacantia.sources.files import read_input, read_term_lists
-from vacantia.sources.stored import store
+from vacantia.sources.files import read_input
+from vacantia.sources.stored import literal_table, store
 from vacantia.sources.tables import spread
+from vacantia.sources.term_lists import read_term_lists
 
 log = logging.getLogger(__name__)
 
@@ -51,13 +50,13 @@ def train_both(postings: DataFrame, stop_words: Sequence[str], model_dir: str) -
     return dict(zip((roles.NAME, salary.NAME), metrics, strict=True))
 
 
-def train_models(spark: SparkSession, postings_path: str, term_lists_path: str, model_dir: str) -> DataFrame:
+def train_models(spark: SparkSession, postings_path: str, term_lists_path: str | None, model_dir: str) -> DataFrame:
     """Train and save both models, and return one row per model and test metric."""
     postings = as_tagged_postings(spread(read_input(spark, postings_path, schemas.POSTINGS)))
     stop_words = stop_words_of(read_term_lists(spark, term_lists_path))
-    metrics = constant(train_both(postings, stop_words, model_dir), "map<string,map<string,double>>")
-    models = spark.range(0, 1, 1, 1).select(F.explode(metrics).alias("model", "metrics"))
-    return models.select("model", F.explode("metrics").alias("metric", "metric_value"))
+    measured = train_both(postings, stop_words, model_dir)
+    rows = [(model, *metric) for model, metrics in measured.items() for metric in metrics.items()]
+    return literal_table(spark, "model string, metric string, metric_value double", rows)
 
 
 def score_roles(spark: SparkSession, requests_path: str, model_dir: str, output_dir: str) -> DataFrame:

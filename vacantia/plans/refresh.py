@@ -30,7 +30,7 @@ class FeedPaths:
 
 
 def normalize_feeds(
-    spark: SparkSession, paths: FeedPaths, term_lists_path: str, output_dir: str
+    spark: SparkSession, paths: FeedPaths, term_lists_path: str | None, output_dir: str
 ) -> list[feeds.Published]:
     """Normalize the three feeds side by side. They are returned in their order of precedence."""
     return run_together(

@@ -46,8 +46,8 @@ def explorer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 500 postings that pass the saved filter, with totals. All of them are exported as CSV."""
     postings = table_path(data_dir, "postings")
     return dashboard.export_matches(spark, postings, EXPLORER_FACETS, scratch_path(spark, "explorer")).select(
-        *("row_no", "job_id", "posted_date", "company", "job_title", "location", "role_label", "experience_level"),
-        *("salary_mid_lpa", "matching_postings", "matching_companies", "avg_salary_lpa"),
+        "row_no", "job_id", "posted_date", "company", "job_title", "location", "role_label", "experience_level",
+        "salary_mid_lpa", "matching_postings", "matching_companies", "avg_salary_lpa",
     )
 
 

@@ -66,9 +66,9 @@ def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaning.clean_postings(read_spread(spark, data_dir, "raw_postings"))
     processed = market.write_processed(cleaned, taxonomies(spark, data_dir), scratch_path(spark, "processed"))
     return processed.select(
-        *("row_no", "job_id", "posted_date", "company", "job_title", "location", "experience_level", "salary_mid_lpa"),
-        *("extracted_skills", "skill_count"),
-        *("role_label", "occupation_family", "occupation_confidence", "mapping_method", "core_skills_for_role"),
+        "row_no", "job_id", "posted_date", "company", "job_title", "location", "experience_level", "salary_mid_lpa",
+        "extracted_skills", "skill_count",
+        "role_label", "occupation_family", "occupation_confidence", "mapping_method", "core_skills_for_role",
         "text_for_model",
     )
 

@@ -35,8 +35,8 @@ def stream_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fresh, de-duplicated live ads after all search pages have landed."""
     ads = LiveAds(spark, *_folders(spark)).backfill(_history(spark, data_dir, "api_pages", "fetched_at"))
     return ads.select(
-        *("job_id", "page_id", "item_no", "posted_date", "company", "job_title", "location"),
-        *("employment_type", "experience_level", "salary_min_lpa", "salary_max_lpa", "salary_source"),
+        "job_id", "page_id", "item_no", "posted_date", "company", "job_title", "location",
+        "employment_type", "experience_level", "salary_min_lpa", "salary_max_lpa", "salary_source",
     )
 
 

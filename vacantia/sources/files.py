@@ -1,6 +1,5 @@
 """Inputs that a user names by path: CSV, Parquet, JSON, or a table that another job stored."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -9,11 +8,11 @@ from vacantia.errors import MissingInputError
 from vacantia.functions.dates import ISO_TIMESTAMP
 from vacantia.functions.expressions import exact_column
 from vacantia.operators.ordering import POSITION_BITS, has_arrival_key, number_rows, position_in_partition
-from vacantia.operators.rows import require_columns, with_types
+from vacantia.operators.rows import with_types
 from vacantia.sources import schemas
 from vacantia.sources.filesystem import Location
 from vacantia.sources.scratch import materialize
-from vacantia.sources.stored import StoredTable, Versions
+from vacantia.sources.stored import StoredTable, Versions, literal_table
 
 # Standard CSV: a header, doubled quotes, line breaks inside cells, and padding kept.
 CSV_OPTIONS = {
@@ -77,13 +76,6 @@ def read_input(spark: SparkSession, path: str, schema: str = schemas.ORDERED_ROW
     return with_types(rows, {field.name: field.dataType for field in stated})
 
 
-def read_term_lists(spark: SparkSession, path: str) -> DataFrame:
-    """The named lists of keywords, stop words and short forms."""
-    lists = read_input(spark, path, schemas.TERM_LISTS, ordered=False)
-    require_columns(lists, ("list_name", "term"), "the table of term lists")
-    return lists if "maps_to" in lists.columns else lists.withColumn("maps_to", F.lit(None).cast("string"))
-
-
 def _whole_files(spark: SparkSession, path: str, pattern: str, number: str) -> DataFrame:
     """One row per matching file with its ``text``, numbered from 1 by time of landing, then by ``path``.
 
@@ -91,7 +83,7 @@ def _whole_files(spark: SparkSession, path: str, pattern: str, number: str) -> D
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     without_scheme = F.regexp_replace("path", "^[^/]*/+", "")
-    listed = spark.createDataFrame(pa.table({"path": files.inputFiles()})).withColumn("path", without_scheme)
+    listed = literal_table(spark, "path string", zip(files.inputFiles())).withColumn("path", without_scheme)
     read = files.withColumn("path", F.col("_metadata.file_path")).withColumn("path", without_scheme)
 
     landed = listed.join(read.select("path", "modificationTime"), "path", "left")

@@ -5,11 +5,13 @@ stops half way therefore leaves the earlier output readable, and a job may read
 replacing. Nothing is ever deleted; ``StoredTable.unused_folders`` tells a retention job what can go.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vacantia.errors import MissingInputError
@@ -23,6 +25,13 @@ _UNSLICED = ""
 MAX_FOLDERS_PER_SLICE = 256
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows held in Python as a table. They are handed over as Arrow, so reading them starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    cells = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(cells, to_arrow_schema(fields)), fields)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
