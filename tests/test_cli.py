@@ -51,8 +51,9 @@ def test_a_load_is_merged_into_the_store(spark, small_data, tmp_path, run):
 
 
 def test_a_stream_works_off_what_has_landed(spark, small_data, tmp_path, run):
-    read_table(spark, small_data, "postings").write.parquet(str(tmp_path / "landing"))
-    assert run("stream-role-demand --landing {out}/landing --output {out}") == 0
+    read_table(spark, small_data, "postings").repartition(2).write.parquet(str(tmp_path / "landing"))
+    assert run("stream-role-demand --landing {out}/landing --batch-bytes 1 --output {out}") == 0
+    assert len(list(tmp_path.glob("monthly_role_demand/v*"))) == 2
     assert_written(spark, tmp_path / "monthly_role_demand", small_data, reports_sql.MONTHLY_ROLE_DEMAND)
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vacantia.errors import JobError
 from vacantia.operators import advice, forecasts, merging, scopes
 from vacantia.plans import dashboard, feeds, incremental, market, modelling, refresh
-from vacantia.session import build_session
+from vacantia.session import build_session, size_shuffles
 from vacantia.sources.files import export_csv, read_input, read_pages
+from vacantia.sources.filesystem import Location
 from vacantia.sources.stored import store
 from vacantia.streaming.demand import MonthlyRoleDemand, MonthlySkillDemand
 from vacantia.streaming.live_ads import LiveAds
@@ -52,6 +53,7 @@ _OPTIONS = {
     "models": {"help": "the model folder"},
     "landing": {"help": "the folder in which Parquet files land"},
     "every": {"default": None, "help": "keep running and take a batch this often, such as '1 minute'"},
+    "batch-bytes": {"type": int, "default": None, "help": "work off a backlog in batches of about this size"},
     "forecast-periods": {"type": int, "default": forecasts.FORECAST_MONTHS, "help": "months to forecast"},
     "static-rows": {"type": int, "default": merging.WORKING_SET_ROWS, "help": "static ads to draw"},
     "description-length": {"type": int, "default": merging.WORKING_SET_DESCRIPTION, "help": "characters to keep"},
@@ -62,6 +64,9 @@ _OPTIONS = {
     "where": {"nargs": "*", "default": [], "metavar": "COLUMN=VALUE", "help": "allowed values of columns"},
 }
 
+# The options that name large inputs.
+_SIZED_OPTIONS = ("input", "inputs", "data", "base", "external", "postings", "candidates", "dump", "board", "pages")
+
 _Job = Callable[[SparkSession, Namespace], DataFrame]
 _COMMANDS: dict[str, tuple[_Job, Sequence[str]]] = {}
 
@@ -182,21 +187,21 @@ def _score_salaries(spark: SparkSession, args: Namespace) -> DataFrame:
     return modelling.score_salaries(spark, args.input, args.models, args.output)
 
 
-@_command("stream-live-ads", "landing", "output", "every")
-@_command("stream-role-demand", "landing", "output", "every")
-@_command("stream-skill-demand", "landing", "output", "every")
+@_command("stream-live-ads", "landing", "output", "every", "batch-bytes")
+@_command("stream-role-demand", "landing", "output", "every", "batch-bytes")
+@_command("stream-skill-demand", "landing", "output", "every", "batch-bytes")
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring that stored table up to date with the files that have landed."""
     stream = _STREAMS[args.command.removeprefix("stream-")](spark, args.landing, args.output)
-    stream.start(args.every).awaitTermination()
+    stream.start(args.every, args.batch_bytes).awaitTermination()
     return stream.read()
 
 
-@_command("stream-role-answers", "landing", "models", "output", "every")
+@_command("stream-role-answers", "landing", "models", "output", "every", "batch-bytes")
 def _stream_role_answers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the role requests that have landed, once each."""
     stream = RoleAnswers(spark, args.landing, args.output, args.models)
-    stream.start(args.every).awaitTermination()
+    stream.start(args.every, args.batch_bytes).awaitTermination()
     return stream.read()
 
 
@@ -224,14 +229,22 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _input_bytes(spark: SparkSession, args: Namespace) -> int:
+    given = (getattr(args, option, []) for option in _SIZED_OPTIONS)
+    inputs = [Location(spark, path) for paths in given for path in ([paths] if isinstance(paths, str) else paths)]
+    return sum(location.size() for location in inputs if location.exists())
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, show the first rows of its result, and return the exit status."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vacantia").setLevel(logging.INFO)
     job, _ = _COMMANDS[args.command]
+    spark = build_session()
+    size_shuffles(spark, _input_bytes(spark, args))
     try:
-        job(build_session(), args).show()
+        job(spark, args).show()
     except JobError as error:
         log.error("%s", error)
         return 1

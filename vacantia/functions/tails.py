@@ -33,6 +33,7 @@ def _continued_fraction(leading: float, terms: Iterator[tuple[float, float]]) ->
 
 
 def normal_two_sided(z: float) -> float:
+    """P(|Z| >= |z|) for a standard normal Z."""
     return math.erfc(abs(z) / math.sqrt(2))
 
 

@@ -20,6 +20,7 @@ def words(text: str, stop_words: Sequence[str]) -> Column:
 
 
 def terms_sql(text: str, stop_words: Sequence[str]) -> str:
+    """``terms`` as SQL. The outer ``transform`` gives the words a name, so that they are found only once."""
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> concat(words[place], ' ', word))"
     return f"transform(array({_words_sql(text, stop_words)}), words -> concat(words, {pairs}))[0]"
 

@@ -25,6 +25,7 @@ _MISSING_TAGS = "nan|none|<na>"
 
 
 def trim(text: ColumnOrName) -> Column:
+    """Spark's own ``trim`` removes plain spaces only."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 

@@ -40,6 +40,7 @@ class CountedTexts:
 
 
 def with_model_text(postings: DataFrame) -> DataFrame:
+    """Add ``model_text``, what both models read: title, description and skills."""
     return postings.withColumn("model_text", join_fields("job_title", "job_description", "skill_tags"))
 
 

@@ -39,6 +39,7 @@ class SavedModel:
         return record
 
     def load(self) -> PipelineModel:
+        """The current model. Raises MissingInputError if none was saved."""
         folder = self._versions.current()
         if folder is None:
             raise MissingInputError(f"no saved model at {self._versions.root.path}; train the models first")

@@ -20,10 +20,12 @@ def _addressed_to(requests: DataFrame, endpoint: str, problem: Column) -> DataFr
 
 
 def role_requests(requests: DataFrame) -> DataFrame:
+    """The distinct role requests. One without a text has a ``problem``."""
     return _addressed_to(requests, "role", first_case([_missing("job_text")]))
 
 
 def salary_requests(requests: DataFrame) -> DataFrame:
+    """The distinct salary requests. One that lacks any of its five inputs has a ``problem``."""
     count = F.col("skill_count")
     checks = [_missing(column) for column in ("job_text", *salary.LABEL_COLUMNS)]
     checks += [(count.isNull(), "skill_count is missing"), (count < 0, "skill_count is negative")]

@@ -78,10 +78,14 @@ def arrival_numbers(rows: DataFrame, into: str) -> DataFrame:
     return number_rows(rows.select(*key), key, into)
 
 
+def with_full_text(postings: DataFrame) -> DataFrame:
+    """Add ``full_text``, the title and description that enrichment searches."""
+    return postings.withColumn("full_text", F.trim(F.concat_ws(" ", "job_title", "job_description")))
+
+
 def clean_texts(postings: DataFrame) -> DataFrame:
-    """Clean title and description, and add ``full_text``, which enrichment searches."""
-    cleaned = postings.withColumns({name: clean_text(name) for name in ("job_title", "job_description")})
-    return cleaned.withColumn("full_text", F.trim(F.concat_ws(" ", "job_title", "job_description")))
+    """Clean title and description, and add ``full_text``."""
+    return with_full_text(postings.withColumns({name: clean_text(name) for name in ("job_title", "job_description")}))
 
 
 def normalize_labels(postings: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ class Taxonomies:
 
 
 def with_skills_and_role(postings: DataFrame, taxonomies: Taxonomies) -> DataFrame:
+    """Add the skills that ``full_text`` names and the role that it fits best."""
     return assign_roles(extract_skills(postings, taxonomies.skills), taxonomies.occupations, taxonomies.stop_words)
 
 

@@ -84,6 +84,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 
 def _display_name(field: str) -> Column:
+    """An object's ``display_name`` or a plain value, trimmed; null if blank."""
     as_object = F.col(field).try_cast("struct<display_name variant>")
     name = let(as_object, lambda named: F.when(named.isNull(), F.col(field)).otherwise(named["display_name"]))
     return non_blank(name.cast("string"))
@@ -160,6 +161,7 @@ def with_experience(ads: DataFrame) -> DataFrame:
 
 
 def with_employment_type(ads: DataFrame) -> DataFrame:
+    """Add ``employment_type`` from the ad's two contract fields and its text."""
     return ads.withColumn("employment_type", employment_in_ad("contract_time", "contract_type", F.col("ad_text")))
 
 
@@ -207,4 +209,5 @@ def answered_requests(pages: DataFrame) -> DataFrame:
 
 
 def newest_answers(answers: DataFrame) -> DataFrame:
+    """The latest page for each request. A late page that was fetched earlier replaces nothing."""
     return keep_first(answers, ["request_key"], [F.desc("fetched_at"), F.desc("page_id")])

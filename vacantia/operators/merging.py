@@ -16,6 +16,7 @@ WORKING_SET_SEED = 42
 
 
 def first_per_job(postings: DataFrame) -> DataFrame:
+    """The first posting for each job id."""
     return keep_first(postings, ["job_id"])
 
 

@@ -29,6 +29,7 @@ def check_occupation_taxonomy(taxonomy: DataFrame) -> None:
 
 
 def _amount(key: Column, amount: Column) -> Column:
+    """An item for ``sum_by_key``."""
     return F.struct(key.alias("key"), amount.alias("amount"))
 
 

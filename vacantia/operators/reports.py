@@ -127,6 +127,7 @@ def source_profile(postings: DataFrame, *by: str, decimals: int | None = 2) -> D
 
 
 def source_mix(postings: DataFrame, *by: str, decimals: int | None = 2) -> DataFrame:
+    """Postings, companies, locations and mean salary of every source."""
     return source_profile(postings, *by, decimals=decimals).drop("salaried_postings")
 
 

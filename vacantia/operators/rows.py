@@ -11,6 +11,7 @@ from vacantia.functions.dates import ISO_TIMESTAMP
 
 
 def require_columns(table: DataFrame, required: Iterable[str], what: str) -> None:
+    """Raise a SchemaError that names the table as ``what`` and lists the columns that it lacks."""
     missing = [name for name in required if name not in table.columns]
     if missing:
         raise SchemaError(f"{what} lacks required columns: {', '.join(missing)}")

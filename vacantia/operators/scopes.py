@@ -32,6 +32,7 @@ def in_scope(postings: DataFrame, scope: str) -> DataFrame:
 
 
 def in_every_scope(rows: DataFrame) -> DataFrame:
+    """Each row once for each of the five scopes."""
     return rows.select(F.explode(F.lit(list(SCOPES))).alias("scope"), "*")
 
 

@@ -134,6 +134,7 @@ def relevant_ads(dump: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def with_dump_salary(dump: DataFrame) -> DataFrame:
+    """Add both salary bounds in LPA, each from its own cell or else from the row's salary text."""
     low, high = salary_from_cells("minimum_salary", "maximum_salary", "salary", "currency")
     return dump.withColumns({"salary_min_lpa": low, "salary_max_lpa": high})
 

@@ -94,10 +94,12 @@ def read_records(uploads: DataFrame) -> DataFrame:
 
 
 def usable_records(records: DataFrame) -> DataFrame:
+    """The rows of ``read_records`` that are postings."""
     return keep_where(records, F.col("problem").isNull()).select("upload_id", "record_no", *POSTING_COLUMNS)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
+    """The rows of ``read_records`` that are set aside, with the ``reason``. A whole file has no ``record_no``."""
     rejected = keep_where(records, F.col("problem").isNotNull())
     return rejected.select("upload_id", "file_name", "record_no", F.col("problem").alias("reason"), "record")
 

@@ -38,9 +38,10 @@ def _upsert_new_loads(table: KeyedTable, loads: Sequence[DataFrame], prepare: Ca
 
 
 def _as_stored_ads(raw: DataFrame) -> DataFrame:
+    """A load's clean ads. ``full_text`` would double the store and every merge, so it is added on reading."""
     ads = keep_where(cleaning.tidy_rows(raw), cleaning.is_long_enough())
     arrival = {name: F.col("loaded_at") for name in _ARRIVAL_SPAN}
-    return ads.withColumns({"ad_key": cleaning.ad_key(), **arrival}).drop("loaded_at")
+    return ads.withColumns({"ad_key": cleaning.ad_key(), **arrival}).drop("loaded_at", "full_text")
 
 
 def _merge_ads(ads: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def merge_posting_loads(spark: SparkSession, loads: Sequence[DataFrame], store_p
     """
     ads = KeyedTable(spark, store_path, "ad_key", _merge_ads)
     _upsert_new_loads(ads, loads, _as_stored_ads)
-    return ads.read()
+    return cleaning.with_full_text(ads.read())
 
 
 def merge_page_loads(spark: SparkSession, loads: Sequence[DataFrame], store_path: str) -> DataFrame:

@@ -59,6 +59,7 @@ class TaxonomyPaths:
     term_lists: str | None = None
 
     def read(self, spark: SparkSession) -> Taxonomies:
+        """Read all three. Raises a JobError if one is missing or lacks a required column."""
         return Taxonomies(
             read_input(spark, self.skills, schemas.SKILL_TAXONOMY),
             read_input(spark, self.occupations, schemas.OCCUPATION_TAXONOMY),

@@ -16,6 +16,7 @@ LOAD_STARTS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2026, 1, 1, tzinfo=UTC
 
 
 def tidy_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row, cleaned and typed, with copies and short ads still in."""
     return cleaning.tidy_rows(read_spread(spark, data_dir, "raw_postings"))
 
 

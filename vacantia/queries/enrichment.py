@@ -16,6 +16,7 @@ from vacantia.sources.tables import read_spread, read_table
 
 
 def tagged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row, cleaned, with the skills that it names."""
     return skills.extract_skills(tidy_postings(spark, data_dir), read_table(spark, data_dir, "skill_taxonomy"))
 
 

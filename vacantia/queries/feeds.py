@@ -37,6 +37,7 @@ def _relevant_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalized, de-duplicated live postings, without writing them."""
     return merging.without_repeats(live_feed.normalize_ads(_ads(spark, data_dir)))
 
 

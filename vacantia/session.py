@@ -8,6 +8,12 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# Compressed text grows several times over in a shuffle, so this much input fills a partition.
+INPUT_BYTES_PER_PARTITION = 64 << 20
+
+# Beyond this many partitions, keeping track of a shuffle costs more than spilling does.
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit the jobs. Results do not depend on any of them."""
@@ -26,6 +32,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the user chose one.
+
+    Spark merges partitions that turn out small, but does not add any when they are too few.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, spark.sparkContext.defaultParallelism))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that small jobs fill the cores that large ones leave idle.
 

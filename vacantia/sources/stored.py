@@ -53,6 +53,7 @@ class Versions:
         return next((folder for folder in folders if (folder / _MANIFEST).exists()), None)
 
     def manifest(self) -> dict | None:
+        """What the current version says about itself; None without one."""
         folder = self.current()
         return (folder / _MANIFEST).read_json() if folder else None
 
@@ -78,6 +79,7 @@ class StoredTable:
         self.path = self._versions.root.path
 
     def has_load(self, load_no: int) -> bool:
+        """Whether this load, or a later one, was committed."""
         last = self._state()["load_no"]
         return last is not None and load_no <= last
 

@@ -17,6 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, under its stated schema."""
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
 
 
@@ -45,4 +46,5 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, ready for costly work on every row."""
     return spread(read_table(spark, data_dir, name))

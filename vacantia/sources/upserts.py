@@ -29,6 +29,7 @@ class KeyedTable:
         return self._table.has_load(load_no)
 
     def upsert(self, load: DataFrame, load_no: int | None = None) -> None:
+        """Merge a load into the table. It becomes visible whole or not at all."""
         if self._is_due_for_folding():
             self._table.replace(self._merge(self._table.read().unionByName(load)), load_no=load_no)
         else:

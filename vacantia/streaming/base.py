@@ -51,6 +51,7 @@ class LandingStream(ABC):
         )
 
     def catch_up(self) -> None:
+        """Work off what has landed since the last run."""
         self.start().awaitTermination()
 
     def backfill(self, loads: Iterable[DataFrame]) -> DataFrame:

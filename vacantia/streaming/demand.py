@@ -67,7 +67,7 @@ class MonthlySkillDemand(LandingStream):
             return
         with cached(batch.groupBy(*_JOB).agg(F.count("*").alias("mentions"))) as arrived:
             months = _months_in(arrived)
-            jobs = arrived.select(*_JOB)
+            jobs = arrived.select(*_JOB).dropna(subset="job_id")
             counted = seen_before(self._counted.read(months, if_absent=jobs.schema), arrived, "job_id")
             new_jobs = jobs.join(counted, [jobs[name].eqNullSafe(counted[name]) for name in _JOB], "left_anti")
             if not self._report.has_load(batch_no):

@@ -25,6 +25,7 @@ class LiveAds(LandingStream):
         self._unreadable = KeyedTable(spark, f"{output_dir}/unreadable_pages", "page_id", DataFrame.distinct)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        """Both upserts keep the first row per key, so a repeated batch changes nothing."""
         fresh = live_feed.normalize_ads(live_feed.without_stale_ads(live_feed.flatten_pages(batch)))
         unreadable = live_feed.unreadable_pages(batch)
         run_together(self.spark, lambda: self._ads.upsert(fresh), lambda: self._unreadable.upsert(unreadable))
@@ -33,4 +34,5 @@ class LiveAds(LandingStream):
         return first_per_vacancy(self._ads.read())
 
     def unreadable_pages(self) -> DataFrame:
+        """The pages that were set aside so far, with the reason."""
         return self._unreadable.read()

@@ -28,6 +28,7 @@ class RoleAnswers(LandingStream):
         self._invalid = StoredTable(spark, f"{output_dir}/invalid_requests")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        """Each table takes only the requests that it lacks, so a repeated batch adds nothing."""
         with cached(role_requests(batch)) as requests:
             # The batch's range of ids lets Parquet skip the stored files that cannot hold one of them.
             in_range = F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
@@ -48,4 +49,5 @@ class RoleAnswers(LandingStream):
         return self._answers.read()
 
     def invalid_requests(self) -> DataFrame:
+        """The requests that were set aside so far, with the reason."""
         return self._invalid.read()
