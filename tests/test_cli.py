@@ -45,6 +45,12 @@ def test_advice_is_written_for_candidates_from_a_csv_file(spark, small_data, tmp
     assert_written(spark, tmp_path / "skill_gap_advice", small_data, dashboard_sql.SKILL_GAP_ADVICE)
 
 
+def test_reports_are_written_from_stored_postings(spark, small_data, tmp_path, run):
+    assert run("report --postings {data}/postings.parquet --forecast-periods 2 --output {out}") == 0
+    assert_written(spark, tmp_path / "skills_by_role", small_data, reports_sql.SKILLS_BY_ROLE)
+    assert read_input(spark, str(tmp_path / "skill_forecasts"), ordered=False).count() == 2 * 20
+
+
 def test_a_load_is_merged_into_the_store(spark, small_data, tmp_path, run):
     assert run("merge-postings --inputs {data}/raw_postings.parquet --output {out}") == 0
     assert_written(spark, tmp_path, small_data, cleaning_sql.INCREMENTAL_POSTING_MERGE)

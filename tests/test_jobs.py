@@ -223,10 +223,9 @@ def test_the_main_job_fails_early_on_bad_input(spark, small_data, tmp_path):
 
 
 def test_a_refresh_names_its_failing_stage_and_finishes_when_started_again(spark, small_data, tmp_path, caplog):
-    def run(base: str):
-        return tuples(
-            refresh.refresh_all(spark, feed_paths(small_data), base, taxonomy_paths(small_data), str(tmp_path))
-        )
+    def run(base: str, **options):
+        inputs = (feed_paths(small_data), base, taxonomy_paths(small_data))
+        return tuples(refresh.refresh_all(spark, *inputs, str(tmp_path), **options))
 
     with pytest.raises(StageError, match="analyse"):
         run(str(tmp_path / "absent"))
@@ -242,6 +241,9 @@ def test_a_refresh_names_its_failing_stage_and_finishes_when_started_again(spark
     assert clean < analyse[3] <= clean + sampled
     assert len(re.findall("stage '.*' took", caplog.text)) == 3
 
+    assert run(table_path(small_data, "raw_postings"), first_stage="analyse") == [combine, sample, analyse]
+    assert len(list((tmp_path / feeds.WORKING_SET).iterdir())) == 2
+
 
 def test_a_scope_is_read_from_its_own_files(spark, small_data, tmp_path):
     dashboard.publish_views(spark, table_path(small_data, "postings"), str(tmp_path))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.errors import JobError
 from vacantia.operators import advice, forecasts, merging, scopes
+from vacantia.operators.enrichment import as_tagged_postings
 from vacantia.plans import dashboard, feeds, incremental, market, modelling, refresh
 from vacantia.session import build_session, size_shuffles
+from vacantia.sources import schemas
 from vacantia.sources.files import export_csv, read_input, read_pages
 from vacantia.sources.filesystem import Location
 from vacantia.sources.stored import store
@@ -54,6 +56,7 @@ _OPTIONS = {
     "landing": {"help": "the folder in which Parquet files land"},
     "every": {"default": None, "help": "keep running and take a batch this often, such as '1 minute'"},
     "batch-bytes": {"type": int, "default": None, "help": "work off a backlog in batches of about this size"},
+    "first-stage": {"choices": refresh.STAGES, "default": refresh.STAGES[0], "help": "resume a stopped run from here"},
     "forecast-periods": {"type": int, "default": forecasts.FORECAST_MONTHS, "help": "months to forecast"},
     "static-rows": {"type": int, "default": merging.WORKING_SET_ROWS, "help": "static ads to draw"},
     "description-length": {"type": int, "default": merging.WORKING_SET_DESCRIPTION, "help": "characters to keep"},
@@ -64,6 +67,8 @@ _OPTIONS = {
     "where": {"nargs": "*", "default": [], "metavar": "COLUMN=VALUE", "help": "allowed values of columns"},
 }
 
+_TAXONOMY_OPTIONS = ("skills", "occupations", "term-lists")
+
 # The options that name large inputs.
 _SIZED_OPTIONS = ("input", "inputs", "data", "base", "external", "postings", "candidates", "dump", "board", "pages")
 
@@ -83,18 +88,26 @@ def _taxonomy_paths(args: Namespace) -> market.TaxonomyPaths:
     return market.TaxonomyPaths(args.skills, args.occupations, args.term_lists)
 
 
-@_command("analyse", "base", "external", "skills", "occupations", "term-lists", "output", "forecast-periods")
+@_command("analyse", "base", "external", *_TAXONOMY_OPTIONS, "output", "forecast-periods")
 def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean and enrich postings, write all reports, and train both models."""
     paths = _taxonomy_paths(args)
     return market.run_market_batch(spark, args.base, args.external, paths, args.output, args.forecast_periods)
 
 
-@_command("refresh", "dump", "board", "pages", "as-of", "base", "skills", "occupations", "term-lists", "output")
+@_command("report", "postings", "output", "forecast-periods")
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write all reports from postings that have their skills and roles already."""
+    postings = as_tagged_postings(read_input(spark, args.postings, schemas.POSTINGS))
+    market.write_reports(postings, args.output, args.forecast_periods)
+    return market.output_sizes(spark, args.output)
+
+
+@_command("refresh", "dump", "board", "pages", "as-of", "base", *_TAXONOMY_OPTIONS, "output", "first-stage")
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Combine the three feeds, cut the working set, and analyse it together with the base file."""
     feed_paths = refresh.FeedPaths(args.dump, args.board, args.pages, args.as_of)
-    return refresh.refresh_all(spark, feed_paths, args.base, _taxonomy_paths(args), args.output)
+    return refresh.refresh_all(spark, feed_paths, args.base, _taxonomy_paths(args), args.output, args.first_stage)
 
 
 @_command("load-uploads", "input", "output")
@@ -137,7 +150,7 @@ def _sample(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("merge-postings", "inputs", "output")
 def _merge_postings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge loads of raw postings into the store of clean ads. List all loads so far; known ones are skipped."""
-    loads = [read_input(spark, path, "row_no bigint, loaded_at timestamp") for path in args.inputs]
+    loads = [read_input(spark, path, schemas.RAW_POSTINGS, ordered=False) for path in args.inputs]
     return incremental.merge_posting_loads(spark, loads, args.output)
 
 
@@ -244,7 +257,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     size_shuffles(spark, _input_bytes(spark, args))
     try:
-        job(spark, args).show()
+        job(spark, args).show(truncate=40)
     except JobError as error:
         log.error("%s", error)
         return 1

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.operators import cleaning, live_feed
-from vacantia.operators.rows import keep_where
+from vacantia.operators.rows import keep_where, require_columns
 from vacantia.sources.upserts import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,7 @@ def _upsert_new_loads(table: KeyedTable, loads: Sequence[DataFrame], prepare: Ca
 
 def _as_stored_ads(raw: DataFrame) -> DataFrame:
     """A load's clean ads. ``full_text`` would double the store and every merge, so it is added on reading."""
+    require_columns(raw, ("row_no", "loaded_at"), "a load of postings")
     ads = keep_where(cleaning.tidy_rows(raw), cleaning.is_long_enough())
     arrival = {name: F.col("loaded_at") for name in _ARRIVAL_SPAN}
     return ads.withColumns({"ad_key": cleaning.ad_key(), **arrival}).drop("loaded_at", "full_text")

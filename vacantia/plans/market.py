@@ -102,6 +102,19 @@ def _write_trend_reports(postings: DataFrame, periods: int, output_dir: str) ->
         store(rows, path)
 
 
+def write_reports(postings: DataFrame, output_dir: str, forecast_periods: int = forecasts.FORECAST_MONTHS) -> None:
+    """Write all reports, trends, forecasts and statistics of tagged postings. None of them reads the ads' text."""
+
+    def write_report(name: str) -> None:
+        store(POSTING_REPORTS[name](postings), f"{output_dir}/{name}")
+
+    run_together(
+        postings.sparkSession,
+        partial(_write_trend_reports, postings, forecast_periods, output_dir),
+        *(partial(write_report, name) for name in POSTING_REPORTS),
+    )
+
+
 def _write_models(postings: DataFrame, stop_words: Sequence[str], output_dir: str) -> None:
     metrics = train_both(postings, stop_words, f"{output_dir}/{MODELS}")
     versions = Versions(postings.sparkSession, f"{output_dir}/{MODEL_METRICS}")
@@ -140,15 +153,10 @@ def run_market_batch(
     taxonomies = taxonomy_paths.read(spark)
     cleaned = clean_sources(spark, base_path, external_paths)
     postings = as_tagged_postings(write_processed(cleaned, taxonomies, output_dir))
-
-    def write_report(name: str) -> None:
-        store(POSTING_REPORTS[name](postings), f"{output_dir}/{name}")
-
     run_together(
         spark,
-        partial(_write_models, postings, taxonomies.stop_words, output_dir),
-        partial(_write_trend_reports, postings, forecast_periods, output_dir),
-        *(partial(write_report, name) for name in POSTING_REPORTS),
+        lambda: _write_models(postings, taxonomies.stop_words, output_dir),
+        lambda: write_reports(postings, output_dir, forecast_periods),
         lambda: store(profile_columns(postings.to(cleaned.schema.toNullable())), f"{output_dir}/{QUALITY_REPORT}"),
     )
     log.info("wrote %d outputs, the quality report and the models to %s", len(OUTPUTS), output_dir)

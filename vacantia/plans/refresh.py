@@ -2,8 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -18,6 +17,8 @@ from vacantia.sources.files import read_input
 
 log = logging.getLogger(__name__)
 
+STAGES = ("combine", "sample", "analyse")
+
 
 @dataclass(frozen=True)
 class FeedPaths:
@@ -41,21 +42,21 @@ def normalize_feeds(
     )
 
 
-@contextmanager
-def _stage(name: str) -> Iterator[None]:
+def _run_stage(name: str, work: Callable[[], object]) -> None:
     started = time.monotonic()
     try:
-        yield
+        work()
     except Exception as error:
         raise StageError(name, error) from error
     log.info("stage '%s' took %.1f s", name, time.monotonic() - started)
 
 
-def _flow(stage_no: int, stage: str, inputs: list[DataFrame], output: DataFrame) -> DataFrame:
+def _flow(spark: SparkSession, stage: str, input_paths: Sequence[str], output_path: str) -> DataFrame:
     """One row with the rows that went into a stage and came out of it."""
-    marked = [table.select(F.lit(True).alias("is_input")) for table in inputs] + [output.select(F.lit(False))]
+    sides = [*((path, True) for path in input_paths), (output_path, False)]
+    marked = (read_input(spark, path, ordered=False).select(F.lit(side).alias("is_input")) for path, side in sides)
     return reduce(DataFrame.union, marked).agg(
-        F.lit(stage_no).alias("stage_no"),
+        F.lit(STAGES.index(stage) + 1).alias("stage_no"),
         F.lit(stage).alias("stage"),
         F.count_if("is_input").alias("rows_in"),
         F.count_if(~F.col("is_input")).alias("rows_out"),
@@ -63,24 +64,37 @@ def _flow(stage_no: int, stage: str, inputs: list[DataFrame], output: DataFrame)
 
 
 def refresh_all(
-    spark: SparkSession, feed_paths: FeedPaths, base_path: str, taxonomy_paths: market.TaxonomyPaths, output_dir: str
+    spark: SparkSession,
+    feed_paths: FeedPaths,
+    base_path: str,
+    taxonomy_paths: market.TaxonomyPaths,
+    output_dir: str,
+    first_stage: str = STAGES[0],
 ) -> DataFrame:
     """Run the stages combine, sample and analyse, each on what the one before wrote.
 
     Returns the rows in and out of each. The first stage to fail ends the run with a StageError. Every
-    stage replaces its outputs and draws by seed, so starting again gives the same result.
+    stage replaces its outputs and draws by seed, so starting again gives the same result, whether from
+    the beginning or, with ``first_stage``, from the stage that failed.
     """
-    with _stage("combine"):
-        normalized = normalize_feeds(spark, feed_paths, taxonomy_paths.term_lists, output_dir)
-        combined = feeds.combine_sources(spark, [feed.path for feed in normalized], output_dir)
-    with _stage("sample"):
-        sample = feeds.cut_working_set(spark, combined.path, taxonomy_paths.term_lists, output_dir)
-    with _stage("analyse"):
-        market.run_market_batch(spark, base_path, [sample.path], taxonomy_paths, output_dir)
-
-    processed = read_input(spark, f"{output_dir}/{market.PROCESSED_POSTINGS}")
+    normalized = [f"{output_dir}/{name}" for name in (feeds.DUMP_POSTINGS, feeds.BOARD_POSTINGS, feeds.LIVE_POSTINGS)]
+    combined = f"{output_dir}/{feeds.EXTERNAL_POSTINGS}"
+    sampled = f"{output_dir}/{feeds.WORKING_SET}"
+
+    def combine() -> None:
+        normalize_feeds(spark, feed_paths, taxonomy_paths.term_lists, output_dir)
+        feeds.combine_sources(spark, normalized, output_dir)
+
+    work = {
+        "combine": combine,
+        "sample": lambda: feeds.cut_working_set(spark, combined, taxonomy_paths.term_lists, output_dir),
+        "analyse": lambda: market.run_market_batch(spark, base_path, [sampled], taxonomy_paths, output_dir),
+    }
+    for stage in STAGES[STAGES.index(first_stage) :]:
+        _run_stage(stage, work[stage])
+
     return (
-        _flow(1, "combine", [feed.table for feed in normalized], combined.table)
-        .union(_flow(2, "sample", [combined.table], sample.table))
-        .union(_flow(3, "analyse", [sample.table, read_input(spark, base_path)], processed))
+        _flow(spark, "combine", normalized, combined)
+        .union(_flow(spark, "sample", [combined], sampled))
+        .union(_flow(spark, "analyse", [base_path, sampled], f"{output_dir}/{market.PROCESSED_POSTINGS}"))
     )
