@@ -18,21 +18,28 @@ _EARLIEST_POSTING = date(1900, 1, 1)
 _OLDEST_AGE = 100_000
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_FULL_TIME = r"\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?"
+_TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
+
+
+def _to_timestamp(text: Column, offset: str) -> Column:
+    """A cast alone would accept many more forms, and read one without an offset in the session's zone."""
+    return (
+        F.when(text.rlike(rf"^{_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(rf"^{_DAY}{_TIME}(?:Z|{offset})\z"), text)
+        .when(text.rlike(rf"^{_DAY}{_TIME}\z"), F.concat(text, F.lit("Z")))
+        .try_cast("timestamp")
+    )
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` with optional ``HH:mm:ss``, fraction and offset; anything else is null."""
-    valid = F.regexp_extract(trim(text), rf"^{_DAY}(?:[ T]{_FULL_TIME})?\z", 0)
-    timed = F.regexp_replace(valid, r"^.{10}\z", "$0T00:00:00")
-    return F.regexp_replace(timed, r"^.{19}(?:\.\d+)?\z", "$0Z").try_cast("timestamp")
+    return _to_timestamp(trim(text), offset=r"[+-]\d\d:\d\d")
 
 
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """Like ``parse_timestamp``, but also reads times without seconds and offsets like +0530 or +05."""
     with_seconds = F.regexp_replace(trim(text), r"^.{11}\d\d:\d\d(?!:)", "$0:00")
-    with_minutes = F.regexp_replace(with_seconds, r"^.{19,}[+-]\d\d\z", "$0:00")
-    return parse_timestamp(F.regexp_replace(with_minutes, r"^(.{19,}[+-]\d\d)(\d\d)\z", "$1:$2"))
+    return _to_timestamp(with_seconds, offset=r"[+-]\d\d(?::?\d\d)?")
 
 
 def _utc_day(moment: ColumnOrName) -> Column:

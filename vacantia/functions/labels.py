@@ -15,7 +15,8 @@ from vacantia.functions.expressions import (
     label_by_substring,
     let,
 )
-from vacantia.functions.text import or_empty, title_case, trim
+from vacantia.functions.numbers import first_integer
+from vacantia.functions.text import first_match, or_empty, title_case, trim
 
 UNKNOWN = "Unknown"
 
@@ -38,10 +39,10 @@ AD_LEVEL_RULES = (
 )
 _YEARS = "(?:years|year|yrs|yr)"
 AD_YEAR_FORMS = (
-    rf"([0-9]++) *\+ *{_YEARS}",
-    rf"([0-9]++) *(?:-|to) *[0-9]++ *{_YEARS}",
-    rf"(?:minimum|min\.?|at least) *([0-9]++) *{_YEARS}",
-    rf"([0-9]++) *{_YEARS} *(?:of)? *exp",
+    rf"[0-9]+ *\+ *{_YEARS}",
+    rf"[0-9]+ *(?:-|to) *[0-9]+ *{_YEARS}",
+    rf"(?:minimum|min\.?|at least) *[0-9]+ *{_YEARS}",
+    rf"[0-9]+ *{_YEARS} *(?:of)? *exp",
 )
 
 # Working hours in a live ad, and the other kinds of employment, each named by its own word.
@@ -98,7 +99,7 @@ def level_in_posting(text: Column) -> Column:
 
 def level_in_ad_text(text: Column) -> Column:
     """The level from the seniority words of lower-cased ad text, else from its years, else null."""
-    years = F.coalesce(*(F.regexp_extract(text, form, 1).try_cast("double") for form in AD_YEAR_FORMS))
+    years = first_integer(F.coalesce(*(first_match(text, form) for form in AD_YEAR_FORMS)))
     names_years = contains_any(text, ("year", "yr"))
     return label_by_substring(text, AD_LEVEL_RULES).when(names_years, let(years, level_for_years))
 

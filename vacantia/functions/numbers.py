@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacantia.functions.expressions import ColumnOrName, as_column
-from vacantia.functions.text import trim
+from vacantia.functions.text import first_match, trim
 
 _NOISE_FREE_DECIMALS = 9
 _PLAIN_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -12,13 +12,13 @@ _PLAIN_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite plain number, else null. A cast alone would also accept ``NaN`` and ``7d``."""
-    number = F.regexp_extract(trim(text), _PLAIN_NUMBER, 0).try_cast("double")
+    number = first_match(trim(text), _PLAIN_NUMBER).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
 def first_integer(text: ColumnOrName) -> Column:
     """The first run of ASCII digits, as a double so that no run is too long; null without one."""
-    return F.regexp_extract(text, "[0-9]+", 0).try_cast("double")
+    return first_match(text, "[0-9]+").try_cast("double")
 
 
 def nan_to_null(number: ColumnOrName) -> Column:

@@ -24,14 +24,14 @@ UNDISCLOSED = ("not disclosed", "undisclosed", "confidential", "as per industry
 
 # How ads write lakhs and rupee amounts, in the order in which the forms are tried.
 LAKH_WORDS = ("lpa", "lakh", "lac")
-_NUMBER = r"[0-9]++(?:\.[0-9]++)?"
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 _UNIT = "(?:lpa|lakhs|lakh|lacs|lac)"
 _LAKH_FORMS = (
     f"{_NUMBER} *(?:-|to) *{_NUMBER} *{_UNIT}",
     f"{_NUMBER} *{_UNIT} *(?:-|to) *{_NUMBER}",
     f"{_NUMBER} *{_UNIT}",
 )
-_RUPEE_FORMS = (r"(?:₹|rs\.?|inr) *([0-9,]++)", "([0-9,]++) *(?:pa|per annum|per year)")
+_RUPEE_FORMS = (r"(?:₹|rs\.?|inr) *([0-9,]+)", "([0-9,]+) *(?:pa|per annum|per year)")
 
 
 def mid_salary(low: ColumnOrName = "salary_min_lpa", high: ColumnOrName = "salary_max_lpa") -> Column:

@@ -44,6 +44,11 @@ def join_fields(*fields: ColumnOrName) -> Column:
     return F.concat_ws(" ", *map(or_empty, fields))
 
 
+def first_match(text: ColumnOrName, pattern: str) -> Column:
+    """The leftmost match, or null. ``regexp_extract`` gives empty text instead, on which a cast is slow to fail."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+
+
 def collapse_space(text: ColumnOrName) -> Column:
     """Each run of white space becomes one space. A run that is one space already is not rewritten."""
     return F.regexp_replace(text, f"{SPACE}(?:{SPACE}+|(?<! ))", " ")
