@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -22,17 +23,35 @@ def stated_queries() -> dict[str, tuple]:
 
 STATED = stated_queries()
 
+# These two refuse a market dump without a relevant row.
+NEED_ROWS = ("market_dump_normalize", "combine_external_sources")
+CASES = [
+    (name, folder)
+    for folder in ("small_data", "awkward_data", "empty_data")
+    for name in STATED
+    if not (folder == "empty_data" and name in NEED_ROWS)
+]
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data, name):
+
+def compare(spark, name: str, data_dir: str) -> None:
     query, statement = STATED[name]
-    assert_same_rows(query(spark, data), run_sql(data, statement))
+    assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement))
 
 
-@pytest.mark.parametrize("name", sorted(set(STATED) - {"market_dump_normalize", "combine_external_sources"}))
-def test_query_matches_its_statement_without_rows(spark, empty_data, name):
-    query, statement = STATED[name]
-    assert_same_rows(query(spark, empty_data), run_sql(empty_data, statement))
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple, Future]:
+    """The outcomes of the selected cases. They run side by side, since each is too small to fill the cores."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_statement]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder)) for name, folder in cases
+        }
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_query_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize(
@@ -48,8 +67,7 @@ def test_result_does_not_depend_on_session_settings(spark, awkward_data, configu
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
-    query, statement = STATED[name]
-    assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, statement))
+    compare(spark, name, awkward_data)
 
 
 @pytest.mark.parametrize(
@@ -57,5 +75,4 @@ def test_result_does_not_depend_on_session_settings(spark, awkward_data, configu
 )
 def test_lookup_tables_beyond_the_inline_bound_are_joined(spark, awkward_data, monkeypatch, name):
     monkeypatch.setattr("vacantia.operators.lookup.MAX_INLINE_ROWS", 6)
-    query, statement = STATED[name]
-    assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, statement))
+    compare(spark, name, awkward_data)
