@@ -17,7 +17,7 @@ _ARRIVAL_KEYS = (("arrival",), ("row_no",), ("page_id", "item_no"), ("upload_id"
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 POSITION_BITS = 33
 
-# The leading rows of all partitions meet in this many groups before they meet in one.
+# Bulky partial results of all partitions meet in this many groups before they meet in one.
 _MERGE_GROUPS = 512
 
 
@@ -62,13 +62,18 @@ def keep_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Co
     return top_per_group(rows, keys, order or arrival_key(rows), 1, "_position").drop("_position")
 
 
+def merge_group() -> Column:
+    """The group in which the partial result of a row's partition is merged first."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows of a scan with any number of partitions.
 
     ``orderBy().limit()`` alone sends ``k`` rows of every partition to one task, which for a million
     partitions is a large table. Merging in groups first bounds what that task receives.
     """
-    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    grouped = rows.withColumn("_group", merge_group())
     leading = top_per_group(grouped, ["_group"], order, k, "_position").drop("_group", "_position")
     return leading.orderBy(*order).limit(k)
 

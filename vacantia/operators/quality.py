@@ -8,6 +8,7 @@ from vacantia.functions.expressions import constant, exact_column
 from vacantia.functions.labels import is_known_level
 from vacantia.functions.numbers import nan_to_null, percent
 from vacantia.functions.salary import mid_salary
+from vacantia.operators.ordering import merge_group
 
 _DIGEST_BYTES = 32
 
@@ -61,21 +62,26 @@ def profile_columns(table: DataFrame) -> DataFrame:
 def estimate_profile(table: DataFrame, by: str = "source") -> DataFrame:
     """A cheap profile per group and column: exact missing counts, estimated distinct counts.
 
-    Only sketches are shuffled. Their estimates depend on the values alone, not on the order of rows.
+    Only sketches are shuffled, and they are merged in two steps, so that no task receives those of all
+    partitions. Their estimates depend on the values alone, not on the order of rows.
     """
 
     def summary(name: str) -> Column:
         value = exact_column(name)
-        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("missing_count"),
-            F.theta_sketch_estimate(sketch).alias("unique_values"),
+            F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS).alias("sketch"),
         )
 
-    summaries = table.groupBy(by).agg(F.array(*map(summary, table.columns)).alias("summaries"))
-    return summaries.select(by, F.inline("summaries"))
+    grouped = table.withColumn("_group", merge_group()).groupBy(by, "_group")
+    parts = grouped.agg(F.array(*map(summary, table.columns)).alias("summaries")).select(by, F.inline("summaries"))
+    return parts.groupBy(by, "column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("missing_count").alias("missing_count"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("unique_values"),
+    )
 
 
 def field_coverage(postings: DataFrame, *by: str) -> DataFrame:
