@@ -46,16 +46,14 @@ def test_each_forecast_builds_on_those_before(spark, data):
         for step in range(1, 7):
             history.append(max(0, weights @ [1, len(history), history[-1], history[-2], np.mean(history[-3:])]))
             expected[skill, step] = pytest.approx([round(history[-1], 2), round(mae, 3), round(objective, 4)])
-    assert {
-        (skill, step): values for skill, _, step, *values in tuples(queries.skill_forecasts(spark, data))
-    } == expected
+    forecast = tuples(queries.skill_forecasts(spark, data))
+    assert {(skill, step): values for skill, _, step, *values in forecast} == expected
 
 
 def test_the_surface_lays_out_the_largest_forecasts(spark, data):
     by_skill: dict[str, list] = {}
-    for skill, month, mentions in tuples(
-        queries.skill_forecasts(spark, data), "skill", "forecast_month", "forecast_mentions"
-    ):
+    forecast = queries.skill_forecasts(spark, data)
+    for skill, month, mentions in tuples(forecast, "skill", "forecast_month", "forecast_mentions"):
         by_skill.setdefault(skill, [month]).append(mentions)
     totals = {skill: round(sum(values[1:]), 2) for skill, values in by_skill.items()}
     leading = sorted(totals, key=lambda skill: (-totals[skill], skill))[:14]
@@ -97,11 +95,8 @@ def test_a_model_of_past_months_continues_a_straight_line(spark):
 
 
 def test_billions_of_mentions_fit_as_well_as_few(spark):
-    (fit,) = dicts(
-        forecasts.fit_demand_models(
-            series(spark, A=[10**9 * count for count in (0, 0, 3, 1, 4, 1, 5, 9, 2, 6)], B=[1]).where("skill = 'A'")
-        )
-    )
+    huge = series(spark, A=[10**9 * count for count in (0, 0, 3, 1, 4, 1, 5, 9, 2, 6)], B=[1])
+    (fit,) = dicts(forecasts.fit_demand_models(huge.where("skill = 'A'")))
     # The three-month mean holds the month itself, so at this size the penalty no longer hides the identity.
     assert (fit["b_rolling"], fit["b_lag_1"], fit["b_lag_2"]) == pytest.approx((3, -1, -1))
 

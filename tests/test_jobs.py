@@ -106,10 +106,8 @@ def test_combining_skips_absent_sources_and_prefers_earlier_ones(spark, tmp_path
     schema = "row_no bigint, job_id string, source string, salary_min_lpa double, salary_max_lpa double"
     first, second, absent = (str(tmp_path / name) for name in ("first", "second", "absent"))
     store(table(spark, schema, [{"row_no": 9, "job_id": "A", "source": "first"}]), first)
-    store(
-        table(spark, f"{schema}, extra string", [{"job_id": job, "source": "second", "extra": "x"} for job in "AB"]),
-        second,
-    )
+    wider = [{"job_id": job, "source": "second", "extra": "x"} for job in "AB"]
+    store(table(spark, f"{schema}, extra string", wider), second)
 
     combined = feeds.combine_sources(spark, [absent, first, second, first], str(tmp_path))
     assert tuples(combined.table, "job_id", "source", "extra") == [("A", "first", None), ("B", "second", "x")]
@@ -233,9 +231,8 @@ def test_a_refresh_names_its_failing_stage_and_finishes_when_started_again(spark
         combine, sample, analyse = run(table_path(small_data, "raw_postings"))
 
     combined = run_sql(small_data, feeds_sql.COMBINE_EXTERNAL_SOURCES).num_rows
-    sampled, clean = stored(spark, tmp_path, feeds.WORKING_SET).count(), cleaning.clean_postings(
-        spark, small_data
-    ).count()
+    sampled = stored(spark, tmp_path, feeds.WORKING_SET).count()
+    clean = cleaning.clean_postings(spark, small_data).count()
     assert (combine, sample) == ((1, "combine", combined, combined), (2, "sample", combined, sampled))
     assert analyse[:3] == (3, "analyse", sampled + len(input_rows(small_data, "raw_postings")))
     assert clean < analyse[3] <= clean + sampled
@@ -254,9 +251,8 @@ def test_a_scope_is_read_from_its_own_files(spark, small_data, tmp_path):
     assert_same_rows(
         dashboard.read_view(spark, str(tmp_path), "source_mix", "no such"), reports.source_mix(rows, decimals=None)
     )
-    assert {"avg_min_lpa", "avg_max_lpa"} < set(
-        dashboard.read_view(spark, str(tmp_path), "salary_by_role_experience", "real").columns
-    )
+    salaries = dashboard.read_view(spark, str(tmp_path), "salary_by_role_experience", "real")
+    assert {"avg_min_lpa", "avg_max_lpa"} < set(salaries.columns)
 
 
 def test_views_fall_back_to_the_stored_reports(spark, small_data, tmp_path):

@@ -25,6 +25,12 @@ def with_postings(result, data: str) -> pd.DataFrame:
     return rows.join(stored.drop(columns=rows.columns, errors="ignore"))
 
 
+def text_vectors(rows: pd.DataFrame, data: str, terms: int) -> np.ndarray:
+    """The TF-IDF vectors of all rows, learnt from the training rows."""
+    learnt = brute_force.TfIdf(list(rows.model_text[rows.split_name == "train"]), brute_force.stop_words(data), terms)
+    return learnt.matrix(list(rows.model_text))
+
+
 def test_every_role_gives_up_a_quarter(spark, data):
     split = queries.stratified_split(spark, data).toPandas()
     assert sorted(split.row_no) == sorted(
@@ -72,9 +78,7 @@ def test_the_classifier_is_close_to_the_exact_fit(spark, data):
     rows = with_postings(queries.role_classifier(spark, data), data)
     train, held_out = (rows.split_name == name for name in ("train", "test"))
     names = np.array(sorted(set(rows.role_label)))
-    vectors = brute_force.TfIdf(list(rows.model_text[train]), brute_force.stop_words(data), 6000).matrix(
-        list(rows.model_text)
-    )
+    vectors = text_vectors(rows, data, 6000)
     exact = brute_force.softmax_probabilities(vectors[train], np.searchsorted(names, rows.role_label[train]), vectors)
 
     assert np.abs(rows.confidence - exact.max(axis=1)).max() < 0.02
@@ -90,9 +94,7 @@ def test_the_salary_model_is_close_to_the_exact_fit(spark, data):
     assert held_out.sum() == math.ceil(len(rows) / 4)
     assert list(rows.salary_mid_lpa) == pytest.approx(list(rows.salary))
 
-    text = brute_force.TfIdf(list(rows.model_text[train]), brute_force.stop_words(data), 4000).matrix(
-        list(rows.model_text)
-    )
+    text = text_vectors(rows, data, 4000)
     indicators = [
         [cell == value for cell in rows[name]] for name in salary.LABEL_COLUMNS for value in set(rows[name][train])
     ]
@@ -139,9 +141,8 @@ def test_the_report_covers_roles_that_are_true_or_predicted(spark):
 def trained(spark, medium_data, tmp_path_factory) -> tuple[str, dict]:
     model_dir = str(tmp_path_factory.mktemp("models"))
     inputs = (table_path(medium_data, name) for name in ("postings", "term_lists"))
-    return model_dir, {
-        (model, metric): value for model, metric, value in tuples(modelling.train_models(spark, *inputs, model_dir))
-    }
+    measured = tuples(modelling.train_models(spark, *inputs, model_dir))
+    return model_dir, {(model, metric): value for model, metric, value in measured}
 
 
 def test_saved_models_are_accurate_on_held_out_rows(spark, medium_data, trained):

@@ -68,15 +68,19 @@ def first_of_each(items: Column, field: str) -> Column:
     return let(F.sort_array(items), lambda ordered: F.transform(_run_starts(ordered, field), lambda at: ordered[at]))
 
 
+def keyed_amount(key: Column, amount: Column) -> Column:
+    return F.struct(key.alias("key"), amount.alias("amount"))
+
+
 def sum_by_key(items: Column) -> Column:
-    """Reduce an array of (key, amount) structs to one struct per key, in key order."""
+    """Reduce an array of ``keyed_amount`` structs to one struct per key, in key order."""
 
     def totals(ordered: Column, starts: Column) -> Column:
         def total(start: Column, run_no: Column) -> Column:
             end = F.coalesce(F.get(starts, run_no + 1), F.size(ordered))
             run = F.slice(ordered, start + 1, end - start)
             amount = F.aggregate(run, F.lit(0.0), lambda so_far, item: so_far + item["amount"])
-            return F.struct(ordered[start]["key"].alias("key"), amount.alias("amount"))
+            return keyed_amount(ordered[start]["key"], amount)
 
         return F.transform(starts, total)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.functions.expressions import let, sum_by_key
+from vacantia.functions.expressions import keyed_amount, let, sum_by_key
 from vacantia.functions.numbers import percent
 from vacantia.functions.terms import smoothed_idf, terms
 from vacantia.functions.text import WORD, join_fields, split_list
@@ -28,27 +28,25 @@ def check_occupation_taxonomy(taxonomy: DataFrame) -> None:
     require_columns(taxonomy, ("role_no", *PROFILE_COLUMNS), "the occupation taxonomy")
 
 
-def _amount(key: Column, amount: Column) -> Column:
-    """An item for ``sum_by_key``."""
-    return F.struct(key.alias("key"), amount.alias("amount"))
+def _best_role(votes: Column) -> Column:
+    """Add up ``keyed_amount`` votes by role, and give the leading (role_no, score); null without votes."""
 
+    def first_near(totals: Column, best: Column) -> Column:
+        return F.get(F.filter(totals, lambda total: total["amount"] >= best - _TIE_TOLERANCE), 0)
 
-def _leader(scores: Column) -> Column:
-    """Of (role_no, amount) structs in role order, the first with the highest amount; null if none."""
+    def leader(totals: Column) -> Column:
+        return let(F.array_max(totals["amount"]), lambda best: first_near(totals, best))
 
-    def first_near(ordered: Column, best: Column) -> Column:
-        return F.get(F.filter(ordered, lambda score: score["amount"] >= best - _TIE_TOLERANCE), 0)
-
-    return let(scores, lambda ordered: let(F.array_max(ordered["amount"]), lambda best: first_near(ordered, best)))
+    return let(sum_by_key(votes), leader).cast("struct<role_no bigint, score double>")
 
 
 def _with_keyword_match(ads: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Add ``_keyword_match``: the role with most keywords in ``full_text``, and their number."""
+    """Add ``_keyword_match``: the role with most keywords in ``full_text``, scored by their number."""
     check_occupation_taxonomy(taxonomy)
     keywords = taxonomy.select("role_no", F.explode(split_list("role_keywords")).alias("phrase"))
     found = find_phrases(ads, F.col("full_text"), keywords, WORD, "_keywords")
-    hits = sum_by_key(F.transform("_keywords", lambda keyword: _amount(keyword["role_no"], F.lit(1))))
-    return found.withColumn("_keyword_match", _leader(hits)).drop("_keywords")
+    votes = F.transform("_keywords", lambda keyword: keyed_amount(keyword["role_no"], F.lit(1)))
+    return found.withColumn("_keyword_match", _best_role(votes)).drop("_keywords")
 
 
 def _profile_index(taxonomy: DataFrame, roles: int, stop_words: Sequence[str]) -> DataFrame:
@@ -63,21 +61,30 @@ def _profile_index(taxonomy: DataFrame, roles: int, stop_words: Sequence[str]) -
     return by_term.select(F.col("term").alias("key"), F.struct("term", "idf", "roles").alias("value"))
 
 
-def _most_similar(occurrences: Column) -> Column:
-    """The role with the highest cosine, and that cosine, given the index entry of each term occurrence."""
+def _vector_length(occurrences: Column) -> Column:
+    """The length of an ad's TF-IDF vector, given the index entry of each occurrence of a term."""
+    weights = sum_by_key(F.transform(occurrences, lambda term: keyed_amount(term["term"], term["idf"])))["amount"]
+    return F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight))
+
+
+def _cosine_votes(occurrences: Column) -> Column:
+    """What each occurrence of a term adds to the ad's cosine with every role that has the term."""
 
-    def products(term: Column) -> Column:
-        return F.transform(term["roles"], lambda role: _amount(role["role_no"], term["idf"] * role["weight"]))
+    def votes(term: Column, length: Column) -> Column:
+        share = term["idf"] / length
+        return F.transform(term["roles"], lambda role: keyed_amount(role["role_no"], share * role["weight"]))
 
-    def cosines(known: Column) -> Column:
-        vector = sum_by_key(F.transform(known, lambda term: _amount(term["term"], term["idf"])))
-        squares = F.aggregate(vector, F.lit(0.0), lambda total, term: total + term["amount"] * term["amount"])
-        dots = sum_by_key(F.flatten(F.transform(known, products)))
-        return let(
-            F.sqrt(squares), lambda norm: F.transform(dots, lambda dot: _amount(dot["key"], dot["amount"] / norm))
-        )
+    def all_votes(length: Column) -> Column:
+        return F.flatten(F.transform(occurrences, lambda term: votes(term, length)))
 
-    return _leader(let(occurrences, cosines))
+    return let(_vector_length(occurrences), all_votes)
+
+
+def _with_profile_match(ads: DataFrame, index: DataFrame, ad_terms: Column) -> DataFrame:
+    """Add ``_profile_match``: the role whose profile is most like ``ad_terms``, scored by their cosine."""
+    found = look_up_each(ads, arrival_key(ads), ad_terms, index, "_terms")
+    votes = let(F.flatten(F.array_compact("_terms")), _cosine_votes)
+    return found.withColumn("_profile_match", F.when(F.col("_terms").isNotNull(), _best_role(votes))).drop("_terms")
 
 
 def _with_role(ads: DataFrame, taxonomy: DataFrame, role_no: Column) -> DataFrame:
@@ -98,8 +105,8 @@ def assign_by_keywords(ads: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """The ads with any role keyword, each with the role that has most ``hits``; the earlier role on a tie."""
     match = F.col("_keyword_match")
     matched = keep_where(_with_keyword_match(ads, taxonomy), match.isNotNull())
-    scores = {"hits": match["amount"].cast("int"), "occupation_confidence": _keyword_confidence(match["amount"])}
-    return _with_role(matched, taxonomy, match["key"]).withColumns(scores).drop("_keyword_match")
+    scores = {"hits": match["score"].cast("int"), "occupation_confidence": _keyword_confidence(match["score"])}
+    return _with_role(matched, taxonomy, match["role_no"]).withColumns(scores).drop("_keyword_match")
 
 
 def assign_roles(ads: DataFrame, taxonomy: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -108,24 +115,19 @@ def assign_roles(ads: DataFrame, taxonomy: DataFrame, stop_words: Sequence[str])
     Keywords decide where there are any. Only the other ads are compared with the role profiles, and
     one that shares no term with any of them gets the first role with confidence 0.
     """
-    keyword_match, similar = F.col("_keyword_match"), F.col("_similar")
+    keywords, profile = F.col("_keyword_match"), F.col("_profile_match")
     matched = _with_keyword_match(ads, taxonomy)
     roles, first_role = taxonomy.agg(F.count("*"), F.min("role_no")).first()
+    unmatched_terms = F.when(keywords.isNull(), terms("full_text", stop_words))
+    compared = _with_profile_match(matched, _profile_index(taxonomy, roles, stop_words), unmatched_terms)
 
-    unmatched_terms = F.when(keyword_match.isNull(), terms("full_text", stop_words))
-    index = _profile_index(taxonomy, roles, stop_words)
-    compared = look_up_each(matched, arrival_key(ads), unmatched_terms, index, "_terms")
-    known_terms = F.flatten(F.array_compact("_terms"))
-    compared = compared.withColumn("_similar", F.when(keyword_match.isNull(), _most_similar(known_terms)))
-
-    by_keywords = keyword_match.isNotNull()
-    hits, similarity = keyword_match["amount"], F.round(F.coalesce(similar["amount"], F.lit(0.0)), 4)
+    cosine = F.round(F.zeroifnull(profile["score"]), 4)
     verdict = {
-        "occupation_confidence": F.when(by_keywords, _keyword_confidence(hits)).otherwise(similarity),
-        "mapping_method": F.when(by_keywords, "keyword_rules").otherwise("tfidf_similarity"),
+        "occupation_confidence": F.when(keywords.isNull(), cosine).otherwise(_keyword_confidence(keywords["score"])),
+        "mapping_method": F.when(keywords.isNull(), "tfidf_similarity").otherwise("keyword_rules"),
     }
-    role_no = F.coalesce(keyword_match["key"], similar["key"], F.lit(first_role))
-    return _with_role(compared, taxonomy, role_no).withColumns(verdict).drop("_keyword_match", "_terms", "_similar")
+    role_no = F.coalesce(keywords["role_no"], profile["role_no"], F.lit(first_role))
+    return _with_role(compared, taxonomy, role_no).withColumns(verdict).drop("_keyword_match", "_profile_match")
 
 
 def mapping_review(assigned: DataFrame, decisions: int = 40) -> DataFrame:
