@@ -114,6 +114,8 @@ def test_combining_skips_absent_sources_and_prefers_earlier_ones(spark, tmp_path
     assert absent in caplog.text
     with pytest.raises(MissingInputError):
         feeds.combine_sources(spark, [absent], str(tmp_path))
+    with pytest.raises(SchemaError, match="job_id"):
+        feeds.combine_sources(spark, [first, text_file(tmp_path, "no ids.csv", "title\nBaker\n")], str(tmp_path))
 
 
 def eligible_rows(data: str) -> tuple[list[dict], list[dict]]:

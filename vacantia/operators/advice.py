@@ -38,7 +38,8 @@ def role_curricula(postings: DataFrame, skills: int = ADVISED_SKILLS) -> DataFra
         .when(F.col("mentions") >= F.median("mentions").over(Window.partitionBy("role")), MEDIUM)
         .otherwise(LOW)
     )
-    entry = F.struct("urgency", "demand_rank", "skill", "mentions", "trend_label", "growth_score")
+    growth = rounded(F.col("growth_score"), 3).alias("growth_score")
+    entry = F.struct("urgency", "demand_rank", "skill", "mentions", "trend_label", growth)
     by_role = listed.withColumn("urgency", urgency).groupBy("role")
     return by_role.agg(F.sort_array(F.collect_list(entry)).alias("curriculum"))
 
@@ -70,7 +71,7 @@ def gap_advice(plans: DataFrame) -> DataFrame:
         "step.skill",
         "step.mentions",
         "step.trend_label",
-        rounded(F.col("step.growth_score"), 3).alias("growth_score"),
+        "step.growth_score",
         F.lit(list(REASONS))[urgency].alias("priority"),
         (F.col("index") + 1).alias("advice_rank"),
         F.lit(list(REASONS.values()))[urgency].alias("reason"),

@@ -9,6 +9,7 @@ from vacantia.functions.numbers import nan_to_null
 from vacantia.functions.text import collapse_space, join_fields, or_empty
 from vacantia.operators.ordering import arrival_key, first_rows, keep_first, stack
 from vacantia.operators.phrases import keep_with_substring
+from vacantia.operators.rows import require_columns
 
 WORKING_SET_ROWS = 1000
 WORKING_SET_DESCRIPTION = 1200
@@ -32,6 +33,8 @@ def without_repeats(feed: DataFrame) -> DataFrame:
 
 def combine_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
     """Normalized feeds as one table with the columns of all. For an id, the earliest feed's row wins."""
+    for feed in feeds:
+        require_columns(feed, ("job_id",), "a feed")
     return first_per_job(stack(feeds))
 
 

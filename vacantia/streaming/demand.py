@@ -7,9 +7,6 @@ from vacantia.operators import reports
 from vacantia.sources.stored import StoredTable
 from vacantia.streaming.base import LandingStream, cached, seen_before
 
-# A job counts once for each month and skill.
-_JOB = ("month", "skill", "job_id")
-
 
 def _month_slice() -> Column:
     return F.coalesce("month", F.lit("undated"))
@@ -44,11 +41,20 @@ class MonthlyRoleDemand(LandingStream):
         return self._report.read()
 
 
+def _added_demand(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What each job adds to a month and skill: its new mentions, and one posting unless it was counted before."""
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    by_job = reports.mentions(both, "month", "job_id", "is_new").groupBy("month", "skill", "job_id")
+    uncounted = F.bool_and("is_new") & F.col("job_id").isNotNull()
+    return by_job.agg(F.count_if("is_new").alias("mentions"), uncounted.cast("long").alias("postings")).drop("job_id")
+
+
 class MonthlySkillDemand(LandingStream):
     """Mentions and exact distinct jobs per month and skill.
 
-    Exactness needs every (month, skill, job) seen so far. That grows with the postings, so it is kept
-    in a table sliced by month instead of in Spark's state, and a batch reads only its own months.
+    Exactness needs the skills of every job seen so far. That grows with the postings, so it is kept in
+    a table sliced by month instead of in Spark's state. A batch reads only its own months, and unfolds
+    only the jobs that come again.
     """
 
     schema = "job_id string, posted_date timestamp, skill_tags string"
@@ -59,28 +65,23 @@ class MonthlySkillDemand(LandingStream):
         self._counted = StoredTable(spark, f"{output_dir}/counted_jobs")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return reports.mentions(arrivals, reports.posted_month(), "job_id")
+        return arrivals.select(reports.posted_month(), "job_id", "skill_tags")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """The report is written first: until the jobs are recorded too, a retry finds the same ones new."""
         if self._counted.has_load(batch_no):
             return
-        with cached(batch.groupBy(*_JOB).agg(F.count("*").alias("mentions"))) as arrived:
-            months = _months_in(arrived)
-            jobs = arrived.select(*_JOB).dropna(subset="job_id")
-            counted = seen_before(self._counted.read(months, if_absent=jobs.schema), arrived, "job_id")
-            new_jobs = jobs.join(counted, [jobs[name].eqNullSafe(counted[name]) for name in _JOB], "left_anti")
+        with cached(batch) as arrived:
             if not self._report.has_load(batch_no):
-                self._report.replace_slices(self._totals(months, arrived, new_jobs), _month_slice(), batch_no)
-            self._counted.append(new_jobs, _month_slice(), batch_no)
-
-    def _totals(self, months: set[str], arrived: DataFrame, new_jobs: DataFrame) -> DataFrame:
-        """The stored report of these months, plus the mentions that arrived and the jobs that are new."""
-        mentions = arrived.selectExpr("month", "skill", "mentions", "0L AS postings")
-        postings = new_jobs.selectExpr("month", "skill", "0L AS mentions", "1L AS postings")
-        stored = self._report.read(months, if_absent=mentions.schema)
-        by_cell = stored.unionByName(mentions).unionByName(postings).groupBy("month", "skill")
-        return by_cell.agg(F.sum("mentions").alias("mentions"), F.sum("postings").alias("postings"))
+                self._report.replace_slices(self._updated_months(arrived), _month_slice(), batch_no)
+            self._counted.append(arrived, _month_slice(), batch_no)
 
     def read(self) -> DataFrame:
         return self._report.read()
+
+    def _updated_months(self, arrived: DataFrame) -> DataFrame:
+        months = _months_in(arrived)
+        earlier = seen_before(self._counted.read(months, if_absent=arrived.schema), arrived, "job_id")
+        added = _added_demand(arrived, earlier)
+        by_cell = self._report.read(months, if_absent=added.schema).unionByName(added).groupBy("month", "skill")
+        return by_cell.agg(F.sum("mentions").alias("mentions"), F.sum("postings").alias("postings"))
