@@ -101,7 +101,7 @@ def api_page_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_relative_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's ages, such as "17 days ago", as dates."""
     dated = resolve_posting_age("post_date", FEEDS_TAKEN_ON)
-    return read_table(spark, data_dir, "board_feed").withColumn("dated", dated).select("row_no", "dated.*")
+    return read_spread(spark, data_dir, "board_feed").withColumn("dated", dated).select("row_no", "dated.*")
 
 
 def feed_salary_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from vacantia.sources.tables import read_spread, read_table
 
 def skill_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per skill mention, with the posting's month, place and role."""
-    return reports.skill_facts(read_table(spark, data_dir, "postings"))
+    return reports.skill_facts(read_spread(spark, data_dir, "postings"))
 
 
 def role_demand(spark: SparkSession, data_dir: str) -> DataFrame:

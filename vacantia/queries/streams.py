@@ -7,7 +7,7 @@ from vacantia.plans.incremental import equal_loads
 from vacantia.queries.folder import LOADS
 from vacantia.queries.models import saved_role_classifier
 from vacantia.sources.scratch import scratch_path
-from vacantia.sources.tables import read_table
+from vacantia.sources.tables import read_spread
 from vacantia.streaming.demand import MonthlyRoleDemand, MonthlySkillDemand
 from vacantia.streaming.live_ads import LiveAds
 from vacantia.streaming.role_answers import RoleAnswers
@@ -18,7 +18,7 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 
 
 def _history(spark: SparkSession, data_dir: str, table: str, arrived_at: str) -> list[DataFrame]:
-    return equal_loads(read_table(spark, data_dir, table), F.unix_micros(arrived_at), LOADS)
+    return equal_loads(read_spread(spark, data_dir, table), F.unix_micros(arrived_at), LOADS)
 
 
 def stream_monthly_role_demand(spark: SparkSession, data_dir: str) -> DataFrame:
