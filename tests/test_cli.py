@@ -73,3 +73,5 @@ def test_a_ready_made_query_is_run_by_name(spark, small_data, tmp_path, run):
 def test_bad_input_gives_a_message_and_a_status(run, caplog):
     assert run("load-uploads --input {out}/absent --output {out}") == 1
     assert "no input at" in caplog.text
+    with pytest.raises(SystemExit):
+        run("report --postings {data}/postings.parquet --forecast-periods 0 --output {out}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import table, tuples, utc
 from vacantia.errors import MissingInputError
+from vacantia.operators.ordering import stack
 from vacantia.sources import files, schemas, upserts
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import StoredTable, store
@@ -141,3 +142,8 @@ def test_csv_exports_read_back_unchanged(spark, tmp_path):
 def test_nested_values_are_exported_as_json(spark, tmp_path):
     rows = table(spark, "row_no bigint, skills array<string>", [{"skills": ["C", "a,b"]}])
     assert tuples(files.read_input(spark, files.export_csv(rows, str(tmp_path)))) == [(1, '["C","a,b"]')]
+
+
+def test_stacked_tables_keep_their_order_through_an_export(spark, tmp_path):
+    stacked = stack([table(spark, "row_no bigint", [{"row_no": 10}, {"row_no": 9}])] * 2)
+    assert tuples(files.read_input(spark, files.export_csv(stacked, str(tmp_path)))) == tuples(stacked)

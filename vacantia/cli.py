@@ -26,6 +26,12 @@ log = logging.getLogger(__name__)
 _STREAMS = {"live-ads": LiveAds, "role-demand": MonthlyRoleDemand, "skill-demand": MonthlySkillDemand}
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise ArgumentTypeError(f"{text} is not a positive whole number")
+    return int(text)
+
+
 def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:
@@ -55,13 +61,13 @@ _OPTIONS = {
     "models": {"help": "the model folder"},
     "landing": {"help": "the folder in which Parquet files land"},
     "every": {"default": None, "help": "keep running and take a batch this often, such as '1 minute'"},
-    "batch-bytes": {"type": int, "default": None, "help": "work off a backlog in batches of about this size"},
+    "batch-bytes": {"type": _positive, "default": None, "help": "work off a backlog in batches of about this size"},
     "first-stage": {"choices": refresh.STAGES, "default": refresh.STAGES[0], "help": "resume a stopped run from here"},
-    "forecast-periods": {"type": int, "default": forecasts.FORECAST_MONTHS, "help": "months to forecast"},
+    "forecast-periods": {"type": _positive, "default": forecasts.FORECAST_MONTHS, "help": "months to forecast"},
     "static-rows": {"type": int, "default": merging.WORKING_SET_ROWS, "help": "static ads to draw"},
     "description-length": {"type": int, "default": merging.WORKING_SET_DESCRIPTION, "help": "characters to keep"},
     "seed": {"type": int, "default": merging.WORKING_SET_SEED, "help": "the seed of the draw"},
-    "skills-per-role": {"type": int, "default": advice.ADVISED_SKILLS, "help": "skills to advise on"},
+    "skills-per-role": {"type": _positive, "default": advice.ADVISED_SKILLS, "help": "skills to advise on"},
     "scope": {"default": scopes.ALL_SOURCES, "help": f"one of {', '.join(scopes.SCOPES)}"},
     "phrase": {"default": "", "help": "text that a posting must contain"},
     "where": {"nargs": "*", "default": [], "metavar": "COLUMN=VALUE", "help": "allowed values of columns"},

@@ -28,6 +28,10 @@ SKILL_GAP_ADVICE = "skill_gap_advice"
 PAGE_ROWS = 500
 
 
+def _tagged_postings(spark: SparkSession, path: str) -> DataFrame:
+    return as_tagged_postings(read_input(spark, path, schemas.POSTINGS, ordered=False))
+
+
 def _stored_view(spark: SparkSession, name: str, reports_dir: str) -> DataFrame:
     """The stored report of that name, in the view's columns and for every scope; empty if it is absent."""
     shape = scopes.VIEWS[name].build(empty_table(spark, schemas.POSTINGS))
@@ -41,7 +45,7 @@ def publish_views(spark: SparkSession, postings_path: str, reports_dir: str) ->
     Each view takes one pass over the columns it needs, and each of its scopes is a slice of its own. If
     the postings lack such a column, the stored report stands in for the view.
     """
-    postings = as_tagged_postings(read_input(spark, postings_path, schemas.POSTINGS))
+    postings = _tagged_postings(spark, postings_path)
 
     def publish(name: str, view: scopes.View) -> DataFrame:
         lacking = [column for column in view.needs if column not in postings.columns]
@@ -99,7 +103,7 @@ def advise_candidates(
     """Write, for every candidate, the leading ``skills`` of the target role with trend and priority."""
     plans = plan_learning(
         read_input(spark, candidates_path, schemas.CANDIDATES),
-        as_tagged_postings(read_input(spark, postings_path, schemas.POSTINGS)),
+        _tagged_postings(spark, postings_path),
         read_input(spark, skills_path, schemas.SKILL_TAXONOMY),
         read_term_lists(spark, term_lists_path),
         skills,

@@ -46,12 +46,18 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _in_file_order(rows: DataFrame, into: str, is_parquet: bool) -> DataFrame:
-    """Add an integer that rises with the file's name and the row's place in it. It has gaps between files."""
-    place = F.col("_metadata.row_index") if is_parquet else position_in_partition()
-    stored = materialize(rows.select("*", F.col("_metadata.file_path").alias("_file"), place.alias("_line")))
-    files = number_rows(stored.groupBy("_file").agg(F.min("_line").alias("_first_line")), ["_file"], "_file_no")
+    """Add an integer that rises with the file's name and the row's place in it. It has gaps between files.
+
+    Parquet knows each row's place. CSV does not, so its rows are counted as they are read, and stored.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+    if is_parquet:
+        placed = rows.select("*", file, F.col("_metadata.row_index").alias("_line"))
+    else:
+        placed = materialize(rows.select("*", file, position_in_partition().alias("_line")))
+    files = number_rows(placed.groupBy("_file").agg(F.min("_line").alias("_first_line")), ["_file"], "_file_no")
     number = F.shiftleft(F.col("_file_no") - 1, POSITION_BITS) + F.col("_line") - F.col("_first_line") + 1
-    return stored.join(files, "_file").withColumn(into, number).drop("_file", "_line", "_first_line", "_file_no")
+    return placed.join(files, "_file").withColumn(into, number).drop("_file", "_line", "_first_line", "_file_no")
 
 
 def read_input(spark: SparkSession, path: str, schema: str = schemas.ORDERED_ROWS, ordered: bool = True) -> DataFrame:
@@ -67,6 +73,8 @@ def read_input(spark: SparkSession, path: str, schema: str = schemas.ORDERED_ROW
     is_csv = _has_format(version or location, "csv")
     if is_csv:
         rows = _read_csv(spark, (version or location).path)
+        if "arrival" in rows.columns:
+            rows = rows.withColumn("arrival", F.from_json("arrival", "array<bigint>"))
     else:
         rows = StoredTable(spark, path).read() if version else spark.read.parquet(location.path)
 
