@@ -52,6 +52,12 @@ def test_a_phrase_is_found_after_an_occurrence_inside_a_word(spark):
     assert evaluate(spark, start, ["a a", "🚀a a.", "ba a a", "ba ab", "a  a", None]) == [0, 1, 3, None, None, None]
 
 
+def test_a_word_that_many_phrases_share_is_no_index_key(spark):
+    listed = ["Risk Management", "Cash Management", "management", "management", ".net", "->"]
+    index = phrases.index_by_rarest_word(table(spark, "phrase string", [{"phrase": p} for p in listed]), "[^a-z]+")
+    assert [key for (key,) in tuples(index, "key")] == ["", "cash", "management", "management", "net", "risk"]
+
+
 def test_keys_may_hold_any_character(spark):
     keys = ["it's", "back\\slash", "${spark.app.name}", "%_\n", ""]
     known = table(spark, "value bigint, key string", [{"key": key} for key in keys])

@@ -1,6 +1,6 @@
 """Finding the phrases of a list in texts, at a cost that hardly depends on the length of the list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.errors import TooLargeError
@@ -53,19 +53,30 @@ def phrase_start(text: Column, phrase: Column, word_characters: str) -> Column:
     return F.when(text.contains(phrase), let(F.instr(text, phrase) - 1, leftmost))
 
 
+def index_by_rarest_word(phrases: DataFrame, separator: str) -> DataFrame:
+    """Each row as a ``value`` under the ``key`` of that word of its phrase which fewest phrases share.
+
+    Thousands of skills may end in "management". Filed under their other words, they are not all tried
+    on every ad that says it.
+    """
+    key, phrase = F.col("key"), F.col("value.phrase")
+    folded = phrases.withColumn("phrase", fold_case("phrase")).select(F.struct("*").alias("value"))
+    words = folded.withColumn("key", F.explode(F.array_distinct(F.split(phrase, separator))))
+    counted = words.withColumn("shared_by", F.count("*").over(Window.partitionBy(key)))
+    by_rarity = Window.partitionBy(phrase).orderBy(key == "", "shared_by", F.length(key).desc(), key)
+    rarest = counted.withColumn("place", F.rank().over(by_rarity)).where(F.col("place") == 1)
+    return rarest.select(key, F.col("value").withField("one_word", key == phrase).alias("value"))
+
+
 def find_phrases(rows: DataFrame, text: Column, phrases: DataFrame, word_characters: str, into: str) -> DataFrame:
     """Add ``into``: the rows of ``phrases`` whose column ``phrase`` occurs in the text as whole words.
 
-    Case is ignored, and phrases may overlap. A phrase can occur only where its longest word does, so
+    Case is ignored, and phrases may overlap. A phrase can occur only where its rarest word does, so
     the text's distinct words are looked up, and only phrases of several words are then searched for.
     In the result, ``phrase`` is in folded case.
     """
     separator = f"[^{word_characters}]+"
-    by_length = F.transform(F.split("phrase", separator), lambda word: F.struct(F.length(word), word.alias("word")))
-    longest_word = F.array_max(by_length)["word"]
-    index = phrases.withColumn("phrase", fold_case("phrase")).select(
-        longest_word.alias("key"), F.struct("*", (longest_word == F.col("phrase")).alias("one_word")).alias("value")
-    )
+    index = index_by_rarest_word(phrases, separator)
 
     def occurs(candidate: Column) -> Column:
         return candidate["one_word"] | phrase_start(F.col("_text"), candidate["phrase"], word_characters).isNotNull()
