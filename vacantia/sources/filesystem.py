@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
@@ -48,6 +52,10 @@ class Location:
         self._system.mkdirs(self._hadoop_path)
         self._system.deleteOnExit(self._hadoop_path)
 
+    def remove_own_folder(self) -> None:
+        """Delete this folder, which the caller must have made itself in this application."""
+        self._system.delete(self._hadoop_path, True)
+
     def read_json(self) -> dict:
         with closing(self._system.open(self._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
