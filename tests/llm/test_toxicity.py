@@ -53,7 +53,10 @@ def test_voters_alone_teach_a_model_that_scores_odd_and_long_rows(spark):
         assert 0 < row["score"] < 1 and (row["predicted"], row["features"]) == (row["doc_id"] or 0, "mine")
 
 
-def test_labels_teach_another_language_but_not_the_words_of_a_much_copied_text(spark):
+@pytest.mark.parametrize("broadcast", [1000, 10])
+def test_labels_teach_another_language_but_not_the_words_of_a_much_copied_text(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("vacantia.llm.lexicons.MAX_BROADCAST_LABELS", broadcast)
+
     def abusive(seed: int) -> str:
         return f"{prose(seed, 50)} grunk{seed} Örpel{seed}"
 

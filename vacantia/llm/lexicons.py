@@ -29,6 +29,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MAX_CANDIDATES = 1 << 18
 MAX_TERMS = 4096
 
+# A label is an id and a flag, so this many make a hash table of about 100 MB.
+MAX_BROADCAST_LABELS = 1 << 21
+
 _MIN_DOCUMENTS = 2
 _STANDARD_ERRORS = 2
 
@@ -89,10 +92,16 @@ def _count_terms(docs: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``toxic`` of the labelled documents. The text of the others is not shuffled."""
-    id_hash = F.xxhash64(F.col("doc_id").cast("bigint"))
-    possible = docs.select("doc_id", "text").where(bloom_filter(labels, id_hash).condition(id_hash))
-    return possible.join(labels, "doc_id").select("text", "toxic")
+    """The ``text`` and ``toxic`` of the labelled documents.
+
+    No text is shuffled if the labels are few enough to broadcast. Otherwise only that of labelled documents is.
+    """
+    texts, id_hash = docs.select("doc_id", "text"), F.xxhash64(F.col("doc_id").cast("bigint"))
+    if labels.count() <= MAX_BROADCAST_LABELS:
+        labels = F.broadcast(labels)
+    else:
+        texts = texts.where(bloom_filter(labels, id_hash).condition(id_hash))
+    return texts.join(labels, "doc_id").select("text", "toxic")
 
 
 def _candidates(docs: DataFrame, labels: DataFrame) -> pa.Array:
