@@ -38,11 +38,12 @@ AD_LEVEL_RULES = (
     ("Associate", ("associate", "junior", "jr.", "jr ")),
 )
 _YEARS = "(?:years|year|yrs|yr)"
+_COUNT = "(?<![0-9])[0-9]++"
 AD_YEAR_FORMS = (
-    rf"[0-9]+ *\+ *{_YEARS}",
-    rf"[0-9]+ *(?:-|to) *[0-9]+ *{_YEARS}",
-    rf"(?:minimum|min\.?|at least) *[0-9]+ *{_YEARS}",
-    rf"[0-9]+ *{_YEARS} *(?:of)? *exp",
+    rf"{_COUNT} *+\+ *+{_YEARS}",
+    rf"{_COUNT} *+(?:-|to) *+{_COUNT} *+{_YEARS}",
+    rf"(?:minimum|min\.?|at least) *+{_COUNT} *+{_YEARS}",
+    rf"{_COUNT} *+{_YEARS} *+(?:of)? *+exp",
 )
 
 # Working hours in a live ad, and the other kinds of employment, each named by its own word.

@@ -24,14 +24,15 @@ UNDISCLOSED = ("not disclosed", "undisclosed", "confidential", "as per industry
 
 # How ads write lakhs and rupee amounts, in the order in which the forms are tried.
 LAKH_WORDS = ("lpa", "lakh", "lac")
-_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+# A number starts only where its digits do, and gives nothing back, so a long run of digits is read once.
+_NUMBER = r"(?<![0-9])[0-9]++(?:\.[0-9]++)?+"
 _UNIT = "(?:lpa|lakhs|lakh|lacs|lac)"
 _LAKH_FORMS = (
-    f"{_NUMBER} *(?:-|to) *{_NUMBER} *{_UNIT}",
-    f"{_NUMBER} *{_UNIT} *(?:-|to) *{_NUMBER}",
-    f"{_NUMBER} *{_UNIT}",
+    f"{_NUMBER} *+(?:-|to) *+{_NUMBER} *+{_UNIT}",
+    f"{_NUMBER} *+{_UNIT} *+(?:-|to) *+{_NUMBER}",
+    f"{_NUMBER} *+{_UNIT}",
 )
-_RUPEE_FORMS = (r"(?:₹|rs\.?|inr) *([0-9,]+)", "([0-9,]+) *(?:pa|per annum|per year)")
+_RUPEE_FORMS = (r"(?:₹|rs\.?|inr) *+([0-9,]++)", "(?<![0-9,])([0-9,]++) *+(?:pa|per annum|per year)")
 
 
 def mid_salary(low: ColumnOrName = "salary_min_lpa", high: ColumnOrName = "salary_max_lpa") -> Column:
@@ -118,7 +119,7 @@ def salary_in_any_currency(text: ColumnOrName) -> Column:
         amount = _amount(trim(F.substr(signed, F.lit(2))))
         return F.round(amount * rates[signed.substr(1, 1)] / RUPEES_PER_LAKH, 2)
 
-    lakhs = _find(text, f"({_NUMBER})[{SPACE}]*(?i:lpa|lakh)")
+    lakhs = _find(text, f"({_NUMBER})[{SPACE}]*+(?i:lpa|lakh)")
     signed = _find(text, rf"([{''.join(RUPEES_BY_SIGN)}][{SPACE}]*[0-9,]++(?:\.[0-9]++)?)", converted)
     plain = _find(text, r"([0-9]++(?:,[0-9]++)*+(?:\.[0-9]++)?)", lambda digits: _in_lpa(_amount(digits)))
     return F.coalesce(

@@ -54,15 +54,19 @@ def collapse_space(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, f"{SPACE}(?:{SPACE}+|(?<! ))", " ")
 
 
-def _blank_out_tags(text: ColumnOrName, tag: str) -> Column:
-    """Most texts hold no markup, and a byte search tells that much faster than the pattern would."""
+def _blank_out_tags(text: ColumnOrName, tag: str, no_tag: str) -> Column:
+    """Each ``tag`` becomes a space. What ``no_tag`` matches is passed over whole, not tried again at every ``<``.
+
+    Most texts hold no markup, and a byte search tells that much faster than the pattern would.
+    """
     text = or_empty(text)
-    return F.when(text.contains("<"), F.regexp_replace(text, tag, " ")).otherwise(text)
+    up_to_next_tag = rf"\G((?:[^<]++|{no_tag})*+){tag}"
+    return F.when(text.contains("<"), F.regexp_replace(text, up_to_next_tag, "$1 ")).otherwise(text)
 
 
 def without_tags(text: ColumnOrName) -> Column:
     """Each tag that lies within one line becomes a space; null is empty."""
-    return _blank_out_tags(text, r"<[^>\n]*+>")
+    return _blank_out_tags(text, r"<[^>\n]*+>", r"<[^>\n]*+(?!>)")
 
 
 def strip_markup(text: ColumnOrName) -> Column:
@@ -72,7 +76,8 @@ def strip_markup(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """Searchable text: no tags or links, and only the ASCII characters that skill names use."""
-    unlinked = F.regexp_replace(_blank_out_tags(text, "<[^>]++>"), f"https?://[^{SPACE}]+", " ")
+    untagged = _blank_out_tags(text, "<[^>]++>", r"<(?=>)|<[^>]*+\z")
+    unlinked = F.regexp_replace(untagged, f"https?://[^{SPACE}]+", " ")
     return F.trim(F.regexp_replace(unlinked, f"[^{ASCII_ALPHANUMERIC}+#./-]+", " "))
 
 
