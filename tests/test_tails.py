@@ -35,6 +35,14 @@ def test_correlation_matches_the_t_tables(t, dof, p):
     assert tails.correlation_two_sided(-rho, dof + 2) == pytest.approx(p, abs=1e-6)
 
 
+@pytest.mark.parametrize("dof", [10**7 - 1, 10**7, 10**9])
+def test_the_tail_stays_heavier_than_the_normal_one_at_any_size(dof):
+    t = 2.0
+    excess = (t**3 + t) / (2 * dof) * math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+    p = tails.correlation_two_sided(t / math.sqrt(t * t + dof), dof + 2)
+    assert p - tails.normal_two_sided(t) == pytest.approx(excess, rel=1e-3)
+
+
 @pytest.mark.parametrize("rho", [1.0, -1.0, 1.0000000000000002])
 def test_a_perfect_correlation_has_no_tail(rho):
     assert tails.correlation_two_sided(rho, 5) == tails.correlation_two_sided(rho, 10**9) == 0

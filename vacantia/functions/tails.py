@@ -15,8 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PRECISION = 1e-14
 _TINY = 1e-300
 
-# From this many degrees of freedom on, Student's t equals the normal distribution to 1e-7.
-_NORMAL_FROM_DOF = 1e7
+# Distances from the start of a tail, evenly spaced in their logarithm, so that they resolve a bell of any width.
+_TAIL_STEPS = np.exp(np.arange(-60, 5, 1 / 16))
 
 
 def _continued_fraction(leading: float, terms: Iterator[tuple[float, float]]) -> float:
@@ -54,27 +54,18 @@ def chi_square_upper(statistic: float, dof: int) -> float:
             return 1 - density * total
 
 
-def _incomplete_beta(x: float, a: float, b: float) -> float:
-    if x <= 0 or x >= 1:
-        return float(x >= 1)
-    if x > (a + 1) / (a + b + 2):
-        return 1 - _incomplete_beta(1 - x, b, a)
-
-    def terms() -> Iterator[tuple[float, float]]:
-        for m in count():
-            yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
-            yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), 1.0
+def correlation_two_sided(rho: float, n: int) -> float:
+    """The chance of a correlation at least this strong among n unrelated pairs, by Student's t.
 
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / (a * _continued_fraction(1.0, terms()))
+    Under that distribution z = atanh(rho) has a density proportional to cosh(z) ** -(n - 2). Integrating it
+    takes no difference of large numbers, so it is as precise for a trillion pairs as for three.
+    """
 
+    def mass_beyond(start: float) -> float:
+        log_cosh = np.log1p(2 * np.sinh((start + _TAIL_STEPS) / 2) ** 2)
+        return float(np.exp(-(n - 2) * log_cosh) @ _TAIL_STEPS)
 
-def correlation_two_sided(rho: float, n: int) -> float:
-    """The chance of a correlation at least this strong among n unrelated pairs, by Student's t."""
-    dof, unexplained = n - 2, 1 - rho * rho
-    if unexplained > 0 and dof >= _NORMAL_FROM_DOF:
-        return normal_two_sided(rho * math.sqrt(dof / unexplained))
-    return _incomplete_beta(unexplained, dof / 2, 0.5)
+    return 0.0 if abs(rho) >= 1 else mass_beyond(math.atanh(abs(rho))) / mass_beyond(0.0)
 
 
 def _ways_to_sum(total: int, parts: list[int]) -> int:

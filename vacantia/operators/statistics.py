@@ -27,6 +27,8 @@ PREMIUM_SKILLS = 10
 # Without ties, the Mann-Whitney test is exact if a side has at most this many jobs.
 _EXACT_UP_TO = 8
 
+_BITS_PER_NUMBER = 63
+
 
 def _tail(probability: Callable[..., float], *arguments: ColumnOrName) -> Column:
     """A function of ``tails`` as a column that is null where its first argument is."""
@@ -128,22 +130,22 @@ def skill_salary_premiums(postings: DataFrame, skills: int = PREMIUM_SKILLS) ->
     """For each leading skill, the Mann-Whitney test of the salaries of jobs with it against those without.
 
     A job counts once, with its first stated salary and the skills of all its rows. It carries those as
-    the bits of one number, so a single ranking serves all the tests.
+    the bits of a few numbers, so a single ranking serves all the tests.
     """
-    if not 0 < skills < 64:
-        raise ValueError("between 1 and 63 skills can be tested at once")
     names = [row.skill for row in mention_counts(postings).orderBy(*by_mentions()).take(skills)]
-    bits = {name: 1 << place for place, name in enumerate(names)}
-    row_bits = sum((F.when(F.array_contains("tags", name), bit).otherwise(0) for name, bit in bits.items()), F.lit(0))
+    bits = {name: [place // _BITS_PER_NUMBER, 1 << place % _BITS_PER_NUMBER] for place, name in enumerate(names)}
+    row_bits = [F.lit(0).cast("long")] * (1 + len(names) // _BITS_PER_NUMBER)
+    for name, (number, bit) in bits.items():
+        row_bits[number] += F.when(F.array_contains("tags", name), bit).otherwise(0)
     rows = postings.select("job_id", "row_no", mid_salary().alias("salary"), skills_of(postings).alias("tags"))
     jobs = rows.groupBy("job_id").agg(
         F.min_by("salary", F.when(F.col("salary").isNotNull(), F.col("row_no"))).alias("salary"),
-        F.bit_or(row_bits.cast("long")).alias("skill_bits"),
+        F.array(*map(F.bit_or, row_bits)).alias("skill_bits"),
     )
     groups = _salary_rank_sums(_salary_histogram(jobs, "skill_bits", F.col("salary")), "skill_bits")
 
-    has_skill = F.col("skill_bits").bitwiseAND(F.col("bit")) != 0
-    per_skill = groups.select("*", F.explode(constant(bits, "map<string,bigint>")).alias("skill", "bit"))
+    has_skill = F.col("skill_bits")[F.col("bit")[0]].bitwiseAND(F.col("bit")[1]) != 0
+    per_skill = groups.select("*", F.explode(constant(bits, "map<string,array<bigint>>")).alias("skill", "bit"))
     sides = per_skill.groupBy("skill").agg(
         F.sum(F.when(has_skill, F.col("size"))).alias("n_with"),
         F.sum(F.when(~has_skill, F.col("size"))).alias("n_without"),
