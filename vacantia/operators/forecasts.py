@@ -19,17 +19,18 @@ FIT_MEASURES = ("model_mae", "optimization_objective")
 # An error below this is rounding noise of a perfect fit.
 _NOISE = 1e-9
 
+# One stray date can stretch every series over thousands of years, so chunks are bounded in months, not skills.
+_MONTHS_PER_CHUNK = 1 << 18
+
 
 def _ridge_fit(penalty: float, past_only: bool):
-    """A UDF from a series to its coefficients and fit measures. It solves a whole batch of skills at once.
+    """A UDF from a series to its coefficients and fit measures. It solves a chunk of skills at once.
 
     The penalty enters as four extra rows of a least-squares problem, which QR solves without squaring
     the condition number. That matters, because the predictors are close to collinear.
     """
 
-    def fit(series: pa.Array) -> pa.Array:
-        if len(series) == 0:
-            return pa.array([], pa.list_(pa.float64()))
+    def fit_chunk(series: pa.Array) -> pa.Array:
         actual = series.flatten().to_numpy().astype(float).reshape(len(series), -1)
         skills, months = actual.shape
         index = np.broadcast_to(np.arange(months, dtype=float), actual.shape)
@@ -47,6 +48,12 @@ def _ridge_fit(penalty: float, past_only: bool):
         fitted = np.column_stack([weights[..., 0], np.abs(errors).mean(axis=1), objective])
         return pa.array(list(fitted), pa.list_(pa.float64()))
 
+    def fit(series: pa.Array) -> pa.Array:
+        if len(series) == 0:
+            return pa.array([], pa.list_(pa.float64()))
+        skills = max(1, _MONTHS_PER_CHUNK // len(series[0]))
+        return pa.concat_arrays([fit_chunk(series[start : start + skills]) for start in range(0, len(series), skills)])
+
     return F.arrow_udf(fit, "array<double>")
 
 
