@@ -43,7 +43,7 @@ def test_stacking_keeps_the_order_of_tables_also_when_stacked_again(spark):
     items = items.union(table(spark, "page_id bigint, item_no int, name string", [{"item_no": 9, "name": "c"}]))
     last = table(spark, "row_no bigint, name string", [{"row_no": -5, "name": "e"}])
     stacked = ordering.stack([ordering.stack([lines, items]), last])
-    assert "".join(name for _, name in tuples(stacked, "arrival", "name")) == "abcde"
+    assert "".join(name for _, name in tuples(stacked, "_arrival", "name")) == "abcde"
 
 
 def test_null_is_a_key_like_any_other(spark):

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tests.support import table, tuples, utc
 from vacantia.errors import MissingInputError
 from vacantia.operators.ordering import stack
+from vacantia.session import run_together
 from vacantia.sources import files, schemas, upserts
-from vacantia.sources.scratch import materialize
-from vacantia.sources.stored import StoredTable, store
+from vacantia.sources.scratch import materialize, release, scratch_scope
+from vacantia.sources.stored import StoredTable, Versions, store
 from vacantia.sources.tables import spread
 
 
@@ -71,19 +72,40 @@ def test_an_absent_table_is_an_error_unless_a_schema_is_given(spark, tmp_path):
 @pytest.mark.parametrize(("fold_at_share", "folders"), [(1000, 4), (0, 2)])
 def test_upserts_read_the_same_whether_waiting_or_folded(spark, tmp_path, monkeypatch, fold_at_share, folders):
     monkeypatch.setattr(upserts, "FOLD_AT_SHARE", fold_at_share)
-    largest = upserts.KeyedTable(
-        spark, str(tmp_path), "key", lambda rows: rows.groupBy("key").agg(F.max("n").alias("n"))
-    )
+    largest = upserts.KeyedTable(spark, str(tmp_path), upserts.MergeRule(["key"], ["n"], last_wins=True))
     for load in ([("a", 1), ("b", 5), ("b", 4), ("d", 0)], [("b", 2), ("c", 3)], [("a", 9)], [("a", 9)]):
         largest.upsert(pairs(spark, *load))
     assert tuples(largest.read()) == [("a", 9), ("b", 5), ("c", 3), ("d", 0)]
+    assert tuples(files.read_input(spark, str(tmp_path), ordered=False)) == tuples(largest.read())
     assert len(StoredTable(spark, str(tmp_path)).folders()) == folders
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    stored = materialize(spark.range(3))
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(Path(urlparse(file).path).is_relative_to(urlparse(folder).path) for file in stored.inputFiles())
+def test_scratch_tables_lie_in_the_checkpoint_folder_until_they_are_released(spark, tmp_path, monkeypatch):
+    get = type(spark.conf).get
+    settings = {"spark.checkpoint.dir": str(tmp_path)}
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, *rest: settings.get(key) or get(conf, key, *rest))
+    lasting = materialize(spark.range(3))
+    assert all(Path(urlparse(file).path).is_relative_to(tmp_path) for file in lasting.inputFiles())
+    with scratch_scope():
+        run_together(spark, lambda: materialize(spark.range(3)))
+        assert len(list(tmp_path.glob("*/step-*"))) == 2
+    assert lasting.count() == 3
+    release(lasting)
+    assert not list(tmp_path.glob("*/step-*"))
+
+
+def test_a_small_append_lists_no_versions_and_leaves_large_folders_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vacantia.sources.stored.MAX_FOLDERS_PER_SLICE", 3)
+    stored = StoredTable(spark, str(tmp_path)).replace(spark.range(100_000))
+    large = stored.folders()
+    with monkeypatch.context() as patch:
+        patch.setattr(Versions, "names", lambda versions: pytest.fail("listed all versions"))
+        for _ in range(3):
+            stored.append(spark.range(1))
+    assert stored.folders()[:-1] == large
+    for stale_or_half_written in (b"1", b""):
+        (Versions(spark, str(tmp_path)).root / "_latest").overwrite(stale_or_half_written)
+        assert stored.read().count() == 100_003
 
 
 def test_only_inputs_with_too_few_pieces_are_spread(spark, tmp_path):

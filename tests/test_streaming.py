@@ -11,6 +11,7 @@ from vacantia.plans import modelling
 from vacantia.queries import streams_sql
 from vacantia.queries.models import saved_role_classifier
 from vacantia.sources import schemas
+from vacantia.sources.files import read_input
 from vacantia.sources.filesystem import Location
 from vacantia.sources.stored import StoredTable
 from vacantia.sources.tables import read_table, table_path
@@ -88,6 +89,10 @@ def test_a_late_page_can_bring_back_a_hidden_ad(spark, tmp_path):
     assert tuples(result, "job_id", "job_title", "page_id") == [("API_a", "Ops", 2), ("API_b", "Dev", 5)]
     assert tuples(stream.unreadable_pages()) == [(7, "malformed_json")]
 
+    stream.backfill([page(1, ads(b="Ops"))])
+    stored = read_input(spark, str(tmp_path / "out" / "live_ads"))
+    assert stored.columns == result.columns and tuples(stored, "job_id", "job_title") == [("API_b", "Ops")]
+
 
 def test_each_request_is_answered_once_and_as_in_bulk(spark, awkward_data, tmp_path, monkeypatch):
     model_dir = saved_role_classifier(spark, awkward_data)

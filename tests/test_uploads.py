@@ -6,12 +6,22 @@ import os
 
 from tests.support import dicts, input_rows, table, tuples
 from vacantia.operators import uploads
-from vacantia.operators.cleaning import HEADER_SYNONYMS
 from vacantia.plans import feeds
 from vacantia.queries import cleaning
 from vacantia.sources import schemas
 from vacantia.sources.stored import StoredTable
 
+# The headers that stand for each column.
+HEADERS = {
+    "job_title": ("title", "job title", "job_title"),
+    "job_description": ("description", "job description", "job_description"),
+    "company": ("company", "company_name"),
+    "location": ("location", "city"),
+    "posted_date": ("posted", "date", "posted_date"),
+    "salary_min_lpa": ("salary_min",),
+    "salary_max_lpa": ("salary_max",),
+}
+HEADER_SYNONYMS = {header: column for column, headers in HEADERS.items() for header in headers}
 DEFAULTS = {"company": "Unknown", "location": "Unknown", "employment_type": "Unknown", "source": "local_csv"}
 
 

@@ -20,6 +20,15 @@ _OLDEST_AGE = 100_000
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 
+# In turn: hyphens in the date, a colon before the minutes and before the seconds, absent seconds, a decimal comma.
+_ISO_RESPELLINGS = (
+    (r"^(\d{4})(\d\d)(\d\d)(?=T|\z)", "$1-$2-$3"),
+    (r"^.{10}T\d\d(?=\d\d)", "$0:"),
+    (r"^.{10}T\d\d:\d\d(?=\d\d)", "$0:"),
+    (r"^.{11}\d\d:\d\d(?!:)", "$0:00"),
+    (r"^(.{19}),", "$1."),
+)
+
 
 def _to_timestamp(text: Column, offset: str) -> Column:
     """A cast alone would accept many more forms, and read one without an offset in the session's zone."""
@@ -37,9 +46,14 @@ def parse_timestamp(text: ColumnOrName) -> Column:
 
 
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
-    """Like ``parse_timestamp``, but also reads times without seconds and offsets like +0530 or +05."""
-    with_seconds = F.regexp_replace(trim(text), r"^.{11}\d\d:\d\d(?!:)", "$0:00")
-    return _to_timestamp(with_seconds, offset=r"[+-]\d\d(?::?\d\d)?")
+    """Like ``parse_timestamp``, for more forms of ISO 8601.
+
+    These are the form without separators, times without seconds, a decimal comma, and offsets like +0530 or +05.
+    """
+    spelled = trim(text)
+    for pattern, replacement in _ISO_RESPELLINGS:
+        spelled = F.regexp_replace(spelled, pattern, replacement)
+    return let(spelled, lambda extended: _to_timestamp(extended, offset=r"[+-]\d\d(?::?\d\d)?"))
 
 
 def _utc_day(moment: ColumnOrName) -> Column:
@@ -71,7 +85,7 @@ def month_label(number: Column) -> Column:
 
 
 def resolve_posting_age(text: ColumnOrName, as_of: date) -> Column:
-    """Read "17 days ago", "a month ago" or a date into a struct (posted_date, date_rule).
+    """Read "17 days ago", "a month ago" or a ``yyyy-MM-dd`` date into a struct (posted_date, date_rule).
 
     Ages count back from midnight UTC of ``as_of``, never from the clock, so reruns agree. Text that
     gives no date from 1900 on means ``as_of`` itself, under the rule ``default``.
@@ -86,7 +100,7 @@ def resolve_posting_age(text: ColumnOrName, as_of: date) -> Column:
         F.when(lowered.contains("day"), dated(_utc_midnight(F.date_sub(today, age)), "days"))
         .when(lowered.contains("month"), dated(_utc_midnight(F.add_months(today, -age)), "months"))
         .when(lowered.contains("year"), dated(_utc_midnight(F.add_months(today, -12 * age)), "years"))
-        .otherwise(dated(parse_iso_timestamp(text), "absolute"))
+        .when(trim(text).rlike(f"^{_DAY}"), dated(parse_iso_timestamp(text), "absolute"))
     )
     earliest, default = _utc_midnight(F.lit(_EARLIEST_POSTING)), dated(_utc_midnight(today), "default")
     return let(reading, lambda read: F.when(read["posted_date"] >= earliest, read).otherwise(default))

@@ -12,7 +12,7 @@ from vacantia.functions.labels import UNKNOWN, level_in_posting
 from vacantia.functions.numbers import parse_number
 from vacantia.functions.salary import mid_salary
 from vacantia.functions.text import WHITE_SPACE, clean_text, or_empty, serial_id, title_case, trim
-from vacantia.operators.ordering import arrival_key, keep_first, number_rows, stack
+from vacantia.operators.ordering import ARRIVAL, arrival_key, check_arrival_key, keep_first, number_rows, stack
 from vacantia.operators.rows import keep_where, require_columns, with_types
 from vacantia.sources.schemas import POSTING_COLUMNS
 from vacantia.sources.scratch import materialize
@@ -69,7 +69,7 @@ def align_columns(raw: DataFrame, synonyms: Mapping[str, str] = HEADER_SYNONYMS)
 def stack_sources(base: DataFrame, externals: Sequence[DataFrame]) -> DataFrame:
     """The base postings, then each external table, under the canonical columns, with their ``origin``."""
     stacked = stack([align_columns(table) for table in (base, *externals)])
-    return stacked.withColumn("origin", F.when(F.col("arrival")[0] == 0, "base").otherwise("external"))
+    return stacked.withColumn("origin", F.when(F.col(ARRIVAL)[0] == 0, "base").otherwise("external"))
 
 
 def arrival_numbers(rows: DataFrame, into: str) -> DataFrame:
@@ -157,13 +157,24 @@ def clean_postings(raw: DataFrame, keep_given_ids: bool = False) -> DataFrame:
     """The whole cleaning stage: one tidy row per ad, each with an id.
 
     If any surviving ad lacks an id, all are renumbered LOCAL000001, LOCAL000002, ... in order of
-    arrival; with ``keep_given_ids`` only those without one get their number. Survivors are chosen and
-    numbered on their keys alone, so the ads' texts are shuffled once at most.
+    arrival; with ``keep_given_ids`` only those without one get their number. Rows of stacked sources
+    get their place among all raw rows as ``row_no``.
+
+    The text is cleaned once and stored. Survivors are chosen and numbered on their keys alone, so the
+    text is shuffled once at most. Raises SchemaError if a given key is null or repeated.
     """
     key = arrival_key(raw)
-    survivors = distinct_ads(tidy_rows(raw)).select(*key, F.col("job_id").isNull().alias("_lacks_id"))
-    numbered = number_rows(survivors, key, "_number")
+    tidy = materialize(tidy_rows(raw).drop("full_text").withColumn("_ad", F.when(is_long_enough(), ad_key())))
+    keys = tidy.select(*key, "_ad", F.col("job_id").isNull().alias("_lacks_id"))
+    if key == [ARRIVAL]:
+        tidy, keys, order = tidy.drop("row_no"), number_rows(keys, key, "row_no"), ["row_no"]
+    else:
+        check_arrival_key(keys, "the postings table")
+        order = key
+    survivors = keep_first(keys.dropna(subset="_ad"), ["_ad"], order).drop("_ad")
+    numbered = number_rows(survivors, order, "_number")
     local_id = serial_id("LOCAL", "_number")
     renumber_all = not keep_given_ids and not numbered.where("_lacks_id").isEmpty()
     job_id = local_id if renumber_all else F.coalesce("job_id", local_id)
-    return tidy_rows(raw.join(numbered, key)).withColumn("job_id", job_id).drop("_number", "_lacks_id")
+    identified = tidy.join(numbered, key).withColumn("job_id", job_id)
+    return with_full_text(identified).drop(ARRIVAL, "_ad", "_number", "_lacks_id")

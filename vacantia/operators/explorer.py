@@ -15,8 +15,8 @@ FACETS = ("company", "job_title", "location", "employment_type", "experience_lev
 SEARCHED_COLUMNS = ("job_title", "company", "job_description", "location", "source_query")
 
 
-def facet_values(postings: DataFrame, facets: Sequence[str] = FACETS, limit: int = 50) -> DataFrame:
-    """The commonest values of each facet column, from one pass. Null is shown as N/A."""
+def facet_values(postings: DataFrame, facets: Sequence[str] = FACETS, limit: int | None = 50) -> DataFrame:
+    """The commonest values of each facet column, or all without a limit, from one pass. Null is shown as N/A."""
     cells = postings.select(*facets).unpivot([], list(facets), "facet", "facet_value").fillna("N/A")
     counts = cells.groupBy("facet", "facet_value").agg(F.count("*").alias("postings"))
     return top_per_group(counts, ["facet"], [F.desc("postings"), "facet_value"], limit)

@@ -9,7 +9,6 @@ from vacantia.functions.labels import UNKNOWN, employment_in_ad, level_in_ad_tex
 from vacantia.functions.numbers import parse_number, percent
 from vacantia.functions.salary import salary_from_amounts, salary_in_ad_text
 from vacantia.functions.text import non_blank, or_empty, strip_markup, trim
-from vacantia.operators.ordering import keep_first
 from vacantia.operators.rows import keep_where
 from vacantia.sources.schemas import POSTING_COLUMNS
 
@@ -43,7 +42,6 @@ _ID_DESCRIPTION_CHARACTERS = 120
 _ID_DIGITS = 12
 
 _MICROS_PER_DAY = 86_400_000_000
-_ENVELOPE_SCHEMA = "struct<page struct<results array<{item}>>, complete boolean, damaged string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -51,30 +49,51 @@ _STRICT_JSON = {
 }
 
 
-def _parsed_payload(item_type: str) -> Column:
-    """Spark's parser ignores whatever follows a JSON value. Inside an envelope it has to read it all."""
-    wrapped = F.concat(F.lit('{"page":'), "payload", F.lit(',"complete":true}'))
-    return F.from_json(wrapped, _ENVELOPE_SCHEMA.format(item=item_type), _STRICT_JSON)
+def _between_seals(element_type: str) -> Column:
+    """The payload, parsed as the middle element of an array ``page``.
+
+    Spark's parser ignores whatever follows a JSON value, but here it has to read it all. The outer elements
+    hold the payload's digest, so a damaged payload cannot complete the array in another way.
+    """
+    seal = F.concat(F.lit('{"seal":"'), "_seal", F.lit('"}'))
+    wrapped = F.concat(F.lit('{"page":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}"))
+    return F.from_json(wrapped, f"struct<page array<{element_type}>, damaged string>", _STRICT_JSON)
+
+
+def _is_intact(parsed: Column, seals: Column) -> Column:
+    first, last = (F.get(seals, place).contains(F.col("_seal")) for place in (0, 2))
+    return F.coalesce(parsed["damaged"].isNull() & (F.size(seals) == 3) & first & last, F.lit(False))
+
+
+def _results_item_by_item() -> Column:
+    """The results of a well-formed payload with items of any type. A variant cannot hold a repeated key; text can."""
+    from_variants = F.try_variant_get(F.try_parse_json("payload"), "$.results", f"array<{AD_SCHEMA}>")
+    texts = F.from_json("payload", "struct<results array<string>>", _STRICT_JSON)["results"]
+    from_texts = F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, AD_SCHEMA)))
+    return F.when(F.col("payload").rlike(r"\A\s*\{"), F.coalesce(from_variants, from_texts))
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
     """Add a page's ``results``, with null for an item that is no object, and its ``problem`` if it cannot be used.
 
-    One stray item fails the quick, typed parse of its whole page. Only such a page is parsed again, with
-    items of any type.
+    One stray item fails the quick, typed parse of its whole page. Only such a page is parsed again, item by
+    item. Pages that are open already are returned as they are.
     """
-    envelope = F.col("_envelope")
-    item_by_item = _parsed_payload("variant").try_cast(_ENVELOPE_SCHEMA.format(item=AD_SCHEMA))
-    parsed = pages.withColumn("_envelope", _parsed_payload(AD_SCHEMA))
-    parsed = parsed.withColumn("_envelope", F.when(envelope["damaged"].isNull(), envelope).otherwise(item_by_item))
-
-    results = envelope["page"]["results"]
+    if {"results", "problem"} <= set(pages.columns):
+        return pages
+    typed, texts = F.col("_typed"), _between_seals("string")
+    sealed = pages.withColumn("_seal", F.md5("payload"))
+    parsed = sealed.withColumn("_typed", _between_seals(f"struct<seal string, results array<{AD_SCHEMA}>>"))
+    fits = _is_intact(typed, typed["page"]["seal"])
+    judged = parsed.withColumn("_well_formed", fits | let(texts, lambda read: _is_intact(read, read["page"])))
+
+    results = F.when(fits, F.get(typed["page"], 1)["results"]).when(F.col("_well_formed"), _results_item_by_item())
     problem = (
         F.when(non_blank("search_query").isNull(), "blank_query")
-        .when(envelope["complete"].isNull(), "malformed_json")
-        .when(envelope["damaged"].isNotNull() | results.isNull(), "no_results_array")
+        .when(~F.col("_well_formed"), "malformed_json")
+        .when(F.isnull("results"), "no_results_array")
     )
-    return parsed.withColumns({"results": results, "problem": problem}).drop("_envelope")
+    return judged.withColumn("results", results).withColumn("problem", problem).drop("_seal", "_typed", "_well_formed")
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
@@ -84,9 +103,10 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 
 def _display_name(field: str) -> Column:
-    """An object's ``display_name`` or a plain value, trimmed; null if blank."""
+    """An object's ``display_name`` or a plain value, trimmed; null if blank or an array."""
     as_object = F.col(field).try_cast("struct<display_name variant>")
-    name = let(as_object, lambda named: F.when(named.isNull(), F.col(field)).otherwise(named["display_name"]))
+    plain = F.when(F.col(field).try_cast("array<variant>").isNull(), F.col(field))
+    name = let(as_object, lambda named: F.when(named.isNull(), plain).otherwise(named["display_name"]))
     return non_blank(name.cast("string"))
 
 
@@ -206,8 +226,3 @@ def answered_requests(pages: DataFrame) -> DataFrame:
     request_key = F.md5(F.concat_ws("|", "country", query, place, *numbers))
     usable = keep_where(open_pages(pages), F.col("problem").isNull())
     return usable.select(request_key.alias("request_key"), *pages.columns, F.size("results").alias("ads"))
-
-
-def newest_answers(answers: DataFrame) -> DataFrame:
-    """The latest page for each request. A late page that was fetched earlier replaces nothing."""
-    return keep_first(answers, ["request_key"], [F.desc("fetched_at"), F.desc("page_id")])

@@ -11,6 +11,8 @@ from vacantia.operators.ordering import arrival_key, first_rows, keep_first, sta
 from vacantia.operators.phrases import keep_with_substring
 from vacantia.operators.rows import require_columns
 
+VACANCY = ["job_title", "company", "location"]
+
 WORKING_SET_ROWS = 1000
 WORKING_SET_DESCRIPTION = 1200
 WORKING_SET_SEED = 42
@@ -23,7 +25,7 @@ def first_per_job(postings: DataFrame) -> DataFrame:
 
 def first_per_vacancy(postings: DataFrame) -> DataFrame:
     """The first posting for each title, company and location: the same vacancy under any id."""
-    return keep_first(postings, ["job_title", "company", "location"])
+    return keep_first(postings, VACANCY)
 
 
 def without_repeats(feed: DataFrame) -> DataFrame:

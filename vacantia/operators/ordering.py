@@ -11,8 +11,11 @@ from vacantia.errors import SchemaError
 from vacantia.functions.expressions import ColumnOrName, constant
 from vacantia.sources.scratch import materialize
 
+# The key of stacked tables. The name is reserved, so that no column of an input is taken for it.
+ARRIVAL = "_arrival"
+
 # The columns that identify a row and say which came first, for each kind of table.
-_ARRIVAL_KEYS = (("arrival",), ("row_no",), ("page_id", "item_no"), ("upload_id", "record_no"))
+_ARRIVAL_KEYS = ((ARRIVAL,), ("row_no",), ("page_id", "item_no"), ("upload_id", "record_no"))
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 POSITION_BITS = 33
@@ -33,28 +36,37 @@ def arrival_key(table: DataFrame) -> list[str]:
     raise SchemaError("the table has no column that orders its rows; add a unique integer row_no")
 
 
+def check_arrival_key(table: DataFrame, what: str) -> None:
+    """Raise a SchemaError that names the table as ``what`` if its arrival key is ever null or repeated."""
+    key = arrival_key(table)
+    has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
+    if not table.groupBy(key).count().where((F.col("count") > 1) | has_null).isEmpty():
+        raise SchemaError(f"{what} has rows whose {', '.join(key)} is blank, no integer or repeated; mend or rename it")
+
+
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
-    """Append tables by column name. The new key ``arrival`` orders rows by table, then as within it."""
+    """Append tables by column name. The new key ``ARRIVAL`` orders rows by table, then as within it."""
 
     def placed(position: int, table: DataFrame) -> DataFrame:
         key = arrival_key(table)
-        within = F.col("arrival") if key == ["arrival"] else F.array(*key).cast("array<bigint>")
-        return table.withColumn("arrival", F.concat(F.array(F.lit(position).cast("bigint")), within))
+        within = F.col(ARRIVAL) if key == [ARRIVAL] else F.array(*key).cast("array<bigint>")
+        return table.withColumn(ARRIVAL, F.concat(F.array(F.lit(position).cast("bigint")), within))
 
     parts = [placed(position, table) for position, table in enumerate(tables)]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def top_per_group(
-    rows: DataFrame, groups: Sequence[ColumnOrName], order: Sequence[ColumnOrName], k: int, rank: str = "rank_no"
+    rows: DataFrame, groups: Sequence[ColumnOrName], order: Sequence[ColumnOrName], k: int | None, rank: str = "rank_no"
 ) -> DataFrame:
-    """The first ``k`` rows of every group, numbered from 1.
+    """The first ``k`` rows of every group, or all of them if it is None, numbered from 1.
 
     Spark applies a limit on ``row_number`` before the shuffle as well, so each task sends at most
     ``k`` rows of a group, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+    ranked = rows.withColumn(rank, position)
+    return ranked if k is None else ranked.where(F.col(rank) <= k)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName] = ()) -> DataFrame:

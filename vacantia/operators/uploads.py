@@ -19,7 +19,7 @@ _CELL = r'(?:"[^"]*+")*+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
 
 
-def _cells(record: ColumnOrName) -> Column:
+def cells_of(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
 
 
@@ -48,14 +48,14 @@ def _opened(uploads: DataFrame) -> DataFrame:
     return split.select(
         "upload_id",
         "file_name",
-        F.coalesce(F.transform(_cells(F.get("records", 0)), _column_name), F.array()).alias("column_names"),
+        F.coalesce(F.transform(cells_of(F.get("records", 0)), _column_name), F.array()).alias("column_names"),
         F.slice("records", 2, F.size("records")).alias("data_records"),
     ).withColumn("status", status)
 
 
 def validate_uploads(uploads: DataFrame) -> DataFrame:
     """One row per file: whether it can be loaded, its aligned header, and its numbers of records."""
-    overlong = F.filter("data_records", lambda record: F.size(_cells(record)) > F.size("column_names"))
+    overlong = F.filter("data_records", lambda record: F.size(cells_of(record)) > F.size("column_names"))
     return _opened(uploads).select(
         "upload_id",
         "status",
@@ -83,7 +83,7 @@ def read_records(uploads: DataFrame) -> DataFrame:
         cell = F.nullif(_unquoted(F.get("cells", position - 1)), F.lit(""))
         return F.when(position > 0, cell).otherwise(COLUMN_DEFAULTS.get(name)).alias(name)
 
-    return records.withColumn("cells", _cells("record")).select(
+    return records.withColumn("cells", cells_of("record")).select(
         "upload_id",
         "file_name",
         F.when(loadable, F.col("index") + 1).alias("record_no"),

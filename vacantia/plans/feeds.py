@@ -20,7 +20,7 @@ from vacantia.operators.phrases import terms_of
 from vacantia.session import run_together
 from vacantia.sources import schemas
 from vacantia.sources.files import input_exists, read_input, read_pages, read_uploads
-from vacantia.sources.scratch import materialize
+from vacantia.sources.scratch import materialize, scratch_scope
 from vacantia.sources.stored import store
 from vacantia.sources.tables import spread
 from vacantia.sources.term_lists import read_term_lists
@@ -34,13 +34,16 @@ DUMP_POSTINGS, RELEVANT_DUMP_ROWS = "dump_postings", "relevant_dump_rows"
 UPLOADED_POSTINGS, REJECTED_UPLOADS = "uploaded_postings", "rejected_uploads"
 EXTERNAL_POSTINGS = "external_postings"
 WORKING_SET = "working_set"
+REJECTED_RECORDS = "rejected_records"
 
-_SUMMARY_VALUES = 20
+# A summary has every value of a column, except that of these free texts it has the commonest.
+_FREE_TEXTS = ("job_title", "location")
+_FREE_TEXT_VALUES = 20
 
 
 @dataclass(frozen=True)
 class Published:
-    """A written table. ``summary`` gives, for a few columns, the commonest values with their rows."""
+    """A written table. ``summary`` gives, for a few columns, the values with their rows."""
 
     path: str
     table: DataFrame
@@ -52,7 +55,10 @@ def _publish(rows: DataFrame, path: str, *summarized: str) -> Published:
     table = store(rows, path)
     salary = F.when(mid_salary().isNull(), "missing").otherwise("stated")
     summary: dict[str, dict[str, int]] = {name: {} for name in ("salary", *summarized)}
-    counted = facet_values(table.withColumn("salary", salary), list(summary), _SUMMARY_VALUES)
+    labels = [name for name in summary if name not in _FREE_TEXTS]
+    counted = facet_values(table.withColumn("salary", salary), labels, limit=None)
+    if free_texts := [name for name in summary if name in _FREE_TEXTS]:
+        counted = counted.union(facet_values(table, free_texts, _FREE_TEXT_VALUES))
     for row in sorted(counted.collect(), key=lambda row: row.rank_no):
         summary[row.facet][row.facet_value] = row.postings
     log.info("wrote %s: %s", path, summary)
@@ -63,9 +69,10 @@ def _keywords(spark: SparkSession, term_lists_path: str | None, list_name: str)
     return terms_of(read_term_lists(spark, term_lists_path), list_name)
 
 
+@scratch_scope()
 def ingest_live_feed(spark: SparkSession, pages_path: str, output_dir: str) -> Published:
     """Landed search pages to de-duplicated live postings. Pages that cannot be read are set aside."""
-    pages = spread(read_pages(spark, pages_path))
+    pages = materialize(live_feed.open_pages(spread(read_pages(spark, pages_path))).drop("payload"))
     postings = merging.without_repeats(live_feed.normalize_ads(live_feed.flatten_pages(pages)))
     published, _ = run_together(
         spark,
@@ -77,7 +84,8 @@ def ingest_live_feed(spark: SparkSession, pages_path: str, output_dir: str) -> P
 
 def normalize_board_export(spark: SparkSession, export_path: str, as_of: date, output_dir: str) -> Published:
     """A job board's export, taken on ``as_of``, to normalized postings."""
-    postings = static_feeds.normalize_board_feed(spread(read_input(spark, export_path, schemas.ORDERED_ROWS)), as_of)
+    export = read_input(spark, export_path, rejects_path=f"{output_dir}/{REJECTED_RECORDS}/board")
+    postings = static_feeds.normalize_board_feed(spread(export), as_of)
     return _publish(postings, f"{output_dir}/{BOARD_POSTINGS}")
 
 
@@ -88,7 +96,8 @@ def normalize_market_dump(
 
     Raises NoUsableRowsError, and leaves the earlier postings in place, if no row is relevant.
     """
-    dump = static_feeds.dump_columns(spread(read_input(spark, dump_path, schemas.ORDERED_ROWS)))
+    dump = read_input(spark, dump_path, rejects_path=f"{output_dir}/{REJECTED_RECORDS}/dump")
+    dump = static_feeds.dump_columns(spread(dump))
     relevant = static_feeds.relevant_ads(dump, _keywords(spark, term_lists_path, "dump_relevance"))
     relevant = store(relevant, f"{output_dir}/{RELEVANT_DUMP_ROWS}")
     if relevant.isEmpty():
@@ -97,6 +106,7 @@ def normalize_market_dump(
     return _publish(postings, f"{output_dir}/{DUMP_POSTINGS}", "experience_level", "job_title", "location")
 
 
+@scratch_scope()
 def load_uploads(spark: SparkSession, uploads_path: str, output_dir: str) -> Published:
     """Landed CSV files to one table of text columns. Rejected files and overlong records are set aside."""
     records = materialize(uploads.read_records(spread(read_uploads(spark, uploads_path))))
@@ -111,12 +121,12 @@ def load_uploads(spark: SparkSession, uploads_path: str, output_dir: str) -> Pub
     return Published(path, table, {"rejected": outcomes})
 
 
-def read_existing(spark: SparkSession, paths: Sequence[str], schema: str) -> list[DataFrame]:
-    """The inputs that exist, in order. Each absent one is named in a warning."""
+def read_existing(spark: SparkSession, paths: Sequence[str], schema: str, rejects_dir: str) -> list[DataFrame]:
+    """The inputs that exist, in order. Each absent one is named in a warning. Overlong CSV records are set aside."""
     tables = []
-    for path in paths:
+    for position, path in enumerate(paths, 1):
         if input_exists(spark, path):
-            tables.append(read_input(spark, path, schema))
+            tables.append(read_input(spark, path, schema, rejects_path=f"{rejects_dir}/{position}"))
         else:
             log.warning("skipping %s, which does not exist", path)
     return tables
@@ -124,7 +134,7 @@ def read_existing(spark: SparkSession, paths: Sequence[str], schema: str) -> lis
 
 def combine_sources(spark: SparkSession, source_paths: Sequence[str], output_dir: str) -> Published:
     """Normalized tables, in order of precedence, to one with a row per job id."""
-    feeds = read_existing(spark, source_paths, schemas.POSTINGS)
+    feeds = read_existing(spark, source_paths, schemas.POSTINGS, f"{output_dir}/{REJECTED_RECORDS}/combined")
     if not feeds:
         raise MissingInputError(f"none of the sources exists: {', '.join(map(str, source_paths))}")
     return _publish(merging.combine_feeds(feeds), f"{output_dir}/{EXTERNAL_POSTINGS}", "source")

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from vacantia.operators import cleaning, live_feed
 from vacantia.operators.rows import keep_where, require_columns
-from vacantia.sources.upserts import KeyedTable
+from vacantia.sources.upserts import KeyedTable, MergeRule
 
 log = logging.getLogger(__name__)
 
-_ARRIVAL_SPAN = ("first_loaded_at", "last_loaded_at")
+# Each ad's row with the lowest number, and the times at which its first and last copy arrived.
+_FIRST_COPY = MergeRule(["ad_key"], ["row_no"], lowest=["first_loaded_at"], highest=["last_loaded_at"])
+
+# A late page that was fetched earlier replaces nothing.
+_NEWEST_ANSWER = MergeRule(["request_key"], ["fetched_at", "page_id"], last_wins=True)
 
 
 def cut_into_loads(rows: DataFrame, position: Column, starts: Sequence) -> list[DataFrame]:
@@ -29,39 +33,36 @@ def equal_loads(rows: DataFrame, position: Column, loads: int) -> list[DataFrame
     return cut_into_loads(rows, position, starts or [0] * len(shares))
 
 
+def _identity(load: DataFrame) -> str:
+    """A name that follows from a load's rows alone, so that a new load under an old path is still new."""
+    row_hash = F.xxhash64(F.struct("*").cast("string")).cast("decimal(20, 0)")
+    return "{}:{}".format(*load.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 def _upsert_new_loads(table: KeyedTable, loads: Sequence[DataFrame], prepare: Callable[[DataFrame], DataFrame]) -> None:
-    for load_no, load in enumerate(loads):
-        if table.has_load(load_no):
-            log.info("load %d is merged already", load_no)
+    for position, load in enumerate(loads, 1):
+        identity = _identity(load)
+        if table.has_load(identity):
+            log.info("load %d is merged already", position)
         else:
-            table.upsert(prepare(load), load_no)
+            table.upsert(prepare(load), identity)
 
 
 def _as_stored_ads(raw: DataFrame) -> DataFrame:
     """A load's clean ads. ``full_text`` would double the store and every merge, so it is added on reading."""
     require_columns(raw, ("row_no", "loaded_at"), "a load of postings")
     ads = keep_where(cleaning.tidy_rows(raw), cleaning.is_long_enough())
-    arrival = {name: F.col("loaded_at") for name in _ARRIVAL_SPAN}
+    arrival = {name: F.col("loaded_at") for name in (*_FIRST_COPY.lowest, *_FIRST_COPY.highest)}
     return ads.withColumns({"ad_key": cleaning.ad_key(), **arrival}).drop("loaded_at", "full_text")
 
 
-def _merge_ads(ads: DataFrame) -> DataFrame:
-    """Each ad's row with the lowest number, and the times at which its first and last copy arrived."""
-    first, last = _ARRIVAL_SPAN
-    row = F.struct(*(name for name in ads.columns if name not in ("ad_key", first, last)))
-    merged = ads.groupBy("ad_key").agg(
-        F.min_by(row, "row_no").alias("row"), F.min(first).alias(first), F.max(last).alias(last)
-    )
-    return merged.select("ad_key", "row.*", first, last)
-
-
 def merge_posting_loads(spark: SparkSession, loads: Sequence[DataFrame], store_path: str) -> DataFrame:
     """Clean each load of raw postings, merge it into the store of clean ads, and return the store.
 
-    ``loads`` lists all loads so far, in order; those that the store already holds are skipped. Ids are
+    A load whose very rows the store has taken in before is not cleaned again. Ids are
     kept as given, since renumbering would touch every stored row.
     """
-    ads = KeyedTable(spark, store_path, "ad_key", _merge_ads)
+    ads = KeyedTable(spark, store_path, _FIRST_COPY)
     _upsert_new_loads(ads, loads, _as_stored_ads)
     return cleaning.with_full_text(ads.read())
 
@@ -69,8 +70,8 @@ def merge_posting_loads(spark: SparkSession, loads: Sequence[DataFrame], store_p
 def merge_page_loads(spark: SparkSession, loads: Sequence[DataFrame], store_path: str) -> DataFrame:
     """Keep the newest usable answer to each search request, with request and payload, and return the store.
 
-    ``loads`` lists all loads of pages so far, in order; those that the store already holds are skipped.
+    A load whose very rows the store has taken in before is not parsed again.
     """
-    answers = KeyedTable(spark, store_path, "request_key", live_feed.newest_answers)
+    answers = KeyedTable(spark, store_path, _NEWEST_ANSWER)
     _upsert_new_loads(answers, loads, live_feed.answered_requests)
     return answers.read()

@@ -15,12 +15,12 @@ from vacantia.operators.enrichment import Taxonomies, as_tagged_postings, enrich
 from vacantia.operators.phrases import stop_words_of
 from vacantia.operators.quality import profile_columns
 from vacantia.operators.similarity import role_similarity
-from vacantia.plans.feeds import read_existing
+from vacantia.plans.feeds import REJECTED_RECORDS, read_existing
 from vacantia.plans.modelling import train_both
 from vacantia.session import run_together
 from vacantia.sources import schemas
 from vacantia.sources.files import read_input
-from vacantia.sources.scratch import materialize
+from vacantia.sources.scratch import materialize, scratch_scope
 from vacantia.sources.stored import StoredTable, Versions, store
 from vacantia.sources.tables import spread
 from vacantia.sources.term_lists import read_term_lists
@@ -78,15 +78,12 @@ def _as_postings(external: DataFrame) -> DataFrame:
     return uploads.usable_records(records)
 
 
-def clean_sources(spark: SparkSession, base_path: str, external_paths: Sequence[str]) -> DataFrame:
+def clean_sources(spark: SparkSession, base_path: str, external_paths: Sequence[str], output_dir: str) -> DataFrame:
     """The clean postings of all sources. ``row_no`` is a row's place among all their raw rows."""
-    base = spread(read_input(spark, base_path, schemas.RAW_POSTINGS))
-    externals = [_as_postings(table) for table in read_existing(spark, external_paths, schemas.RAW_POSTINGS)]
-    stacked = cleaning.stack_sources(base, externals)
-    cleaned, places = run_together(
-        spark, lambda: cleaning.clean_postings(stacked), lambda: cleaning.arrival_numbers(stacked, "row_no")
-    )
-    return cleaned.drop("row_no").join(places, "arrival").drop("arrival")
+    rejects_dir = f"{output_dir}/{REJECTED_RECORDS}"
+    base = spread(read_input(spark, base_path, schemas.RAW_POSTINGS, rejects_path=f"{rejects_dir}/base"))
+    externals = read_existing(spark, external_paths, schemas.RAW_POSTINGS, f"{rejects_dir}/external")
+    return cleaning.clean_postings(cleaning.stack_sources(base, [_as_postings(table) for table in externals]))
 
 
 def write_processed(cleaned: DataFrame, taxonomies: Taxonomies, output_dir: str) -> DataFrame:
@@ -102,6 +99,7 @@ def _write_trend_reports(postings: DataFrame, periods: int, output_dir: str) ->
         store(rows, path)
 
 
+@scratch_scope()
 def write_reports(postings: DataFrame, output_dir: str, forecast_periods: int = forecasts.FORECAST_MONTHS) -> None:
     """Write all reports, trends, forecasts and statistics of tagged postings. None of them reads the ads' text."""
 
@@ -137,6 +135,7 @@ def output_sizes(spark: SparkSession, output_dir: str) -> DataFrame:
     return reduce(DataFrame.union, starmap(size, read_outputs(spark, output_dir).items()))
 
 
+@scratch_scope()
 def run_market_batch(
     spark: SparkSession,
     base_path: str,
@@ -151,8 +150,9 @@ def run_market_batch(
     from there, side by side. Each output is replaced atomically, so a stopped run is simply run again.
     """
     taxonomies = taxonomy_paths.read(spark)
-    cleaned = clean_sources(spark, base_path, external_paths)
-    postings = as_tagged_postings(write_processed(cleaned, taxonomies, output_dir))
+    with scratch_scope():
+        cleaned = clean_sources(spark, base_path, external_paths, output_dir)
+        postings = as_tagged_postings(write_processed(cleaned, taxonomies, output_dir))
     run_together(
         spark,
         lambda: _write_models(postings, taxonomies.stop_words, output_dir),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.operators import cleaning, quality, uploads
+from vacantia.operators.ordering import ARRIVAL
 from vacantia.plans import feeds, incremental
 from vacantia.sources.schemas import POSTING_COLUMNS
 from vacantia.sources.scratch import materialize, scratch_path
@@ -39,7 +40,7 @@ def append_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base postings and then the uploaded ones, unchanged, numbered in that order."""
     uploaded = materialize(uploads.usable_records(uploads.read_records(read_spread(spark, data_dir, "csv_uploads"))))
     stacked = cleaning.stack_sources(read_table(spark, data_dir, "raw_postings"), [uploaded])
-    return stacked.join(cleaning.arrival_numbers(stacked, "seq"), "arrival").select("seq", "origin", *POSTING_COLUMNS)
+    return stacked.join(cleaning.arrival_numbers(stacked, "seq"), ARRIVAL).select("seq", "origin", *POSTING_COLUMNS)
 
 
 def clean_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:

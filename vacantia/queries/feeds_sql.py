@@ -6,6 +6,7 @@ from vacantia.queries.shared_sql import (
     SPACE,
     clean,
     collapse,
+    hyphenated,
     non_blank,
     number,
     rounded,
@@ -84,7 +85,7 @@ fields AS (
         coalesce({_display_name("category")}, '') AS category,
         {trim("search_query")} AS source_query, coalesce({trim("search_location")}, '') AS source_location,
         coalesce({trim("ad ->> '$.redirect_url'")}, '') AS redirect_url,
-        {timestamp("ad ->> '$.created'")} AS posted_date,
+        {timestamp(hyphenated("ad ->> '$.created'"))} AS posted_date,
         {number("ad ->> '$.salary_min'")} AS api_salary_min_raw,
         {number("ad ->> '$.salary_max'")} AS api_salary_max_raw,
         {number("ad ->> '$.salary_is_predicted'")} AS salary_is_predicted

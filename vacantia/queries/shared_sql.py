@@ -39,6 +39,10 @@ def number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({trim(text)}, '{plain}') AND isfinite({value}) THEN {value} END"
 
 
+def hyphenated(day: str) -> str:
+    return rf"regexp_replace({trim(day)}, '^(\d\d\d\d)(\d\d)(\d\d)$', '\1-\2-\3')"
+
+
 def timestamp(text: str) -> str:
     day, time = r"\d{4}-\d\d-\d\d", r"[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
     return rf"""CASE

@@ -1,18 +1,33 @@
 """Inputs that a user names by path: CSV, Parquet, JSON, or a table that another job stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
-from vacantia.errors import MissingInputError
+from vacantia.errors import MissingInputError, SchemaError
 from vacantia.functions.dates import ISO_TIMESTAMP
 from vacantia.functions.expressions import exact_column
-from vacantia.operators.ordering import POSITION_BITS, has_arrival_key, number_rows, position_in_partition
+from vacantia.functions.numbers import nan_to_null
+from vacantia.operators.ordering import (
+    ARRIVAL,
+    POSITION_BITS,
+    check_arrival_key,
+    has_arrival_key,
+    number_rows,
+    position_in_partition,
+)
 from vacantia.operators.rows import with_types
+from vacantia.operators.uploads import cells_of
 from vacantia.sources import schemas
 from vacantia.sources.filesystem import Location
 from vacantia.sources.scratch import materialize
-from vacantia.sources.stored import StoredTable, Versions, literal_table
+from vacantia.sources.stored import StoredTable, Versions, store
+from vacantia.sources.upserts import read_current
+
+log = logging.getLogger(__name__)
 
 # Standard CSV: a header, doubled quotes, line breaks inside cells, and padding kept.
 CSV_OPTIONS = {
@@ -27,7 +42,7 @@ CSV_OPTIONS = {
 def input_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is anything to read. A table whose first write never finished does not count."""
     versions = Versions(spark, path)
-    return versions.current() is not None if versions.names() else versions.root.exists()
+    return versions.current() is not None if versions.last_number() else versions.root.exists()
 
 
 def _existing(spark: SparkSession, path: str) -> Location:
@@ -40,9 +55,26 @@ def _has_format(location: Location, suffix: str) -> bool:
     return location.path.lower().endswith((f".{suffix}", f".{suffix}.gz")) or location.holds(f"[!_.]*.{suffix}*")
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All cells as text. The files of a folder are read in parallel and must agree in their header."""
-    return spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+def _read_csv(spark: SparkSession, path: str, rejects_path: str | None) -> DataFrame:
+    """All cells as text. The files of a folder are read in parallel and must agree in their header.
+
+    Spark cuts a record to the width of the header, and only keeps the text of one that is too short or too long.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, columnNameOfCorruptRecord="_misfit")
+    header = reader.csv(path).schema
+    if not header.names:
+        return reader.csv(path)
+    rows = reader.schema(StructType(list(header)).add("_misfit", "string")).csv(path)
+    is_full = exact_column(header.names[-1]).isNotNull()
+    is_overlong = F.isnotnull("_misfit") & (is_full | (F.size(cells_of("_misfit")) > len(header)))
+    overlong = rows.where(is_overlong).select(F.col("_metadata.file_path"), F.col("_misfit").alias("record"))
+    if first := overlong.first():
+        if not rejects_path:
+            raise SchemaError(f"{first.file_path} has a record with more cells than its header: {first.record[:200]}")
+        log.warning("records of %s with more cells than its header are set aside in %s", path, rejects_path)
+    if rejects_path and (first or input_exists(spark, rejects_path)):
+        store(overlong, rejects_path)
+    return rows.where(~is_overlong).drop("_misfit")
 
 
 def _in_file_order(rows: DataFrame, into: str, is_parquet: bool) -> DataFrame:
@@ -60,28 +92,37 @@ def _in_file_order(rows: DataFrame, into: str, is_parquet: bool) -> DataFrame:
     return placed.join(files, "_file").withColumn(into, number).drop("_file", "_line", "_first_line", "_file_no")
 
 
-def read_input(spark: SparkSession, path: str, schema: str = schemas.ORDERED_ROWS, ordered: bool = True) -> DataFrame:
+def read_input(
+    spark: SparkSession,
+    path: str,
+    schema: str = schemas.ORDERED_ROWS,
+    ordered: bool = True,
+    rejects_path: str | None = None,
+) -> DataFrame:
     """Read a file, a folder of files or a job's output. Raises MissingInputError if there is none.
 
     Columns that ``schema`` names get its types, and cells that do not fit become null; the others stay
     as read. If ``ordered``, the schema's first column orders the rows, and an input that lacks it is
-    numbered in file order.
+    numbered in file order. A given ``row_no`` that is null or repeated is a SchemaError. So is a CSV
+    record with more cells than the header, unless it can be set aside in a table at ``rejects_path``.
     """
     location = _existing(spark, path)
     stated = StructType.fromDDL(schema)
     version = Versions(spark, path).current()
     is_csv = _has_format(version or location, "csv")
     if is_csv:
-        rows = _read_csv(spark, (version or location).path)
-        if "arrival" in rows.columns:
-            rows = rows.withColumn("arrival", F.from_json("arrival", "array<bigint>"))
+        rows = _read_csv(spark, (version or location).path, rejects_path)
+        if ARRIVAL in rows.columns:
+            rows = rows.withColumn(ARRIVAL, F.from_json(ARRIVAL, "array<bigint>"))
     else:
-        rows = StoredTable(spark, path).read() if version else spark.read.parquet(location.path)
+        rows = read_current(StoredTable(spark, path)) if version else spark.read.parquet(location.path)
 
-    order = stated[0].name
-    if ordered and not (order in rows.columns or (order == "row_no" and has_arrival_key(rows))):
+    order, types = stated[0].name, {field.name: field.dataType for field in stated}
+    if ordered and order == "row_no" and has_arrival_key(rows):
+        check_arrival_key(with_types(rows, types), path)
+    elif ordered and order not in rows.columns:
         rows = _in_file_order(rows, order, is_parquet=not is_csv)
-    return with_types(rows, {field.name: field.dataType for field in stated})
+    return with_types(rows, types)
 
 
 def _whole_files(spark: SparkSession, path: str, pattern: str, number: str) -> DataFrame:
@@ -91,7 +132,9 @@ def _whole_files(spark: SparkSession, path: str, pattern: str, number: str) -> D
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     without_scheme = F.regexp_replace("path", "^[^/]*/+", "")
-    listed = literal_table(spark, "path string", zip(files.inputFiles())).withColumn("path", without_scheme)
+    # Spark's own listing becomes a table inside the JVM, without a copy of every path in Python.
+    listing = spark.range(0, 1, 1, 1).select(F.explode(F.lit(files._jdf.inputFiles())).alias("path"))
+    listed = listing.withColumn("path", without_scheme)
     read = files.withColumn("path", F.col("_metadata.file_path")).withColumn("path", without_scheme)
 
     landed = listed.join(read.select("path", "modificationTime"), "path", "left")
@@ -141,12 +184,43 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(location.path)
 
 
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """CSV has no nested values, so those are written as JSON. NaN is an empty cell, like null."""
+    converted = {}
+    for field in rows.schema:
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            converted[field.name] = F.to_json(exact_column(field.name))
+        elif isinstance(field.dataType, DoubleType | FloatType):
+            converted[field.name] = nan_to_null(exact_column(field.name))
+    flat = rows.withColumns(converted) if converted else rows
+    return flat.write.options(**CSV_OPTIONS, timestampFormat=ISO_TIMESTAMP)
+
+
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Write the rows as CSV files with a header into a new version folder of ``path``, and return it.
+    """Write the rows as CSV files with a header into a new version folder of ``path``, and return it."""
+    return Versions(rows.sparkSession, path).publish(lambda folder: _csv_writer(rows).csv(folder.path)).path
+
+
+def replace_csv(rows: DataFrame, path: str) -> None:
+    """Make the rows the content of the files ``rows-000000.csv`` and up in ``path``, each with the header.
 
-    CSV has no nested values, so those are written as JSON.
+    The files are written aside and then take the places of the earlier ones. Nothing else in the folder is
+    touched, and an earlier file that is no longer needed keeps only the header.
     """
-    nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
-    flat = rows.withColumns({name: F.to_json(exact_column(name)) for name in nested}) if nested else rows
-    writer = flat.write.options(**CSV_OPTIONS, timestampFormat=ISO_TIMESTAMP)
-    return Versions(rows.sparkSession, path).publish(lambda folder: writer.csv(folder.path)).path
+    folder = Location(rows.sparkSession, path)
+    staging = folder / f"_staging-{uuid4().hex}"
+
+    def written(table: DataFrame, name: str) -> list[Location]:
+        _csv_writer(table).csv((staging / name).path)
+        return [staging / name / part for part in (staging / name).names("part-*")]
+
+    try:
+        parts = written(rows, "rows")
+        if surplus := folder.names(f"rows-{'[0-9]' * 6}.csv")[len(parts) :]:
+            header = written(rows.limit(0), "header")[0].read_bytes()
+            for name in surplus:
+                (folder / name).overwrite(header)
+        for number, part in enumerate(parts):
+            part.move_onto(folder / f"rows-{number:06d}.csv")
+    finally:
+        staging.remove_own_folder()

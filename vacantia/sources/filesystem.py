@@ -56,9 +56,24 @@ class Location:
         """Delete this folder, which the caller must have made itself in this application."""
         self._system.delete(self._hadoop_path, True)
 
-    def read_json(self) -> dict:
+    def read_bytes(self) -> bytes:
         with closing(self._system.open(self._hadoop_path)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
+
+    def read_json(self) -> dict:
+        return json.loads(self.read_bytes())
+
+    def overwrite(self, content: bytes) -> None:
+        """Give this small file new content. A reader may meet it half written."""
+        with closing(self._system.create(self._hadoop_path, True)) as stream:
+            stream.write(content)
+
+    def move_onto(self, target: "Location") -> None:
+        """Make this file the content of ``target``, which may exist."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(self._system, self._hadoop_path, target._hadoop_path, options)
 
     def write_json(self, document: dict) -> None:
         """Write a new file that appears whole or not at all."""

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -10,6 +13,7 @@ from vacantia.sources.filesystem import Location
 
 _run_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -47,6 +51,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
+    if (scope := _scope.get()) is not None:
+        scope.append(Location(spark, path))
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
@@ -57,3 +63,16 @@ def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned. Nothing may read them afterwards."""
     for table in tables:
         Location(table.sparkSession, _table_paths.pop(table)).remove_own_folder()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all that is materialized inside, for a job whose results are stored elsewhere."""
+    made: list[Location] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove_own_folder()

@@ -9,6 +9,7 @@ from collections.abc import Callable, Collection, Iterable
 from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,10 +19,11 @@ from vacantia.errors import MissingInputError
 from vacantia.sources.filesystem import Location
 
 _MANIFEST = "_manifest.json"
+_LATEST = "_latest"
 _VERSION_DIGITS = 8
 _UNSLICED = ""
 
-# A slice that was appended to this often is rewritten as one folder with its next rows.
+# A slice that was appended to this often has its small folders rewritten as one with its next rows.
 MAX_FOLDERS_PER_SLICE = 256
 
 
@@ -47,9 +49,27 @@ class Versions:
         """All version folders, unfinished ones too, oldest first."""
         return self.root.names("v" + "[0-9]" * _VERSION_DIGITS)
 
+    def _folder(self, number: int) -> Location:
+        return self.root / f"v{number:0{_VERSION_DIGITS}d}"
+
+    def last_number(self) -> int:
+        """The number of the newest version, finished or not; 0 without one.
+
+        A small file points to a recent version. The versions are listed only if it is absent or being written.
+        """
+        pointer = self.root / _LATEST
+        try:
+            number = int(pointer.read_bytes()) if pointer.exists() else 0
+        except (Py4JJavaError, ValueError):
+            number = 0
+        number = number or max((int(name[1:]) for name in self.names()), default=0)
+        while self._folder(number + 1).exists():
+            number += 1
+        return number
+
     def current(self) -> Location | None:
         """The newest finished version."""
-        folders = (self.root / name for name in reversed(self.names()))
+        folders = map(self._folder, range(self.last_number(), 0, -1))
         return next((folder for folder in folders if (folder / _MANIFEST).exists()), None)
 
     def manifest(self) -> dict | None:
@@ -59,10 +79,11 @@ class Versions:
 
     def publish(self, write: Callable[[Location], dict | None]) -> Location:
         """Let ``write`` fill a new folder, then make it current. What ``write`` returns is its manifest."""
-        number = max((int(name[1:]) for name in self.names()), default=0) + 1
-        folder = self.root / f"v{number:0{_VERSION_DIGITS}d}"
+        number = self.last_number() + 1
+        folder = self._folder(number)
         manifest = write(folder) or {}
         (folder / _MANIFEST).write_json(manifest)
+        (self.root / _LATEST).overwrite(str(number).encode())
         return folder
 
 
@@ -70,7 +91,7 @@ class StoredTable:
     """A Parquet table, optionally cut into named slices that are read and replaced on their own.
 
     A write may carry a rising ``load_no``. It becomes visible together with the rows, so that
-    ``has_load`` tells a restarted job exactly which loads are in.
+    ``has_load`` tells a restarted job exactly which loads are in. The same holds for ``notes``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -83,6 +104,10 @@ class StoredTable:
         last = self._state()["load_no"]
         return last is not None and load_no <= last
 
+    def notes(self) -> dict:
+        """What the last write recorded for the table's readers."""
+        return self._state().get("notes") or {}
+
     def folders(self, slices: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that make up the table, oldest first within each slice."""
         stored = self._state()["slices"]
@@ -105,29 +130,47 @@ class StoredTable:
         folders = self.folders(slices) if manifest else []
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
-    def replace(self, rows: DataFrame, slice_by: Column | None = None, load_no: int | None = None) -> "StoredTable":
+    def replace(
+        self, rows: DataFrame, slice_by: Column | None = None, load_no: int | None = None, notes: dict | None = None
+    ) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        return self._write(rows, slice_by, load_no, lambda old, new: new)
+        return self._write(rows, slice_by, load_no, lambda old, new: new, notes)
 
     def replace_slices(self, rows: DataFrame, slice_by: Column, load_no: int | None = None) -> "StoredTable":
         """Replace the slices in which ``rows`` has rows, and leave the files of all others alone."""
         return self._write(rows, slice_by, load_no, lambda old, new: old | new)
 
-    def append(self, rows: DataFrame, slice_by: Column | None = None, load_no: int | None = None) -> "StoredTable":
+    def append(
+        self, rows: DataFrame, slice_by: Column | None = None, load_no: int | None = None, notes: dict | None = None
+    ) -> "StoredTable":
         """Add rows. However often this is done, the table does not crumble into countless small files."""
-        crowded = [name for name, folders in self._state()["slices"].items() if len(folders) >= MAX_FOLDERS_PER_SLICE]
+        crowded = (folders for folders in self._state()["slices"].values() if len(folders) >= MAX_FOLDERS_PER_SLICE)
+        small = {folder for folders in crowded for folder in self._small_folders(folders)}
+        if small:
+            reader = self.spark.read.schema(rows.schema)
+            rows = rows.unionByName(reader.parquet(*(f"{self.path}/{folder}" for folder in small)))
 
         def extended(old: dict, new: dict) -> dict:
-            kept = {name: folders for name, folders in old.items() if name not in crowded}
+            kept = {name: [folder for folder in folders if folder not in small] for name, folders in old.items()}
             return {name: kept.get(name, []) + new.get(name, []) for name in kept | new}
 
-        return self._write(rows.unionByName(self.read(crowded)) if crowded else rows, slice_by, load_no, extended)
+        return self._write(rows, slice_by, load_no, extended, notes)
+
+    def _small_folders(self, folders: list[str]) -> list[str]:
+        """A slice's folders from the first one that is no larger than all later ones together."""
+        sizes = [(self._versions.root / folder).size() for folder in folders]
+        return folders[next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -1) :]
 
     def _state(self) -> dict:
         return self._versions.manifest() or {"slices": {}, "load_no": None}
 
     def _write(
-        self, rows: DataFrame, slice_by: Column | None, load_no: int | None, combine: Callable[[dict, dict], dict]
+        self,
+        rows: DataFrame,
+        slice_by: Column | None,
+        load_no: int | None,
+        combine: Callable[[dict, dict], dict],
+        notes: dict | None = None,
     ) -> "StoredTable":
         before = self._state()
 
@@ -136,6 +179,7 @@ class StoredTable:
                 "schema": rows.schema.jsonValue(),
                 "slices": combine(before["slices"], _write_slices(rows, slice_by, folder)),
                 "load_no": before["load_no"] if load_no is None else load_no,
+                "notes": notes,
             }
 
         self._versions.publish(write)

@@ -1,54 +1,96 @@
 """A stored table with one row per key, kept current load by load."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from vacantia.functions.expressions import exact_column
 from vacantia.sources.filesystem import Location
-from vacantia.sources.stored import MAX_FOLDERS_PER_SLICE, StoredTable
+from vacantia.sources.stored import StoredTable
 
-# Waiting loads are folded into the base once they reach this share of its bytes, or are too many.
+# Waiting loads are folded into the base once they reach this share of its bytes.
 FOLD_AT_SHARE = 0.25
 
+# An older load than these is merged again if it is given again, which changes nothing.
+REMEMBERED_LOADS = 10_000
+
+# Optional columns that readers do not see: one to order by, and one that marks a key as gone.
+REVISION, REMOVED = "_revision", "_removed"
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """Of the rows for a ``key``, which is never null, the first in ``order`` wins, or the last.
+
+    The columns in ``lowest`` and ``highest`` take their extreme over all the key's rows. The outcome does not
+    depend on how the rows are ordered, grouped or repeated.
+    """
+
+    key: Sequence[str]
+    order: Sequence[str]
+    last_wins: bool = False
+    lowest: Sequence[str] = ()
+    highest: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        own = [exact_column(name) for name in rows.columns if name not in (*self.key, *self.lowest, *self.highest)]
+        merged = rows.groupBy(*self.key).agg(
+            (F.max_by if self.last_wins else F.min_by)(F.struct(*own), F.struct(*self.order)).alias("_winner"),
+            *(F.min(name).alias(name) for name in self.lowest),
+            *(F.max(name).alias(name) for name in self.highest),
+        )
+        return merged.select("*", "_winner.*").select(*map(exact_column, rows.columns))
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED)) if REMOVED in rows.columns else rows
+
+
+def read_current(table: StoredTable, if_absent: StructType | None = None) -> DataFrame:
+    """The rows of any stored table. A ``KeyedTable`` has its waiting loads merged into the rows that they touch."""
+    stored, described = table.read(if_absent=if_absent), table.notes().get("merge")
+    if described is None:
+        return stored
+    rule, reader = MergeRule(**described), table.spark.read.schema(stored.schema)
+    base_folder, *waiting_folders = table.folders()
+    rows = reader.parquet(base_folder)
+    if waiting_folders:
+        changes = reader.parquet(*waiting_folders)
+        keys = changes.select(rule.key)
+        merged = rule.apply(rows.join(keys, rule.key, "left_semi").unionByName(changes))
+        rows = rows.join(keys, rule.key, "left_anti").unionByName(merged).select(*map(exact_column, stored.columns))
+    return _present(rows).drop(REVISION, REMOVED)
+
 
 class KeyedTable:
     """Upserts whose cost follows the size of the load, not of the table.
 
-    ``merge`` reduces rows to one per ``key``, which is never null. It must not depend on how the rows
-    are ordered, grouped or repeated, as holds for "first wins", "latest wins", minimum and maximum.
-    A load can then wait beside the base table, and merging it twice changes nothing. The base is
-    rewritten only when enough loads wait.
+    A load waits beside the base table, which is rewritten only when enough bytes wait. The rule is recorded
+    with the table, so that every reader applies it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, rule: MergeRule):
         self._table = StoredTable(spark, path)
-        self._key = key
-        self._merge = merge
+        self._rule = rule
 
-    def has_load(self, load_no: int) -> bool:
-        return self._table.has_load(load_no)
+    def has_load(self, identity: str) -> bool:
+        return identity in self._table.notes().get("loads", [])
 
-    def upsert(self, load: DataFrame, load_no: int | None = None) -> None:
-        """Merge a load into the table. It becomes visible whole or not at all."""
+    def upsert(self, load: DataFrame, identity: str | None = None) -> None:
+        """Merge a load into the table. It becomes visible whole or not at all, together with its ``identity``."""
+        loads = self._table.notes().get("loads", []) + ([identity] if identity else [])
+        notes = {"merge": asdict(self._rule), "loads": loads[-REMEMBERED_LOADS:]}
         if self._is_due_for_folding():
-            self._table.replace(self._merge(self._table.read().unionByName(load)), load_no=load_no)
+            self._table.replace(_present(self._rule.apply(self._table.read().unionByName(load))), notes=notes)
         else:
-            self._table.append(self._merge(load), load_no=load_no)
-
-    def read(self) -> DataFrame:
-        """The base with the waiting loads applied. Only the base rows that they touch are merged."""
-        stored = self._table.read()
-        base_folder, *waiting_folders = self._table.folders()
-        reader = self._table.spark.read.schema(stored.schema)
-        base = reader.parquet(base_folder)
-        if not waiting_folders:
-            return base
-        changes = reader.parquet(*waiting_folders)
-        keys = changes.select(self._key)
-        merged = self._merge(base.join(keys, self._key, "left_semi").unionByName(changes))
-        return base.join(keys, self._key, "left_anti").unionByName(merged).select(stored.columns)
+            self._table.append(self._rule.apply(load), notes=notes)
+
+    def read(self, if_absent: StructType | None = None) -> DataFrame:
+        return read_current(self._table, if_absent)
 
     def _is_due_for_folding(self) -> bool:
         sizes = [Location(self._table.spark, folder).size() for folder in self._table.folders()]
-        waiting = sizes[1:]
-        return bool(waiting) and (sum(waiting) >= FOLD_AT_SHARE * sizes[0] or len(sizes) >= MAX_FOLDERS_PER_SLICE)
+        return len(sizes) > 1 and sum(sizes[1:]) >= FOLD_AT_SHARE * sizes[0]

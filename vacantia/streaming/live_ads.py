@@ -1,38 +1,54 @@
 """A de-duplicated table of fresh live ads that follows landing search pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacantia.operators import live_feed
-from vacantia.operators.merging import first_per_job, first_per_vacancy
+from vacantia.operators.merging import VACANCY, first_per_job, without_repeats
 from vacantia.session import run_together
 from vacantia.sources import schemas
-from vacantia.sources.upserts import KeyedTable
-from vacantia.streaming.base import LandingStream
+from vacantia.sources.upserts import REMOVED, REVISION, KeyedTable, MergeRule
+from vacantia.streaming.base import LandingStream, cached, seen_before
 
 
 class LiveAds(LandingStream):
     """The first fresh ad per job id and, of those, the first per vacancy, in whatever order pages land.
 
-    Every job id's first ad stays stored, also while an earlier ad for the same vacancy hides it: a late
-    page can replace that earlier ad with one for another vacancy, and the hidden ad must then show.
+    ``live_ads`` is that table. Beside it, ``first_ads`` keeps every job id's first ad, also while an earlier ad
+    for the same vacancy hides it: a late page can replace that earlier ad with one for another vacancy, and the
+    hidden ad must then show.
     """
 
     schema = schemas.API_PAGES
 
     def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str):
         super().__init__(spark, landing_dir, output_dir)
-        self._ads = KeyedTable(spark, f"{output_dir}/live_ads", "job_id", first_per_job)
-        self._unreadable = KeyedTable(spark, f"{output_dir}/unreadable_pages", "page_id", DataFrame.distinct)
+        self._ads = KeyedTable(spark, f"{output_dir}/live_ads", MergeRule(VACANCY, [REVISION], last_wins=True))
+        self._first_ads = KeyedTable(spark, f"{output_dir}/first_ads", MergeRule(["job_id"], ["page_id", "item_no"]))
+        self._unreadable = KeyedTable(spark, f"{output_dir}/unreadable_pages", MergeRule(["page_id"], ["reason"]))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        """Both upserts keep the first row per key, so a repeated batch changes nothing."""
-        fresh = live_feed.normalize_ads(live_feed.without_stale_ads(live_feed.flatten_pages(batch)))
-        unreadable = live_feed.unreadable_pages(batch)
-        run_together(self.spark, lambda: self._ads.upsert(fresh), lambda: self._unreadable.upsert(unreadable))
+        """The vacancies are written first: until the first ads are recorded too, a retry finds the same changes."""
+        with cached(live_feed.open_pages(batch)) as pages:
+            ads = live_feed.normalize_ads(live_feed.without_stale_ads(live_feed.flatten_pages(pages)))
+            with cached(first_per_job(ads)) as fresh:
+                self._ads.upsert(self._changed_vacancies(fresh).withColumn(REVISION, F.lit(batch_no).cast("long")))
+                run_together(
+                    self.spark,
+                    lambda: self._first_ads.upsert(fresh),
+                    lambda: self._unreadable.upsert(live_feed.unreadable_pages(pages)),
+                )
 
     def read(self) -> DataFrame:
-        return first_per_vacancy(self._ads.read())
+        return self._ads.read()
 
     def unreadable_pages(self) -> DataFrame:
         """The pages that were set aside so far, with the reason."""
         return self._unreadable.read()
+
+    def _changed_vacancies(self, fresh: DataFrame) -> DataFrame:
+        """The first ad of each vacancy that one of the fresh job ids has or had, or the mark that it has none left."""
+        earlier = self._first_ads.read(if_absent=fresh.schema)
+        touched = seen_before(earlier, fresh, "job_id").unionByName(fresh).select(VACANCY).distinct()
+        winners = without_repeats(earlier.join(touched, VACANCY, "left_semi").unionByName(fresh))
+        return touched.join(winners, VACANCY, "left").select(*fresh.columns, F.isnull("job_id").alias(REMOVED))
