@@ -10,18 +10,22 @@ from vacantia.sources.scratch import materialize
 SHARED_SKILLS_SHOWN = 8
 
 _PAIR = ["role_a", "role_b"]
+_ROLE_BLOCKS = 32
 
 
 def _products(counts: DataFrame) -> DataFrame:
     """One row per pair of roles and skill that both mention, with the ``product`` of their mentions.
 
     Every role also lists the length of its vector under a null skill. That row gives a pair its
-    divisor, and keeps the pairs that share no skill.
+    divisor, and keeps the pairs that share no skill. Roles are paired block by block, so that many tasks
+    share the pairs of a skill that every role has.
     """
     lengths = counts.groupBy("role").agg(F.sqrt(F.sum(F.pow("mentions", 2))).alias("mentions"))
     entries = counts.unionByName(lengths, allowMissingColumns=True)
     paired = F.col("a.skill").eqNullSafe(F.col("b.skill")) & (F.col("a.role") < F.col("b.role"))
-    shared = entries.alias("a").join(entries.alias("b"), paired)
+    in_own_block = entries.withColumn("block", F.pmod(F.hash("role"), _ROLE_BLOCKS)).alias("a")
+    in_all_blocks = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_ROLE_BLOCKS - 1)))).alias("b")
+    shared = in_own_block.join(in_all_blocks, paired & (F.col("a.block") == F.col("b.block")))
     return shared.selectExpr("a.role AS role_a", "b.role AS role_b", "a.skill", "a.mentions * b.mentions AS product")
 
 
@@ -36,10 +40,10 @@ def role_similarity(postings: DataFrame, shown: int = SHARED_SKILLS_SHOWN) -> Da
 
     is_length, product = F.col("skill").isNull(), F.col("product")
     cosine = F.sum(F.when(is_length, 0.0).otherwise(product)) / F.sum(F.when(is_length, product))
-    cosines = products.groupBy(*_PAIR).agg(F.round(cosine, 4).alias("cosine_similarity"))
-
-    first_skills = top_per_group(products, _PAIR, [F.asc_nulls_last("skill")], shown).groupBy(*_PAIR)
-    names = first_skills.agg(F.array_join(F.sort_array(F.collect_list("skill")), " | ").alias("shared_top_skills"))
-
-    ranked = number_rows(cosines.join(names, _PAIR), [F.desc("cosine_similarity"), *_PAIR], "rank_no")
+    placed = top_per_group(products, _PAIR, [F.asc_nulls_last("skill")], None, "place")
+    first_skills = F.sort_array(F.collect_list(F.when(F.col("place") <= shown, F.col("skill"))))
+    pairs = placed.groupBy(*_PAIR).agg(
+        F.round(cosine, 4).alias("cosine_similarity"), F.array_join(first_skills, " | ").alias("shared_top_skills")
+    )
+    ranked = number_rows(pairs, [F.desc("cosine_similarity"), *_PAIR], "rank_no")
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
