@@ -74,5 +74,5 @@ def test_result_does_not_depend_on_session_settings(spark, awkward_data, configu
     "name", ["skill_match_evidence", "enrich_postings", "dump_relevance_filter", "candidate_skills_canonical"]
 )
 def test_lookup_tables_beyond_the_inline_bound_are_joined(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr("vacantia.operators.lookup.MAX_INLINE_ROWS", 6)
+    monkeypatch.setattr("vacantia.operators.lookup.MAX_INLINE_BYTES", 400)
     compare(spark, name, awkward_data)

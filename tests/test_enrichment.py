@@ -102,15 +102,16 @@ def test_incomplete_taxonomies_are_refused(spark):
         occupations.assign_by_keywords(ads(spark), table(spark, schemas.OCCUPATION_TAXONOMY, ROLES).drop("core_skills"))
 
 
-def test_only_tables_within_both_bounds_are_collected(spark):
+def test_only_tables_within_the_bound_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_INLINE_BYTES", 100)
     assert lookup.collect_if_small(spark.range(2)) == [{"id": 0}, {"id": 1}]
-    assert lookup.collect_if_small(spark.range(lookup.MAX_INLINE_ROWS + 1)) is None
-    assert lookup.collect_if_small(spark.range(1).select(F.lit("x" * lookup.MAX_INLINE_ROW_BYTES))) is None
+    assert lookup.collect_if_small(spark.range(20)) is None
+    assert lookup.collect_if_small(spark.range(1).select(F.lit("x" * 100))) is None
 
 
-@pytest.mark.parametrize("inline_rows", [100, 1])
-def test_substrings_are_found_with_a_short_or_a_long_list(spark, monkeypatch, inline_rows):
-    monkeypatch.setattr(lookup, "MAX_INLINE_ROWS", inline_rows)
+@pytest.mark.parametrize("inline_bytes", [1000, 1])
+def test_substrings_are_found_with_a_short_or_a_long_list(spark, monkeypatch, inline_bytes):
+    monkeypatch.setattr(lookup, "MAX_INLINE_BYTES", inline_bytes)
     terms = table(spark, "term string", [{"term": "RAG"}, {"term": "c++ dev"}, {"term": "a\nb"}])
     kept = phrases.keep_with_substring(
         ads(spark, "Storage", "C++ Developer", "c++", "", "xa\nb"), F.col("full_text"), terms
@@ -118,9 +119,28 @@ def test_substrings_are_found_with_a_short_or_a_long_list(spark, monkeypatch, in
     assert tuples(kept, "row_no") == [(1,), (2,), (5,)]
 
 
-def test_an_endless_stop_list_is_refused(spark):
-    words = spark.range(lookup.MAX_INLINE_ROWS + 1).select(
-        F.lit("stop_words").alias("list_name"), F.hex("id").alias("term")
-    )
+def test_an_endless_stop_list_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_INLINE_BYTES", 100)
+    words = spark.range(20).select(F.lit("stop_words").alias("list_name"), F.hex("id").alias("term"))
     with pytest.raises(TooLargeError):
         phrases.stop_words_of(words)
+
+
+def test_over_a_thousand_categories_are_all_counted(spark):
+    listed = [{"canonical_skill": f"s{number}", "category": f"c{number}"} for number in range(1001)]
+    taxonomy = table(spark, schemas.SKILL_TAXONOMY, listed)
+    tagged = skills.extract_skills(ads(spark, "s7 and s1000"), taxonomy)
+    counts = dict(tuples(skills.category_counts(tagged, skills.category_features(taxonomy)), "category", "skills"))
+    assert counts == {f"c{number}": int(number in (7, 1000)) for number in range(1001)}
+
+
+def test_the_audit_compares_found_skills_with_tags(spark):
+    rows = [("sql and cpp", "SQL|sql| Cobol "), ("sql", "CPP|cobol|nan"), (None, None)]
+    named = [{"full_text": text, "skill_tags": tags} for text, tags in rows]
+    postings = table(spark, "row_no bigint, full_text string, skill_tags string", named)
+    assert tuples(skills.audit_taxonomy(postings, table(spark, schemas.SKILL_TAXONOMY, SKILLS))) == [
+        ("C", True, 0, 0, 0, None, None),
+        ("C++", True, 1, 1, 0, 0.0, 0.0),
+        ("SQL", True, 2, 1, 1, 0.5, 1.0),
+        ("cobol", False, 0, 2, 0, None, 0.0),
+    ]

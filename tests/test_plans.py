@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold on large and lopsided data."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -105,3 +106,26 @@ def test_work_on_text_needs_no_shuffle_join_or_python(spark, small_data):
     ads = normalize_ads(flatten_pages(read_table(spark, small_data, "api_pages")))
     for rows in (enrich(tidy, taxonomies(spark, small_data)), ads):
         assert not re.search(r"^\(\d+\) \w*(Exchange|Join|Python|Pandas|Arrow)", plan(rows), re.MULTILINE)
+
+
+@pytest.mark.parametrize("roles", [12, 25, 1000])
+def test_enrichment_scans_the_text_once_for_many_roles_and_long_profiles(spark, small_data, roles):
+    occupations = spark.range(0, roles, 1, 1).selectExpr(
+        "id AS role_no",
+        "'data work' AS occupation_family",
+        "concat('data role', id) AS role_label",
+        "concat('analyst|keyword', id) AS role_keywords",
+        "repeat('shared skill|', 100) AS core_skills",
+    )
+    tidy = cleaning.tidy_rows(read_table(spark, small_data, "raw_postings"))
+    explained = plan(enrich(tidy, replace(taxonomies(spark, small_data), occupations=occupations)))
+    assert explained.count("ReadSchema") == 1
+    assert not re.search(r"^\(\d+\) \w*(Exchange|Join)", explained, re.MULTILINE)
+
+
+def test_stacked_sources_are_cleaned_once_and_joined_once(spark, small_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw = read_table(spark, small_data, "raw_postings")
+    explained = plan(cleaning.clean_postings(cleaning.stack_sources(raw, [raw])))
+    assert "regexp_replace" not in explained
+    assert len(re.findall(r"^\(\d+\) \w*Join", explained, re.MULTILINE)) == 1

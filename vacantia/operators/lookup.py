@@ -15,17 +15,20 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 from vacantia.functions.expressions import constant, sql_texts
 from vacantia.sources.scratch import materialize
 
-# A table within both bounds travels inside the query plan. Any other is joined.
-MAX_INLINE_ROWS = 20_000
-MAX_INLINE_ROW_BYTES = 1_000
+# A table of at most this much JSON travels inside the query plan: about 100,000 aliases, or the profiles of
+# several thousand roles. A larger one is joined.
+MAX_INLINE_BYTES = 16 << 20
 
 
 def collect_if_small(table: DataFrame) -> list[dict] | None:
-    """The rows as dictionaries without their null fields, or None if the table exceeds the bounds."""
-    encoded = F.to_json(F.struct("*"))
-    bounded = table.select(F.when(F.octet_length(encoded) <= MAX_INLINE_ROW_BYTES, encoded))
-    rows = [row[0] for row in bounded.take(MAX_INLINE_ROWS + 1)]
-    return None if len(rows) > MAX_INLINE_ROWS or None in rows else [json.loads(row) for row in rows]
+    """The rows as dictionaries without their null fields, or None as soon as they exceed the bound."""
+    rows, size = [], 0
+    for (encoded,) in table.select(F.to_json(F.struct("*"))).toLocalIterator():
+        size += len(encoded)
+        if size > MAX_INLINE_BYTES:
+            return None
+        rows.append(json.loads(encoded))
+    return rows
 
 
 def look_up_each(rows: DataFrame, row_key: Sequence[str], keys: Column, table: DataFrame, into: str) -> DataFrame:
@@ -66,9 +69,11 @@ def _look_up_in_place(keys: Column, entries: list[dict], value_type: DataType) -
 
 
 def _look_up_by_join(rows: DataFrame, row_key: Sequence[str], keys: Column, table: DataFrame, into: str) -> DataFrame:
+    """The rows are read twice, so they are stored first. Otherwise each lookup would double all work before it."""
+    rows, keys = materialize(rows.withColumn("_keys", keys)), F.col("_keys")
     wanted = rows.select(*row_key, F.explode(F.array_distinct(keys)).alias("key"))
     values = materialize(table.groupBy("key").agg(F.collect_list("value").alias("values")))
     found = wanted.join(values, "key").groupBy(*row_key)
     found = found.agg(F.map_from_entries(F.collect_list(F.struct("key", "values"))).alias("_found"))
     in_order = F.transform(keys, lambda key: F.try_element_at("_found", key))
-    return rows.join(found, list(row_key), "left").select(*rows.columns, in_order.alias(into))
+    return rows.join(found, list(row_key), "left").select(*rows.columns, in_order.alias(into)).drop("_keys")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from vacantia.errors import TooLargeError
 from vacantia.functions.expressions import ColumnOrName, constant, first_of_each
 from vacantia.functions.text import ASCII_ALPHANUMERIC, fold_case, split_list, trim
-from vacantia.operators.lookup import look_up_each
+from vacantia.operators.lookup import collect_if_small, look_up_each
 from vacantia.operators.ordering import arrival_key
 from vacantia.operators.phrases import find_phrases, phrase_start
+from vacantia.operators.reports import skills_of
 from vacantia.operators.rows import require_columns
 
 TAXONOMY_COLUMNS = ("skill_no", "canonical_skill", "category", "aliases")
@@ -21,9 +22,6 @@ _NAME_CHARACTERS = ASCII_ALPHANUMERIC + "+#"
 # What a taxonomy export writes in place of a missing alias.
 _MISSING_ALIASES = ("nan", "none", "null")
 
-# Every category becomes a column.
-MAX_CATEGORIES = 1000
-
 
 def check_skill_taxonomy(taxonomy: DataFrame) -> None:
     require_columns(taxonomy, TAXONOMY_COLUMNS, "the skill taxonomy")
@@ -79,9 +77,10 @@ def match_evidence(ads: DataFrame, taxonomy: DataFrame, text: str) -> DataFrame:
 def category_features(taxonomy: DataFrame) -> dict[str, str]:
     """Each category of the taxonomy with the name of its feature column."""
     check_skill_taxonomy(taxonomy)
-    categories = [row[0] for row in taxonomy.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)]
-    if len(categories) > MAX_CATEGORIES:
-        raise TooLargeError(f"the skill taxonomy has more than {MAX_CATEGORIES} categories")
+    listed = collect_if_small(taxonomy.select("category").dropna().distinct())
+    if listed is None:
+        raise TooLargeError("the skill taxonomy has too many categories to count each of them for every ad")
+    categories = [row["category"] for row in listed]
     return {name: "skillcat_" + re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") for name in sorted(categories)}
 
 
@@ -104,6 +103,42 @@ def with_category_columns(tagged: DataFrame, features: dict[str, str]) -> DataFr
     return tagged.withColumns(columns) if columns else tagged
 
 
+def audit_taxonomy(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Hold the skills found in ``full_text`` against those that advertisers ticked in ``skill_tags``.
+
+    One row per skill of the taxonomy, unused ones too, and per tag, in lower case, that is none of its aliases.
+    Counts the postings in which it is found, tagged and both. A low ``precision_score`` points to an alias that
+    matches too much, a low ``recall_score`` to a missing one.
+    """
+    spellings = _aliases(taxonomy).select(F.lower("alias").alias("key"), F.col("skill").alias("value"))
+    tags = F.array_distinct(F.transform(skills_of(postings), lambda tag: F.lower(tag)))
+    matched = _with_matches(postings.withColumn("_tags", tags), taxonomy, "full_text")
+    rows = look_up_each(matched, arrival_key(postings), F.col("_tags"), spellings, "_meanings").select(
+        F.col("_matches.skill").alias("found"),
+        F.flatten(F.array_compact("_meanings")).alias("tagged"),
+        F.array_compact(F.zip_with("_tags", "_meanings", lambda tag, hits: F.when(hits.isNull(), tag))).alias("other"),
+    )
+
+    def sighting(skill: Column, known: bool, found: Column | bool, tagged: Column | bool) -> Column:
+        fields = {"skill": skill, "in_taxonomy": known, "found": found, "tagged": tagged}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    def of_skill(skill: Column) -> Column:
+        return sighting(skill, True, F.array_contains("found", skill), F.array_contains("tagged", skill))
+
+    of_tags = F.transform("other", lambda tag: sighting(tag, False, False, True))
+    seen = rows.select(F.inline(F.concat(F.transform(F.array_union("found", "tagged"), of_skill), of_tags)))
+    listed = taxonomy.select(F.inline(F.array(sighting(F.col("canonical_skill"), True, False, False))))
+    found, tagged, both = F.count_if("found"), F.count_if("tagged"), F.count_if(F.col("found") & F.col("tagged"))
+    return seen.union(listed).groupBy("skill", "in_taxonomy").agg(
+        found.alias("found_postings"),
+        tagged.alias("tagged_postings"),
+        both.alias("both_postings"),
+        F.try_divide(both, found).alias("precision_score"),
+        F.try_divide(both, tagged).alias("recall_score"),
+    )
+
+
 def _token(spelling: ColumnOrName) -> Column:
     return F.lower(F.regexp_replace(spelling, r"[^\p{L}\p{N}]+", ""))
 

@@ -49,6 +49,12 @@ def skill_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("row_no", "skill_count", *sorted(set(features.values())))
 
 
+def skill_taxonomy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the skills found in the stored postings compare with their tags, and the tags that the taxonomy lacks."""
+    postings = cleaning.clean_texts(read_spread(spark, data_dir, "postings"))
+    return skills.audit_taxonomy(postings, read_table(spark, data_dir, "skill_taxonomy"))
+
+
 def occupation_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows with a role keyword, each with the role that has most of them."""
     taxonomy = read_table(spark, data_dir, "occupation_taxonomy")
