@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, input_rows, postings, table, tuples, write_table
-from vacantia.errors import MissingInputError
+from vacantia.errors import MissingInputError, NoUsableRowsError
 from vacantia.models import features, roles, salary, splits
 from vacantia.models.registry import SavedModel
 from vacantia.plans import modelling
@@ -88,6 +88,7 @@ def test_the_classifier_is_close_to_the_exact_fit(spark, data):
     assert accuracy >= exact_accuracy - 0.03
 
 
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "medium_data"], indirect=True)
 def test_the_salary_model_is_close_to_the_exact_fit(spark, data):
     rows = with_postings(queries.salary_model(spark, data), data)
     train, held_out = (rows.split_name == name for name in ("train", "test"))
@@ -210,3 +211,21 @@ def test_scoring_without_a_model_says_so(spark, small_data, tmp_path):
     for score in (modelling.score_roles, modelling.score_salaries):
         with pytest.raises(MissingInputError, match="no saved model"):
             score(spark, table_path(small_data, "score_requests"), str(tmp_path), str(tmp_path))
+
+
+def test_a_model_without_examples_fails_the_training_and_stops_scoring(spark, trained, tmp_path):
+    model_dir = str(tmp_path / "models")
+    SavedModel(spark, model_dir, salary.NAME).save(SavedModel(spark, trained[0], salary.NAME).load(), {})
+    assert tuples(modelling.model_readiness(spark, model_dir)) == [(roles.NAME, False), (salary.NAME, True)]
+    with pytest.raises(NoUsableRowsError, match=salary.NAME):
+        modelling.train_models(spark, write_table(tmp_path, "postings", [{"job_id": "A"}]), None, model_dir)
+    assert not SavedModel(spark, model_dir, salary.NAME).is_ready()
+    with pytest.raises(MissingInputError):
+        SavedModel(spark, model_dir, salary.NAME).load()
+
+
+def test_each_of_very_many_locations_gets_an_indicator(spark):
+    rows = spark.range(300_000).select(F.hex("id").alias("location"))
+    labelling, indexing = features.indicator_stages(rows, ["location"], "indicators")
+    vector = indexing.transform(labelling.transform(rows)).first().indicators
+    assert (vector.size, vector.numNonzeros()) == (300_000, 1)

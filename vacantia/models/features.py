@@ -8,18 +8,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.errors import TooLargeError
 from vacantia.functions.expressions import constant
 from vacantia.functions.terms import terms_sql, words
 from vacantia.functions.text import join_fields
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import empty_table
 
-MAX_INDICATORS = 1 << 18
+# No vector is longer, so a vocabulary of this size leaves out nothing.
+_ALL_VALUES = 2**31 - 1
 
 # An optimiser runs one job per step, so a task should hold enough rows to outweigh its start.
 _MIN_ROWS_PER_TASK = 8000
@@ -89,11 +89,8 @@ def indicator_stages(rows: DataFrame, columns: Sequence[str], into: str) -> list
     """
     labels = ", ".join(f"concat_ws('=', '{column}', {column})" for column in columns)
     labelling = SQLTransformer(statement=f"SELECT *, array({labels}) AS _labels FROM __THIS__")
-    seen = labelling.transform(rows).select(F.explode("_labels")).distinct().take(MAX_INDICATORS + 1)
-    if len(seen) > MAX_INDICATORS:
-        raise TooLargeError(f"{', '.join(columns)} have more than {MAX_INDICATORS} values between them")
-    known = sorted(row[0] for row in seen)
-    return [labelling, CountVectorizerModel.from_vocabulary(known, inputCol="_labels", outputCol=into)]
+    indexing = CountVectorizer(inputCol="_labels", outputCol=into, vocabSize=_ALL_VALUES)
+    return [labelling, indexing.fit(labelling.transform(rows))]
 
 
 def training_vectors(stages: list[Transformer], counted: DataFrame, row_count: int) -> DataFrame:

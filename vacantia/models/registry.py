@@ -38,12 +38,20 @@ class SavedModel:
         self._versions.publish(write)
         return record
 
-    def load(self) -> PipelineModel:
-        """The current model. Raises MissingInputError if none was saved."""
+    def retire(self, reason: str) -> None:
+        """Record a run that gave no model, so that an earlier model stops scoring."""
+        self._versions.publish(lambda folder: (folder / _RECORD).write_json({"retired": reason}))
+
+    def is_ready(self) -> bool:
+        """Whether the newest finished run saved a model to score with."""
         folder = self._versions.current()
-        if folder is None:
+        return folder is not None and (folder / _PIPELINE).exists()
+
+    def load(self) -> PipelineModel:
+        """The current model. Raises MissingInputError if none was saved, or if it was retired."""
+        if not self.is_ready():
             raise MissingInputError(f"no saved model at {self._versions.root.path}; train the models first")
-        return PipelineModel.load((folder / _PIPELINE).path)
+        return PipelineModel.load((self._versions.current() / _PIPELINE).path)
 
     def metrics(self) -> dict:
         """The test metrics of the current model; empty if none were saved."""

@@ -19,6 +19,8 @@ TERMS = 6000
 PENALTY = 0.5
 MAX_ITERATIONS = 2000
 TOLERANCE = 1e-4
+
+# The optimiser keeps some twenty copies of the roles x terms coefficients in one process: 2 GB for this many.
 MAX_ROLES = 2000
 
 PARAMETERS = {
@@ -42,18 +44,18 @@ def examples(postings: DataFrame) -> DataFrame:
     return splits.stratified_split(features.with_model_text(postings).select("row_no", "role_label", "model_text"))
 
 
-def _fit(counted: features.CountedTexts) -> PipelineModel:
+def _fit(counted: features.CountedTexts, max_roles: int) -> PipelineModel:
     """Rows are weighted so that every role counts alike.
 
     The fit minimises their summed log loss plus ``PENALTY`` times the squared coefficients. Spark
     averages the loss and halves the penalty, hence the factor.
     """
     rows = splits.training_rows(counted.rows)
-    sizes = dict(sorted(rows.groupBy("role_label").count().take(MAX_ROLES + 1)))
+    sizes = dict(sorted(rows.groupBy("role_label").count().take(max_roles + 1)))
     if not sizes:
         raise NoUsableRowsError("no posting has a role to learn from")
-    if len(sizes) > MAX_ROLES:
-        raise TooLargeError(f"the postings have more than {MAX_ROLES} roles")
+    if len(sizes) > max_roles:
+        raise TooLargeError(f"the postings have more than {max_roles} roles")
 
     total = sum(sizes.values())
     label = F.array_position(constant(list(sizes), "array<string>"), F.col("role_label")) - 1
@@ -73,16 +75,16 @@ def _fit(counted: features.CountedTexts) -> PipelineModel:
     return PipelineModel([*counted.stages, *weighting, fitted, naming])
 
 
-def train(split: DataFrame, stop_words: Sequence[str]) -> PipelineModel:
+def train(split: DataFrame, stop_words: Sequence[str], max_roles: int = MAX_ROLES) -> PipelineModel:
     """Learn vocabulary and coefficients from the training rows alone."""
     rows = splits.training_rows(split)
-    return _fit(features.count_terms(rows, rows, stop_words, TERMS))
+    return _fit(features.count_terms(rows, rows, stop_words, TERMS), max_roles)
 
 
-def train_and_predict(split: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def train_and_predict(split: DataFrame, stop_words: Sequence[str], max_roles: int = MAX_ROLES) -> DataFrame:
     """``predict`` for training and test rows with a newly trained model. Each text is counted once."""
     counted = features.count_terms(split, splits.training_rows(split), stop_words, TERMS)
-    return predict(_fit(counted), counted.rows)
+    return predict(_fit(counted, max_roles), counted.rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from vacantia.operators.phrases import stop_words_of
 from vacantia.session import run_together
 from vacantia.sources import schemas
 from vacantia.sources.files import read_input
+from vacantia.sources.scratch import scratch_scope
 from vacantia.sources.stored import literal_table, store
 from vacantia.sources.tables import spread
 from vacantia.sources.term_lists import read_term_lists
@@ -27,6 +28,7 @@ ROLE_ANSWERS, SALARY_ANSWERS = "role_answers", "salary_answers"
 DEFAULT_SALARY_MAE = 4.54
 
 
+@scratch_scope()
 def train_and_save(kind: ModuleType, postings: DataFrame, stop_words: Sequence[str], model_dir: str) -> dict:
     """Train the model of ``kind``, ``roles`` or ``salary``, save it, and measure it as loaded back."""
     split = kind.examples(postings)
@@ -37,13 +39,17 @@ def train_and_save(kind: ModuleType, postings: DataFrame, stop_words: Sequence[s
 
 
 def train_both(postings: DataFrame, stop_words: Sequence[str], model_dir: str) -> dict[str, dict]:
-    """Train both models side by side and return the metrics of each. One without examples is skipped."""
+    """Train both models side by side and return the metrics of each.
+
+    One without examples is skipped and has no metrics. Its earlier version is retired, not left to score.
+    """
 
     def metrics_of(kind: ModuleType) -> dict:
         try:
             return train_and_save(kind, postings, stop_words, model_dir)["metrics"]
         except NoUsableRowsError as error:
             log.warning("skipping %s: %s", kind.NAME, error)
+            SavedModel(postings.sparkSession, model_dir, kind.NAME).retire(str(error))
             return {}
 
     metrics = run_together(postings.sparkSession, partial(metrics_of, roles), partial(metrics_of, salary))
@@ -51,14 +57,25 @@ def train_both(postings: DataFrame, stop_words: Sequence[str], model_dir: str) -
 
 
 def train_models(spark: SparkSession, postings_path: str, term_lists_path: str | None, model_dir: str) -> DataFrame:
-    """Train and save both models, and return one row per model and test metric."""
+    """Train and save both models, and return one row per model and test metric.
+
+    Raises NoUsableRowsError if either model has nothing to learn from.
+    """
     postings = as_tagged_postings(spread(read_input(spark, postings_path, schemas.POSTINGS)))
     stop_words = stop_words_of(read_term_lists(spark, term_lists_path))
     measured = train_both(postings, stop_words, model_dir)
+    if skipped := [model for model, metrics in measured.items() if not metrics]:
+        raise NoUsableRowsError(f"{postings_path} has no examples for: {', '.join(skipped)}")
     rows = [(model, *metric) for model, metrics in measured.items() for metric in metrics.items()]
     return literal_table(spark, "model string, metric string, metric_value double", rows)
 
 
+def model_readiness(spark: SparkSession, model_dir: str) -> DataFrame:
+    """One row per ``model`` that says whether it is ``ready`` to score."""
+    rows = [(name, SavedModel(spark, model_dir, name).is_ready()) for name in (roles.NAME, salary.NAME)]
+    return literal_table(spark, "model string, ready boolean", rows)
+
+
 def score_roles(spark: SparkSession, requests_path: str, model_dir: str, output_dir: str) -> DataFrame:
     """Answer all role requests with the saved classifier, and write the answers."""
     model = SavedModel(spark, model_dir, roles.NAME).load()
