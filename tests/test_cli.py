@@ -75,3 +75,9 @@ def test_bad_input_gives_a_message_and_a_status(run, caplog):
     assert "no input at" in caplog.text
     with pytest.raises(SystemExit):
         run("report --postings {data}/postings.parquet --forecast-periods 0 --output {out}")
+
+
+def test_the_explorer_shows_the_chosen_columns_and_rows(spark, tmp_path, run, capsys):
+    assert run("explore --postings {data}/postings.parquet --columns job_id row_no --page-rows 3 --output {out}") == 0
+    assert sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) == 1 + 3
+    assert read_input(spark, str(tmp_path / "exported_postings")).columns == ["job_id", "row_no"]

@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from vacantia.errors import JobError
 from vacantia.operators import advice, forecasts, merging, scopes
 from vacantia.operators.enrichment import as_tagged_postings
-from vacantia.plans import dashboard, feeds, incremental, market, modelling, refresh
+from vacantia.plans import dashboard, exports, feeds, incremental, market, modelling, refresh
 from vacantia.session import build_session, size_shuffles
 from vacantia.sources import schemas
 from vacantia.sources.files import export_csv, read_input, read_pages
 from vacantia.sources.filesystem import Location
-from vacantia.sources.stored import store
+from vacantia.sources.stored import literal_table, store
 from vacantia.streaming.demand import MonthlyRoleDemand, MonthlySkillDemand
 from vacantia.streaming.live_ads import LiveAds
 from vacantia.streaming.role_answers import RoleAnswers
 
 log = logging.getLogger(__name__)
 
+_SHOWN_ROWS = 20
 _STREAMS = {"live-ads": LiveAds, "role-demand": MonthlyRoleDemand, "skill-demand": MonthlySkillDemand}
 
 
@@ -58,6 +59,7 @@ _OPTIONS = {
     "board": {"help": "the job board's export"},
     "pages": {"help": "landed search pages"},
     "as-of": {"type": date.fromisoformat, "help": "the day on which the feed was taken, yyyy-mm-dd"},
+    "reports": {"help": "the output folder of analyse, report or refresh"},
     "models": {"help": "the model folder"},
     "landing": {"help": "the folder in which Parquet files land"},
     "every": {"default": None, "help": "keep running and take a batch this often, such as '1 minute'"},
@@ -71,6 +73,8 @@ _OPTIONS = {
     "scope": {"default": scopes.ALL_SOURCES, "help": f"one of {', '.join(scopes.SCOPES)}"},
     "phrase": {"default": "", "help": "text that a posting must contain"},
     "where": {"nargs": "*", "default": [], "metavar": "COLUMN=VALUE", "help": "allowed values of columns"},
+    "columns": {"nargs": "*", "default": [], "help": "the columns to show and export; by default all"},
+    "page-rows": {"type": _positive, "default": _SHOWN_ROWS, "help": "matching postings to show"},
 }
 
 _TAXONOMY_OPTIONS = ("skills", "occupations", "term-lists")
@@ -155,14 +159,14 @@ def _sample(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("merge-postings", "inputs", "output")
 def _merge_postings(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge loads of raw postings into the store of clean ads. List all loads so far; known ones are skipped."""
+    """Merge loads of raw postings into the store of clean ads. Known loads are skipped."""
     loads = [read_input(spark, path, schemas.RAW_POSTINGS, ordered=False) for path in args.inputs]
     return incremental.merge_posting_loads(spark, loads, args.output)
 
 
 @_command("merge-pages", "inputs", "output")
 def _merge_pages(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge loads of search pages into the store of newest answers. List all loads so far."""
+    """Merge loads of search pages into the store of newest answers. Known loads are skipped."""
     return incremental.merge_page_loads(spark, [read_pages(spark, path) for path in args.inputs], args.output)
 
 
@@ -172,13 +176,14 @@ def _publish_views(spark: SparkSession, args: Namespace) -> DataFrame:
     return dashboard.publish_views(spark, args.postings, args.output)
 
 
-@_command("explore", "postings", "output", "where", "phrase", "scope")
+@_command("explore", "postings", "output", "where", "phrase", "scope", "columns", "page-rows")
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Filter and search postings, and export all that match as CSV."""
     facets: dict[str, list[str]] = {}
     for column, _, value in (choice.partition("=") for choice in args.where):
         facets.setdefault(column, []).append(value)
-    return dashboard.export_matches(spark, args.postings, facets, args.output, args.phrase, args.scope)
+    view = (args.phrase, args.scope, args.page_rows, args.columns)
+    return dashboard.export_matches(spark, args.postings, facets, args.output, *view)
 
 
 @_command("advise", "candidates", "postings", "skills", "term-lists", "output", "skills-per-role")
@@ -194,6 +199,12 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     return modelling.train_models(spark, args.postings, args.term_lists, args.models)
 
 
+@_command("check-models", "models")
+def _check_models(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Say which of the saved models are ready to score."""
+    return modelling.model_readiness(spark, args.models)
+
+
 @_command("score-roles", "input", "models", "output")
 def _score_roles(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer role requests with the saved classifier."""
@@ -238,6 +249,12 @@ def _to_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return table
 
 
+@_command("export-reports", "reports", "output")
+def _export_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export all current reports as CSV, and the model metrics as JSON, at fixed paths."""
+    return literal_table(spark, "exported string", zip(exports.export_reports(spark, args.reports, args.output)))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="vacantia", description="Labour-market analytics over job postings.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -263,7 +280,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     size_shuffles(spark, _input_bytes(spark, args))
     try:
-        job(spark, args).show(truncate=40)
+        job(spark, args).show(getattr(args, "page_rows", _SHOWN_ROWS), truncate=40)
     except JobError as error:
         log.error("%s", error)
         return 1

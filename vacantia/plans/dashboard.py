@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.functions.expressions import exact_column
 from vacantia.functions.salary import mid_salary
 from vacantia.operators import advice, explorer, scopes
 from vacantia.operators.enrichment import as_tagged_postings
@@ -72,14 +73,22 @@ def export_matches(
     phrase: str = "",
     scope: str = scopes.ALL_SOURCES,
     page_rows: int = PAGE_ROWS,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Export all postings that match the scope, facets and phrase as CSV, and return the first page."""
+    """Export all postings that match the scope, facets and phrase as CSV, and return the first page.
+
+    Both have the chosen ``columns``, by default all. The page also has the totals.
+    """
     postings = scopes.in_scope(read_input(spark, postings_path, schemas.POSTINGS), scope)
     matching = explorer.filter_by_facets(postings, facets).withColumn("salary_mid_lpa", mid_salary())
     if phrase:
         matching = explorer.search(matching, phrase)
-    log.info("exported the matching postings to %s", export_csv(matching, f"{output_dir}/{EXPORTED_POSTINGS}"))
-    return explorer.first_page(matching, page_rows)
+    require_columns(matching, columns, "the postings table")
+    chosen = [exact_column(name) for name in columns or matching.columns]
+    exported = export_csv(matching.select(chosen), f"{output_dir}/{EXPORTED_POSTINGS}")
+    log.info("exported the matching postings to %s", exported)
+    page = explorer.first_page(matching, page_rows)
+    return page.select(*chosen, *page.columns[len(matching.columns) :])
 
 
 def plan_learning(

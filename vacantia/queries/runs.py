@@ -1,11 +1,13 @@
-"""The two jobs that produce everything."""
+"""The jobs that produce or export everything."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacantia.plans import market, refresh
+from vacantia.operators.quality import profile_columns
+from vacantia.plans import exports, market, refresh
 from vacantia.queries.folder import feed_paths, taxonomy_paths
 from vacantia.sources.scratch import scratch_path
-from vacantia.sources.tables import table_path
+from vacantia.sources.stored import store
+from vacantia.sources.tables import read_spread, table_path
 
 
 def market_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +20,12 @@ def refresh_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the feeds, cut the working set and analyse it, and give the rows in and out of each stage."""
     base, output_dir = table_path(data_dir, "raw_postings"), scratch_path(spark, "refresh")
     return refresh.refresh_all(spark, feed_paths(data_dir), base, taxonomy_paths(data_dir), output_dir)
+
+
+def all_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all reports of the stored postings, export them as CSV, and give the control totals of the export."""
+    reports_dir, export_dir = scratch_path(spark, "reports"), scratch_path(spark, "export")
+    postings = store(read_spread(spark, data_dir, "postings"), f"{reports_dir}/{market.PROCESSED_POSTINGS}")
+    market.write_reports(postings, reports_dir)
+    store(profile_columns(postings), f"{reports_dir}/{market.QUALITY_REPORT}")
+    return exports.export_totals(spark, reports_dir, export_dir, exports.export_reports(spark, reports_dir, export_dir))
