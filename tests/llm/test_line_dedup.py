@@ -50,7 +50,7 @@ def test_runs_are_compacted_reopened_and_safe_to_replay(spark, tmp_path):
     batch = table(spark, "doc_id bigint, high bigint, low bigint", [{"high": 1, "low": 2}])
     seen = SeenLines(spark, str(tmp_path / "seen lines"))
     plan = seen.unseen(batch)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
+    assert "SortMergeJoin" in plan and "isnull(earlier" in plan and "Bucketed: true" in plan
 
 
 def test_the_query_matches_sql_and_runs_no_python(spark, medium_data):

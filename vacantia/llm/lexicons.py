@@ -113,7 +113,7 @@ def _candidates(docs: DataFrame, labels: DataFrame) -> pa.Array:
     strength = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / documents) + z**2 / 4)) / (documents + z**2)
     base_rate = labels.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0
     strong = totals.where((toxic >= _MIN_DOCUMENTS) & (strength >= base_rate + _MIN_LIFT * (1 - base_rate)))
-    strongest = strong.orderBy(strength.desc(), F.length("term").desc(), "term").limit(MAX_CANDIDATES)
+    strongest = strong.orderBy(strength.desc(), "term").limit(MAX_CANDIDATES)
     return strongest.toArrow()["term"].combine_chunks()
 
 
