@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import with_clashes
 from tests.support import dicts, input_rows, table, tuples
-from vacantia.llm.chat import ChatTemplate, maximal_conversations, render_conversations
+from vacantia.llm.chat import TURNS_PER_PART, ChatTemplate, maximal_conversations, render_conversations
 from vacantia.llm.queries import SCHEMAS, chat_transcripts
 
 PLAIN = ChatTemplate("[[", ":", "]]", " ")
@@ -19,7 +22,8 @@ def answers(row: dict) -> list[str]:
     return [row["text"][span["start"] : span["end"]] for span in row["assistant_spans"]]
 
 
-def test_only_conversations_that_begin_no_other_stay(spark):
+@pytest.mark.parametrize("turns_per_part", [1, 3, TURNS_PER_PART])
+def test_only_conversations_that_begin_no_other_stay(spark, turns_per_part):
     draw = random.Random(2)
     choices = [("user", "a"), ("user", "b"), ("assistant", "a")]
     logs = {number: (("system", "hi"), *draw.choices(choices, k=draw.randint(0, 5))) for number in range(300)}
@@ -28,7 +32,7 @@ def test_only_conversations_that_begin_no_other_stay(spark):
     copies = Counter(logs.values())
     maximal = [log for log in copies if not any(other != log and other[: len(log)] == log for other in copies)]
     expected = sorted((min(number for number in logs if logs[number] == log), copies[log]) for log in maximal)
-    assert tuples(maximal_conversations(turns(spark, rows))) == expected
+    assert tuples(maximal_conversations(turns(spark, rows), turns_per_part)) == expected
 
 
 def test_nulls_ties_repeats_markers_and_clashing_columns(spark):
@@ -52,6 +56,20 @@ def test_a_very_long_conversation_continues_in_parts(spark):
     ]
 
 
+@pytest.mark.parametrize("turn", ["id", "CAST(NULL AS bigint)"])
+def test_tasks_share_a_conversation_that_fills_the_table(spark, configure, turn):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = spark.range(30_000).selectExpr("7L AS conv_id", f"{turn} AS turn", "'user' AS role", "string(id) AS text")
+    logs = log.union(log).union(log.withColumn("conv_id", F.lit(8)))
+    found = dicts(render_conversations(logs, PLAIN, turns_per_part=100).withColumn("task", F.spark_partition_id()))
+    found.sort(key=lambda row: row["part_no"])
+    described = [(row["conv_id"], row["part_no"], row["n_turns"], row["n_copies"]) for row in found]
+    assert described == [(7, part_no, 100, 2) for part_no in range(300)]
+    pieces, expected = "".join(row["text"] for row in found).split(), [f"[[user:{at}]]" for at in range(30_000)]
+    assert pieces == expected if turn == "id" else sorted(pieces) == sorted(expected)
+    assert max(Counter(row["task"] for row in found).values()) < len(found) / 4
+
+
 def test_no_turns(spark):
     assert dicts(render_conversations(turns(spark, []))) == []
 

@@ -4,20 +4,25 @@ Services often log the whole history again after every turn, so one conversation
 snapshots. A rolling hash of each prefix of turns shows which conversations only begin a longer one.
 
 Only built-in functions are used. The collapse moves hashes, which are made distinct before they are joined, so
-a common opening turn or a much copied conversation is no hot key. The text is shuffled once, to be rendered.
+a common opening turn or a much copied conversation is no hot key. A long conversation is cut into parts that
+are hashed and rendered by different tasks; only one hash per part meets the others. The text is shuffled once,
+to be rendered, and once more only if the turns of long conversations are too many for Spark to broadcast.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacantia.functions.expressions import let
+from vacantia.operators.ordering import number_rows
 from vacantia.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
 
 _ROLES = ("system", "user", "assistant", "tool")
-_HASH = ("high", "low")
+_HASH = ["high", "low"]
+_PART = ["conv_id", "part_no"]
 
 
 @dataclass(frozen=True)
@@ -38,43 +43,106 @@ class ChatTemplate:
 
 
 def _turns(conversations: DataFrame) -> DataFrame:
+    """Each turn with its ``order``, which sorts a conversation and is equal only for repeats of a turn."""
     role = F.coalesce(F.nullif(F.lower(F.trim("role")), F.lit("")), F.lit("unknown")).alias("role")
-    turns = conversations.where(F.isnotnull("conv_id"))
-    return turns.select("conv_id", "turn", role, F.coalesce("text", F.lit("")).alias("text")).withColumns(
-        {
-            "role_no": F.nullif(F.array_position(F.lit(list(_ROLES)), F.col("role")), F.lit(0)),
-            "high": F.xxhash64("role", "text"),
-            "low": F.xxhash64(F.lit(1), "role", "text"),
-        }
+    role_no = F.nullif(F.array_position(F.lit(list(_ROLES)), F.col("role")), F.lit(0))
+    order = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        F.coalesce(role_no, F.lit(len(_ROLES) + 1)).alias("role_no"),
+        F.xxhash64("role", "text").alias("high"),
+        F.xxhash64(F.lit(1), "role", "text").alias("low"),
     )
+    turns = conversations.where(F.isnotnull("conv_id"))
+    filled = turns.select("conv_id", "turn", role, F.coalesce("text", F.lit("")).alias("text"))
+    return filled.select("conv_id", order.alias("order"), "role", "text")
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("role_no"), *_HASH)
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part_no``. Only long conversations are sorted for it, in ranges that many tasks share."""
+    if turns_per_part < 1:
+        raise ValueError("a part holds at least one turn")
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    identity = ["conv_id", "order"]
+    numbered = number_rows(turns.join(long, "conv_id").select(identity).distinct(), identity, "number")
+    origins = materialize(numbered.groupBy("conv_id").agg(F.min("number").alias("origin")))
+    part_no = F.call_function("div", F.col("number") - F.col("origin"), F.lit(turns_per_part)).cast("int")
+    later = numbered.join(origins, "conv_id").select(*identity, part_no.alias("part_no")).where(F.col("part_no") > 0)
+    return turns.join(materialize(later), identity, "left").fillna({"part_no": 0})
 
 
-def _so_far() -> WindowSpec:
-    return _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """For every turn, a 128-bit hash of its conversation up to there, and whether it ``ends_part`` or the ``whole``.
 
+    A prefix's hash is the one before it, XOR a hash of the new turn together with its position. Each part
+    therefore rolls its own turns, and then takes over what the parts before it came to.
+    """
+    in_part = Window.partitionBy(_PART).orderBy("order")
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.col("part_no").cast("bigint") * turns_per_part + F.row_number().over(in_part)
+    placed = turns.select(*_PART, "order").distinct().withColumn("position", position)
+    rolled = placed.select(
+        *_PART,
+        *(F.bit_xor(F.xxhash64("position", f"order.{half}")).over(so_far).alias(half) for half in _HASH),
+        F.lead("position").over(in_part).isNull().alias("ends_part"),
+        (F.col("position") >= turns_per_part).alias("in_long"),
+    )
+    rolled = materialize(rolled)
+
+    parts = Window.partitionBy("conv_id").orderBy("part_no")
+    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
+    carried = rolled.where(F.col("ends_part") & F.col("in_long")).select(
+        *_PART,
+        *(F.bit_xor(half).over(earlier).alias(f"earlier_{half}") for half in _HASH),
+        F.lead("part_no").over(parts).alias("next_part"),
+    )
+    return rolled.join(materialize(carried), _PART, "left").select(
+        *_PART,
+        *(F.col(half).bitwiseXOR(F.zeroifnull(f"earlier_{half}")).alias(half) for half in _HASH),
+        "ends_part",
+        (F.col("ends_part") & F.isnull("next_part")).alias("whole"),
+    )
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For every turn, a 128-bit hash of its conversation up to there, and whether that is the ``whole`` of it.
 
-    A prefix's hash is the one before it, XOR a hash of the new turn together with its position.
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    equal = prefixes.where("whole").groupBy(_HASH)
+    wholes = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.where(~F.col("whole")).select(_HASH).distinct()
+    return wholes.join(continued, _HASH, "left_anti").drop(*_HASH)
+
+
+def maximal_conversations(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The conversations that begin no longer one: the smallest ``conv_id`` of equal ones, and their ``n_copies``.
+
+    ``turns_per_part`` divides the work and does not change the result.
     """
-    placed = turns.drop("role", "text").distinct().withColumn("position", F.row_number().over(_in_order()))
-    rolled = [F.bit_xor(F.xxhash64("position", half)).over(_so_far()).alias(f"prefix_{half}") for half in _HASH]
-    return placed.select("conv_id", *rolled, F.lead("position").over(_in_order()).isNull().alias("whole"))
+    return _maximal(_prefix_hashes(_in_parts(_turns(conversations), turns_per_part), turns_per_part))
 
 
-def maximal_conversations(conversations: DataFrame) -> DataFrame:
-    """The conversations that begin no longer one: the smallest ``conv_id`` of equal ones, and their ``n_copies``."""
-    prefixes = materialize(_prefix_hashes(_turns(conversations)))
-    prefix = ["prefix_high", "prefix_low"]
-    equal = prefixes.where("whole").groupBy(prefix)
-    wholes = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where(~F.col("whole")).select(prefix).distinct()
-    return wholes.join(continued, prefix, "left_anti").drop(*prefix)
+def _rendered(turns: Column, template: ChatTemplate) -> Column:
+    """The ``text`` and ``assistant_spans`` of an array of turns in order."""
+
+    def piece(turn: Column) -> Column:
+        role, text = template.defused(turn["role"]), template.defused(turn["text"])
+        ending = F.lit(template.end + template.after_end)
+        return F.concat(F.lit(template.start), role, F.lit(template.after_role), text, ending)
+
+    def spans(bounds: Column) -> Column:
+        def span(turn: Column, at: Column) -> Column:
+            header = len(template.start + template.after_role) + F.length(template.defused(turn["role"]))
+            start, end = bounds[at] + header, bounds[at + 1] - len(template.after_end)
+            return F.when(turn["role"] == "assistant", F.struct(start.alias("start"), end.alias("end")))
+
+        return F.array_compact(F.transform(turns, span))
+
+    def extended(bounds: Column, text: Column) -> Column:
+        return F.concat(bounds, F.array(F.element_at(bounds, -1) + F.length(text)))
+
+    def transcript(pieces: Column) -> Column:
+        bounds = F.aggregate(pieces, F.array(F.lit(0)).cast("array<bigint>"), extended)
+        return F.struct(F.array_join(pieces, "").alias("text"), let(bounds, spans).alias("assistant_spans"))
+
+    return let(F.transform(turns, piece), transcript)
 
 
 def render_conversations(
@@ -93,34 +161,10 @@ def render_conversations(
     user, assistant, tool, others, and then by hash. A turn without ``conv_id`` is in no conversation and is left
     out. No rows give none, and other columns are ignored.
     """
-    kept = _turns(conversations).join(materialize(maximal_conversations(conversations)), "conv_id")
-    is_first_copy = F.row_number().over(_in_order()) == F.rank().over(_in_order())
-    distinct = kept.withColumn("first_copy", is_first_copy).where("first_copy")
-
-    header = F.concat(F.lit(template.start), template.defused(F.col("role")), F.lit(template.after_role))
-    piece = F.concat(header, template.defused(F.col("text")), F.lit(template.end + template.after_end))
-    placed = distinct.withColumn("piece", piece).withColumns(
-        {
-            "stop": F.sum(F.length("piece")).over(_so_far()),
-            "part_no": F.floor((F.row_number().over(_in_order()) - 1) / turns_per_part).cast("int"),
-        }
-    )
-    begin = F.col("stop") - F.length("piece")
-    answer = F.struct((begin + F.length(header)).alias("start"), (F.col("stop") - len(template.after_end)).alias("end"))
-    parts = placed.groupBy("conv_id", "part_no", "n_copies").agg(
-        F.sort_array(F.collect_list(F.struct("stop", "piece"))).alias("pieces"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", answer))).alias("answers"),
-        F.min(begin).alias("origin"),
-    )
-
-    def within_part(span: Column) -> Column:
-        return F.struct(*((span[bound] - F.col("origin")).alias(bound) for bound in ("start", "end")))
-
-    return parts.select(
-        "conv_id",
-        "part_no",
-        F.size("pieces").alias("n_turns"),
-        "n_copies",
-        F.array_join("pieces.piece", "").alias("text"),
-        F.transform("answers", within_part).alias("assistant_spans"),
-    )
+    turns = _in_parts(_turns(conversations), turns_per_part)
+    prefixes = _prefix_hashes(turns, turns_per_part)
+    kept = materialize(prefixes.where("ends_part").select(_PART).join(_maximal(prefixes), "conv_id"))
+    # A set drops the repeats of a turn before the shuffle, so it never outgrows a part.
+    parts = turns.groupBy(_PART).agg(F.sort_array(F.collect_set(F.struct("order", "role", "text"))).alias("turns"))
+    transcript = F.inline(F.array(_rendered(F.col("turns"), template)))
+    return parts.join(kept, _PART).select(*_PART, F.size("turns").alias("n_turns"), "n_copies", transcript)
