@@ -81,3 +81,32 @@ def test_the_query_returns_the_blocks_of_each_article_element(spark, medium_data
         return page["page_id"], page["url"], text, len(text)
 
     assert tuples(page_main_text(spark, medium_data)) == sorted(map(expected, input_rows(medium_data, "pages")))
+
+
+# The story and the reader's remark are made up for the tests.
+SHORT_STORY = "The bridge opens, at last, on Monday."
+LONG_REMARK = f"<p>{'I think, as a reader, that it is late. ' * 12}</p>"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>Bridge</h1><p>{story}</p></article><div class='x1'><div>{remark}{remark}</div></div>",
+        "<div><h1>Bridge</h1><p>{story}</p></div><div><div><h3>2 Comments</h3></div>{remark}{remark}</div>",
+        "<article><h1>Bridge</h1><p>{story}</p><section><h2>Leave a reply</h2>{remark}</section></article>",
+        "<form id='page'><nav>Home</nav><div class='content'><h2>Bridge</h2><p>{story}</p></div></form>",
+    ],
+)
+def test_the_story_is_found_where_class_names_do_not_mark_the_furniture(layout):
+    assert main_text(layout.format(story=SHORT_STORY, remark=LONG_REMARK)) == f"Bridge\n\n{SHORT_STORY}"
+
+
+def test_a_form_without_content_is_no_article():
+    assert main_text(f"<form><p>Sign in, please, to go on.</p>{LONG_REMARK}</form>") == ""
+    assert main_text(f"<form class='comment-form'><div class='content'>{LONG_REMARK}</div></form>") == ""
+
+
+def test_a_teaser_with_a_linked_headline_does_not_displace_the_story():
+    story = " ".join([SHORT_STORY] * 20)
+    teaser = "<div><article><h1><a href='/next'>Next</a></h1><p>A few words on it.</p></article></div>"
+    assert main_text(f"{teaser}<div><p>{story}</p></div>") == story

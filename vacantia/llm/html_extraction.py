@@ -5,13 +5,15 @@ element's score is discounted by the share of its text that is links. The best c
 with those of its siblings that read like more of it. A page is handled where it is read; nothing is shuffled.
 """
 
+import re
 from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.llm.html_tree import HEADINGS, Block, Element, Page
+from vacantia.llm.html_tree import FURNITURE_WORDS, HEADINGS, Block, Element, Page
 from vacantia.llm.rows import with_fields
 from vacantia.llm.words import per_text
 
@@ -30,6 +32,13 @@ _PROSE = _PARAGRAPHS | frozenset("blockquote dl figure ol table tbody tfoot thea
 # Words of a class or id that announce the content.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
+# Headings that open the readers' comments or a box of other articles, however the box is marked up.
+_FURNITURE_HEADING = re.compile(
+    r"((\d+|reader|user) (comments?|responses?|replies)|comments|(leave|add|post) a (comment|reply)"
+    r"|related (articles|posts|stories)|most (read|popular)|you m(ay|ight) also like)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 
 def _link_density(element: Element) -> float:
     return element.link_chars / element.chars if element.chars else 0.0
@@ -39,22 +48,50 @@ def _is_article(element: Element) -> bool:
     return element.tag == "article" or {"article", "body"} <= element.names
 
 
+def _ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while (element := element.parent) and element not in found:
+            found.add(element)
+    return found
+
+
+def _headed_as_furniture(blocks: list[Block]) -> set[Element]:
+    """The elements whose first text is a heading such as "3 Comments", unless that opens the whole page."""
+    begun, boxes = set(), set()
+    for text, _, element in blocks:
+        opens_box = bool(begun) and element.tag in HEADINGS - {"h1"} and _FURNITURE_HEADING.fullmatch(text)
+        while element and element not in begun:
+            begun.add(element)
+            if opens_box:
+                boxes.add(element)
+            element = element.parent
+    return boxes
+
+
 def _outside_furniture(page: Page) -> list[Block]:
-    """The blocks that no furniture holds. What holds ``main``, or the headline and most text, only wraps the page."""
+    """The blocks that no furniture holds.
+
+    What holds ``main`` only wraps the page. So does what holds most text and the headline, or a plain form
+    around most text and the content, as some site frameworks write it.
+    """
     chars = Counter()
     for block in page.blocks:
         chars[block.owner] += len(block.text)
-    holding = {"main": set(), "h1": set()}
     for element in reversed(page.elements):
         chars[element.parent] += chars[element]
-        for tag, holders in holding.items():
-            if element.tag == tag or element in holders:
-                holders.add(element.parent)
+    around_main = _ancestors(element for element in page.elements if element.tag == "main")
+    around_headline = _ancestors(element for element in page.elements if element.tag == "h1")
+    around_content = _ancestors(e for e in page.elements if _is_article(e) or e.names & _CONTENT_WORDS - {"text"})
+
+    def wraps_page(element: Element) -> bool:
+        headlined = element.tag != "header" and element in around_headline
+        page_form = element.tag == "form" and element in around_content and not element.names & FURNITURE_WORDS
+        return element in around_main or (headlined or page_form) and 2 * chars[element] > chars[None]
 
-    furniture = set()
+    furniture, headed = set(), _headed_as_furniture(page.blocks)
     for element in page.elements:
-        dominant = element.tag != "header" and element in holding["h1"] and 2 * chars[element] > chars[None]
-        if element.parent in furniture or element.furniture and not (dominant or element in holding["main"]):
+        if element.parent in furniture or (element.furniture or element in headed) and not wraps_page(element):
             furniture.add(element)
     return [block for block in page.blocks if block.owner not in furniture]
 
@@ -84,9 +121,21 @@ def _score(elements: list[Element], blocks: list[Block]) -> None:
             parent.points += element.points
 
 
-def _best_container(elements: list[Element]) -> Element:
-    """The element with the highest score, widened to the article, list or wrapper that it is part of."""
-    best = ancestor = max(elements, key=lambda element: element.score)
+def _in_whole_articles(elements: list[Element]) -> set[Element]:
+    """The articles that hold both a headline and more text than headings, and all that lies in them."""
+    # A headline that is a link belongs to the teaser of another page.
+    around_headline = _ancestors(e for e in elements if e.tag == "h1" and e.link_chars < e.chars)
+    inside = set()
+    for element in elements:
+        whole = _is_article(element) and element in around_headline and element.chars >= 2 * element.heading_chars
+        if element.parent in inside or whole and _link_density(element) <= _MAX_SIBLING_LINK_DENSITY:
+            inside.add(element)
+    return inside
+
+
+def _best_container(elements: list[Element], preferred: set[Element]) -> Element:
+    """The element with the highest score, a ``preferred`` one if any, widened to its article, list or wrapper."""
+    best = ancestor = max(elements, key=lambda element: (element in preferred, element.score))
     while ancestor and not _is_article(ancestor):
         ancestor = ancestor.parent
     best = ancestor or best
@@ -97,14 +146,17 @@ def _best_container(elements: list[Element]) -> Element:
     return best
 
 
-def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
-    """``best`` and the siblings that are strong, styled alike, plain prose, or the heading of one that is kept."""
+def _with_siblings(best: Element, elements: list[Element], is_whole: bool) -> set[Element]:
+    """``best`` and the siblings that are strong, styled alike, plain prose, or the heading of one that is kept.
+
+    Strength alone does not join a sibling to an article that ``is_whole``: that is what comments look like.
+    """
     kept, next_is_kept = set(), False
     for sibling in reversed([element for element in elements if element.parent is best.parent and element.chars]):
         if sibling.heading_chars == sibling.chars:
             belongs = next_is_kept
         else:
-            strong = sibling.points >= max(_MIN_SIBLING_POINTS, _MIN_SIBLING_SHARE * best.points)
+            strong = not is_whole and sibling.points >= max(_MIN_SIBLING_POINTS, _MIN_SIBLING_SHARE * best.points)
             alike = (sibling.tag, sibling.css_class) == (best.tag, best.css_class)
             prose = sibling.tag in _PROSE and best.tag not in ("article", "main")
             belongs = strong or prose or alike and bool(best.css_class or best.tag == "section")
@@ -119,10 +171,11 @@ def main_text(html: str) -> str:
     page = Page(html)
     blocks = _outside_furniture(page)
     _score(page.elements, blocks)
-    best = _best_container(page.elements)
+    in_articles = _in_whole_articles(page.elements)
+    best = _best_container(page.elements, in_articles)
     if _link_density(best) > _LINK_LIST_DENSITY and not _is_article(best):
         return ""
-    kept = _with_siblings(best, page.elements)
+    kept = _with_siblings(best, page.elements, bool(in_articles))
     for element in page.elements:
         link_list = element.tag in ("div", "ol", "section", "ul") and _link_density(element) > _LINK_LIST_DENSITY
         if element.parent in kept and not link_list:

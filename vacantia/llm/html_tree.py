@@ -26,7 +26,7 @@ _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(HEADINGS | {"
 
 # Elements, and words of a class, id or role, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer "
     "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
@@ -158,7 +158,7 @@ class Page:
         self._open.append(_Open(tag, block, silent, link or tag == "a" and "href" in attributes))
 
     def _is_furniture(self, tag: str, names: frozenset[str]) -> bool:
-        marks = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+        marks = names & FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
         # An article's own header holds its headline, and a heading's id is made from its words.
         if self._depths["article"] or names & {"article", "entry", "post", "story"}:
             marks -= {"header"}
