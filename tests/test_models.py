@@ -70,6 +70,14 @@ def test_term_weights_equal_plain_tf_idf(spark, data, size):
     assert tuples(features.term_weights(read_table(spark, data, "postings"), sorted(stopped), size)) == expected
 
 
+def test_stored_words_give_the_weights_of_the_text_without_searching_it_again(spark, data):
+    stored, stopped = read_table(spark, data, "postings"), sorted(brute_force.stop_words(data))
+    shared = features.tokenized(stored, stopped, "row_no")
+    assert_same_rows(features.term_weights(shared, stopped, 500), features.term_weights(stored, stopped, 500))
+    without_text = shared.withColumn("model_text", F.raise_error("the text was read again").cast("string"))
+    assert features.count_terms(without_text, without_text, stopped, 500).rows.count() == stored.count()
+
+
 def test_no_postings_give_no_term_weights(spark, empty_data):
     assert queries.text_term_weights(spark, empty_data).isEmpty()
 

@@ -19,10 +19,20 @@ def words(text: str, stop_words: Sequence[str]) -> Column:
     return F.expr(_words_sql(text, stop_words))
 
 
-def terms_sql(text: str, stop_words: Sequence[str]) -> str:
-    """``terms`` as SQL. The outer ``transform`` gives the words a name, so that they are found only once."""
+def _with_pairs_sql(listed: str) -> str:
+    """The outer ``transform`` gives the words a name, so that they are found only once."""
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> concat(words[place], ' ', word))"
-    return f"transform(array({_words_sql(text, stop_words)}), words -> concat(words, {pairs}))[0]"
+    return f"transform(array({listed}), words -> concat(words, {pairs}))[0]"
+
+
+def with_pairs(listed: str) -> Column:
+    """The words in the array column ``listed``, and each pair of neighbours among them."""
+    return F.expr(_with_pairs_sql(listed))
+
+
+def terms_sql(text: str, stop_words: Sequence[str]) -> str:
+    """``terms`` as SQL."""
+    return _with_pairs_sql(_words_sql(text, stop_words))
 
 
 def terms(text: str, stop_words: Sequence[str]) -> Column:

@@ -1,7 +1,8 @@
 """TF-IDF and indicator features, as stock Spark ML stages that are saved with a model.
 
 Text is read twice: once to choose the vocabulary and once to count its terms. The counts are stored,
-and document frequencies, every step of a fit and the predictions all start from them.
+and document frequencies, every step of a fit and the predictions all start from them. Models that
+learn from the same postings share one ``tokenized`` table, so the words are found only once.
 """
 
 from collections.abc import Sequence
@@ -16,11 +17,11 @@ from pyspark.ml.feature import (
     Normalizer,
     SQLTransformer,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.functions.expressions import constant
-from vacantia.functions.terms import terms_sql, words
+from vacantia.functions.expressions import ColumnOrName, constant
+from vacantia.functions.terms import terms_sql, with_pairs, words
 from vacantia.functions.text import join_fields
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import empty_table
@@ -34,7 +35,7 @@ _MIN_ROWS_PER_TASK = 8000
 # Stands in for an empty vocabulary, which Spark ML refuses. No text yields it.
 _NO_TERM = ""
 
-_COUNTS = "_counts"
+_WORDS, _COUNTS = "_words", "_counts"
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,26 @@ class CountedTexts:
     rows: DataFrame
 
 
-def with_model_text(postings: DataFrame) -> DataFrame:
-    """Add ``model_text``, what both models read: title, description and skills."""
-    return postings.withColumn("model_text", join_fields("job_title", "job_description", "skill_tags"))
+def text_columns(postings: DataFrame) -> list[ColumnOrName]:
+    """``model_text``, what both models read: title, description and skills. With its words, if they are known."""
+    if _WORDS in postings.columns:
+        return ["model_text", _WORDS]
+    return [join_fields("job_title", "job_description", "skill_tags").alias("model_text")]
+
+
+def tokenized(postings: DataFrame, stop_words: Sequence[str], *columns: str) -> DataFrame:
+    """The postings' ``columns``, stored with the words of their text, for any model with these stop words.
+
+    The words are stored as one text, which is smaller than an array and which a saved model reads as it would
+    read the original.
+    """
+    joined = F.array_join(words("model_text", stop_words), " ").alias("model_text")
+    stored = materialize(postings.select(*columns, *text_columns(postings)).select(*columns, joined))
+    return stored.withColumn(_WORDS, F.when(F.col("model_text") != "", F.split("model_text", " ")).otherwise(F.array()))
+
+
+def _words_of(texts: DataFrame, stop_words: Sequence[str]) -> Column:
+    return F.col(_WORDS) if _WORDS in texts.columns else words("model_text", stop_words)
 
 
 def commonest_terms(texts: DataFrame, stop_words: Sequence[str], size: int) -> list[str]:
@@ -57,7 +75,7 @@ def commonest_terms(texts: DataFrame, stop_words: Sequence[str], size: int) -> l
     Each word is counted once, together with the word after it. The terms are spelled out only from
     those totals, and a word's total is the sum over its pairs.
     """
-    listed = texts.select(words("model_text", stop_words).alias("words"))
+    listed = texts.select(_words_of(texts, stop_words).alias("words"))
     neighbours = F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words")))).alias("word", "next_word")
     pairs = listed.select(neighbours).groupBy("word", "next_word").count()
     term = F.explode(F.array("word", F.concat("word", F.lit(" "), "next_word"))).alias("term")
@@ -69,12 +87,11 @@ def commonest_terms(texts: DataFrame, stop_words: Sequence[str], size: int) -> l
 def count_terms(texts: DataFrame, learn_from: DataFrame, stop_words: Sequence[str], size: int) -> CountedTexts:
     """Count in every ``model_text`` of ``texts`` the ``size`` commonest terms of ``learn_from``."""
     vocabulary = commonest_terms(learn_from, stop_words, size) or [_NO_TERM]
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {terms_sql('model_text', stop_words)} AS _terms FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol=_COUNTS),
-    ]
-    counted = PipelineModel(stages).transform(texts).drop("model_text", "_terms")
-    return CountedTexts(vocabulary, stages, materialize(counted))
+    splitting = SQLTransformer(statement=f"SELECT *, {terms_sql('model_text', stop_words)} AS _terms FROM __THIS__")
+    counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol=_COUNTS)
+    listed = texts.withColumn(_WORDS, _words_of(texts, stop_words)).withColumn("_terms", with_pairs(_WORDS))
+    counted = counting.transform(listed).drop("model_text", _WORDS, "_terms")
+    return CountedTexts(vocabulary, [splitting, counting], materialize(counted))
 
 
 def weighting_stages(counted: DataFrame, into: str) -> list[Transformer]:
@@ -115,7 +132,7 @@ def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def term_weights(postings: DataFrame, stop_words: Sequence[str], size: int) -> DataFrame:
     """One row per posting and vocabulary term in it, with its ``occurrences`` and TF-IDF ``weight``."""
-    texts = with_model_text(postings).select("row_no", "model_text")
+    texts = postings.select("row_no", *text_columns(postings))
     counted = count_terms(texts, texts, stop_words, size)
     if counted.vocabulary == [_NO_TERM]:
         return empty_table(postings.sparkSession, "row_no bigint, term string, occurrences int, weight double")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vacantia.errors import NoUsableRowsError, TooLargeError
 from vacantia.functions.expressions import constant
 from vacantia.models import features, splits
+from vacantia.session import run_together
 from vacantia.sources.scratch import materialize
 
 NAME = "role_classifier"
@@ -41,7 +42,16 @@ _SCORES = ("precision_score", "recall_score", "f1_score")
 
 def examples(postings: DataFrame) -> DataFrame:
     """The postings that have a role, with their ``model_text`` and ``split_name``."""
-    return splits.stratified_split(features.with_model_text(postings).select("row_no", "role_label", "model_text"))
+    return splits.stratified_split(postings.select("row_no", "role_label", *features.text_columns(postings)))
+
+
+def _role_sizes(rows: DataFrame, max_roles: int) -> dict[str, int]:
+    sizes = dict(sorted(rows.groupBy("role_label").count().take(max_roles + 1)))
+    if not sizes:
+        raise NoUsableRowsError("no posting has a role to learn from")
+    if len(sizes) > max_roles:
+        raise TooLargeError(f"the postings have more than {max_roles} roles")
+    return sizes
 
 
 def _fit(counted: features.CountedTexts, max_roles: int) -> PipelineModel:
@@ -51,17 +61,13 @@ def _fit(counted: features.CountedTexts, max_roles: int) -> PipelineModel:
     averages the loss and halves the penalty, hence the factor.
     """
     rows = splits.training_rows(counted.rows)
-    sizes = dict(sorted(rows.groupBy("role_label").count().take(max_roles + 1)))
-    if not sizes:
-        raise NoUsableRowsError("no posting has a role to learn from")
-    if len(sizes) > max_roles:
-        raise TooLargeError(f"the postings have more than {max_roles} roles")
-
+    sizes, weighting = run_together(
+        rows.sparkSession, lambda: _role_sizes(rows, max_roles), lambda: features.weighting_stages(rows, "features")
+    )
     total = sum(sizes.values())
     label = F.array_position(constant(list(sizes), "array<string>"), F.col("role_label")) - 1
     weights = constant([total / (len(sizes) * size) for size in sizes.values()], "array<double>")
     labelled = rows.withColumn("label", label).withColumn("weight", weights[F.col("label")])
-    weighting = features.weighting_stages(rows, "features")
     regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",

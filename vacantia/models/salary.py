@@ -12,6 +12,7 @@ from vacantia.errors import NoUsableRowsError
 from vacantia.functions.salary import mid_salary
 from vacantia.models import features, splits
 from vacantia.operators.reports import skill_count
+from vacantia.session import run_together
 
 NAME = "salary_model"
 TERMS = 4000
@@ -34,26 +35,32 @@ PARAMETERS = {
 
 def examples(postings: DataFrame) -> DataFrame:
     """The postings that state a salary, with the model's inputs, ``salary_mid_lpa`` and ``split_name``."""
-    salaried = features.with_model_text(postings).where(mid_salary().isNotNull())
-    inputs = ("model_text", *LABEL_COLUMNS, skill_count(postings).alias("skill_count"))
+    salaried = postings.where(mid_salary().isNotNull())
+    inputs = (*features.text_columns(postings), *LABEL_COLUMNS, skill_count(postings).alias("skill_count"))
     return splits.random_split(salaried.select("row_no", *inputs, mid_salary().alias("salary_mid_lpa")))
 
 
+def _size_and_deviation(rows: DataFrame) -> tuple[int, float | None]:
+    total, deviation = rows.agg(F.count("*"), F.stddev_samp("salary_mid_lpa")).first()
+    if not total:
+        raise NoUsableRowsError("no posting has a salary to learn from")
+    return total, deviation
+
+
 def _fit(counted: features.CountedTexts) -> PipelineModel:
     """The fit minimises the summed squared error plus ``PENALTY`` times the squared coefficients.
 
     Spark averages the error and measures its penalty in standard deviations of the salary, hence the factor.
     """
     rows = splits.training_rows(counted.rows)
-    total, deviation = rows.agg(F.count("*"), F.stddev_samp("salary_mid_lpa")).first()
-    if not total:
-        raise NoUsableRowsError("no posting has a salary to learn from")
-
-    stages = [
-        *features.weighting_stages(rows, "_text_features"),
-        *features.indicator_stages(rows, LABEL_COLUMNS, "_indicators"),
-        VectorAssembler(inputCols=["_text_features", "_indicators", "skill_count"], outputCol="features"),
-    ]
+    (total, deviation), weighting, indicators = run_together(
+        rows.sparkSession,
+        lambda: _size_and_deviation(rows),
+        lambda: features.weighting_stages(rows, "_text_features"),
+        lambda: features.indicator_stages(rows, LABEL_COLUMNS, "_indicators"),
+    )
+    assembler = VectorAssembler(inputCols=["_text_features", "_indicators", "skill_count"], outputCol="features")
+    stages = [*weighting, *indicators, assembler]
     regression = LinearRegression(
         labelCol="salary_mid_lpa",
         solver="l-bfgs",

@@ -8,7 +8,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.errors import NoUsableRowsError
-from vacantia.models import roles, salary, scoring
+from vacantia.models import features, roles, salary, scoring
 from vacantia.models.registry import SavedModel
 from vacantia.operators.enrichment import as_tagged_postings
 from vacantia.operators.phrases import stop_words_of
@@ -27,6 +27,9 @@ ROLE_ANSWERS, SALARY_ANSWERS = "role_answers", "salary_answers"
 # The typical error, in LPA, that is stated for a salary model saved without metrics.
 DEFAULT_SALARY_MAE = 4.54
 
+# What the models read of a posting, besides its text.
+_MODEL_INPUTS = ("row_no", *salary.LABEL_COLUMNS, "skill_tags", "salary_min_lpa", "salary_max_lpa")
+
 
 @scratch_scope()
 def train_and_save(kind: ModuleType, postings: DataFrame, stop_words: Sequence[str], model_dir: str) -> dict:
@@ -38,11 +41,13 @@ def train_and_save(kind: ModuleType, postings: DataFrame, stop_words: Sequence[s
     return record
 
 
+@scratch_scope()
 def train_both(postings: DataFrame, stop_words: Sequence[str], model_dir: str) -> dict[str, dict]:
-    """Train both models side by side and return the metrics of each.
+    """Train both models side by side, from one tokenization, and return the metrics of each.
 
     One without examples is skipped and has no metrics. Its earlier version is retired, not left to score.
     """
+    postings = features.tokenized(postings, stop_words, *_MODEL_INPUTS)
 
     def metrics_of(kind: ModuleType) -> dict:
         try:
