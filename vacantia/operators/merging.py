@@ -10,6 +10,7 @@ from vacantia.functions.text import collapse_space, join_fields, or_empty
 from vacantia.operators.ordering import arrival_key, first_rows, keep_first, stack
 from vacantia.operators.phrases import keep_with_substring
 from vacantia.operators.rows import require_columns
+from vacantia.sources.scratch import materialize
 
 VACANCY = ["job_title", "company", "location"]
 
@@ -33,6 +34,19 @@ def without_repeats(feed: DataFrame) -> DataFrame:
     return first_per_vacancy(first_per_job(feed))
 
 
+def without_stored_repeats(feed: DataFrame) -> DataFrame:
+    """``without_repeats`` for a feed with long descriptions that is read from a stored table.
+
+    The survivors are chosen on a second, narrow read, so that the descriptions are shuffled once instead of twice.
+    """
+    identity = F.struct(*arrival_key(feed), "job_id", *VACANCY)
+    survivors = materialize(without_repeats(feed).select(identity.alias("_identity")))
+    # Stored fields are all nullable. A cast inside the join would hide its partitioning from the next step.
+    chosen = feed.withColumn("_identity", identity.cast(survivors.schema[0].dataType)).join(survivors, "_identity")
+    # A page that is delivered again repeats whole rows, and they are in the same partition already.
+    return keep_first(chosen, ["_identity"]).drop("_identity")
+
+
 def combine_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
     """Normalized feeds as one table with the columns of all. For an id, the earliest feed's row wins."""
     for feed in feeds:

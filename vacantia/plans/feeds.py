@@ -73,7 +73,7 @@ def _keywords(spark: SparkSession, term_lists_path: str | None, list_name: str)
 def ingest_live_feed(spark: SparkSession, pages_path: str, output_dir: str) -> Published:
     """Landed search pages to de-duplicated live postings. Pages that cannot be read are set aside."""
     pages = materialize(live_feed.open_pages(spread(read_pages(spark, pages_path))).drop("payload"))
-    postings = merging.without_repeats(live_feed.normalize_ads(live_feed.flatten_pages(pages)))
+    postings = merging.without_stored_repeats(live_feed.normalize_ads(live_feed.flatten_pages(pages)))
     published, _ = run_together(
         spark,
         lambda: _publish(postings, f"{output_dir}/{LIVE_POSTINGS}", "salary_source", "experience_source"),
@@ -89,6 +89,7 @@ def normalize_board_export(spark: SparkSession, export_path: str, as_of: date, o
     return _publish(postings, f"{output_dir}/{BOARD_POSTINGS}")
 
 
+@scratch_scope()
 def normalize_market_dump(
     spark: SparkSession, dump_path: str, term_lists_path: str | None, as_of: date, output_dir: str
 ) -> Published:
@@ -102,7 +103,7 @@ def normalize_market_dump(
     relevant = store(relevant, f"{output_dir}/{RELEVANT_DUMP_ROWS}")
     if relevant.isEmpty():
         raise NoUsableRowsError(f"no row of {dump_path} mentions a term of the list dump_relevance")
-    postings = merging.without_repeats(static_feeds.normalize_dump_rows(relevant, as_of))
+    postings = merging.without_stored_repeats(static_feeds.normalize_dump_rows(relevant, as_of))
     return _publish(postings, f"{output_dir}/{DUMP_POSTINGS}", "experience_level", "job_title", "location")
 
 
