@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 from vacantia.operators import cleaning, explorer, merging, quality, reports, scopes
 from vacantia.operators.enrichment import enrich
 from vacantia.operators.live_feed import flatten_pages, normalize_ads
@@ -15,6 +15,7 @@ from vacantia.queries import dashboard, enrichment, feeds
 from vacantia.queries import reports as report_queries
 from vacantia.queries.folder import taxonomies
 from vacantia.sources.tables import read_table
+from vacantia.streaming.base import in_ranges_of
 
 ROWS = 60_000
 
@@ -64,6 +65,7 @@ def lopsided(spark, configure) -> DataFrame:
         quality.profile_columns,
         explorer.facet_values,
         merging.without_repeats,
+        merging.without_stored_repeats,
         cleaning.distinct_ads,
         cleaning.judge_copies,
     ],
@@ -129,3 +131,23 @@ def test_stacked_sources_are_cleaned_once_and_joined_once(spark, small_data, con
     explained = plan(cleaning.clean_postings(cleaning.stack_sources(raw, [raw])))
     assert "regexp_replace" not in explained
     assert len(re.findall(r"^\(\d+\) \w*Join", explained, re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10MB"])
+def test_removing_repeats_from_a_stored_feed_shuffles_the_descriptions_once(lopsided, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    feed = lopsided.union(lopsided)
+    kept = merging.without_stored_repeats(feed)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan(kept), re.MULTILINE)
+    assert sum("job_description" in columns for columns in shuffled) == 1
+    assert_same_rows(kept, merging.without_repeats(feed))
+
+
+def test_an_old_retry_does_not_widen_the_scan_to_all_later_answers(spark, tmp_path):
+    spark.range(10_000).write.parquet(str(tmp_path / "answers"))
+    stored = spark.read.parquet(str(tmp_path / "answers"))
+    batch = spark.range(9_999, 10_100).union(spark.sql(f"VALUES (3L), (NULL), ({-(2**63)}L)"))
+    candidates = stored.where(in_ranges_of(batch, "id"))
+    assert tuples(candidates) == [(3,), (9_999,)]
+    assert "PushedFilters: [Or(" in plan(candidates)
+    assert stored.where(in_ranges_of(batch.limit(0), "id")).isEmpty()

@@ -3,8 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -78,3 +81,15 @@ def seen_before(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Joined this way round, a batch that turns out small is broadcast and the stored table is not shuffled.
     """
     return stored.join(batch.select(key), key, "left_semi")
+
+
+def in_ranges_of(batch: DataFrame, key: str) -> Column:
+    """A filter that all integer keys of a cached batch pass, and by which Parquet skips the other stored files.
+
+    The keys are grouped by the power of two of their distance from the newest, which makes 65 ranges at most.
+    One old key is a range of its own, and does not bring in all that was stored since.
+    """
+    newest = batch.agg(F.max(key)).first()[0]
+    age = F.floor(F.log2(F.lit(newest).cast("decimal(20, 0)") - F.col(key) + 1))
+    ranges = batch.where(F.isnotnull(key)).groupBy(age).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(lowest, highest) for _, lowest, highest in ranges), F.lit(False))

@@ -9,7 +9,7 @@ from vacantia.models.scoring import role_requests
 from vacantia.session import run_together
 from vacantia.sources import schemas
 from vacantia.sources.stored import StoredTable
-from vacantia.streaming.base import LandingStream, cached, seen_before
+from vacantia.streaming.base import LandingStream, cached, in_ranges_of, seen_before
 
 
 class RoleAnswers(LandingStream):
@@ -30,8 +30,7 @@ class RoleAnswers(LandingStream):
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Each table takes only the requests that it lacks, so a repeated batch adds nothing."""
         with cached(role_requests(batch)) as requests:
-            # The batch's range of ids lets Parquet skip the stored files that cannot hold one of them.
-            in_range = F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
+            in_range = in_ranges_of(requests, "request_id")
 
             def append_unseen(table: StoredTable, rows: DataFrame) -> None:
                 seen = seen_before(table.read(if_absent=rows.schema).where(in_range), requests, "request_id")
