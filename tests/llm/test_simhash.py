@@ -20,7 +20,7 @@ def signed(value: int) -> int:
 
 
 def scattered_points() -> list[int]:
-    """Random walks in steps of one to three bits, and a cluster that is too tight for the tree to divide."""
+    """Random walks in steps of one to three bits, and a cluster that is too tight for a vantage point to divide."""
     draw, points = random.Random(5), set()
     for _ in range(300):
         point = draw.getrandbits(64)
@@ -29,6 +29,17 @@ def scattered_points() -> list[int]:
     return sorted(map(signed, points | {point ^ low_bits for low_bits in range(512)}))
 
 
+def near_copies(count: int, flips: int) -> np.ndarray:
+    """The distinct fingerprints of texts that each differ from one original in up to ``flips`` bits."""
+    bits = np.int64(1) << np.random.default_rng(3).integers(0, 64, (count, flips))
+    return np.unique(np.bitwise_or.reduce(bits, axis=1) ^ 0x0123456789ABCDEF)
+
+
+def shard_members(tree: vantage_tree.ShardTree, points: np.ndarray) -> list[np.ndarray]:
+    shards, arrived = map(np.concatenate, zip(*tree.route(points)))
+    return [np.searchsorted(points, arrived[shards == shard]) for shard in np.unique(shards)]
+
+
 def within(radius: int):
     return lambda one, other: ((one ^ other) % 2**64).bit_count() <= radius
 
@@ -68,6 +79,25 @@ def test_close_points_share_a_shard_and_shards_are_small():
     assert np.median(list(Counter(shard for own in shards_of.values() for shard in own).values())) < len(points) / 10
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3, 4])
+def test_no_close_pair_of_near_copies_is_parted(radius):
+    points = near_copies(2500, 3)
+    close = np.bitwise_count((points[:, None] ^ points).view(np.uint64)) <= radius
+    in_one_shard, found = np.zeros_like(close), np.eye(len(points), dtype=bool)
+    for members in shard_members(vantage_tree.ShardTree.fit(points[::9], 10, radius), points):
+        assert len(set(members)) == len(members)
+        in_one_shard[np.ix_(members, members)] = True
+    for one, other in vantage_tree._close_pairs(points, radius):
+        found[one, other] = found[other, one] = True
+    assert close.sum() > len(points) and in_one_shard[close].all() and np.array_equal(found, close)
+
+
+@pytest.mark.parametrize("points", [near_copies(60_000, 5), np.arange(1 << 15)], ids=["any_bits", "few_bits"])
+def test_a_large_group_of_near_copies_is_shared_among_many_shards(points):
+    sizes = list(map(len, shard_members(vantage_tree.ShardTree.fit(points[::17], 64, 2), points)))
+    assert max(sizes) < len(points) / 10 and sum(sizes) < 8 * len(points)
+
+
 def test_links_across_shards_give_the_groups_of_all_pairs(spark):
     points = scattered_points()
     links = vantage_tree.hamming_links(table(spark, "fingerprint bigint", [{"fingerprint": p} for p in points]), 2)

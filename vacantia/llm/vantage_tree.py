@@ -4,6 +4,10 @@ A node measures each fingerprint's Hamming distance to its vantage point. The ou
 bound, the inner one those up to the bound plus the search radius. By the triangle inequality the distances of
 two close fingerprints differ by the radius at most, so they share a branch, and no pair needs to be compared
 across branches. The top of the tree deals fingerprints to overlapping shards; a task grows the rest for its shard.
+
+The near copies of one text lie about equally far from any vantage point, so both branches would take most of them.
+Such a node deals the bits into one block more than the radius instead. Two close fingerprints are at distance zero
+on one block at least, so a branch for each value of each block keeps every pair together.
 """
 
 from collections import deque
@@ -16,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.llm.words import mixed
+
 # Unrelated fingerprints lie 32 bits from a vantage point, give or take 4. A wider overlap prunes nothing.
 MAX_RADIUS = 4
 
@@ -27,9 +33,15 @@ MAX_SAMPLE = 1 << 19
 _SAMPLE_PER_SHARD = 64
 
 _VANTAGE_TRIALS = 4
-_MAX_SHARE_OF_PAIRS = 0.96
-_BLOCKS_PER_MERGE = 64
+_BATCHES_PER_MERGE = 64
 _DISTANCES = 65
+_BITS = np.int64(1) << np.arange(64)
+
+# A vantage point leaves about 0.72 of the pairs of unrelated fingerprints. A node that leaves more than this is tight.
+_MAX_SHARE_OF_PAIRS = 0.8
+
+# A tight node has this many pieces for each shard that its points would fill, so common values seldom share one.
+_PIECES_PER_SHARD = 8
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -51,28 +63,47 @@ def _branches(points: np.ndarray, vantage, bound, radius: int) -> tuple[np.ndarr
     return distances <= bound + radius, distances > bound
 
 
+def _bit_blocks(points: np.ndarray, radius: int) -> np.ndarray:
+    """``radius + 1`` disjoint masks, to which the bits that divide the points most evenly are dealt in turn."""
+    imbalance = [abs(2 * np.count_nonzero(points & bit) - len(points)) for bit in _BITS]
+    bits = _BITS[np.argsort(imbalance, kind="stable")]
+    return np.array([np.bitwise_or.reduce(bits[block :: radius + 1]) for block in range(radius + 1)])
+
+
+def _equal_values(values: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of each value that occurs more than once."""
+    order = np.argsort(values, kind="stable")
+    _, starts, counts = np.unique(values[order], return_index=True, return_counts=True)
+    return (order[start : start + count] for start, count in zip(starts[counts > 1], counts[counts > 1]))
+
+
+def _commonest(values: np.ndarray) -> np.int64:
+    distinct, counts = np.unique(values, return_counts=True)
+    return distinct[counts.argmax()]
+
+
 def _close_pairs(points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """Blocks of close pairs, as two rows of places in ``points``. A pair may come more than once."""
+    """Batches of close pairs, as two rows of places in ``points``. A pair may come more than once."""
     pending = [np.arange(len(points))]
     while pending:
         members = pending.pop()
         values = points[members]
-        if len(members) > LEAF_SIZE and (split := _best_split(values, radius)):
-            pending += [members[branch] for branch in _branches(values, *split, radius)]
-            continue
-        rows = max(1, LEAF_SIZE**2 // len(members))
-        for start in range(0, len(members), rows):
-            close = _distances(values[start : start + rows, None], values[start:]) <= radius
-            left, right = np.divmod(np.flatnonzero(close), close.shape[1])
+        if len(members) <= LEAF_SIZE:
+            left, right = np.divmod(np.flatnonzero(_distances(values[:, None], values) <= radius), len(members))
             if (ordered := left < right).any():
-                yield members[start + np.stack([left[ordered], right[ordered]])]
+                yield members[np.stack([left[ordered], right[ordered]])]
+        elif split := _best_split(values, radius):
+            pending += [members[branch] for branch in _branches(values, *split, radius)]
+        else:
+            for mask in _bit_blocks(values, radius):
+                pending += [members[branch] for branch in _equal_values(values & mask)]
 
 
 def smallest_linked(points: np.ndarray, radius: int) -> np.ndarray:
-    """For each of the sorted ``points``, the smallest one that a chain of close pairs leads to."""
+    """For each of the distinct, sorted ``points``, the smallest one that a chain of close pairs leads to."""
     roots = np.arange(len(points))
-    for blocks in batched(_close_pairs(points, radius), _BLOCKS_PER_MERGE):
-        pairs = roots[np.concatenate(blocks, axis=1)]
+    for batches in batched(_close_pairs(points, radius), _BATCHES_PER_MERGE):
+        pairs = roots[np.concatenate(batches, axis=1)]
         while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
             np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
             while not np.array_equal(jumped := roots[roots], roots):
@@ -83,36 +114,61 @@ def smallest_linked(points: np.ndarray, radius: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShardTree:
-    """The top of the tree, an entry per node. A node's outer branch follows its ``inner`` one; a shard has none."""
+    """The top of the tree, an entry per node. A node's branches follow each other from ``first``; a shard has none.
+
+    A tight node has a branch for each of its ``masks``, for the points that equal the vantage point there. It
+    hashes the other values of that block to ``pieces`` further shards. Any other node has no pieces.
+    """
 
     vantage: np.ndarray
     bound: np.ndarray
-    inner: np.ndarray
+    first: np.ndarray
+    pieces: np.ndarray
+    masks: np.ndarray
     radius: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, per_shard: int, radius: int) -> "ShardTree":
-        nodes, pending = [], deque([sample])
+        nodes, all_masks, pending = [], [], deque([sample])
         while pending:
-            points = pending.popleft()
-            if len(points) > per_shard and (split := _best_split(points, radius)):
-                nodes.append((*split, len(nodes) + len(pending) + 1))
+            points, masks = pending.popleft(), np.zeros(radius + 1, np.int64)
+            first = len(nodes) + len(pending) + 1
+            # More than 2 ** radius distinct points vary in every block, so each branch is smaller than its node.
+            if len(points) <= max(per_shard, 2**radius):
+                nodes.append((0, 0, -1, 0))
+            elif split := _best_split(points, radius):
+                nodes.append((*split, first, 0))
                 pending += [points[branch] for branch in _branches(points, *split, radius)]
             else:
-                nodes.append((0, 0, -1))
-        return cls(*np.array(nodes, np.int64).T, radius)
+                masks = _bit_blocks(points, radius)
+                centre = np.bitwise_or.reduce([_commonest(points & mask) for mask in masks])
+                nodes.append((centre, 0, first, _PIECES_PER_SHARD * len(points) // per_shard))
+                pending += [points[(points ^ centre) & mask == 0] for mask in masks]
+            all_masks.append(masks)
+        return cls(*np.array(nodes, np.int64).T, np.array(all_masks), radius)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Level by level, the shards that are reached and the points that reach them."""
         nodes = np.zeros(len(points), np.int64)
         while len(points):
-            arrived = self.inner[nodes] < 0
+            arrived = (nodes >= len(self.first)) | (self.first.take(nodes, mode="clip") < 0)
             if arrived.any():
                 yield nodes[arrived], points[arrived]
             nodes, points = nodes[~arrived], points[~arrived]
-            inside, outside = _branches(points, self.vantage[nodes], self.bound[nodes], self.radius)
-            nodes = np.concatenate([self.inner[nodes[inside]], self.inner[nodes[outside]] + 1])
-            points = np.concatenate([points[inside], points[outside]])
+            tight = self.pieces[nodes] > 0
+            onward = [*self._by_distance(nodes[~tight], points[~tight]), *self._by_block(nodes[tight], points[tight])]
+            nodes, points = map(np.concatenate, zip(*onward))
+
+    def _by_distance(self, nodes: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for branch, taken in enumerate(_branches(points, self.vantage[nodes], self.bound[nodes], self.radius)):
+            yield self.first[nodes[taken]] + branch, points[taken]
+
+    def _by_block(self, nodes: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pieces of a block are numbered beyond the nodes, in steps of their count from the block's branch."""
+        for branch, masks in enumerate(self.masks[nodes].T):
+            differing = (points ^ self.vantage[nodes]) & masks
+            piece = 1 + mixed(differing.view(np.uint64)).view(np.int64) % self.pieces[nodes]
+            yield self.first[nodes] + branch + len(self.first) * np.where(differing == 0, 0, piece), points
 
 
 def _fit_shards(fingerprints: DataFrame, radius: int) -> ShardTree:

@@ -111,7 +111,8 @@ def bytes_of(strings: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(data)[bounds[0] : bounds[-1]]), bounds - bounds[0]
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A hash of each unsigned 64-bit value."""
     values = (values ^ values >> 32) * _ODD_MULTIPLIER
     return values ^ values >> 29
 
@@ -137,7 +138,7 @@ class Words:
         surplus_bits = 64 - 8 * np.minimum(lengths, 8)
         heads = eight_bytes_at[bounds[:-1]] << surplus_bits
         tails = eight_bytes_at[np.maximum(bounds[1:] - 8, bounds[:-1])] << surplus_bits
-        return _mixed(_mixed(heads) + tails + lengths)
+        return mixed(mixed(heads) + tails + lengths)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The start and a hash of every run of ``size`` words within one text.
@@ -150,7 +151,7 @@ class Words:
         for offset in range(size):
             hashes = hashes * _ODD_MULTIPLIER + self._hashes[offset : offset + runs]
         starts = np.flatnonzero(self.text_no[:runs] == self.text_no[size - 1 :])
-        return starts, _mixed(hashes[starts])
+        return starts, mixed(hashes[starts])
 
     def joined(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The words from each start to its stop, joined by spaces."""
