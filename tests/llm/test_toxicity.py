@@ -5,12 +5,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import dicts, input_rows, table, tuples
 from vacantia.llm import queries
 from vacantia.llm.label_model import fit_label_model
+from vacantia.llm.lexicons import plain_words, term_hits
 from vacantia.llm.toxicity import train_toxicity_model
 
 
@@ -71,6 +73,21 @@ def test_labels_teach_another_language_but_not_the_words_of_a_much_copied_text(s
     assert tuples(model.score(unseen), "doc_id", "predicted") == [(1, 1), (2, 0), (3, 0)]
 
 
+def test_a_root_covers_short_endings_only():
+    texts = ["Fools!", "foolish", "foolproof", "fool", "ÖRPÉ", "örpenzeit", "ö", ""]
+    text_no, term_no = term_hits(plain_words(pa.array(texts)), pa.array(["fool~", "örp~"]))
+    assert (text_no.tolist(), term_no.tolist()) == ([0, 1, 4], [0, 0, 1])
+
+
+def test_an_unseen_inflection_is_toxic_though_harmless_words_share_its_stem(spark):
+    rows = [(number, f"{prose(number, 50)} grunkelhausen{number}") for number in range(100, 300)]
+    rows += [(number, f"{prose(number, 50)} grunkel{number}") for number in range(40)]
+    labels = [{"doc_id": number, "toxic": int(number < 100)} for number, _ in rows]
+    model = train_toxicity_model(documents(spark, rows), table(spark, queries.SCHEMAS["labels"], labels))
+    unseen = documents(spark, [(1, f"{prose(998, 50)} grunkelos"), (2, f"{prose(999, 50)} grunkelhausens")])
+    assert tuples(model.score(unseen), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 def test_a_model_of_no_documents_calls_every_text_clean(spark):
     model = train_toxicity_model(documents(spark, []))
     assert dicts(model.score(documents(spark, []))) == []

@@ -1,4 +1,7 @@
-"""Terms, which are words or stems such as ``idiot*``, and mining the toxic ones from labelled documents.
+"""Terms, and mining the toxic ones from labelled documents.
+
+A term is a word, a stem such as ``idiot*`` that anything may follow, or a root such as ``fool~`` that takes a short
+ending. A root joins the inflections of a word whose stem also begins harmless ones: ``fools``, but not ``foolproof``.
 
 Word lists written for one language say nothing about another. The labelled documents supply the rest.
 """
@@ -24,6 +27,12 @@ from vacantia.llm.words import (
 )
 
 STEM_LENGTHS = (4, 5, 6, 7)
+ENDING_LENGTHS = (1, 2, 3)
+
+_TERMS_PER_WORD = 1 + len(STEM_LENGTHS) + len(ENDING_LENGTHS)
+
+# A word has this many first bytes in common with each of its terms.
+_HEAD_BYTES = min(STEM_LENGTHS)
 
 # The sizes of the model: the strongest terms that compete, and those that may become features.
 MAX_CANDIDATES = 1 << 18
@@ -55,22 +64,28 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 def _terms_of(words: pa.Array) -> pa.Array:
-    """The words, then their stems of each length in turn. A word shorter than a stem stands for itself again."""
-    lengths, star, nothing = pc.utf8_length(words), pa.scalar("*", words.type), pa.scalar("", words.type)
-    terms = [words]
+    """The words, then their stems and roots of each length in turn. A word too short for one stands for itself."""
+
+    def marked(starts: pa.Array, mark: str, long_enough: pa.Array) -> pa.Array:
+        joined = pc.binary_join_element_wise(starts, pa.scalar(mark, words.type), pa.scalar("", words.type))
+        return pc.if_else(long_enough, joined, words)
+
+    terms, lengths = [words], pc.utf8_length(words)
     for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), star, nothing)
-        terms.append(pc.if_else(pc.greater_equal(lengths, length), stems, words))
+        terms.append(marked(pc.utf8_slice_codeunits(words, 0, length), "*", pc.greater_equal(lengths, length)))
+    for length in ENDING_LENGTHS:
+        roots = pc.utf8_slice_codeunits(words, 0, -length)
+        terms.append(marked(roots, "~", pc.greater_equal(pc.binary_length(roots), _HEAD_BYTES)))
     return pa.concat_arrays(terms)
 
 
 def term_hits(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word that is or begins with one of the terms: its text's number, and that of the first such term."""
+    """For each word that one of the terms covers: its text's number, and that of the first such term."""
     # Most words differ from all terms in their first bytes, and need no stems.
-    heads = (pc.binary_slice(side.cast(pa.large_binary()), 0, min(STEM_LENGTHS)) for side in (words.values, terms))
+    heads = (pc.binary_slice(side.cast(pa.large_binary()), 0, _HEAD_BYTES) for side in (words.values, terms))
     possible = np.flatnonzero(places_in(*heads) < len(terms))
     spellings = words.values.take(possible).dictionary_encode()
-    first_term = places_in(_terms_of(spellings.dictionary), terms).reshape(len(STEM_LENGTHS) + 1, -1).min(axis=0)
+    first_term = places_in(_terms_of(spellings.dictionary), terms).reshape(_TERMS_PER_WORD, -1).min(axis=0)
     found = first_term[spellings.indices.to_numpy()]
     hit = found < len(terms)
     return np.searchsorted(words.bounds, possible[hit], "right") - 1, found[hit]
@@ -81,7 +96,7 @@ def _count_terms(docs: pa.RecordBatch) -> Iterator[dict]:
     spellings = words.values.dictionary_encode()
     terms = _terms_of(spellings.dictionary).dictionary_encode()
     text_no, word_no = distinct_pairs(words.text_no, spellings.indices.to_numpy())
-    term_nos = terms.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)[:, word_no]
+    term_nos = terms.indices.to_numpy().reshape(_TERMS_PER_WORD, -1)[:, word_no]
     text_no, term_no = distinct_pairs(np.tile(text_no, len(term_nos)), term_nos.ravel())
     toxic = docs["toxic"].to_numpy(zero_copy_only=False)[text_no]
     yield {
