@@ -7,6 +7,8 @@ from tests.llm.corpus import ODD_TEXTS, bag, documents, lowered, run_corpus_sql,
 from tests.support import assert_same_rows, dicts, table, tuples
 from vacantia.llm import queries, queries_sql
 from vacantia.llm.line_dedup import SeenLines, dedup_lines
+from vacantia.sources.filesystem import Location
+from vacantia.sources.scratch import scratch_path
 
 
 def deduplicated(rows: list[tuple]) -> Counter:
@@ -57,3 +59,10 @@ def test_the_query_matches_sql_and_runs_no_python(spark, medium_data):
     result = queries.line_dedup(spark, medium_data)
     assert_same_rows(result, run_corpus_sql(medium_data, queries_sql.LINE_DEDUP))
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_runs_of_a_single_pass_are_freed_before_its_result_is_read(spark):
+    scratch = Location(spark, scratch_path(spark, "unused").rpartition("/")[0])
+    result = dedup_lines(documents(spark, [(1, "A line of both"), (2, "A line of both\nOwn")]), batches=1)
+    assert scratch.holds("step-*") and not scratch.holds("line-runs-*")
+    assert bag(result, "doc_id", "text") == {(1, "A line of both"): 1, (2, "Own"): 1}

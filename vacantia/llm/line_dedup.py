@@ -175,8 +175,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, batches: int =
     """
     spark = docs.sparkSession
     lines = materialize(_line_hashes(docs, min_chars))
-    seen = SeenLines(spark, scratch_path(spark, "line-runs"))
+    runs = Location(spark, scratch_path(spark, "line-runs"))
+    seen = SeenLines(spark, runs.path)
     owners = reduce(DataFrame.union, [seen.claim(batch) for batch in _in_id_order(lines, batches)])
     result = _keep_owned(docs, lines, owners)
     release(lines)
+    runs.remove_own_folder()
     return result
