@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacantia.functions.expressions import sql_texts
-from vacantia.functions.text import WORD
+from vacantia.functions.expressions import let, sql_texts
+from vacantia.functions.text import WORD, or_empty
 
 
 def _words_sql(text: str, stop_words: Sequence[str]) -> str:
@@ -19,17 +19,22 @@ def words(text: str, stop_words: Sequence[str]) -> Column:
     return F.expr(_words_sql(text, stop_words))
 
 
+def word_text(text: str) -> Column:
+    """The column ``text`` in lower case, with the same ``words`` and nothing but ASCII between them."""
+
+    def blanked(lowered: Column) -> Column:
+        is_ascii = F.octet_length(lowered) == F.length(lowered)
+        return F.when(is_ascii, lowered).otherwise(F.regexp_replace(lowered, rf"[^\p{{ASCII}}{WORD}]", " "))
+
+    return let(F.lower(or_empty(text)), blanked)
+
+
 def _with_pairs_sql(listed: str) -> str:
     """The outer ``transform`` gives the words a name, so that they are found only once."""
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> concat(words[place], ' ', word))"
     return f"transform(array({listed}), words -> concat(words, {pairs}))[0]"
 
 
-def with_pairs(listed: str) -> Column:
-    """The words in the array column ``listed``, and each pair of neighbours among them."""
-    return F.expr(_with_pairs_sql(listed))
-
-
 def terms_sql(text: str, stop_words: Sequence[str]) -> str:
     """``terms`` as SQL."""
     return _with_pairs_sql(_words_sql(text, stop_words))

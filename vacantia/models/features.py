@@ -1,31 +1,33 @@
 """TF-IDF and indicator features, as stock Spark ML stages that are saved with a model.
 
-Text is read twice: once to choose the vocabulary and once to count its terms. The counts are stored,
-and document frequencies, every step of a fit and the predictions all start from them. Models that
-learn from the same postings share one ``tokenized`` table, so the words are found only once.
+One pass over the text gives the vocabulary and its document frequencies. A fit gets the vectors that the
+saved stages would give from whole batches of texts, which costs less than storing and reading them. Models
+that learn from the same postings share one ``tokenized`` table, so the words are found only once.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    SQLTransformer,
-)
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.expressions import ColumnOrName, constant
-from vacantia.functions.terms import terms_sql, with_pairs, words
+from vacantia.functions.terms import terms_sql, word_text
 from vacantia.functions.text import join_fields
+from vacantia.models import term_batches
+from vacantia.session import run_together
 from vacantia.sources.scratch import materialize
 from vacantia.sources.stored import empty_table
 
+# The column of a text's unit-length TF-IDF vector.
+TEXT_VECTOR = "_text_features"
+
 # No vector is longer, so a vocabulary of this size leaves out nothing.
 _ALL_VALUES = 2**31 - 1
 
@@ -40,7 +42,7 @@ _WORDS, _COUNTS = "_words", "_counts"
 
 @dataclass(frozen=True)
 class CountedTexts:
-    """Stored ``rows`` with term counts in place of their text, and the ``stages`` that count any other text."""
+    """``rows`` with term counts and ``TEXT_VECTOR`` in place of their text, and ``stages`` that add both to others."""
 
     vocabulary: list[str]
     stages: list[Transformer]
@@ -60,49 +62,57 @@ def tokenized(postings: DataFrame, stop_words: Sequence[str], *columns: str) ->
     The words are stored as one text, which is smaller than an array and which a saved model reads as it would
     read the original.
     """
-    joined = F.array_join(words("model_text", stop_words), " ").alias("model_text")
-    stored = materialize(postings.select(*columns, *text_columns(postings)).select(*columns, joined))
-    return stored.withColumn(_WORDS, F.when(F.col("model_text") != "", F.split("model_text", " ")).otherwise(F.array()))
 
+    @F.arrow_udf("string")
+    def joined_words(texts: pa.Array) -> pa.Array:
+        return term_batches.joined_words(texts, stop_words)
+
+    joined = joined_words(word_text("model_text")).alias("model_text")
+    stored = materialize(postings.select(*columns, *text_columns(postings)).select(*columns, joined))
+    return stored.withColumn(_WORDS, F.col("model_text"))
 
-def _words_of(texts: DataFrame, stop_words: Sequence[str]) -> Column:
-    return F.col(_WORDS) if _WORDS in texts.columns else words("model_text", stop_words)
 
+def _words_of(texts: DataFrame) -> Column:
+    return F.col(_WORDS) if _WORDS in texts.columns else word_text("model_text")
 
-def commonest_terms(texts: DataFrame, stop_words: Sequence[str], size: int) -> list[str]:
-    """The ``size`` most frequent terms of ``model_text``, ties by name.
 
-    Each word is counted once, together with the word after it. The terms are spelled out only from
-    those totals, and a word's total is the sum over its pairs.
-    """
-    listed = texts.select(_words_of(texts, stop_words).alias("words"))
-    neighbours = F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words")))).alias("word", "next_word")
-    pairs = listed.select(neighbours).groupBy("word", "next_word").count()
-    term = F.explode(F.array("word", F.concat("word", F.lit(" "), "next_word"))).alias("term")
-    totals = pairs.select(term, "count").dropna().groupBy("term").agg(F.sum("count").alias("occurrences"))
+def commonest_terms(texts: DataFrame, stop_words: Sequence[str], size: int) -> dict[str, int]:
+    """The ``size`` most frequent terms of ``model_text``, ties by name, each with the number of texts that hold it."""
+    add_up = partial(term_batches.term_totals, stop_words=stop_words)
+    parts = texts.select(_words_of(texts).alias(_WORDS)).mapInArrow(add_up, term_batches.TOTALS_SCHEMA)
+    totals = parts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("occurrences", "documents")))
     commonest = totals.orderBy(F.desc("occurrences"), "term").limit(size)
-    return sorted(commonest.agg(F.collect_list("term")).first()[0])
+    return dict(sorted(commonest.agg(F.collect_list(F.struct("term", "documents"))).first()[0]))
 
 
 def count_terms(texts: DataFrame, learn_from: DataFrame, stop_words: Sequence[str], size: int) -> CountedTexts:
-    """Count in every ``model_text`` of ``texts`` the ``size`` commonest terms of ``learn_from``."""
-    vocabulary = commonest_terms(learn_from, stop_words, size) or [_NO_TERM]
+    """Count and weigh in every ``model_text`` of ``texts`` the ``size`` commonest terms of ``learn_from``.
+
+    One is added to the idf, so that a term found in every document keeps a weight.
+    """
+    choose_terms = partial(commonest_terms, learn_from, stop_words, size)
+    documents, frequencies = run_together(texts.sparkSession, learn_from.count, choose_terms)
+    vocabulary = list(frequencies) or [_NO_TERM]
+    idf = 1 + np.log([(1 + documents) / (1 + frequencies.get(term, 0)) for term in vocabulary])
+
+    def vectors(name: str, weights: np.ndarray | None) -> Column:
+        @F.arrow_udf(VectorUDT())
+        def term_vectors(batch: pa.Array) -> pa.Array:
+            return term_batches.term_vectors(batch, stop_words, vocabulary, weights)
+
+        return term_vectors(_WORDS).alias(name, metadata={"ml_attr": {"num_attrs": len(vocabulary)}})
+
     splitting = SQLTransformer(statement=f"SELECT *, {terms_sql('model_text', stop_words)} AS _terms FROM __THIS__")
     counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol=_COUNTS)
-    listed = texts.withColumn(_WORDS, _words_of(texts, stop_words)).withColumn("_terms", with_pairs(_WORDS))
-    counted = counting.transform(listed).drop("model_text", _WORDS, "_terms")
-    return CountedTexts(vocabulary, [splitting, counting], materialize(counted))
-
+    rows = texts.withColumn(_WORDS, _words_of(texts)).select("*", vectors(_COUNTS, None), vectors(TEXT_VECTOR, idf))
+    return CountedTexts(vocabulary, [splitting, counting, *weighting_stages(idf)], rows.drop("model_text", _WORDS))
 
-def weighting_stages(counted: DataFrame, into: str) -> list[Transformer]:
-    """Stages from term counts to a unit-length TF-IDF vector, with the document frequencies of ``counted``.
 
-    One is added to Spark's idf, so that a term found in every document keeps a weight.
-    """
-    idf = IDF(inputCol=_COUNTS).fit(counted).idf + 1
+def weighting_stages(idf: np.ndarray) -> list[Transformer]:
+    """Stages from term counts to ``TEXT_VECTOR``."""
     return [
-        ElementwiseProduct(scalingVec=idf, inputCol=_COUNTS, outputCol="_weights"),
-        Normalizer(inputCol="_weights", outputCol=into),
+        ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=_COUNTS, outputCol="_weights"),
+        Normalizer(inputCol="_weights", outputCol=TEXT_VECTOR),
     ]
 
 
@@ -118,7 +128,7 @@ def indicator_stages(rows: DataFrame, columns: Sequence[str], into: str) -> list
 
 
 def training_vectors(stages: list[Transformer], counted: DataFrame, row_count: int) -> DataFrame:
-    """The rows with their ``features``, in tasks large enough for an optimiser."""
+    """The rows with what ``stages`` add, in tasks large enough for an optimiser."""
     return PipelineModel(stages).transform(counted).coalesce(1 + row_count // _MIN_ROWS_PER_TASK)
 
 
@@ -126,7 +136,7 @@ def apply_model(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Run a model on rows with ``model_text``, or on the ``CountedTexts.rows`` that it was built from."""
     if _COUNTS not in rows.columns:
         return model.transform(rows)
-    _split_into_terms, _count_terms, *remaining = model.stages
+    _split_into_terms, _count_terms, _weigh, _normalize, *remaining = model.stages
     return PipelineModel(remaining).transform(rows)
 
 
@@ -136,10 +146,9 @@ def term_weights(postings: DataFrame, stop_words: Sequence[str], size: int) -> D
     counted = count_terms(texts, texts, stop_words, size)
     if counted.vocabulary == [_NO_TERM]:
         return empty_table(postings.sparkSession, "row_no bigint, term string, occurrences int, weight double")
-    vectors = PipelineModel(weighting_stages(counted.rows, "_unit")).transform(counted.rows)
-    counts, weights = F.unwrap_udt(_COUNTS), F.unwrap_udt("_unit")
+    counts, weights = F.unwrap_udt(_COUNTS), F.unwrap_udt(TEXT_VECTOR)
     entries = F.inline(F.arrays_zip(counts["indices"], counts["values"], weights["values"]))
-    return vectors.select("row_no", entries.alias("index", "occurrences", "weight")).select(
+    return counted.rows.select("row_no", entries.alias("index", "occurrences", "weight")).select(
         "row_no",
         constant(counted.vocabulary, "array<string>")[F.col("index")].alias("term"),
         F.col("occurrences").cast("int"),

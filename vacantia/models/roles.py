@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from vacantia.errors import NoUsableRowsError, TooLargeError
 from vacantia.functions.expressions import constant
 from vacantia.models import features, splits
-from vacantia.session import run_together
 from vacantia.sources.scratch import materialize
 
 NAME = "role_classifier"
@@ -61,24 +60,23 @@ def _fit(counted: features.CountedTexts, max_roles: int) -> PipelineModel:
     averages the loss and halves the penalty, hence the factor.
     """
     rows = splits.training_rows(counted.rows)
-    sizes, weighting = run_together(
-        rows.sparkSession, lambda: _role_sizes(rows, max_roles), lambda: features.weighting_stages(rows, "features")
-    )
+    sizes = _role_sizes(rows, max_roles)
     total = sum(sizes.values())
     label = F.array_position(constant(list(sizes), "array<string>"), F.col("role_label")) - 1
     weights = constant([total / (len(sizes) * size) for size in sizes.values()], "array<double>")
     labelled = rows.withColumn("label", label).withColumn("weight", weights[F.col("label")])
     regression = LogisticRegression(
         family="multinomial",
+        featuresCol=features.TEXT_VECTOR,
         weightCol="weight",
         regParam=2 * PENALTY / total,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    fitted = regression.fit(features.training_vectors(weighting, labelled, total))
+    fitted = regression.fit(features.training_vectors([], labelled, total))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=list(sizes))
-    return PipelineModel([*counted.stages, *weighting, fitted, naming])
+    return PipelineModel([*counted.stages, fitted, naming])
 
 
 def train(split: DataFrame, stop_words: Sequence[str], max_roles: int = MAX_ROLES) -> PipelineModel:

@@ -53,14 +53,13 @@ def _fit(counted: features.CountedTexts) -> PipelineModel:
     Spark averages the error and measures its penalty in standard deviations of the salary, hence the factor.
     """
     rows = splits.training_rows(counted.rows)
-    (total, deviation), weighting, indicators = run_together(
+    (total, deviation), indicators = run_together(
         rows.sparkSession,
         lambda: _size_and_deviation(rows),
-        lambda: features.weighting_stages(rows, "_text_features"),
         lambda: features.indicator_stages(rows, LABEL_COLUMNS, "_indicators"),
     )
-    assembler = VectorAssembler(inputCols=["_text_features", "_indicators", "skill_count"], outputCol="features")
-    stages = [*weighting, *indicators, assembler]
+    assembler = VectorAssembler(inputCols=[features.TEXT_VECTOR, "_indicators", "skill_count"], outputCol="features")
+    stages = [*indicators, assembler]
     regression = LinearRegression(
         labelCol="salary_mid_lpa",
         solver="l-bfgs",
