@@ -42,9 +42,10 @@ _WORDS, _COUNTS = "_words", "_counts"
 
 @dataclass(frozen=True)
 class CountedTexts:
-    """``rows`` with term counts and ``TEXT_VECTOR`` in place of their text, and ``stages`` that add both to others."""
+    """``texts`` as ``rows`` with term counts and ``TEXT_VECTOR``, and ``stages`` that add both to other texts."""
 
-    vocabulary: list[str]
+    texts: DataFrame
+    weighting: term_batches.Weighting
     stages: list[Transformer]
     rows: DataFrame
 
@@ -72,14 +73,15 @@ def tokenized(postings: DataFrame, stop_words: Sequence[str], *columns: str) ->
     return stored.withColumn(_WORDS, F.col("model_text"))
 
 
-def _words_of(texts: DataFrame) -> Column:
+def words_of(texts: DataFrame) -> Column:
+    """``model_text`` in the form that ``term_batches`` counts."""
     return F.col(_WORDS) if _WORDS in texts.columns else word_text("model_text")
 
 
 def commonest_terms(texts: DataFrame, stop_words: Sequence[str], size: int) -> dict[str, int]:
     """The ``size`` most frequent terms of ``model_text``, ties by name, each with the number of texts that hold it."""
     add_up = partial(term_batches.term_totals, stop_words=stop_words)
-    parts = texts.select(_words_of(texts).alias(_WORDS)).mapInArrow(add_up, term_batches.TOTALS_SCHEMA)
+    parts = texts.select(words_of(texts).alias(_WORDS)).mapInArrow(add_up, term_batches.TOTALS_SCHEMA)
     totals = parts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("occurrences", "documents")))
     commonest = totals.orderBy(F.desc("occurrences"), "term").limit(size)
     return dict(sorted(commonest.agg(F.collect_list(F.struct("term", "documents"))).first()[0]))
@@ -104,8 +106,9 @@ def count_terms(texts: DataFrame, learn_from: DataFrame, stop_words: Sequence[st
 
     splitting = SQLTransformer(statement=f"SELECT *, {terms_sql('model_text', stop_words)} AS _terms FROM __THIS__")
     counting = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol=_COUNTS)
-    rows = texts.withColumn(_WORDS, _words_of(texts)).select("*", vectors(_COUNTS, None), vectors(TEXT_VECTOR, idf))
-    return CountedTexts(vocabulary, [splitting, counting, *weighting_stages(idf)], rows.drop("model_text", _WORDS))
+    rows = texts.withColumn(_WORDS, words_of(texts)).select("*", vectors(_COUNTS, None), vectors(TEXT_VECTOR, idf))
+    weighting, stages = term_batches.Weighting(stop_words, vocabulary, idf), weighting_stages(idf)
+    return CountedTexts(texts, weighting, [splitting, counting, *stages], rows.drop("model_text", _WORDS))
 
 
 def weighting_stages(idf: np.ndarray) -> list[Transformer]:
@@ -127,6 +130,11 @@ def indicator_stages(rows: DataFrame, columns: Sequence[str], into: str) -> list
     return [labelling, indexing.fit(labelling.transform(rows))]
 
 
+def training_tasks(rows: DataFrame, row_count: int) -> int:
+    """The tasks that share a step of an optimiser. More than one per core would only add gradients to send."""
+    return min(1 + row_count // _MIN_ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def training_vectors(stages: list[Transformer], counted: DataFrame, row_count: int) -> DataFrame:
     """The rows with what ``stages`` add, in tasks large enough for an optimiser."""
     return PipelineModel(stages).transform(counted).coalesce(1 + row_count // _MIN_ROWS_PER_TASK)
@@ -144,13 +152,13 @@ def term_weights(postings: DataFrame, stop_words: Sequence[str], size: int) -> D
     """One row per posting and vocabulary term in it, with its ``occurrences`` and TF-IDF ``weight``."""
     texts = postings.select("row_no", *text_columns(postings))
     counted = count_terms(texts, texts, stop_words, size)
-    if counted.vocabulary == [_NO_TERM]:
+    if counted.weighting.vocabulary == [_NO_TERM]:
         return empty_table(postings.sparkSession, "row_no bigint, term string, occurrences int, weight double")
     counts, weights = F.unwrap_udt(_COUNTS), F.unwrap_udt(TEXT_VECTOR)
     entries = F.inline(F.arrays_zip(counts["indices"], counts["values"], weights["values"]))
     return counted.rows.select("row_no", entries.alias("index", "occurrences", "weight")).select(
         "row_no",
-        constant(counted.vocabulary, "array<string>")[F.col("index")].alias("term"),
+        constant(counted.weighting.vocabulary, "array<string>")[F.col("index")].alias("term"),
         F.col("occurrences").cast("int"),
         "weight",
     )

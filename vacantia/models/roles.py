@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vacantia.errors import NoUsableRowsError, TooLargeError
 from vacantia.functions.expressions import constant
-from vacantia.models import features, splits
+from vacantia.models import features, softmax, splits
 from vacantia.sources.scratch import materialize
 
 NAME = "role_classifier"
@@ -56,27 +55,16 @@ def _role_sizes(rows: DataFrame, max_roles: int) -> dict[str, int]:
 def _fit(counted: features.CountedTexts, max_roles: int) -> PipelineModel:
     """Rows are weighted so that every role counts alike.
 
-    The fit minimises their summed log loss plus ``PENALTY`` times the squared coefficients. Spark
-    averages the loss and halves the penalty, hence the factor.
+    The fit minimises their summed log loss plus ``PENALTY`` times the squared coefficients.
     """
-    rows = splits.training_rows(counted.rows)
+    rows = splits.training_rows(counted.texts)
     sizes = _role_sizes(rows, max_roles)
-    total = sum(sizes.values())
     label = F.array_position(constant(list(sizes), "array<string>"), F.col("role_label")) - 1
-    weights = constant([total / (len(sizes) * size) for size in sizes.values()], "array<double>")
-    labelled = rows.withColumn("label", label).withColumn("weight", weights[F.col("label")])
-    regression = LogisticRegression(
-        family="multinomial",
-        featuresCol=features.TEXT_VECTOR,
-        weightCol="weight",
-        regParam=2 * PENALTY / total,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    )
-    fitted = regression.fit(features.training_vectors([], labelled, total))
+    labelled = rows.select(features.words_of(rows).alias("words"), label.alias("label"))
+    tasks = features.training_tasks(rows, sum(sizes.values()))
+    fitted = softmax.fit(labelled, counted.weighting, list(sizes.values()), tasks, PENALTY, MAX_ITERATIONS, TOLERANCE)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=list(sizes))
-    return PipelineModel([*counted.stages, fitted, naming])
+    return PipelineModel([*counted.stages, fitted.setFeaturesCol(features.TEXT_VECTOR), naming])
 
 
 def train(split: DataFrame, stop_words: Sequence[str], max_roles: int = MAX_ROLES) -> PipelineModel:

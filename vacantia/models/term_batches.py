@@ -5,6 +5,7 @@ The texts are those of ``terms.word_text``: lower case, and every character beyo
 
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,14 @@ _SEPARATORS_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 Occurrences = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
+class Weighting(NamedTuple):
+    """What it takes to turn the words of a text into its TF-IDF vector."""
+
+    stop_words: Sequence[str]
+    vocabulary: list[str]
+    idf: np.ndarray
+
+
 def _words(texts: pa.Array, stop_words: Sequence[str]) -> Occurrences:
     validity, offsets, content = texts.buffers()
     spaced = pa.py_buffer(bytes(content or b"").translate(_SEPARATORS_TO_SPACES))
@@ -67,36 +76,46 @@ def joined_words(texts: pa.Array, stop_words: Sequence[str]) -> pa.Array:
     return pc.binary_join(_by_row(words.take(numbers), rows, len(texts)), pa.scalar(" ", words.type))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    held, size = [], 0
+def regrouped(batches: Iterator[pa.RecordBatch], max_rows: int, enough_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that end at ``max_rows``, or as soon as they hold ``enough_bytes``."""
+    held, rows, size = [], 0, 0
     for batch in batches:
-        held.append(batch.column(0))
-        size += batch.nbytes
-        if size >= _BYTES_PER_TOTAL:
-            yield pa.concat_arrays(held)
-            held, size = [], 0
+        while len(batch):
+            part, batch = batch[: max_rows - rows], batch[max_rows - rows :]
+            held.append(part)
+            rows, size = rows + len(part), size + part.nbytes
+            if rows == max_rows or size >= enough_bytes:
+                yield pa.concat_batches(held)
+                held, rows, size = [], 0, 0
     if held:
-        yield pa.concat_arrays(held)
+        yield pa.concat_batches(held)
 
 
 def term_totals(batches: Iterator[pa.RecordBatch], stop_words: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Partial totals of ``TOTALS_SCHEMA``: how often each term occurs, and in how many texts."""
-    for texts in _gathered(batches):
-        terms, numbers, rows = _terms(texts, stop_words)
+    for batch in regrouped(batches, sys.maxsize, _BYTES_PER_TOTAL):
+        terms, numbers, rows = _terms(batch.column(0), stop_words)
         _, once_per_text, _ = _cells(rows, numbers)
         occurrences, documents = (np.bincount(found, minlength=len(terms)) for found in (numbers, once_per_text))
         totals = pa.record_batch({"term": terms, "occurrences": occurrences, "documents": documents})
         yield totals.filter(occurrences > 0)
 
 
+def term_counts(
+    texts: pa.Array, stop_words: Sequence[str], vocabulary: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and vocabulary term in it: the text's number, the term's place, and how often it occurs."""
+    terms, numbers, rows = _terms(texts, stop_words)
+    places = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(-1).to_numpy()[numbers]
+    known = places >= 0
+    return _cells(rows[known], places[known])
+
+
 def term_vectors(
     texts: pa.Array, stop_words: Sequence[str], vocabulary: Sequence[str], idf: np.ndarray | None = None
 ) -> pa.Array:
     """Each text's counts of the vocabulary as a sparse Spark ML vector; with ``idf``, its unit TF-IDF vector."""
-    terms, numbers, rows = _terms(texts, stop_words)
-    places = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(-1).to_numpy()[numbers]
-    known = places >= 0
-    rows, places, counts = _cells(rows[known], places[known])
+    rows, places, counts = term_counts(texts, stop_words, vocabulary)
     values = counts.astype(np.float64)
     if idf is not None:
         values *= idf[places]
