@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import postings
 from vacantia.functions.terms import word_text
 from vacantia.models import features, roles, softmax, splits, term_batches, term_blocks
+from vacantia.plans import modelling
 
 
 def ads(count: int) -> list[dict]:
@@ -24,6 +25,11 @@ def ads(count: int) -> list[dict]:
     ]
 
 
+@pytest.fixture(autouse=True)
+def packed_at_any_size(monkeypatch):
+    monkeypatch.setattr(roles, "MIN_PACKED_ROWS", 1)
+
+
 @pytest.fixture
 def texts_read(spark, monkeypatch):
     """Counts every text that is prepared for counting its terms."""
@@ -44,9 +50,9 @@ def test_training_reads_a_text_once_for_the_vocabulary_and_once_for_the_fit(spar
     assert texts_read.value == 2 * splits.training_rows(split).count()
 
 
-@pytest.mark.parametrize(("single_precision_rows", "error"), [(10**9, 1e-8), (1, 1e-3)])
-def test_the_fit_gives_the_model_of_the_stock_estimator(spark, monkeypatch, single_precision_rows, error):
-    monkeypatch.setattr(softmax, "_SINGLE_PRECISION_ROWS", single_precision_rows)
+@pytest.mark.parametrize(("precision", "error"), [(np.float64, 1e-8), (np.float32, 1e-3)])
+def test_the_fit_gives_the_model_of_the_stock_estimator(spark, monkeypatch, precision, error):
+    monkeypatch.setattr(softmax, "_PRECISION", precision)
     monkeypatch.setattr(softmax, "_BLOCK_SCORES", 100)
     monkeypatch.setattr(features, "_MIN_ROWS_PER_TASK", 300)
     rows = splits.training_rows(roles.examples(postings(spark, ads(1000))))
@@ -82,3 +88,12 @@ def test_regrouping_keeps_every_row_in_order():
     batches = [pa.record_batch({"number": numbers}) for numbers in ([1], [2, 3, 4, 5, 6, 7], [8])]
     parts = term_batches.regrouped(iter(batches), 3, 1000)
     assert [part["number"].to_pylist() for part in parts] == [[1, 2, 3], [4, 5, 6], [7, 8]]
+
+
+def test_a_saved_packed_fit_measures_like_the_stock_one(spark, monkeypatch, texts_read, tmp_path):
+    rows = postings(spark, ads(200))
+    packed = modelling.train_and_save(roles, rows, [], str(tmp_path))
+    assert texts_read.value == 2 * packed["metrics"]["train_rows"]
+    monkeypatch.setattr(roles, "MIN_PACKED_ROWS", 200)
+    monkeypatch.setattr(softmax, "fit", None)
+    assert modelling.train_and_save(roles, rows, [], str(tmp_path)) == packed

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ TOLERANCE = 1e-4
 # The optimiser keeps some twenty copies of the roles x terms coefficients in one process: 2 GB for this many.
 MAX_ROLES = 2000
 
+# A step on packed term counts takes longer to start than one of Spark ML's estimator, and less time for each row.
+MIN_PACKED_ROWS = 250_000
+
 PARAMETERS = {
     "model_type": "TF-IDF + multinomial logistic regression",
     "terms": TERMS,
@@ -52,19 +56,44 @@ def _role_sizes(rows: DataFrame, max_roles: int) -> dict[str, int]:
     return sizes
 
 
+def _label(sizes: dict[str, int]) -> Column:
+    return F.array_position(constant(list(sizes), "array<string>"), F.col("role_label")) - 1
+
+
+def _fit_vectors(counted: features.CountedTexts, sizes: dict[str, int]) -> LogisticRegressionModel:
+    """Spark averages the loss and halves the penalty, hence the factor."""
+    rows, total = splits.training_rows(counted.rows), sum(sizes.values())
+    weights = constant([total / (len(sizes) * size) for size in sizes.values()], "array<double>")
+    labelled = rows.withColumn("label", _label(sizes)).withColumn("weight", weights[F.col("label")])
+    regression = LogisticRegression(
+        family="multinomial",
+        featuresCol=features.TEXT_VECTOR,
+        weightCol="weight",
+        regParam=2 * PENALTY / total,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    )
+    return regression.fit(features.training_vectors([], labelled, total))
+
+
+def _fit_packed(counted: features.CountedTexts, sizes: dict[str, int]) -> LogisticRegressionModel:
+    rows = splits.training_rows(counted.texts)
+    labelled = rows.select(features.words_of(rows).alias("words"), _label(sizes).alias("label"))
+    tasks = features.training_tasks(rows, sum(sizes.values()))
+    fitted = softmax.fit(labelled, counted.weighting, list(sizes.values()), tasks, PENALTY, MAX_ITERATIONS, TOLERANCE)
+    return fitted.setFeaturesCol(features.TEXT_VECTOR)
+
+
 def _fit(counted: features.CountedTexts, max_roles: int) -> PipelineModel:
     """Rows are weighted so that every role counts alike.
 
     The fit minimises their summed log loss plus ``PENALTY`` times the squared coefficients.
     """
-    rows = splits.training_rows(counted.texts)
-    sizes = _role_sizes(rows, max_roles)
-    label = F.array_position(constant(list(sizes), "array<string>"), F.col("role_label")) - 1
-    labelled = rows.select(features.words_of(rows).alias("words"), label.alias("label"))
-    tasks = features.training_tasks(rows, sum(sizes.values()))
-    fitted = softmax.fit(labelled, counted.weighting, list(sizes.values()), tasks, PENALTY, MAX_ITERATIONS, TOLERANCE)
+    sizes = _role_sizes(splits.training_rows(counted.rows), max_roles)
+    fit = _fit_packed if sum(sizes.values()) >= MIN_PACKED_ROWS else _fit_vectors
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=list(sizes))
-    return PipelineModel([*counted.stages, fitted.setFeaturesCol(features.TEXT_VECTOR), naming])
+    return PipelineModel([*counted.stages, fit(counted, sizes), naming])
 
 
 def train(split: DataFrame, stop_words: Sequence[str], max_roles: int = MAX_ROLES) -> PipelineModel:
