@@ -6,10 +6,11 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from tests.support import postings
+from tests.support import postings, tuples, utc, write_table
 from vacantia.functions.terms import word_text
 from vacantia.models import features, roles, softmax, splits, term_batches, term_blocks
 from vacantia.plans import modelling
+from vacantia.queries import streams
 
 
 def ads(count: int) -> list[dict]:
@@ -97,3 +98,15 @@ def test_a_saved_packed_fit_measures_like_the_stock_one(spark, monkeypatch, text
     monkeypatch.setattr(roles, "MIN_PACKED_ROWS", 200)
     monkeypatch.setattr(softmax, "fit", None)
     assert modelling.train_and_save(roles, rows, [], str(tmp_path)) == packed
+
+
+def test_a_stream_answers_with_the_packed_fit(spark, texts_read, tmp_path):
+    # Ads and requests made up for the test.
+    texts = {"Analyst": "weekly report", "Cook": "hot soup", "Engineer": "fast compiler"}
+    asked = {"endpoint": "role", "received_at": utc("2024-01-01")}
+    write_table(tmp_path, "postings", [{"role_label": role, "job_title": text} for role, text in texts.items()] * 4)
+    write_table(tmp_path, "score_requests", [asked | {"job_text": text} for text in texts.values()])
+    write_table(tmp_path, "term_lists", [])
+    answers = streams.stream_role_scoring(spark, str(tmp_path))
+    assert tuples(answers, "request_id", "predicted_role") == list(enumerate(texts, 1))
+    assert texts_read.value == 2 * 9
