@@ -110,3 +110,25 @@ def test_a_stream_answers_with_the_packed_fit(spark, texts_read, tmp_path):
     answers = streams.stream_role_scoring(spark, str(tmp_path))
     assert tuples(answers, "request_id", "predicted_role") == list(enumerate(texts, 1))
     assert texts_read.value == 2 * 9
+
+
+def test_a_word_needs_no_cell_beside_the_pairs_that_it_starts():
+    vocabulary, idf = ["aa", "aa bb", "aa cc", "bb", "bb aa", "cc"], np.arange(1.0, 7.0)
+    cells = term_batches.term_counts(pa.array(["aa bb aa cc", "", "aa dd aa bb aa bb"]), [], vocabulary)
+    labels, weights, model = np.array([0, 1, 1]), np.array([2.0, 3.0]), np.random.default_rng(1).random((7, 2))
+    plain = term_blocks.pack(*cells, labels, idf)
+    short = term_blocks.pack(*cells, labels, idf, term_batches.Weighting([], vocabulary, idf).first_words())
+    assert (len(plain.by_text.places), len(short.by_text.places)) == (10, 8)
+    assert term_blocks.moments([short], idf, weights) == pytest.approx(term_blocks.moments([plain], idf, weights))
+    expected, found = (term_blocks.log_loss([one], idf, one.first_words, weights, model) for one in (plain, short))
+    assert found == pytest.approx(expected, abs=1e-12)
+
+
+def test_texts_are_counted_whole_in_small_slices_and_totalled_together(monkeypatch):
+    monkeypatch.setattr(term_batches, "_BYTES_PER_SLICE", 8)
+    texts = pa.array(["AA, bb", None, "aa " * 50 + "Bb", "", "bb bb bb"])
+    cells = term_batches.term_counts(texts, [], ["aa", "aa bb", "bb"])
+    assert list(zip(*cells)) == [(0, 0, 1), (0, 1, 1), (0, 2, 1), (2, 0, 50), (2, 1, 1), (2, 2, 1), (4, 2, 3)]
+    (totals,) = term_batches.term_totals(iter([pa.record_batch({"words": texts})]), [])
+    found = sorted(tuple(row.values()) for row in totals.to_pylist())
+    assert found == [("aa", 51, 2), ("aa aa", 49, 1), ("aa bb", 2, 2), ("bb", 5, 3), ("bb bb", 2, 1)]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacantia.functions.expressions import let, sql_texts
+from vacantia.functions.expressions import sql_texts
 from vacantia.functions.text import WORD, or_empty
 
 
@@ -20,13 +20,10 @@ def words(text: str, stop_words: Sequence[str]) -> Column:
 
 
 def word_text(text: str) -> Column:
-    """The column ``text`` in lower case, with the same ``words`` and nothing but ASCII between them."""
-
-    def blanked(lowered: Column) -> Column:
-        is_ascii = F.octet_length(lowered) == F.length(lowered)
-        return F.when(is_ascii, lowered).otherwise(F.regexp_replace(lowered, rf"[^\p{{ASCII}}{WORD}]", " "))
-
-    return let(F.lower(or_empty(text)), blanked)
+    """The column ``text`` with the same ``words``, nothing but ASCII between them, and no capitals beyond A to Z."""
+    given = or_empty(text)
+    is_ascii = (F.octet_length(given) == F.length(given)) & F.is_valid_utf8(given)
+    return F.when(is_ascii, given).otherwise(F.regexp_replace(F.lower(given), rf"[^\p{{ASCII}}{WORD}]", " "))
 
 
 def _with_pairs_sql(listed: str) -> str:

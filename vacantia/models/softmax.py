@@ -35,14 +35,14 @@ _NO_VARIANCE = 1e-12
 
 def _packed(examples: DataFrame, weighting: term_batches.Weighting, classes: int, tasks: int) -> RDD:
     """The examples as blocks, dealt out evenly to the tasks whatever the sizes of the input files."""
-    block_rows, block_bytes = 1 + _BLOCK_SCORES // classes, _BLOCK_BYTES
+    block_rows, block_bytes, first_words = 1 + _BLOCK_SCORES // classes, _BLOCK_BYTES, weighting.first_words()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = term_batches.regrouped(batches, block_rows, block_bytes)
         for number, part in enumerate(parts, TaskContext.get().partitionId()):
             texts, labels = part.columns
             cells = term_batches.term_counts(texts, weighting.stop_words, weighting.vocabulary)
-            block = cloudpickle.dumps(term_blocks.pack(*cells, labels.to_numpy(), weighting.idf))
+            block = cloudpickle.dumps(term_blocks.pack(*cells, labels.to_numpy(), weighting.idf, first_words))
             yield pa.record_batch({"task": pa.array([number % tasks], pa.int32()), "block": [block]})
 
     dealt = examples.mapInArrow(pack, "task int, block binary").repartitionById(tasks, "task")
@@ -84,7 +84,7 @@ def fit(
     standard deviations from each term's mean, which takes fewer steps. A term that never varies gets no weight.
     """
     sizes, rows = np.array(class_sizes), sum(class_sizes)
-    weights = rows / (len(sizes) * sizes)
+    weights, first_words = rows / (len(sizes) * sizes), weighting.first_words()
     blocks = _packed(examples, weighting, len(sizes), tasks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         mean, square = _total(blocks, term_blocks.moments, weighting.idf, weights)[:, :, None] / rows
@@ -97,7 +97,7 @@ def fit(
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             model = model_at(point)
-            sums = _total(blocks, term_blocks.log_loss, weighting.idf, weights, model.astype(_PRECISION))
+            sums = _total(blocks, term_blocks.log_loss, weighting.idf, first_words, weights, model.astype(_PRECISION))
             gradient = sums[:-1].reshape(model.shape)
             gradient[:-1] = (gradient[:-1] - mean * gradient[-1] + 2 * penalty * model[:-1]) * unit
             return (sums[-1] + penalty * np.sum(model[:-1] ** 2)) / rows, gradient / rows

@@ -22,7 +22,8 @@ def _first_training_lots(rows: DataFrame, strata: list[str], share: float, seed:
     """For each stratum, the ``cut``: the smallest lot left when ``share`` of the rows, rounded up, is taken.
 
     The lots of n rows are counted in about sqrt(n) equal ranges, and only the range that holds the cut
-    is sorted. Neither step gives a task much more than sqrt(n) rows.
+    is sorted. Neither step gives a task much more than sqrt(n) rows. Those ranges are stored, so that the
+    planner sees how few they are and does not shuffle all lots to meet them.
     """
     range_bits = 1 + rows.count().bit_length() // 2
     lots = rows.select(*strata, _lot(seed).alias("cut"), F.shiftright(_lot(seed), 64 - range_bits).alias("range"))
@@ -31,7 +32,8 @@ def _first_training_lots(rows: DataFrame, strata: list[str], share: float, seed:
     total, before = F.sum(size).over(stratum), F.sum(size).over(stratum.orderBy("range")) - size
     test_rows = F.least(F.ceil(total * share), total - 1)
     ranges = lots.groupBy(*strata, "range").agg(size.alias("size"), (test_rows - before + 1).alias("place"))
-    in_cut_range = lots.join(ranges.where(F.col("place").between(1, F.col("size"))), [*strata, "range"])
+    cut_ranges = materialize(ranges.where(F.col("place").between(1, F.col("size"))))
+    in_cut_range = lots.join(cut_ranges, [*strata, "range"])
     place = F.row_number().over(Window.partitionBy(*strata, "range").orderBy("cut"))
     return in_cut_range.withColumn("is_cut", place == F.col("place")).where("is_cut").select(*strata, "cut")
 

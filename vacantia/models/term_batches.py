@@ -1,10 +1,12 @@
 """Counting the words and word pairs of a batch of texts inside a task, without an object per word.
 
-The texts are those of ``terms.word_text``: lower case, and every character beyond ASCII belongs to a word.
+The texts are those of ``terms.word_text``: every character beyond ASCII is in lower case and belongs to a word.
 """
 
+import string
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +19,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOTALS_SCHEMA = "term string, occurrences bigint, documents bigint"
 
-# Terms are totalled over about this much text at a time, so that a common term is handed to Spark seldom.
-_BYTES_PER_TOTAL = 8 << 20
+# About this much text is counted at a time, so that its arrays are small enough for their memory to be used again.
+_BYTES_PER_SLICE = 1 << 20
+
+# Terms are totalled over this many slices, so that a common term is handed to Spark seldom.
+_SLICES_PER_TOTAL = 32
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum() and chr(code) != "_")
-_SEPARATORS_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_TO_LOWER_CASE_AND_SPACES = bytes.maketrans(
+    string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
+)
 
 # Distinct spellings, and for each occurrence the number of its spelling and of its text.
 Occurrences = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -34,10 +41,22 @@ class Weighting(NamedTuple):
     vocabulary: list[str]
     idf: np.ndarray
 
+    def first_words(self) -> np.ndarray:
+        """For each word pair of the vocabulary, the place of its first word; -1 for other terms."""
+        places = {term: place for place, term in enumerate(self.vocabulary) if term}
+        return np.array([places.get(term.rpartition(" ")[0], -1) for term in self.vocabulary], np.int32)
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """One or more runs of whole texts, each in a buffer of its own and with the number of its first text."""
+    slice_numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _BYTES_PER_SLICE
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1).tolist(), len(texts)]):
+        yield start, pa.concat_arrays([texts[start:end]])
+
 
 def _words(texts: pa.Array, stop_words: Sequence[str]) -> Occurrences:
     validity, offsets, content = texts.buffers()
-    spaced = pa.py_buffer(bytes(content or b"").translate(_SEPARATORS_TO_SPACES))
+    spaced = pa.py_buffer(bytes(content or b"").translate(_TO_LOWER_CASE_AND_SPACES))
     blanked = pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced], offset=texts.offset)
     runs = pc.ascii_split_whitespace(blanked)
     encoded = runs.flatten().dictionary_encode()
@@ -91,24 +110,33 @@ def regrouped(batches: Iterator[pa.RecordBatch], max_rows: int, enough_bytes: in
         yield pa.concat_batches(held)
 
 
+def _slice_totals(texts: pa.Array, stop_words: Sequence[str]) -> pa.RecordBatch:
+    terms, numbers, rows = _terms(texts, stop_words)
+    _, once_per_text, _ = _cells(rows, numbers)
+    occurrences, documents = (np.bincount(found, minlength=len(terms)) for found in (numbers, once_per_text))
+    return pa.record_batch({"term": terms, "occurrences": occurrences, "documents": documents}).filter(occurrences > 0)
+
+
 def term_totals(batches: Iterator[pa.RecordBatch], stop_words: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Partial totals of ``TOTALS_SCHEMA``: how often each term occurs, and in how many texts."""
-    for batch in regrouped(batches, sys.maxsize, _BYTES_PER_TOTAL):
-        terms, numbers, rows = _terms(batch.column(0), stop_words)
-        _, once_per_text, _ = _cells(rows, numbers)
-        occurrences, documents = (np.bincount(found, minlength=len(terms)) for found in (numbers, once_per_text))
-        totals = pa.record_batch({"term": terms, "occurrences": occurrences, "documents": documents})
-        yield totals.filter(occurrences > 0)
+    parts = (_slice_totals(texts, stop_words) for batch in batches for _, texts in _slices(batch.column(0)))
+    for group in batched(parts, _SLICES_PER_TOTAL):
+        by_term = pa.Table.from_batches(group).group_by("term", use_threads=False)
+        totals = by_term.aggregate([("occurrences", "sum"), ("documents", "sum")])
+        yield from totals.rename_columns(["term", "occurrences", "documents"]).to_batches()
 
 
 def term_counts(
     texts: pa.Array, stop_words: Sequence[str], vocabulary: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text and vocabulary term in it: the text's number, the term's place, and how often it occurs."""
-    terms, numbers, rows = _terms(texts, stop_words)
-    places = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(-1).to_numpy()[numbers]
-    known = places >= 0
-    return _cells(rows[known], places[known])
+    listed, parts = pa.array(vocabulary, texts.type), []
+    for start, part in _slices(texts):
+        terms, numbers, rows = _terms(part, stop_words)
+        places = pc.index_in(terms, listed).fill_null(-1).to_numpy()[numbers]
+        known = places >= 0
+        parts.append(_cells(start + rows[known], places[known]))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def term_vectors(

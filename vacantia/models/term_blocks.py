@@ -25,12 +25,17 @@ class Counts(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Texts with their classes. A text's unit TF-IDF vector is its counts times the idf times its ``scale``."""
+    """Texts with their classes. A text's unit TF-IDF vector is its counts times the idf times its ``scale``.
+
+    The cell of a word pair also counts for its first word, whose own cell holds only the other occurrences and is
+    left out if there are none. ``first_words`` has the place of that word for each pair, and -1 for other terms.
+    """
 
     by_text: Counts
     by_term: Counts
     scale: np.ndarray
     labels: np.ndarray
+    first_words: np.ndarray
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:
@@ -59,31 +64,58 @@ def _times(counts: Counts, dense: np.ndarray) -> np.ndarray:
     return ordered[:, 0].take(counts.ranks, axis=0)
 
 
-def pack(rows: np.ndarray, places: np.ndarray, counts: np.ndarray, labels: np.ndarray, idf: np.ndarray) -> Block:
-    """The block of texts with these ``labels`` and cells. A cell takes about six bytes."""
+def pack(
+    rows: np.ndarray,
+    places: np.ndarray,
+    counts: np.ndarray,
+    labels: np.ndarray,
+    idf: np.ndarray,
+    first_words: np.ndarray | None = None,
+) -> Block:
+    """The block of texts with these ``labels`` and cells, given by text and place. A cell takes about six bytes."""
+    first_words = np.full(len(idf), -1) if first_words is None else first_words
     length = np.sqrt(np.bincount(rows, (counts * idf[places]) ** 2, len(labels)))
+    pairs = np.flatnonzero(first_words[places] >= 0)
+    words = np.searchsorted(rows << 32 | places, rows[pairs] << 32 | first_words[places[pairs]])
+    remaining = counts - np.bincount(words, counts[pairs], len(counts)).astype(counts.dtype)
+    kept = np.flatnonzero(remaining)
+    rows, places, counts = rows[kept], places[kept], remaining[kept]
     by_text, by_term = _counts(rows, places, counts, len(labels)), _counts(places, rows, counts, len(idf))
-    return Block(by_text, by_term, 1 / np.where(length > 0, length, 1.0), _narrow(labels))
+    return Block(by_text, by_term, 1 / np.where(length > 0, length, 1.0), _narrow(labels), first_words)
+
+
+def _unpacked(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, places and counts that were packed."""
+    ranks, lengths, lines_per_length, places, values = block.by_text
+    rows, places = np.argsort(ranks).repeat(lengths.repeat(lines_per_length)).repeat(values), places.repeat(values)
+    words = block.first_words[places]
+    occurrences = np.concatenate([rows << 32 | places, (rows << 32 | words)[words >= 0]])
+    cells, counts = np.unique(occurrences, return_counts=True)
+    return cells >> 32, cells.astype(np.int32), counts
 
 
 def moments(blocks: Iterable[Block], idf: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
     """For each term, the weighted sum of its TF-IDF values and that of their squares."""
     sums = np.zeros((2, len(idf)))
     for block in blocks:
+        rows, places, counts = _unpacked(block)
+        values, weights = counts * block.scale[rows], class_weights[block.labels][rows]
         for power in (1, 2):
-            raised = block.by_term._replace(values=block.by_term.values.astype(np.float64) ** power)
-            weights = class_weights[block.labels] * block.scale**power
-            sums[power - 1] += _times(raised, weights[:, None])[:, 0] * idf**power
+            sums[power - 1] += np.bincount(places, weights * values**power, len(idf)) * idf**power
     return sums
 
 
-def log_loss(blocks: Iterable[Block], idf: np.ndarray, class_weights: np.ndarray, model: np.ndarray) -> np.ndarray:
+def log_loss(
+    blocks: Iterable[Block], idf: np.ndarray, first_words: np.ndarray, class_weights: np.ndarray, model: np.ndarray
+) -> np.ndarray:
     """The flattened gradient of the summed, weighted log loss, and then that loss.
 
     ``model`` has a column per class, a row per term, and the intercepts as its last row. A block is worked out in
     the model's precision. The blocks are added up in double precision.
     """
-    per_count, gradient, loss = (model[:-1] * idf[:, None]).astype(model.dtype), np.zeros(model.shape), 0.0
+    pairs, per_count = np.flatnonzero(first_words >= 0), model[:-1] * idf[:, None]
+    per_count[pairs] += per_count[first_words[pairs]]
+    per_count, gradient, loss = per_count.astype(model.dtype), np.zeros(model.shape), 0.0
     for block in blocks:
         truth, weights = (block.labels, np.arange(len(block.labels))), class_weights[block.labels]
         scale = block.scale.astype(model.dtype)
@@ -98,5 +130,6 @@ def log_loss(blocks: Iterable[Block], idf: np.ndarray, class_weights: np.ndarray
         gradient[-1] += errors.sum(axis=1)
         errors *= scale
         gradient[:-1] += _times(block.by_term, np.ascontiguousarray(errors.T))
+    np.add.at(gradient, first_words[pairs], gradient[pairs])
     gradient[:-1] *= idf[:, None]
     return np.append(gradient, loss)
