@@ -42,6 +42,12 @@ def terms(text: str, stop_words: Sequence[str]) -> Column:
     return F.expr(terms_sql(text, stop_words))
 
 
+def terms_among(text: str, stop_words: Sequence[str], known_words: Sequence[str]) -> Column:
+    """Those ``terms`` that consist of ``known_words``. Any other word still keeps its neighbours apart."""
+    known = f"word -> if(word IN ({sql_texts(known_words) or 'NULL'}), word, NULL)"
+    return F.array_compact(F.expr(_with_pairs_sql(f"transform({_words_sql(text, stop_words)}, {known})")))
+
+
 def smoothed_idf(documents: Column, documents_with_term: Column) -> Column:
     """Inverse document frequency that stays positive for a term found in every document."""
     return 1 + F.ln((1 + documents) / (1 + documents_with_term))

@@ -36,7 +36,7 @@ def look_up_each(rows: DataFrame, row_key: Sequence[str], keys: Column, table: D
     entries = _entries_if_small(table)
     if entries is None:
         return _look_up_by_join(rows, row_key, keys, table, into)
-    return rows.withColumn(into, _look_up_in_place(keys, entries, table.schema["value"].dataType))
+    return rows.withColumn(into, look_up_in_place(keys, entries, table.schema["value"].dataType))
 
 
 def look_up_any(rows: DataFrame, row_key: Sequence[str], keys: Column, table: DataFrame, into: str) -> DataFrame:
@@ -50,7 +50,7 @@ def look_up_any(rows: DataFrame, row_key: Sequence[str], keys: Column, table: Da
     else:
         listed = sql_texts(sorted({entry["key"] for entry in entries})) or "NULL"
         known = F.expr(f"array_distinct(filter(_keys, key -> key IN ({listed})))")
-        values = _look_up_in_place(known, entries, table.schema["value"].dataType)
+        values = look_up_in_place(known, entries, table.schema["value"].dataType)
         found = rows.withColumn("_keys", keys).withColumn(into, values).drop("_keys")
     return found.withColumn(into, F.flatten(F.array_compact(into)))
 
@@ -59,8 +59,11 @@ def _entries_if_small(table: DataFrame) -> list[dict] | None:
     return collect_if_small(table.select("key", "value", F.hash("key").alias("hash")).dropna(subset="key"))
 
 
-def _look_up_in_place(keys: Column, entries: list[dict], value_type: DataType) -> Column:
-    """Spark searches a map from its start, so the entries go into many tiny maps, picked by hash."""
+def look_up_in_place(keys: Column, entries: list[dict], value_type: DataType) -> Column:
+    """For each of the ``keys``, its values or null. An entry has a ``key``, Spark's ``hash`` of it and a ``value``.
+
+    Spark searches a map from its start, so the entries go into many tiny maps, picked by hash.
+    """
     maps = [{} for _ in range(len(entries) + 1)]
     for entry in entries:
         maps[entry["hash"] % len(maps)].setdefault(entry["key"], []).append(entry.get("value"))

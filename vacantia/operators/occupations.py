@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.expressions import keyed_amount, let, sum_by_key
 from vacantia.functions.numbers import percent
-from vacantia.functions.terms import smoothed_idf, terms
+from vacantia.functions.terms import smoothed_idf, terms, terms_among, words
 from vacantia.functions.text import WORD, join_fields, split_list
-from vacantia.operators.lookup import look_up_each
+from vacantia.operators.lookup import collect_if_small, look_up_each
 from vacantia.operators.ordering import arrival_key
 from vacantia.operators.phrases import find_phrases
 from vacantia.operators.rows import keep_where, require_columns
@@ -61,6 +61,15 @@ def _profile_index(taxonomy: DataFrame, roles: int, stop_words: Sequence[str]) -
     return by_term.select(F.col("term").alias("key"), F.struct("term", "idf", "roles").alias("value"))
 
 
+def _comparable_terms(taxonomy: DataFrame, stop_words: Sequence[str]) -> Column:
+    """The terms of ``full_text`` that a profile may have. Most have a word that none has, and are never spelled out."""
+    profiles = taxonomy.select(join_fields(*PROFILE_COLUMNS).alias("profile"))
+    listed = collect_if_small(profiles.select(F.array_distinct(words("profile", stop_words)).alias("words")))
+    if listed is None:
+        return terms("full_text", stop_words)
+    return terms_among("full_text", stop_words, sorted({word for profile in listed for word in profile["words"]}))
+
+
 def _vector_length(occurrences: Column) -> Column:
     """The length of an ad's TF-IDF vector, given the index entry of each occurrence of a term."""
     weights = sum_by_key(F.transform(occurrences, lambda term: keyed_amount(term["term"], term["idf"])))["amount"]
@@ -118,7 +127,7 @@ def assign_roles(ads: DataFrame, taxonomy: DataFrame, stop_words: Sequence[str])
     keywords, profile = F.col("_keyword_match"), F.col("_profile_match")
     matched = _with_keyword_match(ads, taxonomy)
     roles, first_role = taxonomy.agg(F.count("*"), F.min("role_no")).first()
-    unmatched_terms = F.when(keywords.isNull(), terms("full_text", stop_words))
+    unmatched_terms = F.when(keywords.isNull(), _comparable_terms(taxonomy, stop_words))
     compared = _with_profile_match(matched, _profile_index(taxonomy, roles, stop_words), unmatched_terms)
 
     cosine = F.round(F.zeroifnull(profile["score"]), 4)

@@ -1,18 +1,26 @@
 """Finding the phrases of a list in texts, at a cost that hardly depends on the length of the list."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from vacantia.errors import TooLargeError
 from vacantia.functions.expressions import constant, let
+from vacantia.functions.patterns import longest_of
 from vacantia.functions.text import fold_case, or_empty, trim
-from vacantia.operators.lookup import collect_if_small, look_up_any
+from vacantia.operators.lookup import collect_if_small, look_up_any, look_up_in_place
 from vacantia.operators.ordering import arrival_key
 from vacantia.operators.rows import keep_where
 
 # A long list of substrings is indexed by at most this many leading characters of each.
 _INDEXED_CHARACTERS = 4
 
+# The most characters of one phrase, and of all, that go into one pattern. A long phrase may nest it too deeply for
+# the regex engine, and Spark compares the whole pattern with the previous one for every row.
+_PATTERN_PHRASE_LENGTH, _PATTERN_LENGTH = 100, 200_000
+
 
 def terms_of(term_lists: DataFrame, list_name: str) -> DataFrame:
     """The rows of one named list, without blank terms."""
@@ -30,10 +38,11 @@ def stop_words_of(term_lists: DataFrame) -> list[str]:
 def _whole_phrase_pattern(phrase: Column, edge: str) -> Column:
     """A regular expression for the literal phrase with no ``edge`` character directly before or after it.
 
-    It starts with the literal and looks behind afterwards, which lets the regex engine skip ahead.
+    It starts with the literal and looks behind afterwards, which lets the regex engine skip ahead. Java looks
+    behind by whole code points only if the pattern holds one beyond 16 bits, hence the one repeated zero times.
     """
     literal = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
-    return F.concat(literal, F.lit(f"(?!{edge})(?<!{edge}"), literal, F.lit(")"))
+    return F.concat(literal, F.lit(f"(?!{edge})(?<!{edge}"), literal, F.lit(")\U00010000{0}"))
 
 
 def phrase_start(text: Column, phrase: Column, word_characters: str) -> Column:
@@ -68,13 +77,49 @@ def index_by_rarest_word(phrases: DataFrame, separator: str) -> DataFrame:
     return rarest.select(key, F.col("value").withField("one_word", key == phrase).alias("value"))
 
 
+def _found_by_pattern(folded: Column, phrases: DataFrame, word_characters: str) -> Column | None:
+    """The rows of ``phrases`` that occur in folded text, or None if the list does not suit one pattern.
+
+    The pattern gives the longest phrase at each place. The others at that place are beginnings of this one.
+    """
+    phrases = phrases.dropna(subset="phrase").withColumn("phrase", fold_case("phrase"))
+    pieces = F.regexp_extract_all("phrase", F.lit(f"(?s).[{word_characters}]*"), 0)
+    described = {"row": F.struct(*phrases.columns), "hash": F.hash("phrase"), "pieces": pieces}
+    alike: dict[str, list[dict]] = {}
+    for entry in collect_if_small(phrases.withColumns(described).select(*described)) or []:
+        alike.setdefault(entry["row"]["phrase"], []).append(entry)
+    lengths = list(map(len, alike))
+    if not min(lengths, default=0) or max(lengths) > _PATTERN_PHRASE_LENGTH or sum(lengths) > _PATTERN_LENGTH:
+        return None
+
+    numbers = {phrase: number for number, phrase in enumerate(alike)}
+    beginnings = [
+        {"key": phrase, "hash": entry["hash"], "value": numbers[beginning]}
+        for phrase, (entry, *_) in alike.items()
+        for beginning in accumulate(entry["pieces"])
+        if beginning in numbers
+    ]
+    pattern = f"[^{word_characters}](?=({longest_of(alike)})(?![{word_characters}]))"
+    longest = F.regexp_extract_all(F.concat(F.lit(" "), folded), F.lit(pattern), 1)
+    found = F.array_distinct(F.flatten(look_up_in_place(longest, beginnings, IntegerType())))
+    listed = [[entry["row"] for entry in entries] for entries in alike.values()]
+    rows_of = constant(listed, ArrayType(ArrayType(phrases.schema)))
+    return F.flatten(F.transform(found, lambda number: rows_of[number]))
+
+
 def find_phrases(rows: DataFrame, text: Column, phrases: DataFrame, word_characters: str, into: str) -> DataFrame:
     """Add ``into``: the rows of ``phrases`` whose column ``phrase`` occurs in the text as whole words.
 
-    Case is ignored, and phrases may overlap. A phrase can occur only where its rarest word does, so
-    the text's distinct words are looked up, and only phrases of several words are then searched for.
-    In the result, ``phrase`` is in folded case.
+    Case is ignored, and phrases may overlap. In the result, ``phrase`` is in folded case, and the order is open.
+
+    Up to several thousand phrases are found in one pass, without cutting the text into words. A longer list is
+    indexed: a phrase can occur only where its rarest word does, so the text's distinct words are looked up, and
+    only phrases of several words are then searched for.
     """
+    folded = fold_case(or_empty(text))
+    if (found := _found_by_pattern(folded, phrases, word_characters)) is not None:
+        return rows.withColumn(into, found)
+
     separator = f"[^{word_characters}]+"
     index = index_by_rarest_word(phrases, separator)
 
@@ -83,7 +128,7 @@ def find_phrases(rows: DataFrame, text: Column, phrases: DataFrame, word_charact
 
     # The leading space yields the empty word, under which phrases without any word are indexed.
     words = F.split(F.concat(F.lit(" "), "_text"), separator)
-    with_text = rows.withColumn("_text", fold_case(or_empty(text)))
+    with_text = rows.withColumn("_text", folded)
     candidates = look_up_any(with_text, arrival_key(rows), words, index, "_candidates")
     return candidates.withColumn(into, F.filter("_candidates", occurs)).drop("_text", "_candidates")
 
