@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import evaluate, table, tuples
+from vacantia.functions.labels import level_in_ad_text
 from vacantia.functions.terms import terms_among
 from vacantia.functions.text import WORD
-from vacantia.operators import phrases
+from vacantia.operators import phrases, static_feeds
+from vacantia.sources import schemas
 
 
 def found(spark, texts: list[str | None], listed: list[str | None]) -> list[list[int]]:
@@ -50,3 +52,15 @@ def test_an_unknown_word_separates_its_neighbours_and_a_stop_word_does_not(spark
     texts = ["Data the lake", "data blue lake", "blue", None]
     assert evaluate(spark, known, texts) == [["data", "lake", "data lake"], ["data", "lake"], [], []]
     assert evaluate(spark, terms_among("text", [], []), texts) == [[]] * 4
+
+
+def test_a_dump_is_filtered_without_a_word_index(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "index_by_rarest_word", None)
+    dump = table(spark, schemas.MARKET_DUMP, [{"title": "Data Analyst"}, {"title": "Metadata analyst"}, {}])
+    keywords = table(spark, "term string", [{"term": "data analyst"}])
+    assert tuples(static_feeds.relevant_ads(dump, keywords), "row_no") == [(1,)]
+
+
+def test_years_are_read_from_their_first_digit(spark):
+    texts = ["12+ years", "x11 to 13 yrs", "minimum 10 years", "a good year"]
+    assert evaluate(spark, level_in_ad_text(F.col("text")), texts) == ["Lead", "Lead", "Senior", None]

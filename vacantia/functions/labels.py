@@ -38,7 +38,7 @@ AD_LEVEL_RULES = (
     ("Associate", ("associate", "junior", "jr.", "jr ")),
 )
 _YEARS = "(?:years|year|yrs|yr)"
-_COUNT = "(?<![0-9])[0-9]++"
+_COUNT = "[0-9](?<![0-9][0-9])[0-9]*+"
 AD_YEAR_FORMS = (
     rf"{_COUNT} *+\+ *+{_YEARS}",
     rf"{_COUNT} *+(?:-|to) *+{_COUNT} *+{_YEARS}",
