@@ -237,3 +237,28 @@ def test_each_of_very_many_locations_gets_an_indicator(spark):
     labelling, indexing = features.indicator_stages(rows, ["location"], "indicators")
     vector = indexing.transform(labelling.transform(rows)).first().indicators
     assert (vector.size, vector.numNonzeros()) == (300_000, 1)
+
+
+@pytest.mark.parametrize("kind", [roles, salary])
+def test_one_count_of_the_training_rows_serves_the_weights_the_fit_and_the_metrics(spark, tmp_path, monkeypatch, kind):
+    ads = [
+        {
+            "row_no": number // 2 or None,
+            "role_label": (None, "Analyst", "Engineer")[number % 3],
+            "job_description": (None, "", "sql reports", "spark pipelines")[number % 4],
+            "salary_min_lpa": (None, math.nan, 4.0, 9.0, 11.0)[number % 5],
+        }
+        for number in range(60)
+    ]
+    rows = postings(spark, ads)
+    training = splits.training_rows(kind.examples(rows))
+    train_rows, weighting = training.count(), features.count_terms(training, training, [], kind.TERMS).weighting
+
+    counted, count = [], type(rows).count
+    monkeypatch.setattr(type(rows), "count", lambda frame: counted.append(frame.columns) or count(frame))
+    record = modelling.train_and_save(kind, rows, [], str(tmp_path))
+
+    assert not [columns for columns in counted if "split_name" in columns]
+    assert record["metrics"]["train_rows"] == train_rows
+    weighing = SavedModel(spark, str(tmp_path), kind.NAME).load().stages[2]
+    assert list(weighing.getScalingVec()) == list(weighting.idf)

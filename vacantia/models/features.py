@@ -87,13 +87,16 @@ def commonest_terms(texts: DataFrame, stop_words: Sequence[str], size: int) -> d
     return dict(sorted(commonest.agg(F.collect_list(F.struct("term", "documents"))).first()[0]))
 
 
-def count_terms(texts: DataFrame, learn_from: DataFrame, stop_words: Sequence[str], size: int) -> CountedTexts:
+def count_terms(
+    texts: DataFrame, learn_from: DataFrame, stop_words: Sequence[str], size: int, documents: int | None = None
+) -> CountedTexts:
     """Count and weigh in every ``model_text`` of ``texts`` the ``size`` commonest terms of ``learn_from``.
 
-    One is added to the idf, so that a term found in every document keeps a weight.
+    One is added to the idf, so that a term found in every document keeps a weight. A caller that has counted
+    the ``documents`` of ``learn_from`` passes their number, which saves a scan.
     """
     choose_terms = partial(commonest_terms, learn_from, stop_words, size)
-    documents, frequencies = run_together(texts.sparkSession, learn_from.count, choose_terms)
+    documents, frequencies = run_together(texts.sparkSession, lambda: documents or learn_from.count(), choose_terms)
     vocabulary = list(frequencies) or [_NO_TERM]
     idf = 1 + np.log([(1 + documents) / (1 + frequencies.get(term, 0)) for term in vocabulary])
 

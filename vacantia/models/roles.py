@@ -56,6 +56,11 @@ def _role_sizes(rows: DataFrame, max_roles: int) -> dict[str, int]:
     return sizes
 
 
+def training_totals(split: DataFrame, max_roles: int = MAX_ROLES) -> dict[str, int]:
+    """The training rows of each role. Pass them to ``train`` and ``measure``, so that neither counts again."""
+    return _role_sizes(splits.training_rows(split), max_roles)
+
+
 def _label(sizes: dict[str, int]) -> Column:
     return F.array_position(constant(list(sizes), "array<string>"), F.col("role_label")) - 1
 
@@ -85,27 +90,29 @@ def _fit_packed(counted: features.CountedTexts, sizes: dict[str, int]) -> Logist
     return fitted.setFeaturesCol(features.TEXT_VECTOR)
 
 
-def _fit(counted: features.CountedTexts, max_roles: int) -> PipelineModel:
+def _fit(counted: features.CountedTexts, sizes: dict[str, int]) -> PipelineModel:
     """Rows are weighted so that every role counts alike.
 
     The fit minimises their summed log loss plus ``PENALTY`` times the squared coefficients.
     """
-    sizes = _role_sizes(splits.training_rows(counted.rows), max_roles)
     fit = _fit_packed if sum(sizes.values()) >= MIN_PACKED_ROWS else _fit_vectors
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=list(sizes))
     return PipelineModel([*counted.stages, fit(counted, sizes), naming])
 
 
-def train(split: DataFrame, stop_words: Sequence[str], max_roles: int = MAX_ROLES) -> PipelineModel:
+def train(
+    split: DataFrame, stop_words: Sequence[str], max_roles: int = MAX_ROLES, totals: dict[str, int] | None = None
+) -> PipelineModel:
     """Learn vocabulary and coefficients from the training rows alone."""
-    rows = splits.training_rows(split)
-    return _fit(features.count_terms(rows, rows, stop_words, TERMS), max_roles)
+    rows, sizes = splits.training_rows(split), totals or training_totals(split, max_roles)
+    return _fit(features.count_terms(rows, rows, stop_words, TERMS, sum(sizes.values())), sizes)
 
 
 def train_and_predict(split: DataFrame, stop_words: Sequence[str], max_roles: int = MAX_ROLES) -> DataFrame:
     """``predict`` for training and test rows with a newly trained model. Each text is counted once."""
-    counted = features.count_terms(split, splits.training_rows(split), stop_words, TERMS)
-    return predict(_fit(counted, max_roles), counted.rows)
+    sizes = training_totals(split, max_roles)
+    counted = features.count_terms(split, splits.training_rows(split), stop_words, TERMS, sum(sizes.values()))
+    return predict(_fit(counted, sizes), counted.rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -151,7 +158,7 @@ def classification_report(predictions: DataFrame, decimals: int = 3) -> DataFram
     return report.withColumns({name: F.round(name, decimals) for name in _SCORES})
 
 
-def measure(model: PipelineModel, split: DataFrame) -> dict:
+def measure(model: PipelineModel, split: DataFrame, totals: dict[str, int] | None = None) -> dict:
     """The model's ``metrics`` on the test rows, and its ``report`` per role."""
     report = classification_report(predict(model, splits.held_out_rows(split)), decimals=4)
     rows = [row.asDict() for row in report.collect()]
@@ -160,7 +167,7 @@ def measure(model: PipelineModel, split: DataFrame) -> dict:
         "accuracy": round(plain["correct"] / plain["support"], 4) if plain else None,
         "macro_f1": plain.get("f1_score"),
         "weighted_f1": weighted.get("f1_score"),
-        "train_rows": splits.training_rows(split).count(),
+        "train_rows": sum(totals.values()) if totals else splits.training_rows(split).count(),
         "test_rows": plain.get("support", 0),
     }
     per_role = sorted((row for row in rows if row["row_type"] == "role"), key=lambda row: row["role_label"])

@@ -1,6 +1,7 @@
 """The salary model: ridge regression on an ad's text, role, place, level and number of skills."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -12,7 +13,6 @@ from vacantia.errors import NoUsableRowsError
 from vacantia.functions.salary import mid_salary
 from vacantia.models import features, splits
 from vacantia.operators.reports import skill_count
-from vacantia.session import run_together
 
 NAME = "salary_model"
 TERMS = 4000
@@ -33,6 +33,13 @@ PARAMETERS = {
 }
 
 
+class SalaryTotals(NamedTuple):
+    """The number of some examples, and the standard deviation of their salaries."""
+
+    rows: int
+    deviation: float | None
+
+
 def examples(postings: DataFrame) -> DataFrame:
     """The postings that state a salary, with the model's inputs, ``salary_mid_lpa`` and ``split_name``."""
     salaried = postings.where(mid_salary().isNotNull())
@@ -40,24 +47,26 @@ def examples(postings: DataFrame) -> DataFrame:
     return splits.random_split(salaried.select("row_no", *inputs, mid_salary().alias("salary_mid_lpa")))
 
 
-def _size_and_deviation(rows: DataFrame) -> tuple[int, float | None]:
+def _size_and_deviation(rows: DataFrame) -> SalaryTotals:
     total, deviation = rows.agg(F.count("*"), F.stddev_samp("salary_mid_lpa")).first()
     if not total:
         raise NoUsableRowsError("no posting has a salary to learn from")
-    return total, deviation
+    return SalaryTotals(total, deviation)
 
 
-def _fit(counted: features.CountedTexts) -> PipelineModel:
+def training_totals(split: DataFrame) -> SalaryTotals:
+    """The totals of the training rows. Pass them to ``train`` and ``measure``, so that neither counts again."""
+    return _size_and_deviation(splits.training_rows(split))
+
+
+def _fit(counted: features.CountedTexts, totals: SalaryTotals) -> PipelineModel:
     """The fit minimises the summed squared error plus ``PENALTY`` times the squared coefficients.
 
     Spark averages the error and measures its penalty in standard deviations of the salary, hence the factor.
     """
     rows = splits.training_rows(counted.rows)
-    (total, deviation), indicators = run_together(
-        rows.sparkSession,
-        lambda: _size_and_deviation(rows),
-        lambda: features.indicator_stages(rows, LABEL_COLUMNS, "_indicators"),
-    )
+    total, deviation = totals
+    indicators = features.indicator_stages(rows, LABEL_COLUMNS, "_indicators")
     assembler = VectorAssembler(inputCols=[features.TEXT_VECTOR, "_indicators", "skill_count"], outputCol="features")
     stages = [*indicators, assembler]
     regression = LinearRegression(
@@ -71,16 +80,17 @@ def _fit(counted: features.CountedTexts) -> PipelineModel:
     return PipelineModel([*counted.stages, *stages, regression.fit(features.training_vectors(stages, rows, total))])
 
 
-def train(split: DataFrame, stop_words: Sequence[str]) -> PipelineModel:
+def train(split: DataFrame, stop_words: Sequence[str], totals: SalaryTotals | None = None) -> PipelineModel:
     """Learn vocabulary, indicators and coefficients from the training rows alone."""
-    rows = splits.training_rows(split)
-    return _fit(features.count_terms(rows, rows, stop_words, TERMS))
+    rows, totals = splits.training_rows(split), totals or training_totals(split)
+    return _fit(features.count_terms(rows, rows, stop_words, TERMS, totals.rows), totals)
 
 
 def train_and_predict(split: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """``predict`` for training and test rows with a newly trained model. Each text is counted once."""
-    counted = features.count_terms(split, splits.training_rows(split), stop_words, TERMS)
-    return predict(_fit(counted), counted.rows)
+    totals = training_totals(split)
+    counted = features.count_terms(split, splits.training_rows(split), stop_words, TERMS, totals.rows)
+    return predict(_fit(counted, totals), counted.rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -89,13 +99,13 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return features.apply_model(model, rows).select(*rows.columns, predicted)
 
 
-def measure(model: PipelineModel, split: DataFrame) -> dict:
+def measure(model: PipelineModel, split: DataFrame, totals: SalaryTotals | None = None) -> dict:
     """The model's ``metrics`` on the test rows."""
     error = F.col("predicted_salary_lpa") - F.col("salary_mid_lpa")
     scores = predict(model, splits.held_out_rows(split)).agg(
         F.round(F.avg(F.abs(error)), 4).alias("mae_lpa"),
         F.round(1 - F.try_divide(F.avg(error * error), F.var_pop("salary_mid_lpa")), 4).alias("r2"),
-        F.lit(splits.training_rows(split).count()).alias("train_rows"),
+        F.lit(totals.rows if totals else splits.training_rows(split).count()).alias("train_rows"),
         F.count("*").alias("test_rows"),
     )
     return {"metrics": scores.first().asDict()}

@@ -35,8 +35,10 @@ _MODEL_INPUTS = ("row_no", *salary.LABEL_COLUMNS, "skill_tags", "salary_min_lpa"
 def train_and_save(kind: ModuleType, postings: DataFrame, stop_words: Sequence[str], model_dir: str) -> dict:
     """Train the model of ``kind``, ``roles`` or ``salary``, save it, and measure it as loaded back."""
     split = kind.examples(postings)
+    totals = kind.training_totals(split)
+    trained = kind.train(split, stop_words, totals=totals)
     saved = SavedModel(postings.sparkSession, model_dir, kind.NAME)
-    record = saved.save(kind.train(split, stop_words), kind.PARAMETERS, lambda model: kind.measure(model, split))
+    record = saved.save(trained, kind.PARAMETERS, lambda model: kind.measure(model, split, totals))
     log.info("trained %s: %s", kind.NAME, record["metrics"])
     return record
 
