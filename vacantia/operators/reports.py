@@ -3,9 +3,11 @@
 Every report aggregates inside each task before it shuffles, and counts distinct values by shuffling
 on the value as well as the group, so a group with a third of all rows costs no more than any other.
 Null is a group of its own. ``by`` names further columns to group by, and ``decimals=None`` leaves
-averages unrounded.
+averages unrounded. A report that names one of the ``summaries`` takes that in place of the postings too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -23,13 +25,42 @@ TOP_SKILLS = 100
 SKILLS_PER_ROLE = 15
 SKILLS_PER_LOCATION = 10
 
+# The number of postings or mentions that a row of a summary stands for. The name is reserved for summaries.
+STANDS_FOR = "_stands_for"
+
+# The figures of a posting that are averaged or ranked.
+FIGURES: dict[str, Callable[[DataFrame], Column]] = {
+    "min_lpa": lambda _: nan_to_null("salary_min_lpa"),
+    "max_lpa": lambda _: nan_to_null("salary_max_lpa"),
+    "mid_lpa": lambda _: mid_salary(),
+    "skill_count": lambda postings: skill_count(postings),
+}
+
+
+def is_summary(rows: DataFrame) -> bool:
+    return STANDS_FOR in rows.columns
+
 
-def _postings() -> Column:
-    return F.count("*").alias("postings")
+def group_size(rows: DataFrame) -> Column:
+    """The number of rows in a group or, in a summary, the number that they stand for."""
+    return F.zeroifnull(F.sum(STANDS_FOR)) if is_summary(rows) else F.count("*")
 
 
-def _mean(value: Column, name: str, decimals: int | None) -> Column:
-    return (F.avg(value) if decimals is None else rounded(F.avg(value), decimals)).alias(name)
+def figure(postings: DataFrame, name: str) -> Column:
+    """One of the ``FIGURES``, of postings or of a summary that is grouped by it."""
+    return F.col(name) if is_summary(postings) else FIGURES[name](postings)
+
+
+def _postings(postings: DataFrame) -> Column:
+    return group_size(postings).alias("postings")
+
+
+def _mean(postings: DataFrame, of: str, name: str, decimals: int | None) -> Column:
+    if is_summary(postings):
+        mean = F.try_divide(F.sum(f"sum_{of}"), F.sum(f"stated_{of}"))
+    else:
+        mean = F.avg(figure(postings, of))
+    return (mean if decimals is None else rounded(mean, decimals)).alias(name)
 
 
 def by_mentions() -> list[Column]:
@@ -58,7 +89,9 @@ def mentions(postings: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def mention_counts(postings: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """The ``mentions`` of every skill, overall or per group."""
+    """The ``mentions`` of every skill, overall or per group. Also from a ``mention_summary``."""
+    if is_summary(postings):
+        return postings.groupBy(*by, "skill").agg(group_size(postings).alias("mentions"))
     rows = mentions(postings, *by)
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("mentions"))
 
@@ -72,16 +105,20 @@ def skill_facts(postings: DataFrame) -> DataFrame:
 
 
 def role_demand(postings: DataFrame) -> DataFrame:
-    """Postings, mean salary and mean number of skills of every role."""
+    """Postings, mean salary and mean number of skills of every role. Also from a ``role_summary``."""
     return postings.groupBy("role_label").agg(
-        _postings(), _mean(mid_salary(), "avg_salary_lpa", 2), _mean(skill_count(postings), "avg_skill_count", 2)
+        _postings(postings),
+        _mean(postings, "mid_lpa", "avg_salary_lpa", 2),
+        _mean(postings, "skill_count", "avg_skill_count", 2),
     )
 
 
 def location_demand(postings: DataFrame, *by: str, decimals: int | None = 2) -> DataFrame:
     """Postings, hiring companies and mean salary of every location."""
     return postings.groupBy(*by, "location").agg(
-        _postings(), F.count_distinct("company").alias("companies"), _mean(mid_salary(), "avg_salary_lpa", decimals)
+        _postings(postings),
+        F.count_distinct("company").alias("companies"),
+        _mean(postings, "mid_lpa", "avg_salary_lpa", decimals),
     )
 
 
@@ -92,7 +129,8 @@ def top_locations(postings: DataFrame, limit: int = TOP_LOCATIONS) -> DataFrame:
 
 def company_demand(postings: DataFrame, *by: str) -> DataFrame:
     """The postings of every company, and the number of roles that it hires for."""
-    return postings.groupBy(*by, "company").agg(_postings(), F.count_distinct("role_label").alias("role_variety"))
+    by_company = postings.groupBy(*by, "company")
+    return by_company.agg(_postings(postings), F.count_distinct("role_label").alias("role_variety"))
 
 
 def top_companies(postings: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
@@ -101,28 +139,29 @@ def top_companies(postings: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
 
 
 def salary_by_role_experience(postings: DataFrame, *by: str, decimals: int | None = 2) -> DataFrame:
-    """Mean lower, upper and mid salary, each over the postings that state it."""
+    """Mean lower, upper and mid salary, each over the postings that state it. Also from a ``role_summary``."""
     return postings.groupBy(*by, "role_label", "experience_level").agg(
-        _postings(),
-        _mean(nan_to_null("salary_min_lpa"), "avg_min_lpa", decimals),
-        _mean(nan_to_null("salary_max_lpa"), "avg_max_lpa", decimals),
-        _mean(mid_salary(), "avg_mid_lpa", decimals),
+        _postings(postings),
+        _mean(postings, "min_lpa", "avg_min_lpa", decimals),
+        _mean(postings, "max_lpa", "avg_max_lpa", decimals),
+        _mean(postings, "mid_lpa", "avg_mid_lpa", decimals),
     )
 
 
 def monthly_role_demand(postings: DataFrame, *by: str) -> DataFrame:
-    """Dated postings per month and role. It works on a stream as well."""
-    return postings.where(F.col("posted_date").isNotNull()).groupBy(*by, posted_month(), "role_label").agg(_postings())
+    """Dated postings per month and role. It works on a stream and on a ``role_summary`` as well."""
+    dated = postings.where(F.col("posted_date").isNotNull())
+    return dated.groupBy(*by, posted_month(), "role_label").agg(_postings(postings))
 
 
 def source_profile(postings: DataFrame, *by: str, decimals: int | None = 2) -> DataFrame:
     """Size, reach and pay of every source."""
     return postings.groupBy(*by, "source").agg(
-        _postings(),
+        _postings(postings),
         F.count_distinct("company").alias("companies"),
         F.count_distinct("location").alias("locations"),
         F.count(mid_salary()).alias("salaried_postings"),
-        _mean(mid_salary(), "avg_salary_lpa", decimals),
+        _mean(postings, "mid_lpa", "avg_salary_lpa", decimals),
     )
 
 
@@ -139,7 +178,7 @@ def top_skills(postings: DataFrame, limit: int = TOP_SKILLS) -> DataFrame:
 
 
 def skills_by_role(postings: DataFrame, limit: int = SKILLS_PER_ROLE) -> DataFrame:
-    """The most mentioned skills of every role."""
+    """The most mentioned skills of every role. Also from a ``mention_summary``."""
     return top_per_group(mention_counts(postings, "role_label"), ["role_label"], by_mentions(), limit)
 
 

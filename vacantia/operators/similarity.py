@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.ordering import number_rows, top_per_group
-from vacantia.operators.reports import mention_counts
-from vacantia.sources.scratch import materialize
+from vacantia.operators.reports import STANDS_FOR
+from vacantia.operators.summaries import mention_summary
 
 SHARED_SKILLS_SHOWN = 8
 
@@ -32,11 +32,11 @@ def _products(counts: DataFrame) -> DataFrame:
 def role_similarity(postings: DataFrame, shown: int = SHARED_SKILLS_SHOWN) -> DataFrame:
     """One ranked row per pair of roles with the cosine of their vectors of skill mentions.
 
-    The postings are reduced to counts per role and skill first. All later work follows the number of
-    roles and skills, not of postings, and the vectors stay sparse.
+    The postings are reduced to their ``mention_summary`` first, unless that is what is given. All later work
+    follows the number of roles and skills, not of postings, and the vectors stay sparse.
     """
     labelled = postings.where(F.col("role_label").isNotNull())
-    products = _products(materialize(mention_counts(labelled, F.col("role_label").alias("role"))))
+    products = _products(mention_summary(labelled).withColumnsRenamed({"role_label": "role", STANDS_FOR: "mentions"}))
 
     is_length, product = F.col("skill").isNull(), F.col("product")
     cosine = F.sum(F.when(is_length, 0.0).otherwise(product)) / F.sum(F.when(is_length, product))

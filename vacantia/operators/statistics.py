@@ -16,7 +16,8 @@ from vacantia.functions import tails
 from vacantia.functions.expressions import ColumnOrName, constant
 from vacantia.functions.salary import mid_salary
 from vacantia.operators.ordering import centred_ranks
-from vacantia.operators.reports import by_mentions, mention_counts, skill_count, skills_of
+from vacantia.operators.reports import by_mentions, figure, group_size, mention_counts, skills_of
+from vacantia.operators.summaries import Summaries
 from vacantia.session import run_together
 from vacantia.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ def _concluded(tested: DataFrame, p_value: Column, *columns: str) -> DataFrame:
 
 def _salary_histogram(rows: DataFrame, group: ColumnOrName, salary: Column) -> DataFrame:
     """The ``size`` of every combination of group and stated ``salary``."""
-    return rows.where(salary.isNotNull()).groupBy(group, salary.alias("salary")).agg(F.count("*").alias("size"))
+    return rows.where(salary.isNotNull()).groupBy(group, salary.alias("salary")).agg(group_size(rows).alias("size"))
 
 
 def _salary_rank_sums(histogram: DataFrame, group: str) -> DataFrame:
@@ -70,8 +71,12 @@ def _salary_rank_sums(histogram: DataFrame, group: str) -> DataFrame:
 
 
 def skill_count_correlation(postings: DataFrame) -> DataFrame:
-    """Spearman's rho between the number of skills and the mid salary. No row if either never varies."""
-    histogram = _salary_histogram(postings, skill_count(postings).alias("skill_count"), mid_salary())
+    """Spearman's rho between the number of skills and the mid salary. No row if either never varies.
+
+    A ``salary_summary`` may take the place of the postings.
+    """
+    skills = figure(postings, "skill_count").alias("skill_count")
+    histogram = _salary_histogram(postings, skills, figure(postings, "mid_lpa"))
     groups = _salary_rank_sums(histogram, "skill_count")
     # k distinct skill counts take about k * k / 2 mentions, so there are few enough for one window.
     by_count = Window.orderBy("skill_count")
@@ -87,8 +92,12 @@ def skill_count_correlation(postings: DataFrame) -> DataFrame:
 
 
 def role_salary_difference(postings: DataFrame) -> DataFrame:
-    """The Kruskal-Wallis test of mid salary across roles with enough salaries. No row without two such roles."""
-    histogram = materialize(_salary_histogram(postings.dropna(subset="role_label"), "role_label", mid_salary()))
+    """The Kruskal-Wallis test of mid salary across roles with enough salaries. No row without two such roles.
+
+    A ``salary_summary`` may take the place of the postings.
+    """
+    labelled = postings.dropna(subset="role_label")
+    histogram = materialize(_salary_histogram(labelled, "role_label", figure(postings, "mid_lpa")))
     large_roles = histogram.groupBy("role_label").agg(F.sum("size").alias("size")).where(F.col("size") >= MIN_GROUP)
     groups = _salary_rank_sums(histogram.join(large_roles, "role_label", "left_semi"), "role_label")
     between = F.sum(F.col("rank_sum") * F.col("rank_sum") / F.col("size"))
@@ -104,10 +113,10 @@ def role_experience_independence(postings: DataFrame) -> DataFrame:
     """Pearson's chi-square test of role against level, with Yates' correction on a 2 x 2 table.
 
     Only cells that occur are held. An empty cell adds its expected count, and together those are
-    what the occurring cells' expected counts leave of n.
+    what the occurring cells' expected counts leave of n. A ``role_summary`` may take the place of the postings.
     """
     labelled = postings.dropna(subset=["role_label", "experience_level"])
-    counts = labelled.groupBy("role_label", "experience_level").agg(F.count("*").alias("observed"))
+    counts = labelled.groupBy("role_label", "experience_level").agg(group_size(postings).alias("observed"))
     total = F.sum("observed")
     in_role, in_level = (total.over(Window.partitionBy(name)) for name in ("role_label", "experience_level"))
     cells = counts.withColumn("expected", in_role.cast("double") * in_level / counts.agg(total).scalar())
@@ -126,13 +135,17 @@ def role_experience_independence(postings: DataFrame) -> DataFrame:
     return _concluded(tested, _tail(tails.chi_square_upper, "statistic", "dof"), "n", "dof")
 
 
-def skill_salary_premiums(postings: DataFrame, skills: int = PREMIUM_SKILLS) -> DataFrame:
+def skill_salary_premiums(
+    postings: DataFrame, skills: int = PREMIUM_SKILLS, mentions: DataFrame | None = None
+) -> DataFrame:
     """For each leading skill, the Mann-Whitney test of the salaries of jobs with it against those without.
 
     A job counts once, with its first stated salary and the skills of all its rows. It carries those as
-    the bits of a few numbers, so a single ranking serves all the tests.
+    the bits of a few numbers, so a single ranking serves all the tests. The leading skills are taken from
+    ``mentions``, the postings' ``mention_summary``, if it is given.
     """
-    names = [row.skill for row in mention_counts(postings).orderBy(*by_mentions()).take(skills)]
+    counts = mention_counts(postings if mentions is None else mentions)
+    names = [row.skill for row in counts.orderBy(*by_mentions()).take(skills)]
     bits = {name: [place // _BITS_PER_NUMBER, 1 << place % _BITS_PER_NUMBER] for place, name in enumerate(names)}
     row_bits = [F.lit(0).cast("long")] * (1 + len(names) // _BITS_PER_NUMBER)
     for name, (number, bit) in bits.items():
@@ -208,11 +221,21 @@ def p_value_text(p: Column) -> Column:
     )
 
 
-def tests_report(postings: DataFrame) -> DataFrame:
-    """All tests whose conditions hold, 13 at most, in one table with words for readers."""
+def tests_report(postings: DataFrame, summaries: Summaries | None = None) -> DataFrame:
+    """All tests whose conditions hold, 13 at most, in one table with words for readers.
+
+    With the postings' ``summaries``, only the tests of skills read the postings, and only once.
+    """
+    shared = summaries or Summaries(roles=postings, mentions=postings, salaries=postings)
+    arguments = {
+        skill_count_correlation: [shared.salaries],
+        role_salary_difference: [shared.salaries],
+        role_experience_independence: [shared.roles],
+        skill_salary_premiums: [postings, PREMIUM_SKILLS, shared.mentions],
+    }
 
     def described(test: Callable, name: str, variables: str, question: str, finding: str) -> DataFrame:
-        tested = test(postings)
+        tested = test(*arguments[test])
         skill = ["skill"] if "skill" in tested.columns else []
         evidence = (
             F.when(F.col("result") == "statistically_significant", "The data shows that ")

@@ -15,6 +15,7 @@ from vacantia.operators.enrichment import Taxonomies, as_tagged_postings, enrich
 from vacantia.operators.phrases import stop_words_of
 from vacantia.operators.quality import profile_columns
 from vacantia.operators.similarity import role_similarity
+from vacantia.operators.summaries import Summaries, summarize
 from vacantia.plans.feeds import REJECTED_RECORDS, read_existing
 from vacantia.plans.modelling import train_both
 from vacantia.session import run_together
@@ -31,20 +32,20 @@ PROCESSED_POSTINGS = "processed_job_postings"
 QUALITY_REPORT = "data_quality_report"
 MODELS, MODEL_METRICS = "models", "model_metrics"
 
-# The outputs that are built straight from the processed postings, slowest first.
-POSTING_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+# The outputs that are built from the processed postings or from their shared summaries, slowest first.
+POSTING_REPORTS: dict[str, Callable[[DataFrame, Summaries], DataFrame]] = {
     "statistical_tests_report": statistics.tests_report,
-    "role_skill_similarity": role_similarity,
-    "skill_fact_table": reports.skill_facts,
-    "role_demand": reports.role_demand,
-    "location_demand": reports.location_demand,
-    "top_companies": reports.top_companies,
-    "salary_by_role_experience": reports.salary_by_role_experience,
-    "monthly_role_demand": reports.monthly_role_demand,
-    "source_mix": reports.source_mix,
-    "top_skills": reports.top_skills,
-    "skills_by_role": reports.skills_by_role,
-    "skills_by_location": reports.skills_by_location,
+    "role_skill_similarity": lambda _, shared: role_similarity(shared.mentions),
+    "skill_fact_table": lambda postings, _: reports.skill_facts(postings),
+    "role_demand": lambda _, shared: reports.role_demand(shared.roles),
+    "location_demand": lambda postings, _: reports.location_demand(postings),
+    "top_companies": lambda postings, _: reports.top_companies(postings),
+    "salary_by_role_experience": lambda _, shared: reports.salary_by_role_experience(shared.roles),
+    "monthly_role_demand": lambda _, shared: reports.monthly_role_demand(shared.roles),
+    "source_mix": lambda postings, _: reports.source_mix(postings),
+    "top_skills": lambda postings, _: reports.top_skills(postings),
+    "skills_by_role": lambda _, shared: reports.skills_by_role(shared.mentions),
+    "skills_by_location": lambda postings, _: reports.skills_by_location(postings),
 }
 TREND_REPORTS = ("monthly_skill_demand", "skill_monthly_panel", "skill_trends", "skill_forecasts")
 OUTPUTS = (PROCESSED_POSTINGS, *POSTING_REPORTS, *TREND_REPORTS)
@@ -102,9 +103,10 @@ def _write_trend_reports(postings: DataFrame, periods: int, output_dir: str) ->
 @scratch_scope()
 def write_reports(postings: DataFrame, output_dir: str, forecast_periods: int = forecasts.FORECAST_MONTHS) -> None:
     """Write all reports, trends, forecasts and statistics of tagged postings. None of them reads the ads' text."""
+    shared = summarize(postings)
 
     def write_report(name: str) -> None:
-        store(POSTING_REPORTS[name](postings), f"{output_dir}/{name}")
+        store(POSTING_REPORTS[name](postings, shared), f"{output_dir}/{name}")
 
     run_together(
         postings.sparkSession,
