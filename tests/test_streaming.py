@@ -1,12 +1,15 @@
 """The streaming jobs give the batch answer, whatever the batches and wherever they were stopped."""
 
 import json
+import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, input_rows, run_sql, table, tuples
+from vacantia.operators import live_feed
+from vacantia.operators.merging import without_repeats
 from vacantia.plans import modelling
 from vacantia.queries import streams_sql
 from vacantia.queries.models import saved_role_classifier
@@ -94,6 +97,60 @@ def test_a_late_page_can_bring_back_a_hidden_ad(spark, tmp_path):
     assert stored.columns == result.columns and tuples(stored, "job_id", "job_title") == [("API_b", "Ops")]
 
 
+def search_pages(spark, ads_by_page: list[tuple[int | None, list | None]]):
+    pages = [
+        {"page_id": page_id, "search_query": "q", "payload": None if ads is None else json.dumps({"results": ads})}
+        for page_id, ads in ads_by_page
+    ]
+    return table(spark, schemas.API_PAGES, pages)
+
+
+def test_pages_in_any_order_give_the_whole_ads_of_one_batch(spark, tmp_path):
+    dice = random.Random(0)
+
+    # The ads and their gaps are made up for the test.
+    def ad() -> dict:
+        return {
+            "id": dice.choice([None, "", *range(25)]),
+            "title": dice.choice([None, "", *"ABCDEF"]),
+            "company": dice.choice([None, "Acme", "Initech"]),
+            "description": dice.choice([None, f"text {dice.random()}"]),
+        }
+
+    pages = [(page_id, [None, *(ad() for _ in range(4))]) for page_id in (None, *range(20))] + [(20, None), (21, [])]
+    dice.shuffle(pages)
+    stream, landed = LiveAds(spark, tmp_path / "in", tmp_path / "out"), []
+    for load in ([], pages[:8], pages[6:12] * 2, pages[12:17], pages[17:], pages[:3]):
+        landed += load
+        expected = without_repeats(live_feed.normalize_ads(live_feed.flatten_pages(search_pages(spark, landed))))
+        assert_same_rows(stream.backfill([search_pages(spark, load)]), expected)
+
+
+def test_a_batch_reads_the_earlier_ads_once(spark, tmp_path, monkeypatch):
+    def page(page_id: int, ids: range, title: str):
+        return search_pages(spark, [(page_id, [{"id": number, "title": f"{title} {number}"} for number in ids])])
+
+    stream = LiveAds(spark, tmp_path / "in", tmp_path / "out")
+    monkeypatch.setattr("vacantia.sources.upserts.KeyedTable._is_due_for_folding", lambda _: False)
+    stream.backfill([page(5, range(40), "Dev"), page(6, range(40, 50), "Dev")])
+
+    rows_read, parquet = spark.sparkContext.accumulator(0), type(spark.read).parquet
+
+    @F.udf("boolean")
+    def note_read(_page_id):
+        rows_read.add(1)
+        return True
+
+    def counting(reader, *folders):
+        rows = parquet(reader, *folders)
+        return rows.where(note_read("page_id")) if "/first_ads/" in folders[0] else rows
+
+    monkeypatch.setattr(type(spark.read), "parquet", counting)
+    ads = stream.backfill([page(1, range(45, 55), "Ops")])
+    assert rows_read.value == 50
+    assert tuples(ads.groupBy("page_id").count()) == [(1, 10), (5, 40), (6, 5)]
+
+
 def test_each_request_is_answered_once_and_as_in_bulk(spark, awkward_data, tmp_path, monkeypatch):
     model_dir = saved_role_classifier(spark, awkward_data)
     requests = read_table(spark, awkward_data, "score_requests")

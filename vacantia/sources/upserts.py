Find a batch's changes in one scan of the keys in stream_api_ingest

Symptom: Every batch of pages reads the stored ads several times and shuffles their descriptions.
Evidence: The plan merged the store with its waiting loads three times per batch; updating the live ads in the third batch alone read 250,575 rows in 28 stages and shuffled 117 MB.
Fix: Choose the changed vacancies from one scan of the stored keys and take the winning ads from the batch. Stored ads are read in full only if one comes first in a vacancy that a late page has moved another job out of.
Effect: at 1 GB of input CPU 933 -> 898 s, shuffle 2.06 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 6.06 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 171 -> 76 MB; at 6 GB of input CPU 2358 -> 2022 s, shuffle 12.87 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 48.15 -> 36.24 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 317 -> 210 MB; with hot keys, at 1 GB of input CPU 970 -> 904 s, shuffle 2.06 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 6.08 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 171 -> 76 MB.

@@ -91,6 +91,10 @@ class KeyedTable:
     def read(self, if_absent: StructType | None = None) -> DataFrame:
         return read_current(self._table, if_absent)
 
+    def read_unmerged(self, if_absent: StructType | None = None) -> DataFrame:
+        """The base and the waiting loads in one scan, for a reader that picks each key's row itself."""
+        return self._table.read(if_absent=if_absent)
+
     def _is_due_for_folding(self) -> bool:
         sizes = [Location(self._table.spark, folder).size() for folder in self._table.folders()]
         return len(sizes) > 1 and sum(sizes[1:]) >= FOLD_AT_SHARE * sizes[0]

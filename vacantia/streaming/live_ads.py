@@ -10,6 +10,11 @@ from vacantia.sources import schemas
 from vacantia.sources.upserts import REMOVED, REVISION, KeyedTable, MergeRule
 from vacantia.streaming.base import LandingStream, cached, seen_before
 
+_ORDER = ["page_id", "item_no"]
+
+# All that decides which ads show.
+_KEYS = ["job_id", *_ORDER, *VACANCY]
+
 
 class LiveAds(LandingStream):
     """The first fresh ad per job id and, of those, the first per vacancy, in whatever order pages land.
@@ -24,7 +29,7 @@ class LiveAds(LandingStream):
     def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str):
         super().__init__(spark, landing_dir, output_dir)
         self._ads = KeyedTable(spark, f"{output_dir}/live_ads", MergeRule(VACANCY, [REVISION], last_wins=True))
-        self._first_ads = KeyedTable(spark, f"{output_dir}/first_ads", MergeRule(["job_id"], ["page_id", "item_no"]))
+        self._first_ads = KeyedTable(spark, f"{output_dir}/first_ads", MergeRule(["job_id"], _ORDER))
         self._unreadable = KeyedTable(spark, f"{output_dir}/unreadable_pages", MergeRule(["page_id"], ["reason"]))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
@@ -32,7 +37,7 @@ class LiveAds(LandingStream):
         with cached(live_feed.open_pages(batch)) as pages:
             ads = live_feed.normalize_ads(live_feed.without_stale_ads(live_feed.flatten_pages(pages)))
             with cached(first_per_job(ads)) as fresh:
-                self._ads.upsert(self._changed_vacancies(fresh).withColumn(REVISION, F.lit(batch_no).cast("long")))
+                self._update_vacancies(fresh, batch_no)
                 run_together(
                     self.spark,
                     lambda: self._first_ads.upsert(fresh),
@@ -46,9 +51,36 @@ class LiveAds(LandingStream):
         """The pages that were set aside so far, with the reason."""
         return self._unreadable.read()
 
-    def _changed_vacancies(self, fresh: DataFrame) -> DataFrame:
-        """The first ad of each vacancy that one of the fresh job ids has or had, or the mark that it has none left."""
-        earlier = self._first_ads.read(if_absent=fresh.schema)
-        touched = seen_before(earlier, fresh, "job_id").unionByName(fresh).select(VACANCY).distinct()
-        winners = without_repeats(earlier.join(touched, VACANCY, "left_semi").unionByName(fresh))
-        return touched.join(winners, VACANCY, "left").select(*fresh.columns, F.isnull("job_id").alias(REMOVED))
+    def _update_vacancies(self, fresh: DataFrame, batch_no: int) -> None:
+        """Store the first ad of each changed vacancy, or the mark that it has none left.
+
+        Earlier ads are read in full only if one of them comes first in a vacancy that another job has left.
+        """
+        earlier = self._first_ads.read_unmerged(if_absent=fresh.schema)
+        with (
+            cached(self._changed_vacancies(earlier, fresh)) as changed,
+            cached(changed.where(~F.col("_is_new"))) as uncovered,
+        ):
+            shown = seen_before(fresh, changed.where("_is_new"), "job_id")
+            if uncovered.count():
+                shown = shown.unionByName(first_per_job(seen_before(earlier, uncovered, "job_id")))
+            emptied = changed.where(F.isnull("job_id")).select(VACANCY)
+            marks = {REMOVED: F.isnull("job_id"), REVISION: F.lit(batch_no).cast("long")}
+            self._ads.upsert(shown.unionByName(emptied, allowMissingColumns=True).withColumns(marks))
+
+    @staticmethod
+    def _changed_vacancies(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The vacancies that a fresh ad wins or a job leaves, found in one scan of the keys.
+
+        ``job_id`` names the vacancy's first ad, if it still has one, and ``_is_new`` says whether that ad is fresh.
+        """
+        # The join implies the filter. Stating it lets both uses of the stored keys share their scan and shuffle.
+        stored = earlier.select(_KEYS).where(F.isnotnull("job_id")).repartition("job_id")
+        order, vacancy = F.struct(_ORDER), F.struct(VACANCY)
+        rivals = fresh.select("job_id", order.alias("fresh_order"), vacancy.alias("fresh_vacancy"))
+        has_moved = (F.col("fresh_order") < order) & (F.col("fresh_vacancy") != vacancy)
+        vacated = stored.join(rivals, "job_id").where(has_moved).select(VACANCY).distinct()
+
+        keys = stored.withColumn("_is_new", F.lit(False)).union(fresh.select(*_KEYS, F.lit(True)))
+        vacancies = without_repeats(keys).join(vacated.withColumn("_is_vacated", F.lit(True)), VACANCY, "full")
+        return vacancies.where("_is_new OR _is_vacated").select(*VACANCY, "job_id", "_is_new")
